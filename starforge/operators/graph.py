@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from starforge.operators.joins import lookup_join, union_all
 from starforge.sources.scratch import materialize
 
+# A deep search gathers its levels into one table now and then, to keep its plans small.
+MAX_SEPARATE_LEVELS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``; an edge to itself is a lone node.
@@ -72,5 +75,7 @@ def breadth_first(start: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
         if levels and frontier.isEmpty():
             return union_all(levels)
         levels.append(frontier.withColumn("hops", F.lit(hops)))
+        if len(levels) > MAX_SEPARATE_LEVELS:
+            levels = [materialize(union_all(levels))]
         reached = neighbours(frontier).groupBy("node").agg(F.min("label").alias("label"))
         frontier = reached.join(union_all(levels), "node", "left_anti")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,25 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    Such a key's output is huge even where its input is too small to look skewed. So its left
+    rows are cut into tiles of about ``tile_rows``, which each meet a copy of the right rows in
+    a task of their own. Keys with fewer rows are joined as usual.
+    """
+    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    crowded = tiles.where(F.col("_tiles") > 1)
+    tile_count = F.coalesce("_tiles", F.lit(1))
+    own_tile = F.pmod(F.xxhash64(*left.columns), tile_count)
+    every_tile = F.explode(F.sequence(F.lit(0), tile_count - 1))
+
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        return lookup_join(rows, crowded, [key], "left").withColumn("_tile", tile).drop("_tiles")
+
+    return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that one lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

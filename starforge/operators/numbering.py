@@ -32,8 +32,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
         )
     )
     sizes = dict(placed.groupBy("_range").count().collect())
-    first_numbers = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=1)
-    first_number = F.lit(list(first_numbers))[F.col("_range")]
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    first_number = F.expr(f"array({', '.join(map(str, starts))})[_range]")
     return placed.withColumn(name, F.col(name) + first_number).drop("_range")
 
 

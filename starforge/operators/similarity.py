@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import lookup_join, tiled_join
 from starforge.sources.scratch import materialize
 
 
@@ -33,14 +33,45 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of distinct sets whose Jaccard similarity is at least ``threshold``, each once.
+    """The pairs of sets whose Jaccard similarity is at least ``threshold``. None is missed.
 
-    ``sets`` has an ``id`` and ``items``, a non-empty array without repeats. Returns ``id_a``,
-    ``id_b``, ``shared`` and ``similarity``. No qualifying pair is missed.
+    ``sets`` has a unique ``id`` and ``items``, a non-empty array without repeats. Returns
+    ``id_a`` before ``id_b``, with their ``shared`` items and ``similarity``.
+
+    Equal sets are searched as one, under their least id, and only told apart in the output.
+    """
+    labelled = materialize(sets.select("id", F.sort_array("items").alias("items")))
+    distinct = materialize(
+        labelled.groupBy("items").agg(F.min("id").alias("set"), F.count("*").alias("copies"))
+    )
+    with_own_copies = distinct.where(F.col("copies") > 1).select(
+        F.col("set").alias("set_a"),
+        F.col("set").alias("set_b"),
+        F.size("items").alias("shared"),
+        F.lit(1.0).alias("similarity"),
+    )
+    ids = lookup_join(labelled, distinct, ["items"]).select("set", "id")
+    return (
+        _similar_distinct_sets(distinct, threshold)
+        .unionByName(with_own_copies)
+        .join(ids.toDF("set_a", "one"), "set_a")
+        .transform(materialize)
+        .transform(tiled_join, ids.toDF("set_b", "other"), "set_b")
+        .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("id_a"),
+            F.greatest("one", "other").alias("id_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
+def _similar_distinct_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Find similar sets by the prefix and position filters of PPJoin (Xiao and others, 2008).
 
     With every set ordered from its rarest item to its commonest, similar sets must agree on one
-    of their first few items, so only those are joined on and a very common item pairs nothing
-    (the prefix and position filters of PPJoin; Xiao, Wang, Lin and Yu, 2008).
+    of their first few items. Only those are joined on, so a very common item pairs nothing.
     """
     ordered = materialize(_rarest_first(sets))
     # A pair needs this share of its two sizes, added up, in common.
@@ -50,19 +81,19 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size_a, size_b = F.col("size_a"), F.col("size_b")
     reachable = F.least(size_a - F.col("position_a"), size_b - F.col("position_b"))
     candidates = (
-        smaller.join(larger, "item")
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b"))))
+        tiled_join(smaller, larger, "item")
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(reachable >= _share_of(size_a + size_b, overlap))
-        .select("id_a", "id_b")
+        .select("set_a", "set_b")
         .distinct()
     )
     either = F.size("items_a") + F.size("items_b") - F.col("shared")
     return (
-        candidates.transform(lookup_join, ordered.toDF("id_a", "items_a"), ["id_a"])
-        .transform(lookup_join, ordered.toDF("id_b", "items_b"), ["id_b"])
+        candidates.transform(lookup_join, ordered.toDF("set_a", "items_a"), ["set_a"])
+        .transform(lookup_join, ordered.toDF("set_b", "items_b"), ["set_b"])
         .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
         .where(F.col("shared") >= _share_of(either, threshold))
-        .select("id_a", "id_b", "shared", (F.col("shared") / either).alias("similarity"))
+        .select("set_a", "set_b", "shared", (F.col("shared") / either).alias("similarity"))
     )
 
 
@@ -72,10 +103,10 @@ def _share_of(size: Column, share: Fraction) -> Column:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    items = sets.select("id", F.explode("items").alias("item"))
+    items = sets.select("set", F.explode("items").alias("item"))
     counted = lookup_join(items, items.groupBy("item").count(), ["item"])
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "item")))
-    return counted.groupBy("id").agg(by_rarity["item"].alias("items"))
+    return counted.groupBy("set").agg(by_rarity["item"].alias("items"))
 
 
 def _leading_items(ordered: DataFrame, needed: Fraction, side: str) -> DataFrame:
@@ -83,7 +114,7 @@ def _leading_items(ordered: DataFrame, needed: Fraction, side: str) -> DataFrame
     size = F.size("items")
     leading = F.slice("items", 1, (size - _share_of(size, needed) + 1).cast("int"))
     return ordered.select(
-        F.col("id").alias(f"id_{side}"),
+        F.col("set").alias(f"set_{side}"),
         size.alias(f"size_{side}"),
         F.posexplode(leading).alias(f"position_{side}", "item"),
     )

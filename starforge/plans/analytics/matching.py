@@ -52,12 +52,8 @@ def similar_casts(
 ) -> DataFrame:
     """All pairs of films where the actors in both are at least ``threshold`` of those in either."""
     casts = films.select(F.col(FILM_ID).alias("id"), F.col("actors").alias("items"))
-    return similar_sets(casts.where(F.size("items") >= min_cast), threshold).select(
-        F.least("id_a", "id_b").alias("film_a"),
-        F.greatest("id_a", "id_b").alias("film_b"),
-        F.col("shared").alias("shared_actors"),
-        "similarity",
-    )
+    pairs = similar_sets(casts.where(F.size("items") >= min_cast), threshold)
+    return pairs.toDF("film_a", "film_b", "shared_actors", "similarity")
 
 
 def duplicate_films(films: DataFrame) -> DataFrame:

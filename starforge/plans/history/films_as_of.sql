@@ -5,5 +5,6 @@ WHERE imdb_id_ref IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY imdb_id_ref
     ORDER BY valid_from_uda DESC, release_date DESC, uk_release_id DESC, movie_title DESC,
-             poster_url DESC NULLS LAST, genres DESC NULLS LAST, cast_members DESC NULLS LAST
+             poster_url DESC NULLS LAST, genres DESC NULLS LAST, cast_members DESC NULLS LAST,
+             valid_to_uda DESC NULLS LAST
 ) = 1

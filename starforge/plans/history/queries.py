@@ -85,9 +85,10 @@ def film_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history with versions fused that only repeat the same content."""
-    compacted = upkeep.compact(read_table(spark, data_dir, "release_history"))
-    return store_history(Warehouse.fresh(spark).table(layout.HISTORY), compacted)
+    """Shrink the stored history by fusing versions that only repeat the same content."""
+    history = Warehouse.fresh(spark).table(layout.HISTORY)
+    store_history(history, read_table(spark, data_dir, "release_history"))
+    return upkeep.compact_stored(history)
 
 
 def user_state_history(spark: SparkSession, data_dir: str) -> DataFrame:

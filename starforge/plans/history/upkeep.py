@@ -18,7 +18,9 @@ from starforge.operators.scd2 import (
     history_from_states,
 )
 from starforge.plans.films import FILM_ID, LISTING_ORDER
+from starforge.plans.history.merge import store_history
 from starforge.schemas import LANDING_COLUMNS
+from starforge.sources.warehouse import Table
 
 
 def integrity_audit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,6 +89,11 @@ def compact(history: DataFrame) -> DataFrame:
     return fused.withColumn(VALID_TO, F.when(~F.col("_is_open"), F.col(VALID_TO))).drop("_is_open")
 
 
+def compact_stored(history: Table) -> DataFrame:
+    """Replace a stored history with its compacted form, all or nothing, and return that."""
+    return store_history(history, compact(history.read()))
+
+
 def history_by_film(snapshots: DataFrame) -> DataFrame:
     """A clean history keyed by film, in which a moved date closes the version before it."""
     listings = snapshots.where(F.col(FILM_ID).isNotNull()).select(*LANDING_COLUMNS, "snapshot_date")

@@ -41,12 +41,20 @@ ENTRY_KEY = ("page_id", "group_no", "entry_no")
 UNUSABLE_PAGE = ("NO_PAYLOAD", "BAD_JSON")
 
 
+def _payload(html: str) -> Column:
+    """The text of the first payload element; null if there is none or it is never closed.
+
+    Two searches for a literal take a third of the time of one lazy pattern between the tags.
+    """
+    after_tag = F.get(F.split(html, re.escape(PAYLOAD_TAG), 2), 1)
+    return F.try_element_at(F.split(after_tag, "</script>", 2), F.lit(-2))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by a ``status``, ``payload_chars`` and the payload's ``groups``.
 
     The status is NO_PAYLOAD, BAD_JSON, NO_GROUPS or OK.
     """
-    pattern = F.lit(f"(?s){re.escape(PAYLOAD_TAG)}(.*?)</script>")
     payload = F.col("_payload")
     wrapped = F.concat(F.lit(ENVELOPE[0]), payload, F.lit(ENVELOPE[1]))
     # The typed parser is fast, but gives up on a whole page at a value of an unexpected type.
@@ -62,7 +70,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("OK")
     )
     return (
-        pages.withColumn("_payload", F.get(F.regexp_extract_all("html", pattern), 0))
+        pages.withColumn("_payload", _payload("html"))
         .withColumn("_typed", F.from_json(wrapped, ENVELOPE_SCHEMA, STRICT_JSON))
         .withColumn("_parsed", parsed)
         .withColumns({"status": status, "payload_chars": F.length(payload), "groups": groups})

@@ -28,7 +28,7 @@ LANDING_DISTINCT = "landing.distinct_releases"
 LATE_ROWS = "quarantine.late_rows"
 OUTDATED_SNAPSHOTS = "quarantine.outdated_snapshots"
 LATEST_LISTINGS = "silver.latest_listings"
-KNOWN_DATES = "silver.known_release_dates"
+STARTING_DATES = "silver.starting_release_dates"
 RESCHEDULE_ALERTS = "silver.reschedule_alerts"
 WEEKLY_CHECK_COUNTS = "main.weekly_check_counts"
 JOB_RUNS = "main.job_runs"

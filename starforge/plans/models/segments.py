@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup_join
@@ -27,8 +27,8 @@ def segment_films(films: DataFrame, segments: int = 8) -> DataFrame:
 
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
-    if mixes.isEmpty():
-        return mixes.withColumn("segment", F.lit(0))
+    if mixes.count() <= segments:
+        return mixes.withColumn("segment", F.row_number().over(Window.orderBy("mix")) - 1)
     vectors = CountVectorizer(inputCol="mix", outputCol="features").fit(mixes).transform(mixes)
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=SEED)
     return k_means.fit(vectors).transform(vectors).drop("features")

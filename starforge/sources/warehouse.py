@@ -20,7 +20,6 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.sources import catalog, files
@@ -39,10 +38,7 @@ def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     unknown = [name for name in rows.columns if name not in schema.names]
     if unknown:
         raise SchemaMismatchError(f"The target has no column for {unknown}")
-    omitted = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    return rows.withColumns(omitted).select(
-        [F.col(catalog.quoted(column.name)).cast(column.dataType) for column in schema]
-    )
+    return rows.to(schema.toNullable())
 
 
 @dataclass(frozen=True)
@@ -221,17 +217,15 @@ class Table:
         return unused
 
     def expose(self) -> str | None:
-        """The table's name in the catalog, or None if there is no such table.
+        """Bring the table's catalog entry up to date and give its name; None without a table.
 
-        A session whose catalog does not outlive it learns of the stored table here.
+        Loads do this themselves. It is for sessions whose catalog did not see the last load.
         """
-        name = self.warehouse.catalog_name(self.name)
-        if self.spark.catalog.tableExists(name):
-            return name
-        if version := self.version():
-            self._register(version)
-            return name
-        return None
+        version = self.version()
+        if version is None:
+            return None
+        self._register(version)
+        return self.warehouse.catalog_name(self.name)
 
     def _register(self, version: Version) -> None:
         folders = version.folders or ["_versions/none"]
@@ -279,7 +273,10 @@ class Report(Table):
 
 
 class Log:
-    """A Parquet folder with a fixed schema that is only ever appended to."""
+    """A Parquet table with a fixed schema that is only ever appended to.
+
+    Every append gets a folder of its own, so any number of jobs can write at the same time.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str):
         self.warehouse = warehouse
@@ -290,10 +287,10 @@ class Log:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        align_by_name(rows, self.schema).write.parquet(self.location, mode="append")
-        self.warehouse.register(self.name, self.location, self.schema)
+        align_by_name(rows, self.schema).write.parquet(f"{self.location}/{uuid4().hex}")
+        self.warehouse.register(self.name, self.location, self.schema, recursiveFileLookup="true")
 
     def read(self) -> DataFrame:
         """All entries; none before the first is written."""
         paths = [self.location] if files.exists(self.spark, self.location) else []
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.operators.calendar import distinct_dates
+from starforge.operators.joins import lookup_join
 from starforge.plans import layout
 from starforge.plans.ingestion import extract
 from starforge.schemas import LANDING_COLUMNS
+from starforge.sources.scratch import cached
 from starforge.sources.warehouse import Warehouse
 from starforge.streaming.runner import Batch, start_stream
 
 GRACE_DAYS = 2
 
 
-def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_pages(
+    pages: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append the releases of arriving pages to the landing, and their rejects to quarantine."""
     outputs = [
         (warehouse.table(layout.INGEST_REJECTS), extract.rejects),
@@ -22,9 +26,10 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     ]
 
     def apply(batch: Batch) -> None:
-        for table, pick in outputs:
-            if batch.is_new_to(table):
-                table.append(pick(batch.rows), "snapshot_date", batch.marks)
+        with cached(batch.rows) as items:
+            for table, pick in outputs:
+                if batch.is_new_to(table):
+                    table.append(pick(items), "snapshot_date", batch.marks)
 
     return start_stream(extract.page_items(pages), warehouse, "ingest_pages", apply, every)
 
@@ -46,10 +51,10 @@ def deduplicate_landing(
             quarantine.append(batch.rows.where(too_late), "snapshot_date", batch.marks)
         if batch.is_new_to(landing):
             rows = batch.rows.where(~too_late).select("snapshot_date", *LANDING_COLUMNS)
-            unseen = rows.distinct()
             if landing.exists():
-                dates = distinct_dates(rows, "snapshot_date")
-                unseen = unseen.subtract(landing.read().where(F.col("snapshot_date").isin(dates)))
-            landing.append(unseen, "snapshot_date", batch.marks)
+                same_dates = F.col("snapshot_date").isin(distinct_dates(rows, "snapshot_date"))
+                seen = landing.read().where(same_dates)
+                rows = lookup_join(rows, seen, rows.columns, "left_anti")
+            landing.append(rows.distinct(), "snapshot_date", batch.marks)
 
     return start_stream(deliveries, warehouse, "deduplicate_landing", apply, every)

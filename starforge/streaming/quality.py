@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.operators.calendar import distinct_dates
 from starforge.operators.checks import FAIL, PASS
 from starforge.operators.intervals import fuse_intervals
 from starforge.plans import layout
 from starforge.sources.warehouse import Warehouse
 from starforge.streaming.runner import Batch, start_stream
 
-RUN_GAP_MINUTES = 30
+RUN_GAP = timedelta(minutes=30)
 
 
 def count_weekly(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -51,8 +52,8 @@ def reconstruct_runs(
     """Group each job's check results into runs, a pause of over 30 minutes starting a new one.
 
     An arriving result is a run of its own until it is fused with the stored runs that it
-    touches, so a late one can join two of them. Results are first combined per half hour, which
-    keeps the busiest job as cheap as any other.
+    touches, so a late one can join two of them. Runs are partitioned by the ``week`` that they
+    ended in, and weeks before a batch's reach are left alone.
     """
     runs = warehouse.table(layout.JOB_RUNS)
     results = log.select(
@@ -62,21 +63,36 @@ def reconstruct_runs(
         F.lit(1).alias("checks"),
         F.col("check_status").eqNullSafe(FAIL).cast("int").alias("failed"),
     )
-    minute_of_day = F.hour("started_at") * 60 + F.minute("started_at")
-    half_hour = F.struct(F.to_date("started_at"), F.floor(minute_of_day / RUN_GAP_MINUTES))
 
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(runs):
             return
-        fused = fuse_intervals(
-            batch.rows.unionByName(runs.read()) if runs.exists() else batch.rows,
-            ["job_name"],
-            "started_at",
-            "ended_at",
-            gap=timedelta(minutes=RUN_GAP_MINUTES),
-            measures={"checks": F.sum, "failed": F.sum},
-            slot=half_hour,
-        )
-        runs.replace(fused, marks=batch.marks)
+        pieces, touched = batch.rows, []
+        if runs.exists():
+            (reach,) = pieces.agg(_week_of(F.min("started_at") - F.lit(RUN_GAP))).first()
+            held = runs.read().where(F.col("week") >= reach)
+            touched = distinct_dates(held, "week")
+            pieces = pieces.unionByName(held.drop("week"))
+        fused = _fuse_runs(pieces).withColumn("week", _week_of(F.col("ended_at")))
+        runs.replace_partitions(fused.hint("rebalance", "week"), "week", touched, batch.marks)
 
     return start_stream(results, warehouse, "reconstruct_runs", apply, every)
+
+
+def _week_of(time: Column) -> Column:
+    return F.trunc(F.to_date(time), "week")
+
+
+def _fuse_runs(pieces: DataFrame) -> DataFrame:
+    """Pieces are first combined per half hour, which keeps the busiest job as cheap as any."""
+    minute_of_day = F.hour("started_at") * 60 + F.minute("started_at")
+    slot_of_day = F.floor(minute_of_day / (RUN_GAP / timedelta(minutes=1)))
+    return fuse_intervals(
+        pieces,
+        ["job_name"],
+        "started_at",
+        "ended_at",
+        gap=RUN_GAP,
+        measures={"checks": F.sum, "failed": F.sum},
+        slot=F.struct(F.to_date("started_at"), slot_of_day),
+    )

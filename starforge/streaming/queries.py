@@ -66,4 +66,4 @@ def stream_job_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     log = stream_table(spark, data_dir, "quality_log")
     quality.reconstruct_runs(log, warehouse).awaitTermination()
-    return warehouse.table(layout.JOB_RUNS).read()
+    return warehouse.table(layout.JOB_RUNS).read().drop("week")

@@ -1,19 +1,16 @@
 """Streams that follow release snapshots."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starforge.operators.calendar import date_span
+from starforge.operators.calendar import distinct_dates
 from starforge.operators.joins import union_all
-from starforge.operators.latest import latest_per_key
 from starforge.plans import layout
 from starforge.plans.films import FILM_ID, latest_listings
 from starforge.plans.history.merge import LISTING_KEY, merge_into
+from starforge.plans.star.loads import FILM_KEY
 from starforge.schemas import LANDING_COLUMNS
-from starforge.sources.scratch import materialize
 from starforge.sources.warehouse import Warehouse
 from starforge.streaming.runner import Batch, start_stream
 
@@ -36,21 +33,21 @@ def merge_history(
     quarantine = warehouse.table(layout.OUTDATED_SNAPSHOTS)
 
     def apply(batch: Batch) -> None:
-        span = date_span(batch.rows, "snapshot_date")
-        if span is None or not batch.is_new_to(history):
+        if not batch.is_new_to(history):
             return
-        oldest, newest = span
-        merged_through = date.fromisoformat(history.mark(LAST_SNAPSHOT) or date.min.isoformat())
-        outdated = F.col("snapshot_date") <= merged_through
-        if oldest <= merged_through and batch.is_new_to(quarantine):
-            quarantine.append(batch.rows.where(outdated), marks=batch.marks)
-        if newest > merged_through:
+        dates = distinct_dates(batch.rows, "snapshot_date")
+        merged_through = history.mark(LAST_SNAPSHOT) or ""
+        newer = [day for day in dates if day.isoformat() > merged_through]
+        is_newer = F.col("snapshot_date").isin(newer)
+        if newer != dates and batch.is_new_to(quarantine):
+            quarantine.append(batch.rows.where(~is_newer), marks=batch.marks)
+        if newer:
             merge_into(
-                batch.rows.where(~outdated),
+                batch.rows.where(is_newer),
                 history,
                 LISTING_KEY,
                 starting_history=starting_history,
-                marks={**batch.marks, LAST_SNAPSHOT: newest.isoformat()},
+                marks={**batch.marks, LAST_SNAPSHOT: newer[-1].isoformat()},
             )
 
     return start_stream(snapshots, warehouse, "merge_history", apply, every)
@@ -62,20 +59,24 @@ def upsert_films(
     """Keep each film's latest listing, with its first and last sighting and its surrogate key.
 
     A stored row competes with the arriving ones by snapshot date, so neither their order nor
-    repeats matter. Films that a batch does not mention are carried over as they are.
+    repeats matter. The table is partitioned by last sighting and a batch rewrites only the
+    partitions that hold its films, so films that have left the calendar are not written again.
     """
     films = warehouse.table(layout.LATEST_LISTINGS)
 
-    def best_of(rows: DataFrame) -> DataFrame:
-        return latest_listings(rows, loaded_on="last_seen", first_seen=F.min("first_seen"))
-
     def apply(batch: Batch) -> None:
         if not batch.is_new_to(films):
             return
-        stored = [films.read().drop("sk_film_release")] if films.exists() else []
-        latest = best_of(union_all([batch.rows, *stored]))
-        keyed = latest.join(film_keys, FILM_ID, "left").select(*latest.columns, "sk_film_release")
-        films.replace(keyed, marks=batch.marks)
+        contenders, touched = batch.rows, []
+        if films.exists():
+            stored = films.read()
+            mentioned = stored.join(batch.rows.select(FILM_ID).distinct(), FILM_ID, "left_semi")
+            touched = distinct_dates(mentioned, "last_seen")
+            held = stored.where(F.col("last_seen").isin(touched)).drop(FILM_KEY)
+            contenders = contenders.unionByName(held)
+        latest = latest_listings(contenders, loaded_on="last_seen", first_seen=F.min("first_seen"))
+        keyed = latest.join(film_keys, FILM_ID, "left").select(*latest.columns, FILM_KEY)
+        films.replace_partitions(keyed, "last_seen", touched, batch.marks)
 
     seen = [F.col("snapshot_date").alias(name) for name in ("first_seen", "last_seen")]
     sightings = listings.select(*LANDING_COLUMNS, *seen)
@@ -88,37 +89,35 @@ def alert_on_reschedules(
     """Raise an alert when a snapshot ANNOUNCED a film, or DELAYED or ADVANCED a known one.
 
     Whole snapshots must arrive in order. A film's date in a snapshot is the latest that it is
-    listed for. ``known_films`` gives the dates to start from; later ones are kept in a table.
+    listed for. The dates of ``known_films`` are stored on the first start. From then on a
+    film's known date is that of its last alert, so dates and alerts cannot get out of step.
     """
     alerts = warehouse.table(layout.RESCHEDULE_ALERTS)
-    known_dates = warehouse.table(layout.KNOWN_DATES)
+    starting_dates = warehouse.table(layout.STARTING_DATES)
+    if not starting_dates.exists():
+        starting_dates.replace(known_films.select(FILM_ID, F.col("release_date").alias("new_date")))
 
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(known_dates):
-            return
-        known = known_dates.read() if known_dates.exists() else known_films
-        listed = batch.rows.groupBy(FILM_ID, "snapshot_date").agg(
-            F.max("release_date").alias("release_date")
-        )
-        # A known date has no snapshot date, and so comes before all that are listed.
-        timeline = materialize(union_all([listed, known.select(FILM_ID, "release_date")]))
-        # Alerts go first: they can be worked out again for as long as the old dates are stored.
         if batch.is_new_to(alerts):
-            alerts.append(_date_changes(timeline), marks=batch.marks)
-        latest = latest_per_key(timeline, [FILM_ID], ["snapshot_date"])
-        known_dates.replace(latest.drop("snapshot_date"), marks=batch.marks)
+            known = union_all(table.read() for table in (starting_dates, alerts) if table.exists())
+            alerts.append(_date_changes(known, batch.rows), marks=batch.marks)
 
     listings = snapshots.where(F.col(FILM_ID).isNotNull())
     dates = listings.select(FILM_ID, "snapshot_date", "release_date")
     return start_stream(dates, warehouse, "alert_on_reschedules", apply, every)
 
 
-def _date_changes(timeline: DataFrame) -> DataFrame:
-    old, new = F.col("old_date"), F.col("release_date")
+def _date_changes(known: DataFrame, listings: DataFrame) -> DataFrame:
+    listed = listings.groupBy(FILM_ID, "snapshot_date").agg(
+        F.max("release_date").alias("new_date"), F.lit(True).alias("is_listed")
+    )
+    old, new = F.col("old_date"), F.col("new_date")
     alert = F.when(old.isNull(), "ANNOUNCED").when(new > old, "DELAYED").otherwise("ADVANCED")
-    previous = F.lag(new).over(Window.partitionBy(FILM_ID).orderBy("snapshot_date"))
+    # Nulls sort first: the starting date, then the earlier alerts, then what is listed now.
+    timeline = Window.partitionBy(FILM_ID).orderBy("is_listed", "snapshot_date")
     return (
-        timeline.withColumn("old_date", previous)
-        .where(F.col("snapshot_date").isNotNull() & ~old.eqNullSafe(new))
-        .select(FILM_ID, "snapshot_date", alert.alias("alert"), old, new.alias("new_date"))
+        union_all([known, listed])
+        .withColumn("old_date", F.lag(new).over(timeline))
+        .where(F.col("is_listed") & ~old.eqNullSafe(new))
+        .select(FILM_ID, "snapshot_date", alert.alias("alert"), old, new)
     )
