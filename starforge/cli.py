@@ -97,6 +97,11 @@ def _views(spark: SparkSession, options: Options) -> None:
         print(*views.publish_gold_views(warehouse), sep="\n")
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Let a stream take in what has arrived since it last ran."""
+    all_queries()[options.name](spark, options.data, _warehouse(spark, options))
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[options.name](spark, options.data)
@@ -116,6 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetched = argparse.ArgumentParser(add_help=False)
     fetched.add_argument("--pages", required=True, help="a Parquet table or a folder of HTML files")
     fetched.add_argument("--page-format", choices=PAGE_FORMATS, default="parquet")
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--data", required=True, help="a folder of <table>.parquet")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--run-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
@@ -124,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("import", _import, stored).add_argument("--data", required=True, help="the tables' folder")
+    add("import", _import, stored, inputs)
     add("cold-start", _cold_start, stored).add_argument("--snapshots", required=True)
     add("ingest", _ingest, stored, fetched)
 
@@ -143,9 +150,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("views", _views, stored).add_argument("--specs", help="a CSV file with a header")
 
-    query = add("query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("--data", required=True, help="a folder of <table>.parquet")
+    names = sorted(all_queries())
+    streams = [name for name in names if name.startswith("stream_")]
+    add("stream", _stream, stored, inputs).add_argument("name", choices=streams)
+
+    query = add("query", _query, inputs)
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the whole result; else a preview")
     return parser
 

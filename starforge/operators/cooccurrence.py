@@ -1,7 +1,7 @@
 """Measures of members that appear together in groups, such as actors in casts.
 
-The input has one row per ``group`` and ``member``, with the ``group_size``. A group is the list
-of one source row and so fits in a task, while a member may belong to any share of all groups.
+A group is the list of one source row and so fits in a task, while a member may belong to any
+share of all groups.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,17 @@ from starforge.sources.scratch import materialize
 ITERATIONS_PER_CHECKPOINT = 4
 
 
+def memberships_of(groups: DataFrame, members: str) -> DataFrame:
+    """Store one row per ``group`` and ``member`` of an array column without repeats.
+
+    The rows also have the ``group_size`` and the group's other columns.
+    """
+    numbered = groups.withColumns(
+        {"group": F.monotonically_increasing_id(), "group_size": F.size(members)}
+    )
+    return materialize(numbered.withColumn("member", F.explode(members)).drop(members))
+
+
 def repeated_pairs(memberships: DataFrame, value: str = "group_size") -> DataFrame:
     """The pairs of members that share at least two groups, ``member_a`` before ``member_b``.
 
@@ -70,36 +81,37 @@ def partner_rank(memberships: DataFrame, iterations: int, damping: float = 0.85)
     groups would be counted several times, so each such pair is added as a group of two whose
     negative weight takes the excess back.
     """
-    links = materialize(_weighted_groups(memberships))
-    partners = links.groupBy("member").agg(
-        F.sum(F.col("weight") * (F.col("group_size") - 1)).alias("partners")
+    weighted = materialize(_weighted_groups(memberships))
+    partners = F.sum(F.col("weight") * (F.col("group_size") - 1)).alias("partners")
+    # The iterations shuffle numbers in place of the members themselves.
+    members = materialize(
+        weighted.groupBy("member").agg(partners).withColumn("id", F.monotonically_increasing_id())
     )
-    scores = materialize(partners.withColumn("score", F.lit(1.0)))
+    links = materialize(lookup_join(weighted, members, ["member"]).drop("member", "group_size"))
 
     share = F.col("score") / F.col("partners")
     received = F.col("weight") * (F.sum(share).over(Window.partitionBy("group")) - share)
     new_score = (1 - damping + damping * F.sum("received")).alias("score")
+    scores = members.select("id", F.lit(1.0).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = (
-            lookup_join(links, scores, ["member"])
-            .withColumn("received", received)
-            .groupBy("member", "partners")
-            .agg(new_score)
-        )
-        if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
+        shared_out = lookup_join(links, scores, ["id"]).withColumn("received", received)
+        scores = shared_out.groupBy("id").agg(new_score)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores
+    return members.join(scores, "id").drop("id")
 
 
 def _weighted_groups(memberships: DataFrame) -> DataFrame:
     """Groups whose weights add up to exactly 1 for every pair of partners."""
-    given = memberships.where(F.col("group_size") > 1).select(
-        F.struct("group").alias("group"), "member", "group_size", F.lit(1).alias("weight")
-    )
-    corrections = repeated_pairs(memberships).select(
-        F.struct("member_a", "member_b").alias("group"),
-        F.explode(F.array("member_a", "member_b")).alias("member"),
-        F.lit(2).alias("group_size"),
-        (1 - F.col("shared")).alias("weight"),
+    corrections = (
+        repeated_pairs(memberships)
+        .withColumn("group", -1 - F.monotonically_increasing_id())
+        .select(
+            "group",
+            F.explode(F.array("member_a", "member_b")).alias("member"),
+            F.lit(2).alias("group_size"),
+            (1 - F.col("shared")).alias("weight"),
+        )
     )
-    return given.unionByName(corrections, allowMissingColumns=True)
+    given = memberships.where(F.col("group_size") > 1).withColumn("weight", F.lit(1))
+    return given.select(corrections.columns).union(corrections)

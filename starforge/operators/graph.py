@@ -18,15 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns ``node``, ``component`` (the least node connected to it) and ``component_size``.
 
-    Each pass merges every node into the neighbour, or itself, that comes first in a fresh
-    pseudo-random order. That shrinks any graph by a constant factor, so even a long chain takes
-    a logarithmic number of passes (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    In each pass every node chooses the neighbour, or itself, that comes first in a fresh
+    pseudo-random order, and is merged into where three such choices lead. That shrinks any graph
+    by a constant factor, so even a long chain takes a logarithmic number of passes (randomised
+    contraction; Bögeholz, Brand and Todor, 2020).
     """
     merges = []
     remaining = materialize(_both_ways(edges))
     for seed in count():
         first = F.min(F.least(_ranked("a", seed), _ranked("b", seed)))["node"]
-        merge = materialize(remaining.groupBy(F.col("a").alias("node")).agg(first.alias("into")))
+        choices = remaining.groupBy(F.col("a").alias("node")).agg(first.alias("into"))
+        merge = materialize(_relabel(_relabel(choices, choices, "into"), choices, "into"))
         merges.append(merge)
         contracted = _relabel(_relabel(remaining, merge, "a"), merge, "b")
         remaining = materialize(contracted.where(F.col("a") != F.col("b")).distinct())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.content import Comparison, exact_values
 from starforge.operators.joins import lookup_join, union_all
+from starforge.sources.scratch import materialize
 from starforge.sources.warehouse import SchemaMismatchError
 
 VALID_FROM = "valid_from_uda"
@@ -71,9 +72,10 @@ def merge_snapshots(
     is the snapshots' other columns, in their order. A history column that they lack is not
     compared and is null in added rows; a column that the history lacks is refused.
 
-    Any number of snapshots costs the same three shuffles. Rows are first reduced to one per key
-    and snapshot, so the window sees at most a row per day, and the rows of a hot key meet only
-    in a join that Spark can split. Closed rows pass through unshuffled.
+    Any number of snapshots is merged in two passes. The first reduces rows to one per key and
+    snapshot and stores where something changes. The second joins the rows to those changes:
+    without a shuffle if they measure small, else in a join that Spark can split for hot keys.
+    Closed rows take no part in either.
     """
     columns = [name for name in snapshots.columns if name != date_column]
     if history is None:
@@ -85,9 +87,9 @@ def merge_snapshots(
     rows = union_all([history.where(is_current), snapshots.withColumnRenamed(date_column, "_load")])
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
     content = compare([name for name in columns if name not in keys])
-    openings = _opening_loads(rows.where(has_key), keys, content)
-    versions = union_all(
-        [lookup_join(rows.where(has_key), openings, [*keys, "_load"]), rows.where(~has_key)]
+    changes = materialize(_changes(rows.where(has_key), keys, content))
+    versions = lookup_join(rows, changes, [*keys, "_load"], "left").where(
+        F.col("_load").isNull() | F.col("_opens") | ~has_key
     )
 
     def effective(load: str) -> Column:
@@ -112,8 +114,8 @@ def _require_columns(history: DataFrame, columns: Sequence[str], keys: Sequence[
         raise SchemaMismatchError(f"The source lacks the key columns {absent}")
 
 
-def _opening_loads(rows: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:
-    """The loads that open a version of each key, with the load that closes it.
+def _changes(rows: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:
+    """The versions that are opened or closed, as their key, ``_load`` and ``_next_load``.
 
     After any load that has a key, the key's current content is that load's content. So a load
     changes nothing exactly when it and the key's previous load both hold one and the same
@@ -127,9 +129,10 @@ def _opening_loads(rows: DataFrame, keys: Sequence[str], content: Column) -> Dat
     timeline = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_load"))
     changed = F.coalesce(F.col("_agreed") != F.lag("_agreed").over(timeline), F.lit(True))
     return (
-        loads.withColumn("_changed", changed)
-        .where("_changed")
-        .select(*keys, "_load", F.lead("_load").over(timeline).alias("_next_load"))
+        loads.withColumn("_opens", changed)
+        .where("_opens")
+        .select(*keys, "_load", "_opens", F.lead("_load").over(timeline).alias("_next_load"))
+        .where(F.coalesce("_load", "_next_load").isNotNull())
     )
 
 

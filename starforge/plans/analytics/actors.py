@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.cooccurrence import partner_rank, repeated_pairs
+from starforge.operators.cooccurrence import memberships_of, partner_rank, repeated_pairs
 from starforge.operators.graph import breadth_first, connected_components
 from starforge.operators.joins import lookup_join
 from starforge.operators.latest import top_per_key
@@ -59,22 +59,11 @@ def careers(films: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def _casts(films: DataFrame) -> DataFrame:
-    """Casts as stored memberships, for the operators that read them several times."""
-    return materialize(
-        films.select(
-            F.col(FILM_ID).alias("group"),
-            F.size("actors").alias("group_size"),
-            "release_date",
-            F.explode("actors").alias("member"),
-        )
-    )
-
-
 def regular_costars(films: DataFrame) -> DataFrame:
     """The pairs of actors with at least two films in common, and how much their work overlaps."""
+    casts = memberships_of(films.select("actors", "release_date"), "actors")
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
-    return repeated_pairs(_casts(films), value="release_date").select(
+    return repeated_pairs(casts, value="release_date").select(
         F.col("member_a").alias("actor_a"),
         F.col("member_b").alias("actor_b"),
         F.col("shared").alias("shared_films"),
@@ -92,7 +81,8 @@ def networks(films: DataFrame) -> DataFrame:
 
 def influence(films: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank of every actor who has a co-star. The scores average 1."""
-    return partner_rank(_casts(films), iterations).toDF("actor_name", "costars", "score")
+    casts = memberships_of(films.select("actors"), "actors")
+    return partner_rank(casts, iterations).toDF("actor_name", "costars", "score")
 
 
 def separation(films: DataFrame) -> DataFrame:
@@ -101,7 +91,7 @@ def separation(films: DataFrame) -> DataFrame:
     Both are null where no chain exists. The search goes from actors to films and on to actors,
     so casts are never expanded into pairs.
     """
-    casts = _casts(films).select("group", F.col("member").alias("node"))
+    casts = memberships_of(films.select("actors"), "actors").withColumnRenamed("member", "node")
     actors = casts.groupBy("node").count()
     centre = actors.orderBy(F.desc("count"), "node").limit(1)
 

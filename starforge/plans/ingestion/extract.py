@@ -176,6 +176,19 @@ def flat_entries(items: DataFrame) -> DataFrame:
     )
 
 
+def daily_funnel(items: DataFrame) -> DataFrame:
+    """Per fetch date: the unusable pages, and how many entries were rejected, past or landed."""
+    is_entry, is_sound = F.col("entry_no") > 0, F.col("reason").isNull()
+    is_past = F.col("release_date") < F.col("snapshot_date")
+    return items.groupBy("snapshot_date").agg(
+        F.count_if(~is_entry).alias("unusable_pages"),
+        F.count_if(is_entry).alias("entries"),
+        F.count_if(is_entry & ~is_sound).alias("rejected"),
+        F.count_if(is_sound & is_past).alias("past"),
+        F.count_if(is_sound & ~is_past).alias("landed"),
+    )
+
+
 def credit_links(items: DataFrame) -> DataFrame:
     """Per film and actor: the best billing, and the number of entries that give the credit.
 

@@ -59,3 +59,8 @@ def page_entries_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_credit_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link films to actors from the pages' credit arrays, keeping names with commas whole."""
     return extract.credit_links(_items(spark, data_dir))
+
+
+def ingest_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every entry of each day's fetches, to explain a landing that is too small."""
+    return extract.daily_funnel(_items(spark, data_dir))

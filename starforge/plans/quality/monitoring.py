@@ -96,6 +96,29 @@ def missed_runs(schedule: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def lineage(log: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Which job moves data from which table to which, as the log has seen it happen.
+
+    Each link has the span in which it was logged, its failed checks and its job's first active
+    ``step_id``. A link without a step belongs to a job that nothing schedules any more.
+    """
+    steps = (
+        schedule.where("is_active")
+        .groupBy(F.col("notebook_path").alias("job_name"))
+        .agg(F.min("step_id").alias("step_id"))
+    )
+    links = (
+        log.where(F.col("source_table_name") != NO_SOURCE)
+        .groupBy("source_table_name", TABLE, "job_name")
+        .agg(
+            F.min("run_time").alias("first_logged"),
+            F.max("run_time").alias("last_logged"),
+            F.count_if(F.col("check_status") == FAIL).alias("failed_checks"),
+        )
+    )
+    return lookup_join(links, steps, ["job_name"], "left")
+
+
 def downstream_impact(log: DataFrame, since: date) -> DataFrame:
     """The tables that failed a check since a date, and all that they feed, however indirectly.
 

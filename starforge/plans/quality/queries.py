@@ -112,6 +112,12 @@ def missed_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.missed_runs(silver_steps, read_table(spark, data_dir, "quality_log"))
 
 
+def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document the live architecture: every logged flow between tables, with its job and step."""
+    log, schedule = (read_table(spark, data_dir, name) for name in ("quality_log", "job_schedule"))
+    return monitoring.lineage(log, schedule)
+
+
 def failure_downstream_impact(
     spark: SparkSession, data_dir: str, since: date = date(2026, 1, 12)
 ) -> DataFrame:

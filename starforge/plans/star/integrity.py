@@ -20,10 +20,12 @@ def register_actors(registry: Table, snapshots: DataFrame) -> DataFrame:
     appear gives what loading the snapshots one by one would, in a single pass.
     """
     known = registry.find()
+    # Snapshots repeat each other, so every distinct cast is split only once.
+    casts = snapshots.groupBy("cast_members").agg(F.min("snapshot_date").alias("added_on"))
     names = (
-        list_items(snapshots, "cast_members", "actor_name", keep=["snapshot_date"])
+        list_items(casts, "cast_members", "actor_name", keep=["added_on"])
         .groupBy("actor_name")
-        .agg(F.min("snapshot_date").alias("added_on"))
+        .agg(F.min("added_on").alias("added_on"))
     )
     unknown = names if known is None else names.join(known, "actor_name", "left_anti")
     keyed = issue_keys(unknown, known, "sk_actor", ["added_on", "actor_name"])

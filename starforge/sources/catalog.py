@@ -1,6 +1,7 @@
 """Names in Spark's catalog for data that is stored in folders."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -33,20 +34,36 @@ def point_table(
     A table that already has these columns is moved in one step, so that its readers, and the
     views built on it, never find the name missing.
     """
-    layout = f"{schema.simpleString()} {options or ''}".strip()
-    if spark.catalog.tableExists(name):
-        known = spark.catalog.getTable(name)
-        if known.tableType != "EXTERNAL":
-            raise ValueError(f"{name} already exists and is not an external table")
-        if known.description == layout:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-            return
-        spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-    settings = ", ".join(
-        f"{option} {_literal(value)}" for option, value in {"path": location, **options}.items()
-    )
-    spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
-        f"OPTIONS ({settings}) COMMENT {_literal(layout)}"
+    kind = _kind(spark, name)
+    if kind == "TABLE" and spark.table(name).schema == schema.toNullable():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+        return
+    if kind:
+        spark.sql(f"DROP {kind} {name}")
+    spark.catalog.createTable(name, location, "parquet", schema.toNullable(), **options)
+
+
+def point_view(
+    spark: SparkSession, name: str, root: str, folders: Sequence[str], schema: StructType
+) -> None:
+    """Make ``name`` a view of chosen Parquet folders below ``root``, in one step."""
+    pattern = quoted(f"{root}/{{{','.join(folders)}}}")
+    source = f"parquet.{pattern} WITH (basePath = {_literal(root)})" if folders else "range(0)"
+    columns = ", ".join(
+        f"CAST({quoted(field.name) if folders else 'NULL'} AS {field.dataType.simpleString()}) "
+        f"AS {quoted(field.name)}"
+        for field in schema
     )
+    if _kind(spark, name) == "TABLE":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {source}")
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """TABLE, VIEW or None. A managed table is refused, as dropping it would delete its files."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = spark.catalog.getTable(name).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} already exists and does not belong to the warehouse")
+    return "TABLE" if kind == "EXTERNAL" else kind

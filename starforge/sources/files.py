@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern, if any does."""
+    file_system, resolved = _resolve(spark, pattern)
+    matches = file_system.globStatus(resolved)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, resolved = _resolve(spark, path)
     stream = file_system.open(resolved)

@@ -112,16 +112,13 @@ class Table:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
-        self.short_name = name.partition(".")[2]
+        self.layer, _, self.short_name = name.partition(".")
         self.location = warehouse.path(name)
 
     def version(self) -> Version | None:
         """The published version, or None before the first load."""
-        pointers = files.list_names(self.spark, f"{self.location}/_versions")
-        if not pointers:
-            return None
-        text = files.read_text(self.spark, f"{self.location}/_versions/{pointers[-1]}")
-        return Version(**json.loads(text))
+        pointer = files.last_match(self.spark, f"{self.location}/_versions/*.json")
+        return Version(**json.loads(files.read_text(self.spark, pointer))) if pointer else None
 
     def exists(self) -> bool:
         return self.version() is not None
@@ -228,10 +225,13 @@ class Table:
         return self.warehouse.catalog_name(self.name)
 
     def _register(self, version: Version) -> None:
-        folders = version.folders or ["_versions/none"]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        options = {"basePath": self.location} if version.partition_by and version.folders else {}
-        self.warehouse.register(self.name, f"{self.location}/{pattern}", version.schema, **options)
+        if len(version.folders) == 1 and not version.partition_by:
+            folder = f"{self.location}/{version.folders[0]}"
+            self.warehouse.register(self.name, folder, version.schema)
+        else:
+            self.warehouse.create_layer(self.layer)
+            name = self.warehouse.catalog_name(self.name)
+            catalog.point_view(self.spark, name, self.location, version.folders, version.schema)
 
     def _stage_addition(
         self, rows: DataFrame, partition_by: str | None

@@ -1,4 +1,7 @@
-"""Streams run over all that has arrived in a folder of input tables."""
+"""Streams run over what has arrived in a folder of input tables.
+
+Each returns its table as stored. Given the warehouse of an earlier call, it resumes from there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,26 +11,36 @@ from starforge.sources.tables import read_table, stream_table
 from starforge.sources.warehouse import Warehouse
 from starforge.streaming import landing, quality, snapshots
 
+# A backlog is taken in batches, so that a stop costs only one. Streams of whole snapshots set no
+# limit, because it could cut a snapshot in two.
+FILES_PER_BATCH = 10_000
+
 
-def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Extract releases from pages as they arrive, and append them to the landing."""
-    warehouse = Warehouse.fresh(spark)
-    pages = stream_table(spark, data_dir, "calendar_pages")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    pages = stream_table(spark, data_dir, "calendar_pages", FILES_PER_BATCH)
     landing.ingest_pages(pages, warehouse).awaitTermination()
     return warehouse.table(layout.LANDING_ENTRIES).read()
 
 
-def stream_landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_landing_dedup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Remove repeated deliveries from the landing stream, setting aside what comes too late."""
-    warehouse = Warehouse.fresh(spark)
-    deliveries = stream_table(spark, data_dir, "release_snapshots")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    deliveries = stream_table(spark, data_dir, "release_snapshots", FILES_PER_BATCH)
     landing.deduplicate_landing(deliveries, warehouse).awaitTermination()
     return warehouse.table(layout.LANDING_DISTINCT).read()
 
 
-def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_history_merge(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Fold snapshots into the type 2 history as they arrive."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = warehouse or Warehouse.fresh(spark)
     arriving = stream_table(spark, data_dir, "release_snapshots")
     history = read_table(spark, data_dir, "release_history")
     snapshots.merge_history(arriving, warehouse, history).awaitTermination()
@@ -35,35 +48,43 @@ def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read() if stored.exists() else history
 
 
-def stream_film_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_film_upsert(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep each film's latest listing up to date from rows that come late and out of order."""
-    warehouse = Warehouse.fresh(spark)
-    listings = stream_table(spark, data_dir, "release_snapshots")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    listings = stream_table(spark, data_dir, "release_snapshots", FILES_PER_BATCH)
     film_keys = read_table(spark, data_dir, "film_keys")
     snapshots.upsert_films(listings, warehouse, film_keys).awaitTermination()
     return warehouse.table(layout.LATEST_LISTINGS).read()
 
 
-def stream_reschedule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reschedule_alerts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Raise an alert as soon as a snapshot announces a new film or moves a known one."""
-    warehouse = Warehouse.fresh(spark)
+    warehouse = warehouse or Warehouse.fresh(spark)
     arriving = stream_table(spark, data_dir, "release_snapshots")
     known_films = current_films(read_table(spark, data_dir, "release_history"))
     snapshots.alert_on_reschedules(arriving, warehouse, known_films).awaitTermination()
     return warehouse.table(layout.RESCHEDULE_ALERTS).read()
 
 
-def stream_quality_weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_weekly_counts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Keep rolling seven-day pass and fail counts of every kind of check up to date."""
-    warehouse = Warehouse.fresh(spark)
-    log = stream_table(spark, data_dir, "quality_log")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    log = stream_table(spark, data_dir, "quality_log", FILES_PER_BATCH)
     quality.count_weekly(log, warehouse).awaitTermination()
     return warehouse.table(layout.WEEKLY_CHECK_COUNTS).read()
 
 
-def stream_job_run_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_job_run_sessions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Reconstruct job runs from the stream of check results, which carries no run id."""
-    warehouse = Warehouse.fresh(spark)
-    log = stream_table(spark, data_dir, "quality_log")
+    warehouse = warehouse or Warehouse.fresh(spark)
+    log = stream_table(spark, data_dir, "quality_log", FILES_PER_BATCH)
     quality.reconstruct_runs(log, warehouse).awaitTermination()
     return warehouse.table(layout.JOB_RUNS).read().drop("week")

@@ -5,7 +5,7 @@ from itertools import combinations, pairwise, product
 from pyspark.sql import functions as F
 
 from starforge.operators import graph
-from starforge.operators.cooccurrence import partner_rank, repeated_pairs
+from starforge.operators.cooccurrence import memberships_of, partner_rank, repeated_pairs
 from starforge.operators.joins import tiled_join
 from starforge.operators.similarity import one_edit_pairs, similar_sets
 from starforge.sources.tables import small_table
@@ -31,14 +31,12 @@ def test_a_search_goes_to_any_depth_and_survives_cycles(spark):
 
 def test_a_huge_group_is_never_expanded_into_pairs(spark):
     size = 100_000
-    crowd = spark.range(size).select(
-        F.lit("crowd").alias("group"), F.col("id").alias("member"), F.lit(size).alias("group_size")
-    )
-    duo = small_table(spark, [("duo", 1, 2), ("duo", 2, 2)], crowd.schema)
+    groups = small_table(spark, [(list(range(size)),), ([1, 2],)], "members array<int>")
+    memberships = memberships_of(groups, "members")
 
-    pairs = repeated_pairs(crowd.union(duo)).select("member_a", "member_b", "shared")
+    pairs = repeated_pairs(memberships).select("member_a", "member_b", "shared")
     assert pairs.collect() == [(1, 2, 2)]
-    ranks = partner_rank(crowd.union(duo), iterations=2)
+    ranks = partner_rank(memberships, iterations=2)
     assert bag(ranks.select("partners", F.round("score", 9))) == {(size - 1, 1.0): size}
 
 
