@@ -112,7 +112,7 @@ def _surplus(
 def _verdict(
     counts: DataFrame, check_name: str, source_name: str = NO_SOURCE, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Judge two counts, which must be equal, or a single one, which must be 0."""
+    """The result for two counts, which must be equal, or for a single one, which must be 0."""
     first, second = F.col("actual_1").cast("long"), F.col("actual_2").cast("long")
     passed = first == F.coalesce(second, F.lit(0))
 

@@ -20,7 +20,7 @@ def _as_text(name: str) -> Column:
 def column_widths(rows: DataFrame) -> DataFrame:
     """Per ``column_name``, its ``longest`` value as text and the ``width`` to display it with."""
     longest = rows.agg(
-        *(F.coalesce(F.max(F.length(_as_text(name))), F.lit(0)).alias(name) for name in rows.columns)
+        *(F.zeroifnull(F.max(F.length(_as_text(name)))).alias(name) for name in rows.columns)
     )
     needed = F.greatest("longest", F.length("column_name")) + WIDTH_PADDING
     return longest.unpivot([], None, "column_name", "longest").withColumn(

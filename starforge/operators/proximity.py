@@ -17,7 +17,7 @@ def _around(rows: DataFrame, reach: int, name: str) -> DataFrame:
 
 
 def nearby_totals(rows: DataFrame, reach: int, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``day``, the ``weight`` on the ``same_day`` and within ``reach``: ``nearby``."""
+    """Per group and ``day``: the ``weight`` of the ``same_day`` and of the days ``nearby``."""
     daily = rows.groupBy(*by, "day").agg(F.sum("weight").alias("weight"))
     own_weight = F.when(F.col("_centre") == F.col("day"), F.col("weight"))
     return (

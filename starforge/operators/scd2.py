@@ -11,10 +11,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.errors import SchemaMismatchError
 from starforge.functions.content import Comparison, exact_values
 from starforge.operators.joins import lookup_join, union_all
 from starforge.sources.scratch import materialize
-from starforge.sources.warehouse import SchemaMismatchError
 
 VALID_FROM = "valid_from_uda"
 VALID_TO = "valid_to_uda"

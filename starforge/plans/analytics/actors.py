@@ -10,12 +10,13 @@ from starforge.operators.graph import breadth_first, connected_components
 from starforge.operators.joins import lookup_join
 from starforge.operators.latest import top_per_key
 from starforge.plans.films import FILM_ID
-from starforge.sources.scratch import materialize
 
 
 def appearances(films: DataFrame) -> DataFrame:
     """One row per film and ``actor_name``."""
-    return films.withColumn("actor_name", F.explode("actors")).drop("actors")
+    # A plain explode would make Spark split every cast twice, once just to see if it is empty.
+    credits = films.withColumn("actor_name", F.explode_outer("actors")).drop("actors")
+    return credits.where(F.col("actor_name").isNotNull())
 
 
 def busiest_per_genre(films: DataFrame, run_date: date, count: int = 10) -> DataFrame:

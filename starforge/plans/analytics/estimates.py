@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import split_names
@@ -68,21 +68,20 @@ def frequent_actors(snapshots: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch of m counters errs by at most 3.5 / m of the total. It is sized here
     to err by less than a quarter of ``share``, and the line is drawn at three quarters.
     """
-    counters, candidates = F.lit(math.ceil(16 / share)), F.lit(math.ceil(2 / share))
-    partial = (
+
+    def sketch(step: str, column: str, size: float) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(math.ceil(size)))
+
+    counters, candidates = 16 / share, 2 / share
+    merged = (
         list_items(snapshots, "cast_members", "actor_name")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("actor_name"), counters).alias("sketch"),
-            F.count("*").alias("total_credits"),
-        )
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        F.sum("total_credits").alias("total_credits"),
-    )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), candidates)
-    return merged.select(F.inline(top).alias("actor_name", "credits"), "total_credits").where(
-        F.col("credits") >= 0.75 * share * F.col("total_credits")
+        .agg(sketch("accumulate", "actor_name", counters).alias("part"), F.count("*").alias("n"))
+        # Grouping by a constant gives no row, rather than a null sketch, if there are no credits.
+        .groupBy(F.lit(True))
+        .agg(sketch("combine", "part", counters).alias("whole"), F.sum("n").alias("total_credits"))
     )
+    top = F.inline(sketch("estimate", "whole", candidates)).alias("actor_name", "credits")
+    is_frequent = F.col("credits") >= 0.75 * share * F.col("total_credits")
+    return merged.select(top, "total_credits").where(is_frequent)

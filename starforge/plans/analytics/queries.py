@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans.analytics import actors, estimates, matching, schedule
-from starforge.plans.films import film_profiles
+from starforge.plans.films import current_films, film_profiles, genre_profiles
 from starforge.plans.star.loads import calendar_range
 from starforge.sources.tables import read_table
 
@@ -16,28 +16,33 @@ def _films(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_profiles(read_table(spark, data_dir, "release_history"))
 
 
+def _genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return genre_profiles(read_table(spark, data_dir, "release_history"))
+
+
 def releases_by_period_and_genre(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Count releases by month, quarter, year and genre, with totals that count no film twice."""
-    return schedule.by_period_and_genre(_films(spark, data_dir), calendar_range(run_date))
+    return schedule.by_period_and_genre(_genres(spark, data_dir), calendar_range(run_date))
 
 
 def release_calendar_density(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Show how crowded every calendar day is, with running totals and the year before."""
-    return schedule.calendar_density(_films(spark, data_dir), calendar_range(run_date))
+    films = current_films(read_table(spark, data_dir, "release_history"), up_to="release_date")
+    return schedule.calendar_density(films, calendar_range(run_date))
 
 
 def release_competition(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Count for every upcoming film the rivals that open within three days of it."""
-    return schedule.competition(_films(spark, data_dir), since=run_date)
+    return schedule.competition(_genres(spark, data_dir), since=run_date)
 
 
 def genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which genres go together more often than chance would have it."""
-    return schedule.genre_affinity(_films(spark, data_dir))
+    return schedule.genre_affinity(_genres(spark, data_dir))
 
 
 def top_actors_per_genre(

@@ -69,10 +69,11 @@ def competition(films: DataFrame, since: date, reach: int = 3) -> DataFrame:
         ).where(F.col("day") >= F.date_sub(F.lit(since), reach))
     )
     profiles = openings.groupBy("day", "labels").agg(F.count("*").alias("weight"))
+    same_genre = nearby_with_shared_label(profiles, reach)
     return (
         openings.where(F.col("day") >= since)
         .transform(lookup_join, nearby_totals(profiles, reach), ["day"])
-        .transform(lookup_join, nearby_with_shared_label(profiles, reach), ["day", "labels"], "left")
+        .transform(lookup_join, same_genre, ["day", "labels"], "left")
         .select(
             FILM_ID,
             F.col("day").alias("release_date"),

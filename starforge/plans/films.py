@@ -28,12 +28,20 @@ def latest_listings(
     return latest_per_key(listings.where(F.col(FILM_ID).isNotNull()), [FILM_ID], order, **totals)
 
 
-def current_films(history: DataFrame, **totals: Column) -> DataFrame:
+def current_films(
+    history: DataFrame, up_to: str = LISTING_ORDER[-1], **totals: Column
+) -> DataFrame:
     """One row per film: the latest of its current versions.
 
     A listing stays current after its film has moved to another date, so a film can have many.
+
+    Spark cannot prune columns that take part in the choice. But those that follow ``up_to`` in
+    the listing order never affect the ones before, so a job that needs none of them can say so,
+    and they are not read.
     """
-    return latest_listings(history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT), **totals)
+    unneeded = LISTING_ORDER[LISTING_ORDER.index(up_to) + 1 :]
+    versions = history.where(IS_CURRENT).drop(VALID_TO, IS_CURRENT, *unneeded)
+    return latest_listings(versions, **totals)
 
 
 def film_profiles(history: DataFrame) -> DataFrame:
@@ -45,3 +53,9 @@ def film_profiles(history: DataFrame) -> DataFrame:
         split_names("cast_members").alias("actors"),
         split_names("genres").alias("genre_names"),
     )
+
+
+def genre_profiles(history: DataFrame) -> DataFrame:
+    """Film profiles with only date and genres, for which the casts need not be read."""
+    films = current_films(history, up_to="genres")
+    return films.select(FILM_ID, "release_date", split_names("genres").alias("genre_names"))

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starforge.errors import SchemaMismatchError
 from starforge.operators.scd2 import IS_CURRENT
 from starforge.plans.history.merge import merge_into
 from starforge.sources.tables import control_rows, small_table
-from starforge.sources.warehouse import SchemaMismatchError, Table, Warehouse
+from starforge.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 

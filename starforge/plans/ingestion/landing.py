@@ -40,6 +40,12 @@ def quarantine(warehouse: Warehouse, items: DataFrame, dates: Sequence[date]) ->
     table.replace_partitions(extract.rejects(items), "snapshot_date", dates)
 
 
+def landed_date(warehouse: Warehouse) -> date | None:
+    """The day whose extract the landing table holds, if there is one."""
+    mark = warehouse.table(layout.LANDING).mark(LANDED_DATE)
+    return date.fromisoformat(mark) if mark else None
+
+
 def replace_landing(warehouse: Warehouse, items: DataFrame, day: date) -> None:
     """Make one day's releases the whole landing table.
 

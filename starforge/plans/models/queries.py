@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans.films import film_profiles
+from starforge.plans.films import film_profiles, genre_profiles
 from starforge.plans.models import genres, growth, rescheduling, segments, suggestions
 from starforge.plans.quality.monitoring import daily_sizes
 from starforge.sources.tables import read_table
@@ -34,7 +34,7 @@ def reschedule_risk(
 
 def film_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster films into eight programming segments by their mix of genres."""
-    return segments.segment_films(_films(spark, data_dir))
+    return segments.segment_films(genre_profiles(read_table(spark, data_dir, "release_history")))
 
 
 def row_count_forecast(

@@ -34,7 +34,7 @@ def _traits() -> Column:
 
 
 def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame:
-    """For every film, the ``count`` upcoming films that it has the most telling trait in common with.
+    """For every film, the ``count`` upcoming films with which it shares the most telling trait.
 
     Traits are an actor, a genre, an actor in a genre, the whole cast and the whole mix of genres.
     What each is worth is learned from the films: its ``score`` is ln(films / films with it), so a
@@ -46,11 +46,12 @@ def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame
     """
     profiles = materialize(films.drop("movie_title"))
     traits = profiles.select(FILM_ID, "release_date", F.explode(_traits()).alias("reason"))
+    all_films = profiles.agg(F.count("*")).scalar()
     scores = (
         traits.groupBy("reason")
         .count()
         .where(F.col("count") > 1)
-        .select("reason", F.log(profiles.agg(F.count("*")).scalar() / F.col("count")).alias("score"))
+        .select("reason", F.log(all_films / F.col("count")).alias("score"))
     )
     soonest = ["release_date", "suggested_id"]
     upcoming = traits.where(F.col("release_date") >= run_date)

@@ -4,21 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starforge import schemas
+from starforge.errors import QualityCheckError
 from starforge.operators.checks import FAIL
 from starforge.operators.joins import union_all
 from starforge.plans import layout
-from starforge.sources.tables import control_rows, small_table
 from starforge.sources.warehouse import Log, Marks, Table, Warehouse
 
 
-class QualityCheckError(ValueError):
-    """A table failed its checks and was left as it was."""
-
-
 def quality_log(warehouse: Warehouse) -> Log:
     return warehouse.log(layout.QUALITY_LOG, schemas.QUALITY_LOG)
 
@@ -53,12 +49,16 @@ class QualityGate:
         )
         log.append(stamped.select(log.schema.names))
 
-    def enforce(self, table: Table, checks: Sequence[DataFrame]) -> None:
-        """Log all of a table's one-row checks, and then raise if any of them failed."""
-        results = union_all(checks).withColumn("target_table_name", F.lit(table.short_name))
-        rows = control_rows(results)
-        self.record(small_table(self.warehouse.spark, rows, results.schema))
-        failures = [row.log_message for row in rows if row.check_status == FAIL]
+    def enforce(self, table: Table, results: Sequence[Row]) -> None:
+        """Log the results of all of a table's checks, and then raise if any of them failed."""
+        context = {
+            "run_time": self.run_time,
+            "job_name": self.job_name,
+            "stage": self.stage,
+            "target_table_name": table.short_name,
+        }
+        quality_log(self.warehouse).note([context | result.asDict() for result in results])
+        failures = [result.log_message for result in results if result.check_status == FAIL]
         if failures and self.raise_on_failure:
             raise QualityCheckError(f"{table.name}: {'; '.join(failures)}")
 
@@ -72,10 +72,11 @@ class QualityGate:
         """Check a candidate, log the results, and only then let it replace the table.
 
         The candidate is computed once, into a staging folder that no reader sees. So the checks
-        judge the very rows that are published, and nothing has to be held in memory.
+        see the very rows that are published, and nothing has to be held in memory. ``checks``
+        takes those rows and returns checks of one row each.
         """
         staged = table.stage(candidate)
         rows = table.read(staged)
-        self.enforce(table, checks(rows))
+        self.enforce(table, union_all(checks(rows)).collect())
         table.publish(staged, marks)
         return rows

@@ -5,9 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.errors import QualityCheckError
 from starforge.operators import checks
 from starforge.plans.ingestion.landing import LANDED_DATE
-from starforge.plans.quality.gate import QualityCheckError, QualityGate
+from starforge.plans.quality.gate import QualityGate
 from starforge.sources.tables import control_rows, small_table
 from starforge.sources.warehouse import Table
 
@@ -25,14 +26,13 @@ def publish_snapshots(snapshots: DataFrame, target: Table, gate: QualityGate) ->
     Every date is a run of its own: its result is logged first, and a failure ends that run
     only. Returns each date's result with the snapshot that the target held afterwards.
     """
-    spark = target.spark
     results = checks.duplicate_rows(snapshots, by=["snapshot_date"])
     held_rows = target.read().count() if target.exists() else None
     outcomes = []
     for result in sorted(control_rows(results)):
         day = result.snapshot_date
         try:
-            gate.enforce(target, [small_table(spark, [result], results.schema)])
+            gate.enforce(target, [result])
         except QualityCheckError as error:
             logger.error("The snapshot of %s was not published. %s", day, error)
         else:
@@ -41,6 +41,6 @@ def publish_snapshots(snapshots: DataFrame, target: Table, gate: QualityGate) ->
             held_rows = target.read().count()
         verdict = (result.actual_1, result.check_status, result.log_message)
         outcomes.append((day, *verdict, target.mark(LANDED_DATE), held_rows))
-    return small_table(spark, outcomes, OUTCOME_SCHEMA).withColumn(
+    return small_table(target.spark, outcomes, OUTCOME_SCHEMA).withColumn(
         "published_date", F.to_date("published_date")
     )

@@ -22,15 +22,15 @@ def upcoming_releases_report(
     history = read_table(spark, data_dir, "release_history")
     loader = StarLoader(Warehouse.fresh(spark))
     loader.load_calendar(run_date)
-    loader.load_films(history)
-    loader.load_fact(history)
+    loader.load_fact(history, loader.load_films(history))
     report = releases.write_upcoming_report(loader.warehouse, run_date)
     return or_empty(spark, report, releases.UPCOMING_SCHEMA)
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole release list, and give every film safe labels."""
-    return releases.labelled(current_films(read_table(spark, data_dir, "release_history")))
+    films = current_films(read_table(spark, data_dir, "release_history"), up_to="poster_url")
+    return releases.labelled(films)
 
 
 def release_list_export(spark: SparkSession, data_dir: str) -> DataFrame:

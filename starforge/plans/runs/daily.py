@@ -1,16 +1,16 @@
 """The daily run, from fetched pages to star, report and views. It can be stopped and resumed."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
-from functools import cache
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.calendar import distinct_dates
-from starforge.plans import layout
-from starforge.plans.ingestion.landing import LANDED_DATE, parse_once
-from starforge.plans.runs.steps import FAILED, STEPS, SUCCESS, Run, run_log
+from starforge.plans.ingestion.extract import page_items
+from starforge.plans.ingestion.landing import landed_date, parse_once
+from starforge.plans.quality.gate import utc_now
+from starforge.plans.runs.steps import FAILED, SUCCESS, Run, run_log
 from starforge.sources.warehouse import Warehouse
 
 DAILY_STEPS = ("ingest", "merge", "calendar", "films", "bridges", "fact", "upcoming", "views")
@@ -24,38 +24,49 @@ def run_warehouse(
     pages: DataFrame,
     warehouse: Warehouse,
     run_date: date | None = None,
+    *,
+    run_time: datetime | None = None,
     stop_before: Callable[[date, str], bool] | None = None,
 ) -> None:
-    """Run the warehouse for one date, or for every date on which pages were fetched.
+    """Run the warehouse for one date, or for every fetch date from the last one landed onward.
 
     Finished steps are kept in the run log and are not run again, so a run that stopped resumes
     at its first unfinished step, and one that finished changes nothing. The first failing step
-    ends the run with its error. A day without usable releases ends after its ingest step.
+    ends the run with its error. A day without usable releases ends after its ingest step; name
+    it as ``run_date`` to try it again with pages that were fetched anew.
 
-    ``stop_before`` is asked before every step, for instance whether a maintenance window has
-    begun, and ends the run with :class:`RunStopped` by returning true.
+    Logs carry ``run_time``, by default the present. ``stop_before`` is asked before every step,
+    for instance whether a maintenance window has begun, and ends the run with
+    :class:`RunStopped` by returning true.
     """
-    dates = [run_date] if run_date else distinct_dates(pages, "fetched_at")
-    finished = _finished_steps(warehouse, dates)
+    reached = landed_date(warehouse) or date.min
+    if run_date:
+        dates = [run_date]
+        finished = _finished_steps(warehouse, dates) if run_date <= reached else set()
+    else:
+        dates = [day for day in distinct_dates(pages, "fetched_at") if day >= reached]
+        finished = _finished_steps(warehouse, dates)
     waiting = [day for day in dates if (day, "ingest") not in finished]
-    page_items = cache(lambda: parse_once(pages.where(F.to_date("fetched_at").isin(waiting))))
+    fetched = pages.where(F.to_date("fetched_at").isin(waiting))
+    items = parse_once(fetched) if len(waiting) > 1 else page_items(fetched)
 
     for day in dates:
-        run = Run(warehouse, day, page_items)
-        for step in DAILY_STEPS:
-            if (day, step) in finished:
-                continue
-            landed = warehouse.table(layout.LANDING).mark(LANDED_DATE)
-            if step != "ingest" and landed != day.isoformat():
+        run = Run(warehouse, day, run_time or utc_now(), items)
+        for step in (step for step in DAILY_STEPS if (day, step) not in finished):
+            if step != "ingest" and landed_date(warehouse) != day:
                 break
             if stop_before and stop_before(day, step):
                 raise RunStopped(f"Stopped before {step} of {day}")
-            try:
-                STEPS[step](run)
-            except Exception as error:
-                run.record(step, FAILED, message=str(error))
-                raise
-            run.record(step, SUCCESS)
+            _perform_and_log(run, step)
+
+
+def _perform_and_log(run: Run, step: str) -> None:
+    try:
+        run.perform(step)
+    except Exception as error:
+        run.record(step, FAILED, message=str(error))
+        raise
+    run.record(step, SUCCESS)
 
 
 def _finished_steps(warehouse: Warehouse, dates: Sequence[date]) -> set[tuple[date, str]]:

@@ -2,15 +2,14 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
-from functools import cache
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starforge.operators.recurrence import due_between
 from starforge.plans import layout
-from starforge.plans.ingestion.landing import parse_once
+from starforge.plans.ingestion.extract import page_items
+from starforge.plans.quality.gate import utc_now
 from starforge.plans.runs.steps import FAILED, STEPS, SUCCESS, Run
 from starforge.sources.tables import control_rows, small_table
 from starforge.sources.warehouse import Warehouse
@@ -39,22 +38,26 @@ class ScheduleOutcome:
 
 
 def run_schedule(
-    control: DataFrame, pages: DataFrame, warehouse: Warehouse, run_date: date
+    control: DataFrame,
+    pages: DataFrame,
+    warehouse: Warehouse,
+    run_date: date,
+    run_time: datetime | None = None,
 ) -> ScheduleOutcome:
     """Run the steps that are due on a date in the order of their ids, until one fails.
 
     A step's ``notebook_path`` names its job; an unknown one fails. Due steps after a failure
-    are NOT_RUN. Every due step's outcome is kept in the run log.
+    are NOT_RUN. Every due step's outcome is kept in the run log, under ``run_time`` or the
+    present time.
     """
-    fetched = pages.where(F.to_date("fetched_at") == run_date)
-    run = Run(warehouse, run_date, cache(lambda: parse_once(fetched)))
+    run = Run(warehouse, run_date, run_time or utc_now(), page_items(pages))
     due = due_between(control, run_date, run_date).select("step_id", "notebook_path")
 
     outcomes, failed = [], False
     for order, (step_id, job) in enumerate(sorted(control_rows(due)), start=1):
         status, table_rows, message = (NOT_RUN, None, None) if failed else _attempt(run, job)
         failed = failed or status == FAILED
-        run.record(job, status, step_id, table_rows, message)
+        run.record(job, status, step_id=step_id, table_rows=table_rows, message=message)
         outcomes.append((step_id, status, order, table_rows))
     if failed:
         logger.error("The run of %s failed", run_date)
@@ -72,7 +75,7 @@ def _attempt(run: Run, job: str | None) -> tuple[str, int | None, str | None]:
         logger.error("There is no job %r", job)
         return FAILED, None, f"There is no job {job!r}"
     try:
-        STEPS[job](run)
+        run.perform(job)
     except Exception as error:
         logger.exception("The job %s failed", job)
         return FAILED, None, str(error)

@@ -5,7 +5,7 @@ missing does nothing and still succeeds.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from starforge.plans import layout
 from starforge.plans.history.merge import LISTING_KEY, merge_into
 from starforge.plans.ingestion import landing
-from starforge.plans.quality.gate import quality_log, utc_now
+from starforge.plans.quality.gate import quality_log
 from starforge.plans.reports import weekly_quality
 from starforge.plans.reports.releases import write_upcoming_report
-from starforge.plans.star.loads import StarLoader
+from starforge.plans.star.loads import StarLoader, stored_films
 from starforge.plans.star.views import publish_gold_views
-from starforge.sources.tables import small_table
+from starforge.sources.scratch import cached, scratch_scope
 from starforge.sources.warehouse import Log, Warehouse
 
 SUCCESS = "SUCCESS"
@@ -43,9 +43,9 @@ class Run:
 
     warehouse: Warehouse
     run_date: date
-    page_items: Callable[[], DataFrame]
-    """Gives the parsed pages. Only the ingest step calls it."""
-    run_time: datetime = field(default_factory=utc_now)
+    run_time: datetime
+    page_items: DataFrame
+    """The items of the fetched pages. Only the ingest step reads them."""
 
     @property
     def loader(self) -> StarLoader:
@@ -55,23 +55,23 @@ class Run:
     def history(self) -> DataFrame | None:
         return self.warehouse.table(layout.HISTORY).find()
 
-    def record(
-        self,
-        step: str | None,
-        status: str,
-        step_id: int | None = None,
-        table_rows: int | None = None,
-        message: str | None = None,
-    ) -> None:
-        """Append a step's outcome to the run log."""
-        entry = (self.run_date, self.run_time, step, step_id, status, table_rows, message)
-        run_log(self.warehouse).append(small_table(self.warehouse.spark, [entry], RUN_LOG_SCHEMA))
+    def perform(self, step: str) -> None:
+        with scratch_scope():
+            STEPS[step](self)
+
+    def record(self, step: str | None, status: str, **details: object) -> None:
+        """Append a step's outcome to the run log. ``details`` fill the log's other columns."""
+        entry = {"run_date": self.run_date, "run_time": self.run_time, **details}
+        run_log(self.warehouse).note([entry | {"step": step, "status": status}])
 
 
 def _ingest(run: Run) -> None:
-    items = run.page_items().where(F.col("snapshot_date") == run.run_date)
-    landing.quarantine(run.warehouse, items, [run.run_date])
-    landing.replace_landing(run.warehouse, items, run.run_date)
+    landed = landing.landed_date(run.warehouse)
+    if landed and landed > run.run_date:
+        raise ValueError(f"The warehouse has reached {landed} and cannot go back to {run.run_date}")
+    with cached(run.page_items.where(F.col("snapshot_date") == run.run_date)) as items:
+        landing.quarantine(run.warehouse, items, [run.run_date])
+        landing.replace_landing(run.warehouse, items, run.run_date)
 
 
 def _merge(run: Run) -> None:
@@ -98,8 +98,8 @@ STEPS: dict[str, Callable[[Run], object]] = {
     "merge": _merge,
     "calendar": lambda run: run.loader.load_calendar(run.run_date),
     "films": lambda run: run.loader.load_films(run.history),
-    "bridges": lambda run: run.loader.load_lists(),
-    "fact": lambda run: run.loader.load_fact(run.history),
+    "bridges": lambda run: run.loader.load_lists(stored_films(run.warehouse)),
+    "fact": lambda run: run.loader.load_fact(run.history, stored_films(run.warehouse)),
     "upcoming": lambda run: write_upcoming_report(run.warehouse, run.run_date),
     "views": lambda run: publish_gold_views(run.warehouse),
     "quality": _quality,

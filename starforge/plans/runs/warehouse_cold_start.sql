@@ -3,7 +3,8 @@ opened AS (WITH release_history AS (FROM no_history) FROM ${release_history_merg
 sizes (target_table_name, table_rows) AS (
     WITH release_history AS (FROM opened)
     SELECT 'date_dim', max(snapshot_date) + 730 - DATE '2025-01-01' + 1 FROM release_snapshots
-    UNION ALL SELECT unnest(['film_release_dim', 'film_release_fact']), count(*) FROM ${current_films}
+    UNION ALL
+    SELECT unnest(['film_release_dim', 'film_release_fact']), count(*) FROM ${current_films}
     UNION ALL SELECT 'film_actor_bridge', count(*) FROM ${film_actors}
     UNION ALL SELECT 'film_genre_bridge', count(*) FROM ${film_genres}
 ),

@@ -1,6 +1,7 @@
 WITH views (view_name, names, row_count, distinct_counts) AS (
     SELECT 'Film Dimension',
-           ['sk_film_release', 'Movie Title', 'Poster URL', 'Genre List', 'Cast Members', 'IMDb ID'],
+           ['sk_film_release', 'Movie Title', 'Poster URL', 'Genre List', 'Cast Members',
+            'IMDb ID'],
            count(*),
            [count(DISTINCT sk_film_release), count(DISTINCT movie_title),
             count(DISTINCT poster_url), count(DISTINCT genres), count(DISTINCT cast_members),

@@ -41,6 +41,17 @@ class FilmList:
     dimension: str
     bridge: str
 
+    def is_in(self, films: DataFrame | None) -> bool:
+        return has_rows(films) and self.column in films.columns
+
+    def keyed_names(self, films: DataFrame, known_keys: DataFrame | None) -> DataFrame:
+        """One row per name in any film's list."""
+        return star.value_dimension(films, known_keys, self.column, self.name, self.surrogate)
+
+    def links(self, films: DataFrame, names: DataFrame) -> DataFrame:
+        """One row per film and name in its list."""
+        return star.bridge(films, names, FILM_KEY, self.column, self.name, self.surrogate)
+
 
 ACTORS = FilmList("cast_members", "actor_name", "sk_actor", layout.ACTOR_DIM, layout.ACTOR_BRIDGE)
 GENRES = FilmList("genres", "genre_name", "sk_genre", layout.GENRE_DIM, layout.GENRE_BRIDGE)
@@ -50,6 +61,21 @@ def calendar_range(run_date: date) -> tuple[date, date]:
     return CALENDAR_START, run_date + CALENDAR_HORIZON
 
 
+def keyed_films(history: DataFrame | None, known_keys: DataFrame | None) -> DataFrame | None:
+    """The film dimension, or None without a history. The most recently loaded are keyed first."""
+    if not has_rows(history):
+        return None
+    films = current_films(history)
+    return star.entity_dimension(
+        films.drop("uk_release_id", "release_date"),
+        known_keys,
+        keys=[FILM_ID],
+        attributes=FILM_ATTRIBUTES,
+        surrogate=FILM_KEY,
+        order_by=[F.desc(VALID_FROM)],
+    )
+
+
 def import_keys(warehouse: Warehouse, dimension: str, keys: DataFrame) -> None:
     """Start a dimension from the key columns of an earlier warehouse, unless it exists."""
     table = warehouse.table(dimension)
@@ -57,6 +83,12 @@ def import_keys(warehouse: Warehouse, dimension: str, keys: DataFrame) -> None:
         table.replace(keys, marks={KEYS_ONLY: True} if dimension == layout.FILM_DIM else None)
 
 
+def stored_films(warehouse: Warehouse) -> DataFrame | None:
+    """The film dimension as last loaded. Imported keys alone do not count as one."""
+    table = warehouse.table(layout.FILM_DIM)
+    return None if table.mark(KEYS_ONLY) else table.find()
+
+
 @dataclass(frozen=True)
 class StarLoader:
     """The silver loads of one run, which share their time in the quality log."""
@@ -66,9 +98,9 @@ class StarLoader:
 
     def load_all(self, history: DataFrame | None, run_date: date) -> None:
         self.load_calendar(run_date)
-        self.load_films(history)
-        self.load_lists()
-        self.load_fact(history)
+        films = self.load_films(history)
+        self.load_lists(films)
+        self.load_fact(history, films)
 
     def load_calendar(self, run_date: date) -> DataFrame:
         first, last = calendar_range(run_date)
@@ -82,18 +114,10 @@ class StarLoader:
         )
 
     def load_films(self, history: DataFrame | None) -> DataFrame | None:
-        """One row per film. New films are keyed from the most recently loaded backwards."""
-        if not has_rows(history):
-            return None
         table = self.warehouse.table(layout.FILM_DIM)
-        films = star.entity_dimension(
-            current_films(history),
-            table.find(),
-            keys=[FILM_ID],
-            attributes=FILM_ATTRIBUTES,
-            surrogate=FILM_KEY,
-            order_by=[F.desc(VALID_FROM)],
-        )
+        films = keyed_films(history, table.find())
+        if films is None:
+            return None
         return self._gate("films").publish(
             table,
             films,
@@ -105,50 +129,37 @@ class StarLoader:
             marks={KEYS_ONLY: False},
         )
 
-    def load_lists(self) -> None:
-        """The dimensions and bridges of actors and genres."""
+    def load_lists(self, films: DataFrame | None) -> None:
+        """Load the dimensions and bridges of actors and genres."""
         for film_list in (ACTORS, GENRES):
-            self.load_names(film_list)
-            self.load_bridge(film_list)
+            self.load_bridge(film_list, films, self.load_names(film_list, films))
 
-    def load_names(self, film_list: FilmList) -> DataFrame | None:
-        """One row per name in any film's list."""
-        films = self._stored_films(film_list.column)
-        if films is None:
+    def load_names(self, film_list: FilmList, films: DataFrame | None) -> DataFrame | None:
+        if not film_list.is_in(films):
             return None
         table = self.warehouse.table(film_list.dimension)
-        table.replace(
-            star.value_dimension(
-                films, table.find(), film_list.column, film_list.name, film_list.surrogate
-            )
-        )
+        table.replace(film_list.keyed_names(films, table.find()))
         return table.read()
 
-    def load_bridge(self, film_list: FilmList) -> DataFrame | None:
-        """One row per film and name in its list. The names must have been loaded."""
-        films = self._stored_films(film_list.column)
-        if films is None:
+    def load_bridge(
+        self, film_list: FilmList, films: DataFrame | None, names: DataFrame | None
+    ) -> DataFrame | None:
+        if names is None or not film_list.is_in(films):
             return None
-        names = self.warehouse.table(film_list.dimension).read()
-        links = star.bridge(
-            films, names, FILM_KEY, film_list.column, film_list.name, film_list.surrogate
-        )
-        table = self.warehouse.table(film_list.bridge)
         return self._gate("bridges").publish(
-            table, links, lambda rows: [checks.duplicate_rows(rows)]
+            self.warehouse.table(film_list.bridge),
+            film_list.links(films, names),
+            lambda rows: [checks.duplicate_rows(rows)],
         )
 
-    def load_fact(self, history: DataFrame | None) -> DataFrame | None:
+    def load_fact(self, history: DataFrame | None, films: DataFrame | None) -> DataFrame | None:
         """One row per film, dated by the same history row that the dimension describes."""
-        films = self._stored_films()
-        if films is None or not has_rows(history):
+        if not (has_rows(films) and has_rows(history)):
             return None
-        fact = star.event_fact(
-            current_films(history), films, [FILM_ID], FILM_KEY, "release_date", "release_count"
-        )
+        releases = current_films(history, up_to="release_date")
         return self._gate("fact").publish(
             self.warehouse.table(layout.RELEASE_FACT),
-            fact,
+            star.event_fact(releases, films, [FILM_ID], FILM_KEY, "release_date", "release_count"),
             lambda rows: [
                 checks.row_count_match(rows, films, source_name="film_release_dim"),
                 checks.duplicate_rows(rows),
@@ -158,8 +169,3 @@ class StarLoader:
 
     def _gate(self, job_name: str) -> QualityGate:
         return QualityGate(self.warehouse, job_name, "Silver", self.run_time)
-
-    def _stored_films(self, needed_column: str = FILM_KEY) -> DataFrame | None:
-        table = self.warehouse.table(layout.FILM_DIM)
-        films = None if table.mark(KEYS_ONLY) else table.find()
-        return films if has_rows(films) and needed_column in films.columns else None

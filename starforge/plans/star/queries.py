@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators.calendar import date_span
 from starforge.operators.keys import assign_keys
 from starforge.operators.scd2 import VALID_FROM
-from starforge.plans.films import FILM_ID
+from starforge.plans.films import FILM_ID, current_films
 from starforge.plans.layout import ACTOR_REGISTRY, FILM_DIM, KEY_TABLES
 from starforge.plans.star import integrity, views
 from starforge.plans.star.loads import (
@@ -22,6 +22,7 @@ from starforge.plans.star.loads import (
     StarLoader,
     calendar_range,
     import_keys,
+    keyed_films,
 )
 from starforge.sources.tables import find_table, or_empty, read_table, table_path
 from starforge.sources.warehouse import Warehouse
@@ -43,18 +44,19 @@ def _day_after_last_load(history: DataFrame) -> date:
 
 
 def _load_names(spark: SparkSession, data_dir: str, film_list: FilmList) -> DataFrame:
-    loader = _loader(spark, data_dir, film_list.dimension)
-    loader.load_films(find_table(spark, data_dir, "release_history"))
-    schema = f"{film_list.name} string, {film_list.surrogate} bigint"
-    return or_empty(spark, loader.load_names(film_list), schema)
+    history = find_table(spark, data_dir, "release_history")
+    films = None if history is None else current_films(history)
+    stored = _loader(spark, data_dir, film_list.dimension).load_names(film_list, films)
+    return or_empty(spark, stored, f"{film_list.name} string, {film_list.surrogate} bigint")
 
 
 def _load_bridge(spark: SparkSession, data_dir: str, film_list: FilmList) -> DataFrame:
-    loader = _loader(spark, data_dir, FILM_DIM, film_list.dimension)
-    loader.load_films(find_table(spark, data_dir, "release_history"))
-    loader.load_names(film_list)
-    schema = f"{FILM_KEY} bigint, {film_list.surrogate} bigint"
-    return or_empty(spark, loader.load_bridge(film_list), schema)
+    history = find_table(spark, data_dir, "release_history")
+    films = keyed_films(history, read_table(spark, data_dir, "film_keys"))
+    known_names = read_table(spark, data_dir, KEY_TABLES[film_list.dimension])
+    names = film_list.keyed_names(films, known_names) if film_list.is_in(films) else None
+    stored = _loader(spark, data_dir).load_bridge(film_list, films, names)
+    return or_empty(spark, stored, f"{FILM_KEY} bigint, {film_list.surrogate} bigint")
 
 
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +97,12 @@ def genre_bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and replace the release fact: one row per film, with film and date key."""
-    loader = _loader(spark, data_dir, FILM_DIM)
     history = find_table(spark, data_dir, "release_history")
-    loader.load_films(history)
-    schema = f"{FILM_KEY} bigint, sk_date int, release_count bigint"
-    return or_empty(spark, loader.load_fact(history), schema)
+    if history is not None:
+        history = history.drop(*FILM_ATTRIBUTES)
+    films = keyed_films(history, read_table(spark, data_dir, "film_keys"))
+    stored = _loader(spark, data_dir).load_fact(history, films)
+    return or_empty(spark, stored, f"{FILM_KEY} bigint, sk_date int, release_count bigint")
 
 
 def gold_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:

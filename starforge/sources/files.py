@@ -46,23 +46,28 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     file_system, resolved = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(resolved) or not file_system.rename(draft, resolved):
         raise FileExistsError(path)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that goes away with the application."""
-    path = f"{parent}/scratch-{uuid4().hex}"
-    file_system, resolved = _resolve(spark, path)
-    file_system.mkdirs(resolved)
-    file_system.deleteOnExit(resolved)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid4().hex}"
+        self._file_system, self._created = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)

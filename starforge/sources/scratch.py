@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from starforge.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -40,12 +43,26 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     small, and its readers can skip columns and partitions.
     """
     spark = rows.sparkSession
-    path = f"{files.create_temporary_folder(spark, shared_folder(spark))}/rows"
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block materializes when it ends, so long runs do not pile them up.
+
+    The block must store its results: DataFrames built on those tables cannot be used after it.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while a block uses them more than once. Lost blocks are recomputed."""

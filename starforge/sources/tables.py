@@ -56,7 +56,9 @@ def control_rows(table: DataFrame) -> list[Row]:
     return rows
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few Python rows as one partition. Going through Arrow spares starting Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -14,14 +14,19 @@ Readers see a load whole or not at all. Nothing is ever deleted here: see
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from io import BytesIO
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starforge.errors import SchemaMismatchError
 from starforge.sources import catalog, files
 from starforge.sources.csv_files import read_csv, write_csv
 from starforge.sources.scratch import shared_folder
@@ -29,10 +34,6 @@ from starforge.sources.scratch import shared_folder
 Marks = Mapping[str, str | int | bool]
 
 
-class SchemaMismatchError(ValueError):
-    """Rows do not fit the table that they are meant for."""
-
-
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put rows into a table's column order. Omitted columns are null; unknown ones are refused."""
     unknown = [name for name in rows.columns if name not in schema.names]
@@ -156,7 +157,7 @@ class Table:
             staged, marks={**previous.marks, **(marks or {})}, number=previous.number + 1
         )
         pointer = f"{self.location}/_versions/{version.number:08d}.json"
-        files.create_text(self.spark, pointer, json.dumps(asdict(version)))
+        files.create_file(self.spark, pointer, json.dumps(asdict(version)).encode())
         self._register(version)
 
     def replace(
@@ -275,7 +276,7 @@ class Report(Table):
 class Log:
     """A Parquet table with a fixed schema that is only ever appended to.
 
-    Every append gets a folder of its own, so any number of jobs can write at the same time.
+    Every append goes to a path of its own, so any number of jobs can write at the same time.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str):
@@ -288,9 +289,19 @@ class Log:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         align_by_name(rows, self.schema).write.parquet(f"{self.location}/{uuid4().hex}")
-        self.warehouse.register(self.name, self.location, self.schema, recursiveFileLookup="true")
+        self._register()
+
+    def note(self, entries: Sequence[Mapping[str, object]]) -> None:
+        """Add a job's few entries about itself, without the cost of a Spark job to write them."""
+        content = BytesIO()
+        pq.write_table(pa.Table.from_pylist(entries, to_arrow_schema(self.schema)), content)
+        files.create_file(self.spark, f"{self.location}/{uuid4().hex}.parquet", content.getvalue())
+        self._register()
 
     def read(self) -> DataFrame:
         """All entries; none before the first is written."""
         paths = [self.location] if files.exists(self.spark, self.location) else []
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _register(self) -> None:
+        self.warehouse.register(self.name, self.location, self.schema, recursiveFileLookup="true")

@@ -65,8 +65,8 @@ def stream_reschedule_alerts(
     """Raise an alert as soon as a snapshot announces a new film or moves a known one."""
     warehouse = warehouse or Warehouse.fresh(spark)
     arriving = stream_table(spark, data_dir, "release_snapshots")
-    known_films = current_films(read_table(spark, data_dir, "release_history"))
-    snapshots.alert_on_reschedules(arriving, warehouse, known_films).awaitTermination()
+    known = current_films(read_table(spark, data_dir, "release_history"), up_to="release_date")
+    snapshots.alert_on_reschedules(arriving, warehouse, known).awaitTermination()
     return warehouse.table(layout.RESCHEDULE_ALERTS).read()
 
 

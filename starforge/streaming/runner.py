@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.sources.scratch import scratch_scope
 from starforge.sources.warehouse import Marks, Table, Warehouse
 
 
@@ -54,7 +55,8 @@ def start_stream(
         # Spark can switch adaptive execution off for a stream's own copy of the session. The
         # work on a batch is ordinary batch work, and needs it to split hot keys.
         rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        apply(Batch(rows, number, name))
+        with scratch_scope():
+            apply(Batch(rows, number, name))
 
     return (
         stream.writeStream.foreachBatch(run_batch)

@@ -32,8 +32,8 @@ ARROW_TYPES = {
 FILMS = [None, "", "F1", "é", "🎬", "Ａ", *(f"f{number}" for number in range(50))]
 TITLES = ["", "...", "NULL", "Up", "UP!", " up ", 'A "b", c\\', "two\nlines\r\n", "Мир ½ 🎬" * 9]
 POSTERS = [None, "", "http://a", "HTTP://a", " http://a", "Drama", "NULL"]
-GENRES = ["Drama", "drama", " Drama", "", "　", "War", "Noir", *(f"G{n}" for n in range(9))]
-ACTORS = ["Ann", "ann", "Anne", "Anna ", "An", "Bo, Jr.", "", "Zoë", "Zoë", "🎬", "x"]
+GENRES = ["Drama", "drama", " Drama", "", "\u3000", "War", "Noir", *(f"G{n}" for n in range(9))]
+ACTORS = ["Ann", "ann", "Anne", "Anna\u00a0", "An", "Bo, Jr.", "", "Zoë", "Zoe\u0308", "🎬", "x"]
 ACTORS += [f"Actor {number * 37}" for number in range(25)]
 TABLES = ["a", "A", "N/A", "", *(f"t{number}" for number in range(12))]
 CHECKS = ["Row Count Match"] * 3 + ["Duplicate Key Check"]

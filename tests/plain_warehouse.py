@@ -16,11 +16,9 @@ def merge(history, snapshot, day, content):
         for version in history
         if is_open(version, row[0]) and content(version[1:-3]) != content(row[1:])
     }
-    history = [
-        (*version[:-2], day - timedelta(1), False) if version[-1] and version[0] in changed else version
-        for version in history
-    ]
-    unmatched = [row for row in snapshot if not any(is_open(version, row[0]) for version in history)]
+    ending = (day - timedelta(1), False)
+    history = [old[:-2] + ending if old[-1] and old[0] in changed else old for old in history]
+    unmatched = [row for row in snapshot if not any(is_open(old, row[0]) for old in history)]
     return history + [(*row, day, None, True) for row in unmatched]
 
 

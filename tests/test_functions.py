@@ -21,8 +21,8 @@ def evaluate(spark):
 def test_lists_split_into_distinct_stripped_names(evaluate):
     cases = {
         "Sam Doe, Jr., Ann,  Ann, , ann": ["Sam Doe", "Jr.", "Ann", "ann"],
-        " A  B　, \t\n, a,b": ["A  B", "a,b"],
-        "​A": ["​A"],
+        "\u00a0A  B\u3000, \t\n, a,b": ["A  B", "a,b"],
+        "\u200bA": ["\u200bA"],
         "": [],
         None: [],
     }

@@ -4,11 +4,12 @@ from itertools import groupby
 
 import pytest
 
+from starforge.errors import QualityCheckError
 from starforge.operators import checks
 from starforge.operators.calendar import days
 from starforge.operators.profile import column_widths
 from starforge.operators.streaks import failure_streaks
-from starforge.plans.quality.gate import QualityCheckError, QualityGate, quality_log
+from starforge.plans.quality.gate import QualityGate, quality_log
 from starforge.plans.reports.weekly_quality import past_week
 from starforge.sources.tables import small_table
 from tests.support import bag, jan

@@ -2,12 +2,13 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge import Warehouse, schemas
 from starforge.cli import main
+from starforge.errors import QualityCheckError
 from starforge.operators.recurrence import due_between
 from starforge.plans import layout
-from starforge.plans.quality.gate import QualityCheckError
 from starforge.plans.runs import inspection
 from starforge.plans.runs.daily import RunStopped, run_warehouse
 from starforge.plans.runs.scheduled import run_schedule
@@ -97,6 +98,18 @@ def test_a_failing_step_leaves_later_tables_untouched(spark, warehouse, clashing
     assert not warehouse.table(layout.RELEASE_FACT).exists()
 
 
+def test_a_failed_day_can_be_fetched_again_but_no_run_goes_back_in_time(warehouse, clashing_pages):
+    run_warehouse(clashing_pages.withColumn("html", F.lit("")), warehouse)
+    assert not warehouse.table(layout.LANDING).exists()
+    with pytest.raises(RunStopped):
+        run_warehouse(clashing_pages, warehouse, jan(12), stop_before=lambda _, s: s == "merge")
+    assert warehouse.table(layout.LANDING).read().count() == 3
+    assert warehouse.table(layout.INGEST_REJECTS).read().isEmpty()
+
+    with pytest.raises(ValueError, match="cannot go back"):
+        run_warehouse(clashing_pages, warehouse, jan(11))
+
+
 def test_which_rules_are_due_on_the_last_saturday_of_february(spark):
     due = [("weekly", 6, True), ("Monthly", 28, True), (None, None, True), ("DAILY", 99, True)]
     not_due = [("MONTHLY", 31, True), ("WEEKLY", None, True), ("YEARLY", 6, True), ("", 6, True)]

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starforge.errors import SchemaMismatchError
 from starforge.functions.content import exact_values, fingerprint
 from starforge.operators import scd2
 from starforge.plans.history import upkeep
@@ -11,7 +12,6 @@ from starforge.plans.history.merge import merge_into
 from starforge.plans.history.rules import apply_merge_rules
 from starforge.schemas import MERGE_RULES
 from starforge.sources.tables import read_table, small_table
-from starforge.sources.warehouse import SchemaMismatchError
 from tests import plain_warehouse
 from tests.support import bag, jan
 

@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from starforge import schemas
+from starforge.errors import QualityCheckError
 from starforge.operators import scd2, star
 from starforge.operators.calendar import calendar_dimension, days
 from starforge.plans import layout
 from starforge.plans.films import current_films
-from starforge.plans.quality.gate import QualityCheckError
 from starforge.plans.reports.releases import write_upcoming_report
 from starforge.plans.star import views
-from starforge.plans.star.loads import ACTORS, StarLoader, import_keys
+from starforge.plans.star.loads import ACTORS, StarLoader, import_keys, stored_films
 from starforge.sources.tables import small_table
 from tests.support import bag, history_of, jan, listing
 
@@ -43,9 +43,12 @@ def test_loads_skip_missing_and_empty_input(spark, warehouse):
     import_keys(warehouse, layout.FILM_DIM, small_table(spark, [("f", 1)], schemas.FILM_KEYS))
     assert loader.load_films(None) is None
     assert loader.load_films(history_of(spark, [])) is None
-    assert loader.load_names(ACTORS) is None
-    assert loader.load_bridge(ACTORS) is None
-    assert loader.load_fact(history_of(spark, [listing("f", jan(9))])) is None
+    assert stored_films(warehouse) is None
+    history = history_of(spark, [listing("f", jan(9))])
+    for no_films in (None, history.limit(0)):
+        assert loader.load_names(ACTORS, no_films) is None
+        assert loader.load_bridge(ACTORS, no_films, names=history) is None
+        assert loader.load_fact(history, no_films) is None
     assert write_upcoming_report(warehouse, jan(1)) is None
     assert warehouse.table(layout.FILM_DIM).read().collect() == [("f", 1)]
 
@@ -69,8 +72,7 @@ def test_the_report_file_is_in_order_and_ends_with_the_calendar(spark, warehouse
     history = history_of(spark, [listing(f, jan(2) + timedelta(n)) for f, n in offsets.items()])
     loader = StarLoader(warehouse)
     loader.load_calendar(jan(2))
-    loader.load_films(history)
-    assert loader.load_fact(history).count() == len(offsets)
+    assert loader.load_fact(history, loader.load_films(history)).count() == len(offsets)
 
     write_upcoming_report(warehouse, jan(2))
     folder = Path(warehouse.report("upcoming_releases").folder().removeprefix("file:"))
@@ -130,7 +132,8 @@ def test_view_specs_can_come_from_a_csv_file(spark, tmp_path):
     with pytest.raises(AnalysisException):
         views.read_view_specs(spark, str(file))
     file.write_text(
-        "target_view_name,source_schema,source_table,source_columns,target_columns,filter_condition\n"
+        "target_view_name,source_schema,source_table,"
+        "source_columns,target_columns,filter_condition\n"
         '"My View",silver,things,id|name,id|"Shown Name",\n'
         'Other,silver,things,"coalesce(name, \'?\')","""Name""",id > 1\n'
     )

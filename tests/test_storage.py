@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starforge import Warehouse
+from starforge.errors import SchemaMismatchError
 from starforge.sources import scratch, tables
 from starforge.sources.tables import small_table
-from starforge.sources.warehouse import SchemaMismatchError
 from tests.support import bag, jan
 
 
@@ -90,7 +90,7 @@ def test_a_log_shows_every_append_through_the_catalog(spark, warehouse):
 
 
 def test_csv_reports_read_back_without_loss(spark, warehouse):
-    pieces = ["", "a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "﻿", "🎬", "NULL"]
+    pieces = ["", "a", ",", '"', "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "🎬", "NULL"]
     values = [None, *map("".join, product(pieces, repeat=3))]
     rows = [(value, number, value) for number, value in enumerate(values)]
     rows += [("first", None, "last"), (None, None, None)]
@@ -122,7 +122,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    files = scratch.materialize(spark.range(3)).inputFiles()
-    folder = scratch.shared_folder(spark).removeprefix("file:")
-    assert files and all(folder in file for file in files)
+def test_intermediate_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    def files_of(frame):
+        return [Path(file.removeprefix("file:")) for file in frame.inputFiles()]
+
+    (kept,) = files_of(scratch.materialize(spark.range(1, numPartitions=1)))
+    with scratch.scratch_scope():
+        (scoped,) = files_of(scratch.materialize(spark.range(1, numPartitions=1)))
+        assert scoped.exists()
+    assert kept.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
+    assert kept.exists() and not scoped.exists()

@@ -88,7 +88,9 @@ def test_landing_deduplication(feed_of, warehouse, assert_holds):
     assert_holds(layout.LATE_ROWS, "FROM release_snapshots WHERE arrived_at >= snapshot_date + 3")
 
 
-def test_history_merge_quarantines_old_snapshots(spark, awkward_dir, feed_of, warehouse, assert_holds):
+def test_history_merge_quarantines_old_snapshots(
+    spark, awkward_dir, feed_of, warehouse, assert_holds
+):
     feed = feed_of("release_snapshots")
     batches = feed.whole_snapshots()
     batches[1] += batches[0]
