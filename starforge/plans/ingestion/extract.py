@@ -158,7 +158,8 @@ def releases(items: DataFrame) -> DataFrame:
 
 def rejects(items: DataFrame) -> DataFrame:
     """The items that cannot be used, with their reason. A date in the past is not a fault."""
-    faulty = items.where(F.col("reason").isNotNull())
+    # Spark would move a plain filter below the parsing of the fields, and parse them repeatedly.
+    faulty = items.withColumn("reason", F.explode(F.array_compact(F.array("reason"))))
     return faulty.select(*ENTRY_KEY, "reason", "imdb_id_ref", "snapshot_date")
 
 

@@ -29,17 +29,25 @@ def upcoming(
     run_date: date,
     count: int = UPCOMING_COUNT,
 ) -> DataFrame:
-    """The next ``count`` releases in the star, from the run date to the calendar's end."""
+    """The next ``count`` releases in the star, from the run date to the calendar's end.
+
+    They are chosen by their keys alone, so the films' long attributes are never shuffled. What
+    is broadcast has a fixed size: one row per calendar day, and the chosen few.
+    """
     dates = calendar.select("sk_date", F.col("date_actual").alias("release_date"))
-    position = F.col("position")
-    return (
+    chosen = (
         fact.where(F.col("sk_date") >= date_key(F.lit(run_date)))
-        # The calendar has one row per day, however many films there are.
         .join(F.broadcast(dates), "sk_date")
-        .join(films, FILM_KEY)
+        .join(films.select(FILM_KEY, FILM_ID), FILM_KEY)
         .orderBy(RELEASE_ORDER)
         .limit(count)
         .withColumn("position", F.row_number().over(Window.orderBy(RELEASE_ORDER)))
+    )
+    position = F.col("position")
+    return (
+        films.join(F.broadcast(chosen), [FILM_KEY, FILM_ID])
+        .orderBy(position)
+        .limit(count)
         .select(
             position,
             FILM_ID,

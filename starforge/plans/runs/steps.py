@@ -11,6 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge import schemas
 from starforge.plans import layout
 from starforge.plans.history.merge import LISTING_KEY, merge_into
 from starforge.plans.ingestion import landing
@@ -24,17 +25,13 @@ from starforge.sources.warehouse import Log, Warehouse
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
-RUN_LOG_SCHEMA = (
-    "run_date date, run_time timestamp_ntz, step string, step_id bigint, status string, "
-    "table_rows bigint, message string"
-)
 
 MERGED_LANDING = "merged_landing_version"
 """The history's mark of the landing table that it was last merged with."""
 
 
 def run_log(warehouse: Warehouse) -> Log:
-    return warehouse.log(layout.RUN_LOG, RUN_LOG_SCHEMA)
+    return warehouse.log(layout.RUN_LOG, schemas.RUN_LOG)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ A view refers to its table by name, so it shows later loads without being publis
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -142,9 +143,9 @@ def publish_configured_views(
     cannot resolve or evaluate it. Neither stops the rest nor touches an earlier view of its
     name. A CREATED spec is reported column by column, with its rows and non-null values.
 
-    Sources are the warehouse's own tables, unless ``find_source`` looks them up elsewhere.
+    Sources are the warehouse's tables and logs, unless ``find_source`` looks elsewhere.
     """
-    find_source = find_source or (lambda layer, table: warehouse.table(f"{layer}.{table}").expose())
+    find_source = find_source or partial(_find_in_warehouse, warehouse)
     warehouse.create_layer(layout.GOLD)
     outcomes = [
         (spec.line_no, spec.target_view_name, *outcome)
@@ -154,6 +155,12 @@ def publish_configured_views(
     return small_table(warehouse.spark, outcomes, SPEC_OUTCOME_SCHEMA)
 
 
+def _find_in_warehouse(warehouse: Warehouse, layer: str | None, table: str | None) -> str | None:
+    name = f"{layer}.{table}"
+    logs = {layout.QUALITY_LOG: schemas.QUALITY_LOG, layout.RUN_LOG: schemas.RUN_LOG}
+    return (warehouse.log(name, logs[name]) if name in logs else warehouse.table(name)).expose()
+
+
 def _publish_spec(warehouse: Warehouse, spec: Row, find_source: SourceFinder) -> list[tuple]:
     def refused(status: str, why: object) -> list[tuple]:
         logger.warning("The view on line %s is %s: %s", spec.line_no, status, why)

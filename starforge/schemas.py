@@ -1,4 +1,4 @@
-"""Declared schemas of the warehouse's inputs."""
+"""Declared schemas of the warehouse's inputs and logs."""
 
 LANDING = (
     "uk_release_id string, movie_title string, release_date date, imdb_id_ref string, "
@@ -19,6 +19,10 @@ QUALITY_LOG = (
     "target_table_name string, source_table_name string, check_status string, "
     "actual_1 bigint, actual_2 bigint, threshold bigint, log_message string"
 )
+RUN_LOG = (
+    "run_date date, run_time timestamp_ntz, step string, step_id bigint, status string, "
+    "table_rows bigint, message string"
+)
 SCHEDULE = (
     "step_id bigint, notebook_path string, description string, job_frequency string, "
     "schedule_number int, is_active boolean, layer string"

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from io import BytesIO
 from uuid import uuid4
@@ -46,11 +46,11 @@ def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
 class Version:
     """What a table consists of at one moment."""
 
+    number: int
     folders: list[str]
     schema_json: dict
     partition_by: str | None
-    marks: dict = field(default_factory=dict)
-    number: int = 0
+    marks: Marks
 
     @property
     def schema(self) -> StructType:
@@ -141,21 +141,21 @@ class Table:
         return self._read([f"{self.location}/{folder}" for folder in version.folders], version)
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Write rows where no reader of the table sees them until they are published."""
+        """Write rows as the table's next version, which no reader sees until it is published."""
+        previous = self.version()
+        marks, number = (previous.marks, previous.number + 1) if previous else ({}, 1)
+        # The letter keeps Spark from reading some ids as numbers.
         folder = f"load=x{uuid4().hex[:12]}"
         self._write(rows, f"{self.location}/{folder}", partition_by)
         folders = [folder]
         if partition_by:
             partitions = files.list_names(self.spark, f"{self.location}/{folder}")
             folders = [f"{folder}/{partition}" for partition in partitions]
-        return Version(folders, rows.schema.jsonValue(), partition_by)
+        return Version(number, folders, rows.schema.jsonValue(), partition_by, marks)
 
     def publish(self, staged: Version, marks: Marks | None = None) -> None:
-        """Make a staged version the table, in one step."""
-        previous = self.version() or staged
-        version = replace(
-            staged, marks={**previous.marks, **(marks or {})}, number=previous.number + 1
-        )
+        """Make a staged version the table, in one step. Fails if another load got there first."""
+        version = replace(staged, marks={**staged.marks, **(marks or {})})
         pointer = f"{self.location}/_versions/{version.number:08d}.json"
         files.create_file(self.spark, pointer, json.dumps(asdict(version)).encode())
         self._register(version)
@@ -215,23 +215,24 @@ class Table:
         return unused
 
     def expose(self) -> str | None:
-        """Bring the table's catalog entry up to date and give its name; None without a table.
+        """Enter the table in the catalog and give its name there; None if it does not exist.
 
-        Loads do this themselves. It is for sessions whose catalog did not see the last load.
+        Loads keep an entry up to date. They also create it for a table in a single folder, but
+        not for one in many, whose entry costs a listing of all its files on every load.
         """
         version = self.version()
         if version is None:
             return None
-        self._register(version)
+        self._register(version, requested=True)
         return self.warehouse.catalog_name(self.name)
 
-    def _register(self, version: Version) -> None:
+    def _register(self, version: Version, requested: bool = False) -> None:
+        name = self.warehouse.catalog_name(self.name)
+        self.warehouse.create_layer(self.layer)
         if len(version.folders) == 1 and not version.partition_by:
             folder = f"{self.location}/{version.folders[0]}"
-            self.warehouse.register(self.name, folder, version.schema)
-        else:
-            self.warehouse.create_layer(self.layer)
-            name = self.warehouse.catalog_name(self.name)
+            catalog.point_table(self.spark, name, folder, version.schema)
+        elif requested or self.spark.catalog.tableExists(name):
             catalog.point_view(self.spark, name, self.location, version.folders, version.schema)
 
     def _stage_addition(
@@ -263,7 +264,7 @@ class Report(Table):
         version = self.version()
         return f"{self.location}/{version.folders[0]}" if version else None
 
-    def _register(self, version: Version) -> None:
+    def _register(self, version: Version, requested: bool = False) -> None:
         """Reports are handed out as files and have no catalog name."""
 
     def _write(self, rows: DataFrame, path: str, partition_by: str | None) -> None:
@@ -289,19 +290,23 @@ class Log:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         align_by_name(rows, self.schema).write.parquet(f"{self.location}/{uuid4().hex}")
-        self._register()
+        self.expose()
 
     def note(self, entries: Sequence[Mapping[str, object]]) -> None:
         """Add a job's few entries about itself, without the cost of a Spark job to write them."""
         content = BytesIO()
         pq.write_table(pa.Table.from_pylist(entries, to_arrow_schema(self.schema)), content)
         files.create_file(self.spark, f"{self.location}/{uuid4().hex}.parquet", content.getvalue())
-        self._register()
+        self.expose()
 
     def read(self) -> DataFrame:
         """All entries; none before the first is written."""
         paths = [self.location] if files.exists(self.spark, self.location) else []
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _register(self) -> None:
+    def expose(self) -> str | None:
+        """Enter the log in the catalog and give its name there; None before the first entry."""
+        if not files.exists(self.spark, self.location):
+            return None
         self.warehouse.register(self.name, self.location, self.schema, recursiveFileLookup="true")
+        return self.warehouse.catalog_name(self.name)

@@ -1,11 +1,13 @@
 """Running a stream into warehouse tables so that every batch takes effect exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starforge.sources import files
 from starforge.sources.scratch import scratch_scope
 from starforge.sources.warehouse import Marks, Table, Warehouse
 
@@ -21,20 +23,19 @@ class Batch:
     rows: DataFrame
     number: int
     stream_name: str
+    checkpoint_id: str
+    """Batch numbers start again with every new checkpoint, so they count only together."""
 
     @property
     def marks(self) -> Marks:
-        return {self._mark_name: self.number}
+        name = self.stream_name
+        return {f"{name}_checkpoint": self.checkpoint_id, f"{name}_batch": self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        applied = table.mark(self._mark_name)
-        if applied is not None and applied > self.number:
-            raise RuntimeError(f"{table.name} is ahead of the checkpoint of {self.stream_name}")
-        return applied != self.number
-
-    @property
-    def _mark_name(self) -> str:
-        return f"last_batch_of_{self.stream_name}"
+        checkpoint_id, number = map(table.mark, self.marks)
+        if checkpoint_id not in (None, self.checkpoint_id):
+            raise RuntimeError(f"{table.name} was fed from a checkpoint that has been lost")
+        return number is None or number < self.number
 
 
 def start_stream(
@@ -50,18 +51,20 @@ def start_stream(
     With ``every``, such as "5 minutes", the query keeps running. Without, it takes what has
     arrived so far and ends.
     """
+    checkpoint = f"{warehouse.location}/_checkpoints/{name}"
 
     def run_batch(rows: DataFrame, number: int) -> None:
         # Spark can switch adaptive execution off for a stream's own copy of the session. The
         # work on a batch is ordinary batch work, and needs it to split hot keys.
         rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        checkpoint_id = json.loads(files.read_text(warehouse.spark, f"{checkpoint}/metadata"))["id"]
         with scratch_scope():
-            apply(Batch(rows, number, name))
+            apply(Batch(rows, number, name, checkpoint_id))
 
     return (
         stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date, datetime
 
@@ -9,7 +10,7 @@ from starforge.cli import main
 from starforge.errors import QualityCheckError
 from starforge.operators.recurrence import due_between
 from starforge.plans import layout
-from starforge.plans.runs import inspection
+from starforge.plans.runs import inspection, queries
 from starforge.plans.runs.daily import RunStopped, run_warehouse
 from starforge.plans.runs.scheduled import run_schedule
 from starforge.plans.runs.start import import_tables
@@ -22,12 +23,12 @@ from tests.plain_warehouse import PlainWarehouse
 from tests.support import bag, entry, jan, page_of, run_sql
 
 
-def plain_run(data_dir):
-    """The warehouse after all fetched pages, worked out without Spark."""
+def plain_run(data_dir, through=date.max):
+    """The warehouse after the pages fetched through a date, worked out without Spark."""
     keys = (dict(run_sql(data_dir, f"FROM {name}")[1]) for name in layout.KEY_TABLES.values())
     plain = PlainWarehouse(run_sql(data_dir, "FROM release_history")[1], *keys)
     _, releases = run_sql(data_dir, "FROM ${ingest_releases}")
-    for day in sorted({row[0] for row in releases}):
+    for day in sorted({row[0] for row in releases if row[0] <= through}):
         plain.run(day, [row[1:] for row in releases if row[0] == day])
     return plain
 
@@ -43,6 +44,48 @@ def clashing_pages(spark):
     return small_table(spark, [(1, "u", datetime(2026, 1, 12), html)], schemas.PAGES)
 
 
+def test_daily_runs_give_the_star_of_the_plain_model(spark, small_dir):
+    expected = Counter(plain_run(small_dir).overview())
+    assert bag(queries.warehouse_daily_run(spark, small_dir)) == expected
+
+
+def test_the_recovery_rehearsal_leaves_the_tables_of_the_plain_model(spark, awkward_dir, tmp_path):
+    data_dir = shutil.copytree(awkward_dir, tmp_path / "one_day")
+    _, pages = run_sql(awkward_dir, "FROM calendar_pages WHERE fetched_at < '2026-01-14'")
+    write_table(data_dir, "calendar_pages", pages)
+    plain = plain_run(data_dir)
+    films = list(plain.overview())
+
+    def dimension(keys):
+        return len(keys), max(keys.values())
+
+    assert set(bag(queries.warehouse_run_restart(spark, data_dir))) == {
+        ("landing", len(run_sql(data_dir, "FROM ${landing_replace}")[1]), None),
+        ("history", len(plain.history), None),
+        ("date_dim", 1107, 20280112),
+        ("film_release_dim", *dimension(plain.film_keys)),
+        ("actor_dim", *dimension(plain.actor_keys)),
+        ("genre_dim", *dimension(plain.genre_keys)),
+        ("film_actor_bridge", sum(film[4] for film in films), None),
+        ("film_genre_bridge", sum(film[5] for film in films), None),
+        ("film_release_fact", len(films), None),
+        ("check_log", 10, None),
+    }
+
+
+def test_the_sample_schedule_fills_the_tables_of_the_plain_model(spark, small_dir):
+    plain = plain_run(small_dir, through=jan(12))
+    _, landed = run_sql(small_dir, "FROM ${ingest_releases} WHERE snapshot_date = '2026-01-12'")
+    outcome = queries.scheduled_run(spark, small_dir).where("table_rows IS NOT NULL")
+    assert dict(outcome.select("notebook_path", "table_rows").collect()) == {
+        "ingest": len(landed),
+        "merge": len(plain.history),
+        "calendar": 1107,
+        "films": len(plain.film_keys),
+        "fact": len(plain.film_keys),
+    }
+
+
 def test_a_stopped_run_resumes_to_the_result_of_an_uninterrupted_one(
     spark, warehouse, awkward_dir, tmp_path
 ):

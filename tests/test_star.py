@@ -2,6 +2,7 @@ import csv
 from datetime import date, timedelta
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -11,11 +12,13 @@ from starforge.operators import scd2, star
 from starforge.operators.calendar import calendar_dimension, days
 from starforge.plans import layout
 from starforge.plans.films import current_films
+from starforge.plans.quality.gate import quality_log
 from starforge.plans.reports.releases import write_upcoming_report
 from starforge.plans.star import views
 from starforge.plans.star.loads import ACTORS, StarLoader, import_keys, stored_films
+from starforge.plans.star.queries import configured_views_publish
 from starforge.sources.tables import small_table
-from tests.support import bag, history_of, jan, listing
+from tests.support import assert_same_rows, bag, history_of, jan, listing, run_sql
 
 
 def test_iso_weeks_stand_beside_calendar_years(spark):
@@ -127,6 +130,32 @@ def test_view_specs_are_reported_one_by_one_and_the_last_valid_one_stays(spark,
     assert (view.columns, view.collect()) == (["Twice (x2)", "a.`b`"], [(4, None), (4, None)])
 
 
+def test_a_view_can_show_a_log(spark, warehouse):
+    quality_log(warehouse).note([{"check_status": "FAIL"}])
+    spec = (1, "Statuses", "main", "quality_log", "check_status", "Status", None)
+    views.publish_configured_views(warehouse, small_table(spark, [spec], schemas.VIEW_SPECS))
+    quality_log(warehouse).note([{"check_status": "PASS"}])
+    assert set(bag(spark.table(views.view_name(warehouse, "Statuses")))) == {("FAIL",), ("PASS",)}
+
+
+def test_the_sample_view_specs_give_what_another_engine_makes_of_them(spark, small_dir):
+    def outcome(table, sources, targets, condition):
+        if None in (sources, targets) or sources.count("|") != targets.count("|"):
+            return [("SKIPPED", 0, None, None, None)]
+        counts = ", ".join(f"count({item})" for item in ["*", *sources.split("|")])
+        try:
+            statement = f"SELECT {counts} FROM {table} WHERE {condition or 'true'}"
+            _, [(total, *filled)] = run_sql(small_dir, statement)
+        except duckdb.Error:
+            return [("FAILED", 0, None, None, None)]
+        names = [name.replace('"', "").strip() for name in targets.split("|")]
+        return [("CREATED", at + 1, name, total, filled[at]) for at, name in enumerate(names)]
+
+    _, specs = run_sql(small_dir, "FROM view_specs")
+    expected = [(line, name, *row) for line, name, _, *spec in specs for row in outcome(*spec)]
+    assert_same_rows(configured_views_publish(spark, small_dir).collect(), expected)
+
+
 def test_view_specs_can_come_from_a_csv_file(spark, tmp_path):
     file = tmp_path / "views.csv"
     with pytest.raises(AnalysisException):

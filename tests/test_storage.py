@@ -41,6 +41,15 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, warehouse):
     assert len(table.unused_folders()) == 1
 
 
+def test_of_two_overlapping_loads_the_second_fails_instead_of_undoing_the_first(spark, warehouse):
+    table = warehouse.table("silver.numbers")
+    slow = table.stage(spark.range(1))
+    table.replace(spark.range(2))
+    with pytest.raises(FileExistsError):
+        table.publish(slow)
+    assert ids(table.read()) == [0, 1]
+
+
 def test_appending_matches_columns_by_name(spark, warehouse):
     table = warehouse.table("silver.things")
     table.append(small_table(spark, [(1, "a", "b")], "id int, x string, y string"))
@@ -55,13 +64,14 @@ def test_appending_matches_columns_by_name(spark, warehouse):
 def test_partitions_are_replaced_one_by_one_and_compaction_keeps_rows_and_marks(spark, warehouse):
     table, schema = warehouse.table("landing.days"), "day date, id int"
     table.replace(small_table(spark, [], schema), "day", marks={"source": "test"})
-    assert ids(table.read()) == ids(spark.table(table.expose())) == []
+    name = table.expose()
+    assert ids(table.read()) == ids(spark.table(name)) == []
     table.replace_partitions(small_table(spark, [(jan(n), n) for n in (1, 2, 3)], schema), "day")
     table.replace_partitions(small_table(spark, [(jan(2), 20)], schema), "day")
     table.replace_partitions(small_table(spark, [], schema), "day", [jan(3)])
 
     assert table.read().columns == ["day", "id"]
-    assert ids(table.read()) == ids(spark.table(table.expose())) == [1, 20]
+    assert ids(table.read()) == ids(spark.table(name)) == [1, 20]
     unused = {Path(folder).name for folder in table.unused_folders()}
     assert {"day=2026-01-02", "day=2026-01-03"} <= unused and "day=2026-01-01" not in unused
     table.compact()

@@ -137,6 +137,6 @@ def test_job_runs_are_fused_by_late_rows(feed_of, warehouse, assert_holds):
 
 def test_a_lost_checkpoint_is_an_error_and_not_a_reason_to_skip_rows(spark, warehouse):
     table, rows = warehouse.table("landing.things"), spark.range(1)
-    table.append(rows, marks=Batch(rows, 4, "feed").marks)
+    table.append(rows, marks=Batch(rows, 0, "feed", "old").marks)
     with pytest.raises(RuntimeError, match="checkpoint"):
-        Batch(rows, 0, "feed").is_new_to(table)
+        Batch(rows, 0, "feed", "new").is_new_to(table)
