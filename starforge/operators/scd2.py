@@ -84,7 +84,9 @@ def merge_snapshots(
 
     # The stored current rows act as the earliest load, with a null date.
     is_current = F.col(IS_CURRENT)
-    rows = union_all([history.where(is_current), snapshots.withColumnRenamed(date_column, "_load")])
+    load_date = F.coalesce(date_column, F.raise_error(f"A snapshot row has no {date_column}"))
+    arrivals = snapshots.select(*columns, load_date.alias("_load"))
+    rows = union_all([history.where(is_current), arrivals])
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
     content = compare([name for name in columns if name not in keys])
     changes = materialize(_changes(rows.where(has_key), keys, content))

@@ -1,6 +1,6 @@
 """The daily run, from fetched pages to star, report and views. It can be stopped and resumed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -28,31 +28,25 @@ def run_warehouse(
     run_time: datetime | None = None,
     stop_before: Callable[[date, str], bool] | None = None,
 ) -> None:
-    """Run the warehouse for one date, or for every fetch date from the last one landed onward.
+    """Run the warehouse for one date, or for every fetch date since the last one landed.
 
-    Finished steps are kept in the run log and are not run again, so a run that stopped resumes
-    at its first unfinished step, and one that finished changes nothing. The first failing step
-    ends the run with its error. A day without usable releases ends after its ingest step; name
-    it as ``run_date`` to try it again with pages that were fetched anew.
+    Finished steps are kept in the run log and are not run again. So a run that stopped resumes
+    at its first unfinished step before any later date begins, and one that finished changes
+    nothing. The first failing step ends the run with its error. A day without usable releases
+    ends after its ingest step; name it as ``run_date`` to try again with pages fetched anew.
 
     Logs carry ``run_time``, by default the present. ``stop_before`` is asked before every step,
     for instance whether a maintenance window has begun, and ends the run with
     :class:`RunStopped` by returning true.
     """
-    reached = landed_date(warehouse) or date.min
-    if run_date:
-        dates = [run_date]
-        finished = _finished_steps(warehouse, dates) if run_date <= reached else set()
-    else:
-        dates = [day for day in distinct_dates(pages, "fetched_at") if day >= reached]
-        finished = _finished_steps(warehouse, dates)
-    waiting = [day for day in dates if (day, "ingest") not in finished]
-    fetched = pages.where(F.to_date("fetched_at").isin(waiting))
-    items = parse_once(fetched) if len(waiting) > 1 else page_items(fetched)
-
-    for day in dates:
+    pending = _pending_steps(pages, warehouse, run_date)
+    to_ingest = [day for day, steps in pending.items() if "ingest" in steps]
+    fetched = pages.where(F.to_date("fetched_at").isin(to_ingest))
+    items = parse_once(fetched) if len(to_ingest) > 1 else page_items(fetched)
+
+    for day, steps in pending.items():
         run = Run(warehouse, day, run_time or utc_now(), items)
-        for step in (step for step in DAILY_STEPS if (day, step) not in finished):
+        for step in steps:
             if step != "ingest" and landed_date(warehouse) != day:
                 break
             if stop_before and stop_before(day, step):
@@ -69,7 +63,18 @@ def _perform_and_log(run: Run, step: str) -> None:
     run.record(step, SUCCESS)
 
 
-def _finished_steps(warehouse: Warehouse, dates: Sequence[date]) -> set[tuple[date, str]]:
+def _pending_steps(
+    pages: DataFrame, warehouse: Warehouse, run_date: date | None
+) -> dict[date, list[str]]:
+    """The steps that are still to run, by ascending date."""
+    landed = landed_date(warehouse)
+    requested = [run_date] if run_date else distinct_dates(pages, "fetched_at")
+    ahead = {day for day in requested if landed is None or day > landed}
+    dates = sorted((ahead | {landed, run_date}) - {None})
+
     entries = run_log(warehouse).read()
-    finished = entries.where(F.col("run_date").isin(dates) & (F.col("status") == SUCCESS))
-    return {tuple(row) for row in finished.select("run_date", "step").distinct().collect()}
+    successes = entries.where(F.col("run_date").isin(dates) & (F.col("status") == SUCCESS))
+    finished = {tuple(row) for row in successes.select("run_date", "step").distinct().collect()}
+    if run_date in ahead:
+        finished -= {(run_date, step) for step in DAILY_STEPS}
+    return {day: [step for step in DAILY_STEPS if (day, step) not in finished] for day in dates}

@@ -74,7 +74,7 @@ def reconstruct_runs(
             touched = distinct_dates(held, "week")
             pieces = pieces.unionByName(held.drop("week"))
         fused = _fuse_runs(pieces).withColumn("week", _week_of(F.col("ended_at")))
-        runs.replace_partitions(fused.hint("rebalance", "week"), "week", touched, batch.marks)
+        runs.replace_partitions(fused, "week", touched, batch.marks)
 
     return start_stream(results, warehouse, "reconstruct_runs", apply, every)
 

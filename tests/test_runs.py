@@ -141,7 +141,7 @@ def test_a_failing_step_leaves_later_tables_untouched(spark, warehouse, clashing
     assert not warehouse.table(layout.RELEASE_FACT).exists()
 
 
-def test_a_failed_day_can_be_fetched_again_but_no_run_goes_back_in_time(warehouse, clashing_pages):
+def test_a_failed_day_can_be_fetched_again_and_days_stay_in_order(warehouse, clashing_pages):
     run_warehouse(clashing_pages.withColumn("html", F.lit("")), warehouse)
     assert not warehouse.table(layout.LANDING).exists()
     with pytest.raises(RunStopped):
@@ -149,6 +149,8 @@ def test_a_failed_day_can_be_fetched_again_but_no_run_goes_back_in_time(warehous
     assert warehouse.table(layout.LANDING).read().count() == 3
     assert warehouse.table(layout.INGEST_REJECTS).read().isEmpty()
 
+    with pytest.raises(RunStopped, match="merge of 2026-01-12"):
+        run_warehouse(clashing_pages, warehouse, jan(13), stop_before=lambda *_: True)
     with pytest.raises(ValueError, match="cannot go back"):
         run_warehouse(clashing_pages, warehouse, jan(11))
 

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from starforge.errors import SchemaMismatchError
 from starforge.functions.content import exact_values, fingerprint
@@ -71,6 +72,12 @@ def test_rows_of_only_a_key_never_differ(merge, compare):
     assert merge([("k",)], schema="k string", compare=compare) == Counter([OPEN])
 
 
+def test_a_row_without_a_snapshot_date_is_an_error(spark):
+    undated = small_table(spark, [("k", "a", "b", None)], f"{SOURCE}, day date")
+    with pytest.raises(PySparkException, match="has no day"):
+        scd2.merge_snapshots(None, undated, ["k"], "day")
+
+
 ROWS = st.tuples(*map(st.sampled_from, ([None, "k", "l"], [None, "", "x"], ["", "x"])))
 ENDINGS = st.sampled_from([(None, True), (jan(1), False), (jan(1), True), (None, False)])
 
