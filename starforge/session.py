@@ -9,6 +9,8 @@ SETTINGS = {
     # Joins on hot keys are shaped so that adaptive execution can split them.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Histories have two partitions; writing both at once spares sorting every row by its flag.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

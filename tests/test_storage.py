@@ -85,6 +85,15 @@ def test_the_catalog_follows_a_change_of_columns(spark, warehouse):
     assert spark.table(warehouse.catalog_name(table.name)).columns == ["id", "Shown Name"]
 
 
+def test_a_location_may_contain_spaces(spark, tmp_path):
+    table = Warehouse(spark, tmp_path / "my films é", "spaced_").table("silver.numbers")
+    for count in (1, 2):
+        table.replace(spark.range(count))
+        assert spark.table("spaced_silver.numbers").count() == count
+    table.append(spark.range(1))
+    assert ids(table.read()) == ids(spark.table("spaced_silver.numbers")) == [0, 0, 1]
+
+
 def test_names_from_configuration_stay_inside_the_warehouse(warehouse):
     relative = warehouse.path("bronze.../../elsewhere").removeprefix(warehouse.location)
     assert relative.count("/") == 2 and "." not in relative
