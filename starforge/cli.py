@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge import schemas
 from starforge.functions.content import exact_values, fingerprint
-from starforge.plans.history.merge import merge_into
+from starforge.plans.history.merge import merge_table
 from starforge.plans.history.rules import apply_merge_rules
 from starforge.plans.ingestion.landing import ingest
 from starforge.plans.runs.daily import run_warehouse
@@ -56,10 +56,10 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
-    """Merge a warehouse table into a type 2 history."""
+    """Merge what is new in a warehouse table into a type 2 history."""
     warehouse = _warehouse(spark, options)
-    merge_into(
-        warehouse.table(options.source).read(),
+    merge_table(
+        warehouse.table(options.source),
         warehouse.table(options.target),
         options.key,
         options.run_date,

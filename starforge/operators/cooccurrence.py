@@ -7,7 +7,7 @@ share of all groups.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import lookup_join, tiled_join
 from starforge.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 4
@@ -41,10 +41,12 @@ def repeated_pairs(memberships: DataFrame, value: str = "group_size") -> DataFra
     remaining = (
         lookup_join(memberships, members.where(F.col("groups") > 1), ["member"])
         .where(F.col("group") != F.col("largest.group"))
-        .select("group", value, F.struct("member", "groups", "largest").alias("a"))
+        .withColumn("a", F.struct("member", "groups", "largest"))
+        .drop("member", "groups", "largest")
     )
+    others = remaining.select("group", "group_size", F.col("a").alias("b"))
     candidates = (
-        remaining.join(remaining.select("group", F.col("a").alias("b")), "group")
+        tiled_join(remaining, others, "group", size="group_size")
         .where(F.col("a.member") < F.col("b.member"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"), F.max(value).alias("greatest"))

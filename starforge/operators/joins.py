@@ -23,23 +23,28 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 256) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, size: str | None = None, tile_rows: int = 256
+) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 
     Such a key's output is huge even where its input is too small to look skewed. So its left
     rows are cut into tiles of about ``tile_rows``, which each meet a copy of the right rows in
     a task of their own. Keys with fewer rows are joined as usual.
+
+    The left rows are counted first, unless both sides have a column ``size`` that bounds them.
     """
-    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    crowded = tiles.where(F.col("_tiles") > 1)
-    tile_count = F.coalesce("_tiles", F.lit(1))
-    own_tile = F.pmod(F.xxhash64(*left.columns), tile_count)
-    every_tile = F.explode(F.sequence(F.lit(0), tile_count - 1))
 
     def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        return lookup_join(rows, crowded, [key], "left").withColumn("_tile", tile).drop("_tiles")
-
-    return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")
+        if size is None:
+            sizes = left.groupBy(key).agg(F.count("*").alias("_size"))
+            rows = lookup_join(rows, sizes.where(F.col("_size") > tile_rows), [key], "left")
+        return rows.withColumn("_tile", tile).drop("_size")
+
+    tiles = F.coalesce(F.ceil(F.col(size or "_size") / tile_rows), F.lit(1))
+    cut = tiled(left, F.pmod(F.xxhash64(*left.columns), tiles))
+    copied = tiled(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return cut.join(copied, [key, "_tile", *([size] if size else [])]).drop("_tile")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

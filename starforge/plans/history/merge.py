@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.content import Comparison, fingerprint
 from starforge.operators import scd2
+from starforge.operators.calendar import date_span
 from starforge.operators.joins import lookup_join, union_all
 from starforge.sources.scratch import materialize
 from starforge.sources.warehouse import Marks, Table
@@ -65,6 +66,28 @@ def merge_into(
     return target.read()
 
 
+def merge_table(
+    source: Table, target: Table, keys: Sequence[str], run_date: date | None = None, **options
+) -> None:
+    """Merge what is new in a stored source, with the ``options`` of :func:`merge_into`.
+
+    Merging a snapshot twice would reopen every key whose rows disagree. So the history is marked
+    with how far it has come: the last snapshot date, or the version of a source without dates.
+    That mark is published with the history itself, so it holds wherever a run stops.
+    """
+    version = source.version()
+    rows, mark = source.read(version), f"merged_from_{source.name}"
+    merged = target.mark(mark)
+    reached = version.number
+    if "snapshot_date" in rows.columns:
+        if merged:
+            rows = rows.where(F.col("snapshot_date") > date.fromisoformat(merged))
+        span = date_span(rows, "snapshot_date")
+        reached = span[1].isoformat() if span else merged
+    if reached != merged:
+        merge_into(rows, target, keys, run_date, marks={mark: reached}, **options)
+
+
 def is_late() -> Column:
     """Whether a row arrived after the day of its snapshot."""
     return F.to_date("arrived_at") > F.col("snapshot_date")

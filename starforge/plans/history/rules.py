@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge.errors import SchemaMismatchError
 from starforge.operators.scd2 import IS_CURRENT
-from starforge.plans.history.merge import merge_into
+from starforge.plans.history.merge import merge_into, merge_table
 from starforge.sources.tables import control_rows, small_table
 from starforge.sources.warehouse import Table, Warehouse
 
@@ -58,40 +58,36 @@ class _RuleRun:
     sources: Mapping[str, DataFrame] | None
     starting_histories: Mapping[str, DataFrame]
     key_of_target: dict[str, str] = field(default_factory=dict)
-    sizes: dict[tuple[str, str], Row] = field(default_factory=dict)
+    merged: set[tuple[str, str]] = field(default_factory=set)
 
     def apply(self, rule: Row) -> tuple[str, int | None, int | None]:
         if rule.merge_pattern != "SCD2":
             return "IGNORED", None, None
         try:
-            return "MERGED", *self._merge(rule)
+            history = self._merge(rule).find()
         except (UnusableRuleError, SchemaMismatchError) as error:
             logger.warning("Cannot merge into %s: %s", rule.target_table, error)
             return "FAILED", None, None
-
-    def _merge(self, rule: Row) -> Row:
-        source_name, source = self._source(rule)
-        target = self._target(rule)
-        merge = (source_name, target.location)
-        if merge not in self.sizes:
-            start = self.starting_histories.get(rule.target_table)
-            history = merge_into(
-                source, target, [rule.merge_key], self.run_date, starting_history=start
-            )
-            self.sizes[merge] = history.agg(F.count("*"), F.count_if(IS_CURRENT)).first()
-        return self.sizes[merge]
-
-    def _source(self, rule: Row) -> tuple[str, DataFrame]:
+        if history is None:
+            return "MERGED", 0, 0
+        return "MERGED", *history.agg(F.count("*"), F.count_if(IS_CURRENT)).first()
+
+    def _merge(self, rule: Row) -> Table:
+        stored = self.warehouse.table(f"{rule.source_schema}.{rule.source_table}")
+        rows = stored.find() if self.sources is None else self.sources.get(rule.source_table)
+        if rows is None:
+            raise UnusableRuleError(f"There is no table {rule.source_table}")
+        if rule.merge_key not in rows.drop("snapshot_date", "arrived_at").columns:
+            raise UnusableRuleError(f"{rule.source_table} has no content column {rule.merge_key}")
+
+        target, keys = self._target(rule), [rule.merge_key]
+        start = self.starting_histories.get(rule.target_table)
         if self.sources is None:
-            name = f"{rule.source_schema}.{rule.source_table}"
-            source = self.warehouse.table(name).find()
-        else:
-            name, source = rule.source_table, self.sources.get(rule.source_table)
-        if source is None:
-            raise UnusableRuleError(f"There is no table {name}")
-        if rule.merge_key not in source.drop("snapshot_date", "arrived_at").columns:
-            raise UnusableRuleError(f"{name} has no content column {rule.merge_key}")
-        return name, source
+            merge_table(stored, target, keys, self.run_date, starting_history=start)
+        elif (rule.source_table, target.location) not in self.merged:
+            merge_into(rows, target, keys, self.run_date, starting_history=start)
+            self.merged.add((rule.source_table, target.location))
+        return target
 
     def _target(self, rule: Row) -> Table:
         if rule.target_schema is None or rule.target_table is None:

@@ -21,9 +21,14 @@ def import_tables(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def cold_start(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Open the history from the snapshots, and load the star as of the latest one."""
+    """Open the history from the snapshots, and load the star as of the latest one.
+
+    A history that exists already is kept, so a start that stopped halfway can be repeated.
+    """
     for layer in layout.LAYERS:
         warehouse.create_layer(layer)
     if span := date_span(snapshots, "snapshot_date"):
-        history = merge_into(snapshots, warehouse.table(layout.HISTORY), LISTING_KEY)
-        StarLoader(warehouse).load_all(history, run_date=span[1])
+        history = warehouse.table(layout.HISTORY)
+        if not history.exists():
+            merge_into(snapshots, history, LISTING_KEY)
+        StarLoader(warehouse).load_all(history.read(), run_date=span[1])

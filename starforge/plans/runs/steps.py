@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.plans import layout
-from starforge.plans.history.merge import LISTING_KEY, merge_into
+from starforge.plans.history.merge import LISTING_KEY, merge_table
 from starforge.plans.ingestion import landing
 from starforge.plans.quality.gate import quality_log
 from starforge.plans.reports import weekly_quality
@@ -26,9 +26,6 @@ from starforge.sources.warehouse import Log, Warehouse
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
-MERGED_LANDING = "merged_landing_version"
-"""The history's mark of the landing table that it was last merged with."""
-
 
 def run_log(warehouse: Warehouse) -> Log:
     return warehouse.log(layout.RUN_LOG, schemas.RUN_LOG)
@@ -72,16 +69,9 @@ def _ingest(run: Run) -> None:
 
 
 def _merge(run: Run) -> None:
-    """Merge the landing table, unless the history already holds it.
-
-    A second merge would reopen every key whose rows disagree. The mark that prevents it is
-    published with the history itself, so it holds wherever a run stops.
-    """
-    source, target = run.warehouse.table(layout.LANDING), run.warehouse.table(layout.HISTORY)
-    landed = source.version()
-    if landed and target.mark(MERGED_LANDING) != landed.number:
-        marks = {MERGED_LANDING: landed.number}
-        merge_into(source.read(landed), target, LISTING_KEY, run.run_date, marks=marks)
+    source = run.warehouse.table(layout.LANDING)
+    if source.exists():
+        merge_table(source, run.warehouse.table(layout.HISTORY), LISTING_KEY, run.run_date)
 
 
 def _quality(run: Run) -> None:

@@ -40,6 +40,13 @@ def test_a_huge_group_is_never_expanded_into_pairs(spark):
     assert bag(ranks.select("partners", F.round("score", 9))) == {(size - 1, 1.0): size}
 
 
+def test_two_large_groups_give_all_pairs_of_their_common_members(spark):
+    groups = [(list(range(600)),), (list(range(300, 1000)),)]
+    memberships = memberships_of(small_table(spark, groups, "members array<int>"), "members")
+    pairs = repeated_pairs(memberships).select("member_a", "member_b")
+    assert sorted(pairs.collect()) == list(combinations(range(300, 600), 2))
+
+
 def test_one_edit_pairs_are_exactly_those_of_a_full_comparison(spark):
     alphabet = "aé🎬"
     texts = {"".join(letters) for n in range(5) for letters in product(alphabet, repeat=n)}

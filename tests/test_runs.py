@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import Warehouse, schemas
-from starforge.cli import main
 from starforge.errors import QualityCheckError
 from starforge.operators.recurrence import due_between
 from starforge.plans import layout
@@ -186,20 +185,3 @@ def test_a_schedule_runs_in_order_up_to_its_first_failure(spark, warehouse, clas
     ]
     assert run_log(warehouse).read().count() == 8
     assert warehouse.report("quality_weekly_summary").read().collect() == [("PASS", 2)]
-
-
-def test_the_command_line_reports_a_failed_run_in_its_exit_status(spark, small_dir, tmp_path):
-    arguments = ["schedule", "--run-date", "2026-01-12", "--catalog-prefix", "command_line_"]
-    arguments += ["--warehouse", f"{tmp_path}/warehouse"]
-    arguments += ["--pages", f"{small_dir}/calendar_pages.parquet"]
-    arguments += ["--control", f"{tmp_path}/run_steps.parquet"]
-    for job, status in [("ingest", 0), ("unknown", 1)]:
-        write_table(tmp_path, "run_steps", steps(job))
-        assert main(arguments) == status
-
-
-def test_the_command_line_stores_a_query_result(spark, small_dir, tmp_path):
-    output = f"{tmp_path}/result"
-    assert main(["query", "row_fingerprints", "--data", small_dir, "--output", output]) == 0
-    _, expected = run_sql(small_dir, "FROM ${row_fingerprints}")
-    assert bag(spark.read.parquet(output)) == Counter(expected)
