@@ -7,6 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows shuffle both of its sides.
+
+    Spark estimates the output of an explode by the rows that went in. Where those are multiplied
+    many times, it would take a huge side for a small one.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,7 +53,8 @@ def tiled_join(
     tiles = F.coalesce(F.ceil(F.col(size or "_size") / tile_rows), F.lit(1))
     cut = tiled(left, F.pmod(F.xxhash64(*left.columns), tiles))
     copied = tiled(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return cut.join(copied, [key, "_tile", *([size] if size else [])]).drop("_tile")
+    shared = [key, "_tile", size] if size else [key, "_tile"]
+    return cut.join(never_broadcast(copied), shared).drop("_tile")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join, union_all
+from starforge.operators.joins import lookup_join, never_broadcast, union_all
 
 # Up to this many labels, a row is counted through the subsets of its labels.
 MAX_LABELS_FOR_SUBSETS = 8
@@ -57,7 +57,7 @@ def _subset_terms(profiles: DataFrame, reach: int) -> DataFrame:
     )
     totals = nearby_totals(subsets, reach, by=["subset"])
     sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
-    return lookup_join(subsets, totals, ["subset", "day"]).select(
+    return lookup_join(subsets, never_broadcast(totals), ["subset", "day"]).select(
         "day", "labels", (sign * F.col("nearby")).alias("term")
     )
 
@@ -66,7 +66,7 @@ def _direct_matches(long: DataFrame, profiles: DataFrame, reach: int) -> DataFra
     """Each profile beside each ``long`` one that it matches, met on their least common label."""
     probes = _around(long.withColumn("long", F.struct("day", "labels", "weight")), reach, "day")
     return (
-        profiles.withColumn("label", F.explode("labels"))
+        never_broadcast(profiles.withColumn("label", F.explode("labels")))
         .join(probes.select("long", "day", F.explode("labels").alias("label")), ["day", "label"])
         .where(F.col("label") == F.array_min(F.array_intersect("labels", "long.labels")))
     )

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join, tiled_join
+from starforge.operators.joins import lookup_join, never_broadcast, tiled_join
 from starforge.sources.scratch import materialize
 
 
@@ -21,7 +21,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     deletions = texts.select("text", F.explode(positions).alias("position")).withColumn(
         "rest", F.overlay(text, F.lit(""), "position", 1)
     )
-    longer = deletions.withColumnRenamed("text", "text_b")
+    longer = never_broadcast(deletions.withColumnRenamed("text", "text_b"))
     replaced = (
         deletions.withColumnRenamed("text", "text_a")
         .join(longer, ["position", "rest"])

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import lookup_join, never_broadcast
 from starforge.operators.latest import top_per_key
 from starforge.plans.films import FILM_ID
 from starforge.sources.scratch import materialize
@@ -62,7 +62,7 @@ def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame
 
     best = F.max(F.struct("score", "reason"))
     candidates = (
-        lookup_join(traits.drop("release_date"), offers, ["reason"])
+        lookup_join(traits.drop("release_date"), never_broadcast(offers), ["reason"])
         .where(F.col("suggested_id") != F.col(FILM_ID))
         .groupBy(FILM_ID, *soonest)
         .agg(best["score"].alias("score"), best["reason"].alias("reason"))

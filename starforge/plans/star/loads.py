@@ -42,6 +42,7 @@ class FilmList:
     bridge: str
 
     def is_in(self, films: DataFrame | None) -> bool:
+        """Whether there are films, and they have this list."""
         return has_rows(films) and self.column in films.columns
 
     def keyed_names(self, films: DataFrame, known_keys: DataFrame | None) -> DataFrame:
@@ -97,12 +98,14 @@ class StarLoader:
     run_time: datetime = field(default_factory=utc_now)
 
     def load_all(self, history: DataFrame | None, run_date: date) -> None:
+        """Load the whole star. A failed check leaves its table and all later ones untouched."""
         self.load_calendar(run_date)
         films = self.load_films(history)
         self.load_lists(films)
         self.load_fact(history, films)
 
     def load_calendar(self, run_date: date) -> DataFrame:
+        """Load the date dimension, checking its key and its length."""
         first, last = calendar_range(run_date)
         return self._gate("calendar").publish(
             self.warehouse.table(layout.DATE_DIM),
@@ -114,6 +117,7 @@ class StarLoader:
         )
 
     def load_films(self, history: DataFrame | None) -> DataFrame | None:
+        """Load the film dimension, checking that its rows and both its keys are unique."""
         table = self.warehouse.table(layout.FILM_DIM)
         films = keyed_films(history, table.find())
         if films is None:
@@ -135,6 +139,7 @@ class StarLoader:
             self.load_bridge(film_list, films, self.load_names(film_list, films))
 
     def load_names(self, film_list: FilmList, films: DataFrame | None) -> DataFrame | None:
+        """Load the actor or genre dimension."""
         if not film_list.is_in(films):
             return None
         table = self.warehouse.table(film_list.dimension)
@@ -144,6 +149,7 @@ class StarLoader:
     def load_bridge(
         self, film_list: FilmList, films: DataFrame | None, names: DataFrame | None
     ) -> DataFrame | None:
+        """Load the actor or genre bridge, checking that no pair comes twice."""
         if names is None or not film_list.is_in(films):
             return None
         return self._gate("bridges").publish(
@@ -153,7 +159,7 @@ class StarLoader:
         )
 
     def load_fact(self, history: DataFrame | None, films: DataFrame | None) -> DataFrame | None:
-        """One row per film, dated by the same history row that the dimension describes."""
+        """Load the fact, checking that it has exactly one row for every film of the dimension."""
         if not (has_rows(films) and has_rows(history)):
             return None
         releases = current_films(history, up_to="release_date")

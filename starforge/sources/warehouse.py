@@ -290,14 +290,14 @@ class Log:
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
         align_by_name(rows, self.schema).write.parquet(f"{self.location}/{uuid4().hex}")
-        self.expose()
+        self._show_additions()
 
     def note(self, entries: Sequence[Mapping[str, object]]) -> None:
         """Add a job's few entries about itself, without the cost of a Spark job to write them."""
         content = BytesIO()
         pq.write_table(pa.Table.from_pylist(entries, to_arrow_schema(self.schema)), content)
         files.create_file(self.spark, f"{self.location}/{uuid4().hex}.parquet", content.getvalue())
-        self.expose()
+        self._show_additions()
 
     def read(self) -> DataFrame:
         """All entries; none before the first is written."""
@@ -310,3 +310,10 @@ class Log:
             return None
         self.warehouse.register(self.name, self.location, self.schema, recursiveFileLookup="true")
         return self.warehouse.catalog_name(self.name)
+
+    def _show_additions(self) -> None:
+        name = self.warehouse.catalog_name(self.name)
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.expose()

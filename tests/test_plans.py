@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starforge.operators import scd2
 from starforge.operators.joins import lookup_join
+from starforge.operators.similarity import one_edit_pairs
 from starforge.plans.analytics.queries import top_actors_per_genre
 from starforge.plans.history.merge import store_history
 from starforge.plans.history.queries import films_as_of, release_reschedules
 from starforge.plans.ingestion import extract
+from starforge.sources.scratch import materialize
 from starforge.sources.tables import read_table
 
 
@@ -70,5 +72,10 @@ def test_reading_current_versions_skips_the_closed_partition(spark, small_dir, w
     assert "PartitionFilters: [isnotnull(is_current_uda" in plan_of(stored.where(scd2.IS_CURRENT))
 
 
+def test_exploded_rows_are_not_broadcast_on_the_size_of_their_source(spark):
+    texts = materialize(spark.range(10).select(F.hex("id").alias("text")))
+    assert "Broadcast" not in plan_of(one_edit_pairs(texts))
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(top_actors_per_genre(spark, small_dir))
