@@ -39,6 +39,7 @@ def _loader(spark: SparkSession, data_dir: str, *dimensions: str) -> StarLoader:
 
 
 def _day_after_last_load(history: DataFrame) -> date:
+    """The run date that follows a history; the calendar's first day if the history is empty."""
     span = date_span(history, VALID_FROM)
     return span[1] + timedelta(days=1) if span else CALENDAR_START
 

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run repeats the same few hundred plans day after day; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs ship no code of their own, so tasks need no class loader per session.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

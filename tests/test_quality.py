@@ -1,6 +1,9 @@
+import csv
 import random
 from datetime import datetime, timedelta
+from io import StringIO
 from itertools import groupby
+from pathlib import Path
 
 import pytest
 
@@ -10,8 +13,9 @@ from starforge.operators.calendar import days
 from starforge.operators.profile import column_widths
 from starforge.operators.streaks import failure_streaks
 from starforge.plans.quality.gate import QualityGate, quality_log
-from starforge.plans.reports.weekly_quality import past_week
-from starforge.sources.tables import small_table
+from starforge.plans.quality.snapshots import publish_snapshots
+from starforge.plans.reports.weekly_quality import past_week, write_detail
+from starforge.sources.tables import read_table, small_table
 from tests.support import bag, jan
 
 RUN_TIME = datetime(2026, 1, 2, 3, 4, 5, 6)
@@ -55,6 +59,35 @@ def test_a_lenient_gate_logs_the_failure_and_still_writes(warehouse, copies):
     assert bag(quality_log(warehouse).read().select("check_status")) == {("FAIL",): 2}
 
 
+def test_an_audit_logs_one_row_per_group_without_raising(spark, warehouse):
+    rows = small_table(spark, [("a", 1), ("b", 1), ("b", 1)], "target_table_name string, id int")
+    results = checks.duplicate_keys(rows, ["id"], by=["target_table_name"])
+    QualityGate(warehouse, "job", "Audit", RUN_TIME).record(results)
+    logged = quality_log(warehouse).read().select("run_time", "target_table_name", "check_status")
+    assert sorted(logged.collect()) == [(RUN_TIME, "a", "PASS"), (RUN_TIME, "b", "FAIL")]
+
+
+@pytest.mark.parametrize(("strict", "held"), [(True, [(1,)]), (False, [(2,), (2,)])])
+def test_a_failing_snapshot_is_published_only_by_a_lenient_gate(spark, warehouse, strict, held):
+    rows = [(jan(1), 1), (jan(2), 2), (jan(2), 2)]
+    target = warehouse.table("landing.things")
+    gate = QualityGate(warehouse, "job", "Landing", raise_on_failure=strict)
+    publish_snapshots(small_table(spark, rows, "snapshot_date date, id int"), target, gate)
+    assert target.read().collect() == held
+    assert bag(quality_log(warehouse).read().select("check_status")) == {("PASS",): 1, ("FAIL",): 1}
+
+
+def test_the_weekly_detail_is_in_order_across_its_files(
+    spark, awkward_dir, warehouse, many_partitions
+):
+    rows = write_detail(warehouse, read_table(spark, awkward_dir, "quality_log"), jan(12))
+    folder = Path(warehouse.report("quality_weekly_detail").folder().removeprefix("file:"))
+    texts = [file.read_text() for file in sorted(folder.glob("*.csv"))]
+    lines = [line for text in texts for line in csv.DictReader(StringIO(text))]
+    assert len(texts) > 1
+    assert [int(line["position"]) for line in lines] == list(range(1, rows.count() + 1))
+
+
 def test_rows_that_only_share_a_hash_are_not_duplicates(spark):
     # Spark's hash skips nulls, so these two rows hash alike.
     rows = small_table(spark, [("x", None), (None, "x")], "`a.b` string, count string")

@@ -9,12 +9,12 @@ from starforge.errors import SchemaMismatchError
 from starforge.functions.content import exact_values, fingerprint
 from starforge.operators import scd2
 from starforge.plans.history import upkeep
-from starforge.plans.history.merge import merge_into
+from starforge.plans.history.merge import LISTING_KEY, is_late, merge_into, repair_late_rows
 from starforge.plans.history.rules import apply_merge_rules
 from starforge.schemas import MERGE_RULES
 from starforge.sources.tables import read_table, small_table
 from tests import plain_warehouse
-from tests.support import bag, jan
+from tests.support import bag, jan, run_sql
 
 SOURCE = "k string, a string, b string"
 HISTORY = f"{SOURCE}, valid_from_uda date, valid_to_uda date, is_current_uda boolean"
@@ -148,6 +148,18 @@ def test_rules_merge_warehouse_tables_and_go_on_past_faulty_ones(spark, warehous
     assert apply_merge_rules(warehouse, None).isEmpty()
 
 
+def test_a_repair_stores_the_history_that_all_rows_would_have_given(spark, awkward_dir, warehouse):
+    history = read_table(spark, awkward_dir, "release_history")
+    snapshots = read_table(spark, awkward_dir, "release_snapshots")
+    complete = Counter(run_sql(awkward_dir, "FROM ${release_history_merge}")[1])
+    target = warehouse.table("bronze.history")
+
+    merge_into(snapshots.where(~is_late()), target, LISTING_KEY, starting_history=history)
+    assert bag(target.read()) != complete
+    repair_late_rows(snapshots, target, LISTING_KEY, history)
+    assert bag(target.read()) == complete
+
+
 def test_compacting_twice_fuses_nothing_more(spark, awkward_dir):
     once = upkeep.compact(read_table(spark, awkward_dir, "release_history"))
     twice = bag(upkeep.compact(once))
