@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGE_FOLDER = Path(__file__).parent
+QUERY_MODULES = ("plans/*/queries.py", "streaming/queries.py")
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module. Each takes a session and a data folder."""
+    """The warehouse's ready-made queries. Each takes a session and a data folder."""
     found = {}
-    for path in sorted(PACKAGE_FOLDER.rglob("queries.py")):
+    for path in sorted(path for pattern in QUERY_MODULES for path in PACKAGE_FOLDER.glob(pattern)):
         parts = path.relative_to(PACKAGE_FOLDER.parent).with_suffix("").parts
         module = import_module(".".join(parts))
         for name, function in inspect.getmembers(module, inspect.isfunction):
