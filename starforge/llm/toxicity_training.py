@@ -23,7 +23,7 @@ MIN_SURPRISE = 6.0
 MAX_CANDIDATES = 5000
 # A term must explain this many toxic examples that the terms before it leave unexplained.
 MIN_GAIN = 1.5
-EXPLAINED_BY_TERM = 0.8
+EXPLAINED_BY_TERM = 0.5
 NEWTON_STEPS = 50
 
 
@@ -107,12 +107,18 @@ def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
     _, members = np.unique(np.concatenate([row.examples for row in found]), return_inverse=True)
     unexplained, chosen = np.ones(members.max() + 1), []
     while True:
-        gains = np.bincount(holders, unexplained[members]) * precisions**2
-        gains[chosen] = 0
+        gains = np.bincount(holders, unexplained[members]) * precisions
         if gains[best := gains.argmax()] < MIN_GAIN:
-            return [found[index].term for index in chosen]
-        chosen.append(best)
+            return chosen
+        chosen.append(term := found[best].term)
         unexplained[members[holders == best]] *= 1 - EXPLAINED_BY_TERM * precisions[best]
+        # A stem and the words that it begins would explain the same examples twice.
+        precisions[[_related(row.term, term) for row in found]] = 0
+
+
+def _related(term: str, other: str) -> bool:
+    a, b = term.removesuffix(STEM), other.removesuffix(STEM)
+    return term == other or (a != term and b.startswith(a)) or (b != other and a.startswith(b))
 
 
 def _possible_terms(texts: list[bytes]) -> Iterator[list[str]]:
