@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge import schemas
 from starforge.functions.content import exact_values, fingerprint
-from starforge.plans.history.merge import merge_table
+from starforge.plans.history.feed import Feed
 from starforge.plans.history.rules import apply_merge_rules
 from starforge.plans.ingestion.landing import ingest
+from starforge.plans.reports.weekly_quality import publish_report
+from starforge.plans.runs import maintenance
 from starforge.plans.runs.daily import run_warehouse
 from starforge.plans.runs.scheduled import run_schedule
 from starforge.plans.runs.start import cold_start, import_tables
@@ -19,7 +21,6 @@ from starforge.plans.star import views
 from starforge.registry import all_queries
 from starforge.session import build_session
 from starforge.sources.pages import PAGE_FORMATS, read_pages
-from starforge.sources.tables import MAX_CONTROL_ROWS
 from starforge.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
@@ -33,8 +34,14 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.catalog_prefix)
 
 
+def _print(rows: DataFrame) -> None:
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _show_outcomes(outcomes: DataFrame) -> None:
-    outcomes.show(MAX_CONTROL_ROWS, truncate=False)
+    _print(outcomes)
     if not outcomes.where("status = 'FAILED'").isEmpty():
         raise CommandFailed
 
@@ -58,13 +65,9 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge what is new in a warehouse table into a type 2 history."""
     warehouse = _warehouse(spark, options)
-    merge_table(
-        warehouse.table(options.source),
-        warehouse.table(options.target),
-        options.key,
-        options.run_date,
-        compare=exact_values if options.strict else fingerprint,
-    )
+    tables = map(warehouse.table, (options.source, options.target))
+    compare = exact_values if options.strict else fingerprint
+    Feed(*tables, options.key, compare).merge(options.run_date)
 
 
 def _merge_rules(spark: SparkSession, options: Options) -> None:
@@ -76,7 +79,13 @@ def _merge_rules(spark: SparkSession, options: Options) -> None:
 def _daily(spark: SparkSession, options: Options) -> None:
     """Run or resume the whole warehouse, for one date or for every fetch date."""
     pages = read_pages(spark, options.pages, options.page_format)
-    run_warehouse(pages, _warehouse(spark, options), options.run_date)
+    run_warehouse(
+        pages,
+        _warehouse(spark, options),
+        options.run_date,
+        rules=options.rules and spark.read.schema(schemas.MERGE_RULES).parquet(options.rules),
+        view_specs=options.specs and views.read_view_specs(spark, options.specs),
+    )
 
 
 def _schedule(spark: SparkSession, options: Options) -> None:
@@ -97,6 +106,33 @@ def _views(spark: SparkSession, options: Options) -> None:
         print(*views.publish_gold_views(warehouse), sep="\n")
 
 
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Run a statement on a stored warehouse's tables and views."""
+    maintenance.open_warehouse(spark, options.warehouse, options.catalog_prefix)
+    _print(spark.sql(options.statement))
+
+
+def _quality_report(spark: SparkSession, options: Options) -> None:
+    """Publish the weekly quality report."""
+    print(publish_report(_warehouse(spark, options), options.run_date, options.output))
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Correct the history for rows and snapshots that came late."""
+    late_rows = options.late_rows and spark.read.parquet(options.late_rows)
+    maintenance.repair_history(_warehouse(spark, options), late_rows)
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Fuse the history's versions that repeat the same content."""
+    maintenance.compact_history(_warehouse(spark, options))
+
+
+def _roll_back(spark: SparkSession, options: Options) -> None:
+    """Undo every load after a date, and reload the star."""
+    maintenance.roll_back(_warehouse(spark, options), options.last_good_date)
+
+
 def _stream(spark: SparkSession, options: Options) -> None:
     """Let a stream take in what has arrived since it last ran."""
     all_queries()[options.name](spark, options.data, _warehouse(spark, options))
@@ -142,13 +178,24 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("--strict", action="store_true", help="compare column by column")
 
     add("merge-rules", _merge_rules, stored, dated).add_argument("--rules", required=True)
-    add("daily", _daily, stored, fetched, dated)
+    daily = add("daily", _daily, stored, fetched, dated)
+    daily.add_argument("--rules", help="a Parquet table of merges, in place of the usual one")
+    daily.add_argument("--specs", help="a CSV file of views, in place of the usual seven")
 
     schedule = add("schedule", _schedule, stored, fetched)
     schedule.add_argument("--control", required=True, help="a Parquet table of steps")
     schedule.add_argument("--run-date", required=True, type=date.fromisoformat)
 
     add("views", _views, stored).add_argument("--specs", help="a CSV file with a header")
+    add("sql", _sql, stored).add_argument("statement")
+    add("repair", _repair, stored).add_argument("--late-rows", help="Parquet rows to land first")
+    add("compact", _compact, stored)
+    roll_back = add("roll-back", _roll_back, stored)
+    roll_back.add_argument("--last-good-date", required=True, type=date.fromisoformat)
+
+    report = add("quality-report", _quality_report, stored)
+    report.add_argument("--run-date", required=True, type=date.fromisoformat)
+    report.add_argument("--output", required=True, help="the report's location")
 
     names = sorted(all_queries())
     streams = [name for name in names if name.startswith("stream_")]

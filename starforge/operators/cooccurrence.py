@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup_join, tiled_join
-from starforge.sources.scratch import materialize
+from starforge.sources.scratch import materialize, release
 
 ITERATIONS_PER_CHECKPOINT = 4
 
@@ -94,12 +94,14 @@ def partner_rank(memberships: DataFrame, iterations: int, damping: float = 0.85)
     share = F.col("score") / F.col("partners")
     received = F.col("weight") * (F.sum(share).over(Window.partitionBy("group")) - share)
     new_score = (1 - damping + damping * F.sum("received")).alias("score")
-    scores = members.select("id", F.lit(1.0).alias("score"))
+    scores, stored = members.select("id", F.lit(1.0).alias("score")), weighted
     for iteration in range(1, iterations + 1):
         shared_out = lookup_join(links, scores, ["id"]).withColumn("received", received)
         scores = shared_out.groupBy("id").agg(new_score)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
     return members.join(scores, "id").drop("id")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup_join, union_all
-from starforge.sources.scratch import materialize
+from starforge.sources.scratch import materialize, release
 
 # A deep search gathers its levels into one table now and then, to keep its plans small.
 MAX_SEPARATE_LEVELS = 16
@@ -31,15 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = materialize(_relabel(_relabel(choices, choices, "into"), choices, "into"))
         merges.append(merge)
         contracted = _relabel(_relabel(remaining, merge, "a"), merge, "b")
+        finished = remaining
         remaining = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
+        release(finished)
         if remaining.isEmpty():
             break
 
     # Following the merges from the last to the first joins each of them only once.
-    roots = merges.pop()
-    while merges:
-        roots = _relabel(merges.pop(), roots, "into")
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
+        roots = _relabel(merge, roots, "into")
     roots = materialize(roots)
+    release(*merges)
     components = roots.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -70,7 +73,7 @@ def breadth_first(start: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
     the least label among those that reach it first. The search ends when a hop finds nothing
     new, so cycles are harmless and there is no limit on depth.
     """
-    levels = []
+    levels, stored = [], []
     frontier = start.select("node", "label")
     for hops in count():
         frontier = materialize(frontier)
@@ -79,5 +82,8 @@ def breadth_first(start: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
         levels.append(frontier.withColumn("hops", F.lit(hops)))
         if len(levels) > MAX_SEPARATE_LEVELS:
             levels = [materialize(union_all(levels))]
+            release(*stored)
+            stored = [*levels]
+        stored.append(frontier)
         reached = neighbours(frontier).groupBy("node").agg(F.min("label").alias("label"))
         frontier = reached.join(union_all(levels), "node", "left_anti")

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join, never_broadcast, union_all
-
-# Up to this many labels, a row is counted through the subsets of its labels.
-MAX_LABELS_FOR_SUBSETS = 8
+from starforge.operators.joins import tiled_join
 
 
 def _around(rows: DataFrame, reach: int, name: str) -> DataFrame:
@@ -36,37 +33,19 @@ def nearby_with_shared_label(profiles: DataFrame, reach: int) -> DataFrame:
     Returns ``day``, ``labels`` and ``sharing``, which includes the profile's own weight and
     counts every other once. Profiles without labels are left out.
 
-    Short label lists are counted by inclusion and exclusion over their subsets, which pairs
-    nothing. That is exponential in the length, so the rare long lists are matched directly.
+    Profiles meet by day and label, in tiles where those are crowded, and a pair counts at its
+    least common label. Pairs are added up in the task that forms them and are never shuffled.
     """
-    is_short = F.size("labels") <= MAX_LABELS_FOR_SUBSETS
-    labelled = profiles.where(F.size("labels") > 0)
-    matches = _direct_matches(labelled.where(~is_short), labelled, reach)
-    parts = [
-        _subset_terms(labelled.where(is_short), reach),
-        matches.select("long.day", "long.labels", F.col("weight").alias("term")),
-        matches.where(is_short).select("day", "labels", F.col("long.weight").alias("term")),
-    ]
-    return union_all(parts).groupBy("day", "labels").agg(F.sum("term").alias("sharing"))
-
-
-def _subset_terms(profiles: DataFrame, reach: int) -> DataFrame:
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("labels")).cast("int") - 1)
-    subsets = profiles.withColumn("mask", F.explode(masks)).withColumn(
-        "subset", F.filter("labels", lambda _, position: F.bit_get("mask", position) == 1)
-    )
-    totals = nearby_totals(subsets, reach, by=["subset"])
-    sign = F.when(F.size("subset") % 2 == 1, 1).otherwise(-1)
-    return lookup_join(subsets, never_broadcast(totals), ["subset", "day"]).select(
-        "day", "labels", (sign * F.col("nearby")).alias("term")
-    )
 
+    def by_label(rows: DataFrame, day: str) -> DataFrame:
+        labelled = rows.withColumn("label", F.explode("labels"))
+        return labelled.withColumn("meeting", F.struct(F.col(day).alias("day"), "label"))
 
-def _direct_matches(long: DataFrame, profiles: DataFrame, reach: int) -> DataFrame:
-    """Each profile beside each ``long`` one that it matches, met on their least common label."""
-    probes = _around(long.withColumn("long", F.struct("day", "labels", "weight")), reach, "day")
+    own = by_label(_around(profiles, reach, "near"), "near").select("meeting", "day", "labels")
+    others = by_label(profiles, "day").select("meeting", F.col("labels").alias("theirs"), "weight")
     return (
-        never_broadcast(profiles.withColumn("label", F.explode("labels")))
-        .join(probes.select("long", "day", F.explode("labels").alias("label")), ["day", "label"])
-        .where(F.col("label") == F.array_min(F.array_intersect("labels", "long.labels")))
+        tiled_join(own, others, "meeting")
+        .where(F.col("meeting.label") == F.array_min(F.array_intersect("labels", "theirs")))
+        .groupBy("day", "labels")
+        .agg(F.sum("weight").alias("sharing"))
     )

@@ -68,7 +68,7 @@ def competition(films: DataFrame, since: date, reach: int = 3) -> DataFrame:
             FILM_ID, F.col("release_date").alias("day"), F.sort_array("genre_names").alias("labels")
         ).where(F.col("day") >= F.date_sub(F.lit(since), reach))
     )
-    profiles = openings.groupBy("day", "labels").agg(F.count("*").alias("weight"))
+    profiles = materialize(openings.groupBy("day", "labels").agg(F.count("*").alias("weight")))
     same_genre = nearby_with_shared_label(profiles, reach)
     return (
         openings.where(F.col("day") >= since)

@@ -22,7 +22,8 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     """The listings that were ADDED, CHANGED, RELEASED or REMOVED since the snapshot before.
 
     A listing's content is the set of its distinct rows, so a repeated delivery is no change. One
-    that vanishes after its date has passed counts as RELEASED.
+    that vanishes after its date has passed counts as RELEASED. Rows travel as a SHA-256 of their
+    JSON, which tells all values apart.
     """
     # Every snapshot ends one comparison and begins the next: at most two rows per calendar day.
     comparisons = pairwise(distinct_dates(snapshots, "snapshot_date"))
@@ -36,8 +37,9 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     before, after = F.col("rows_before"), F.col("rows_after")
     listings = (
         snapshots.withColumnRenamed("snapshot_date", "taken_on")
+        .withColumn("content", F.unhex(F.sha2(F.to_json(F.struct(*LANDING_COLUMNS)), 256)))
         .join(F.broadcast(roles), "taken_on")
-        .groupBy(*comparison, *LANDING_COLUMNS)
+        .groupBy(*comparison, "uk_release_id", "release_date", "content")
         .agg(F.count_if(is_before).alias("rows_before"), F.count_if(~is_before).alias("rows_after"))
         .groupBy(*comparison, "uk_release_id")
         .agg(

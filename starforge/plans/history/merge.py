@@ -11,19 +11,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.errors import SchemaMismatchError
 from starforge.functions.content import Comparison, fingerprint
 from starforge.operators import scd2
-from starforge.operators.calendar import date_span
 from starforge.operators.joins import lookup_join, union_all
 from starforge.sources.scratch import materialize
 from starforge.sources.warehouse import Marks, Table
 
 LISTING_KEY = ["uk_release_id"]
 
+MERGE_KEY = "merge_key"
+"""The mark of the key columns that a history was first merged on, and must keep."""
+
+FED_BY = "fed_by"
+"""The mark of the stored source that last changed a history; None if something else did."""
+
 
 def store_history(target: Table, history: DataFrame, marks: Marks | None = None) -> DataFrame:
     """Replace a whole history, all or nothing, and return it as stored."""
-    target.replace(history, scd2.IS_CURRENT, marks)
+    target.replace(history, scd2.IS_CURRENT, {FED_BY: None, **(marks or {})})
     return target.read()
 
 
@@ -44,9 +50,12 @@ def merge_into(
     When a row arrived is never part of its content.
 
     A target that does not exist is created: from ``starting_history`` if given, else from the
-    first snapshot.
+    first snapshot. One that was merged on other keys is refused.
     """
     stored = target.version()
+    if stored and stored.marks.get(MERGE_KEY, list(keys)) != list(keys):
+        raise SchemaMismatchError(f"{target.name} is a history by {stored.marks[MERGE_KEY]}")
+    marks = {MERGE_KEY: list(keys), FED_BY: None, **(marks or {})}
     incremental = stored is not None and stored.partition_by == scd2.IS_CURRENT
     history = target.read(stored) if stored else starting_history
     if incremental:
@@ -66,28 +75,6 @@ def merge_into(
     return target.read()
 
 
-def merge_table(
-    source: Table, target: Table, keys: Sequence[str], run_date: date | None = None, **options
-) -> None:
-    """Merge what is new in a stored source, with the ``options`` of :func:`merge_into`.
-
-    Merging a snapshot twice would reopen every key whose rows disagree. So the history is marked
-    with how far it has come: the last snapshot date, or the version of a source without dates.
-    That mark is published with the history itself, so it holds wherever a run stops.
-    """
-    version = source.version()
-    rows, mark = source.read(version), f"merged_from_{source.name}"
-    merged = target.mark(mark)
-    reached = version.number
-    if "snapshot_date" in rows.columns:
-        if merged:
-            rows = rows.where(F.col("snapshot_date") > date.fromisoformat(merged))
-        span = date_span(rows, "snapshot_date")
-        reached = span[1].isoformat() if span else merged
-    if reached != merged:
-        merge_into(rows, target, keys, run_date, marks={mark: reached}, **options)
-
-
 def is_late() -> Column:
     """Whether a row arrived after the day of its snapshot."""
     return F.to_date("arrived_at") > F.col("snapshot_date")
@@ -101,19 +88,33 @@ def repair_late_rows(
     Keys do not affect each other, so only those with a late row are merged again. Returns the
     versions whose number of copies changed, with ``copies_before`` and ``copies_after``.
     """
-    late_keys = materialize(snapshots.where(is_late()).select(*keys).distinct())
+    return replay_keys(snapshots.where(is_late()), snapshots, target, keys, starting_history)
+
+
+def replay_keys(
+    changed: DataFrame,
+    snapshots: DataFrame,
+    target: Table,
+    keys: Sequence[str],
+    starting_history: DataFrame,
+    compare: Comparison = fingerprint,
+    marks: Marks | None = None,
+) -> DataFrame:
+    """Merge the snapshots anew for the keys of the ``changed`` rows, and list the corrections."""
+    changed_keys = materialize(changed.select(*keys).distinct())
 
     def affected(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, late_keys, keys, "left_semi")
+        return lookup_join(rows, changed_keys, keys, "left_semi")
 
     stored = target.read()
     complete = affected(snapshots).drop("arrived_at")
     replayed = materialize(
         scd2.merge_snapshots(
-            affected(starting_history), complete, keys, "snapshot_date", compare=fingerprint
+            affected(starting_history), complete, keys, "snapshot_date", compare=compare
         )
     )
-    store_history(target, lookup_join(stored, late_keys, keys, "left_anti").unionByName(replayed))
+    untouched = lookup_join(stored, changed_keys, keys, "left_anti")
+    store_history(target, untouched.unionByName(replayed), marks)
 
     both = union_all([affected(stored).withColumn("_before", F.lit(True)), replayed])
     return (

@@ -2,24 +2,26 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starforge import schemas
 from starforge.errors import SchemaMismatchError
+from starforge.operators.joins import lookup_join
 from starforge.operators.scd2 import IS_CURRENT
-from starforge.plans.history.merge import merge_into, merge_table
-from starforge.sources.tables import control_rows, small_table
-from starforge.sources.warehouse import Table, Warehouse
+from starforge.plans import layout
+from starforge.plans.history.feed import Feed
+from starforge.plans.history.merge import LISTING_KEY, MERGE_KEY, merge_into
+from starforge.sources import files
+from starforge.sources.tables import gathered_table, or_empty
+from starforge.sources.warehouse import Table, Warehouse, table_name
 
 logger = logging.getLogger(__name__)
 
-OUTCOME_SCHEMA = (
-    "target_schema string, target_table string, merge_pattern string, status string, "
-    "total_rows bigint, current_rows bigint"
-)
+OUTCOME_SCHEMA = f"{schemas.MERGE_RULES}, status string, total_rows bigint, current_rows bigint"
 
 
 class UnusableRuleError(ValueError):
@@ -30,8 +32,8 @@ def apply_merge_rules(
     warehouse: Warehouse,
     rules: DataFrame | None,
     run_date: date | None = None,
-    sources: Mapping[str, DataFrame] | None = None,
-    starting_histories: Mapping[str, DataFrame] | None = None,
+    sources: Mapping[str, DataFrame | Table] | None = None,
+    starting_histories: Mapping[str, DataFrame | None] | None = None,
 ) -> DataFrame:
     """Run every rule, and return each one's status with the size of its target.
 
@@ -40,29 +42,37 @@ def apply_merge_rules(
     warehouse's tables, unless ``sources`` gives them by table name. ``starting_histories``, also
     by table name, are what targets start from when they do not exist yet.
 
-    A rule that is listed twice is merged once. A history has only one key, so a further rule
-    with the same target but another key gets the table ``<target>_by_<key>``.
+    Names are compared exactly, and a rule that is listed twice is merged once. A history keeps its
+    key from run to run, so a rule with the same target but another key gets ``<target>_by_<key>``.
     """
+    rules = or_empty(warehouse.spark, rules, schemas.MERGE_RULES)
+    if sources is not None:
+        rules = rules.withColumn("source_schema", F.lit(""))
+    columns = [field.split()[0] for field in schemas.MERGE_RULES.split(",")]
+    merges = rules.where("merge_pattern = 'SCD2'").select(columns).distinct().orderBy(columns)
+
     run = _RuleRun(warehouse, run_date, sources, starting_histories or {})
-    outcomes = [
-        (rule.target_schema, rule.target_table, rule.merge_pattern, *run.apply(rule))
-        for rule in ([] if rules is None else sorted(control_rows(rules), key=repr))
-    ]
-    return small_table(warehouse.spark, outcomes, OUTCOME_SCHEMA)
+    results = ((*rule, *run.apply(rule)) for rule in merges.toLocalIterator())
+    outcomes = gathered_table(warehouse.spark, results, OUTCOME_SCHEMA)
+    reported = lookup_join(rules, outcomes, columns, "left").fillna({"status": "IGNORED"})
+    return reported.select(
+        "target_schema", "target_table", "merge_pattern", "status", "total_rows", "current_rows"
+    )
+
+
+def rule_of(history: Table) -> dict | None:
+    """The ``target_schema``, ``target_table`` and ``merge_key`` of the rule that feeds a table."""
+    return files.read_record(history.spark, history.location)
 
 
-@dataclass
+@dataclass(frozen=True)
 class _RuleRun:
     warehouse: Warehouse
     run_date: date | None
-    sources: Mapping[str, DataFrame] | None
-    starting_histories: Mapping[str, DataFrame]
-    key_of_target: dict[str, str] = field(default_factory=dict)
-    merged: set[tuple[str, str]] = field(default_factory=set)
+    sources: Mapping[str, DataFrame | Table] | None
+    starting_histories: Mapping[str, DataFrame | None]
 
     def apply(self, rule: Row) -> tuple[str, int | None, int | None]:
-        if rule.merge_pattern != "SCD2":
-            return "IGNORED", None, None
         try:
             history = self._merge(rule).find()
         except (UnusableRuleError, SchemaMismatchError) as error:
@@ -73,26 +83,37 @@ class _RuleRun:
         return "MERGED", *history.agg(F.count("*"), F.count_if(IS_CURRENT)).first()
 
     def _merge(self, rule: Row) -> Table:
-        stored = self.warehouse.table(f"{rule.source_schema}.{rule.source_table}")
-        rows = stored.find() if self.sources is None else self.sources.get(rule.source_table)
+        if None in tuple(rule):
+            raise UnusableRuleError("The rule is not filled in")
+        if self.sources is None:
+            source = self.warehouse.table(table_name(rule.source_schema, rule.source_table))
+        else:
+            source = self.sources.get(rule.source_table)
+        rows = source.find() if isinstance(source, Table) else source
         if rows is None:
             raise UnusableRuleError(f"There is no table {rule.source_table}")
         if rule.merge_key not in rows.drop("snapshot_date", "arrived_at").columns:
             raise UnusableRuleError(f"{rule.source_table} has no content column {rule.merge_key}")
 
-        target, keys = self._target(rule), [rule.merge_key]
+        target, keys = self._claim_target(rule), [rule.merge_key]
         start = self.starting_histories.get(rule.target_table)
-        if self.sources is None:
-            merge_table(stored, target, keys, self.run_date, starting_history=start)
-        elif (rule.source_table, target.location) not in self.merged:
+        if isinstance(source, Table):
+            Feed(source, target, keys, starting_history=start).merge(self.run_date)
+        else:
             merge_into(rows, target, keys, self.run_date, starting_history=start)
-            self.merged.add((rule.source_table, target.location))
         return target
 
-    def _target(self, rule: Row) -> Table:
-        if rule.target_schema is None or rule.target_table is None:
-            raise UnusableRuleError("The target is not named in full")
-        target = self.warehouse.table(f"{rule.target_schema}.{rule.target_table}")
-        if self.key_of_target.setdefault(target.location, rule.merge_key) == rule.merge_key:
-            return target
-        return self.warehouse.table(f"{target.name}_by_{rule.merge_key}")
+    def _claim_target(self, rule: Row) -> Table:
+        """The table that is on record as this rule's, or else the first that is free for it."""
+        claim = {name: rule[name] for name in ("target_schema", "target_table", "merge_key")}
+        target = self.warehouse.table(table_name(rule.target_schema, rule.target_table))
+        while (owner := rule_of(target)) != claim:
+            keys = LISTING_KEY if target.name == layout.HISTORY else target.mark(MERGE_KEY)
+            if owner is None and keys in (None, [rule.merge_key]):
+                stored = target.version()
+                if stored and IS_CURRENT not in stored.schema.names:
+                    raise UnusableRuleError(f"{target.name} is not a history")
+                files.write_record(target.spark, target.location, claim)
+            else:
+                target = self.warehouse.table(f"{target.name}_by_{rule.merge_key}")
+        return target

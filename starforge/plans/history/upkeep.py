@@ -18,10 +18,13 @@ from starforge.operators.scd2 import (
     history_from_states,
 )
 from starforge.plans.films import FILM_ID, LISTING_ORDER
-from starforge.plans.history.merge import store_history
+from starforge.plans.history.merge import FED_BY, store_history
 from starforge.schemas import LANDING_COLUMNS
+from starforge.sources.scratch import materialize
 from starforge.sources.warehouse import Table
 
+COMPACTED = "compacted_version"
+
 
 def integrity_audit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose versions overlap, leave gaps or disagree with their current flag.
@@ -90,8 +93,29 @@ def compact(history: DataFrame) -> DataFrame:
 
 
 def compact_stored(history: Table) -> DataFrame:
-    """Replace a stored history with its compacted form, all or nothing, and return that."""
-    return store_history(history, compact(history.read()))
+    """Replace a stored history with its compacted form, all or nothing.
+
+    The table keeps its columns; only the returned rows have ``fused_rows``. A history that has not
+    changed since it was last compacted is left alone.
+    """
+    version = history.version()
+    if version.marks.get(COMPACTED) == version.number:
+        return history.read(version).withColumn("fused_rows", F.lit(1).cast("long"))
+    fused = materialize(compact(history.read(version)))
+    marks = {COMPACTED: version.number + 1, FED_BY: version.marks.get(FED_BY)}
+    store_history(history, fused.drop("fused_rows"), marks)
+    return fused
+
+
+def wind_back(history: DataFrame, day: date) -> DataFrame:
+    """Undo the loads after a day: what they opened goes, and what they closed reopens."""
+    reopens = ~F.col(IS_CURRENT) & (F.col(VALID_TO) >= day)
+    return history.where(F.col(VALID_FROM) <= day).withColumns(
+        {
+            VALID_TO: F.when(reopens, None).otherwise(F.col(VALID_TO)),
+            IS_CURRENT: F.when(reopens, True).otherwise(F.col(IS_CURRENT)),
+        }
+    )
 
 
 def history_by_film(snapshots: DataFrame) -> DataFrame:

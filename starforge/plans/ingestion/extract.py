@@ -5,6 +5,7 @@ fails the extract and never takes another entry with it.
 """
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,14 @@ ENTRY_SCHEMA = """struct<
     genres: array<string>,
     principalCredits: array<struct<text: string>>,
     titleType: struct<text: string>>"""
-PAYLOAD_SCHEMA = f"""struct<props: struct<pageProps: struct<
-    groups: array<struct<entries: array<{ENTRY_SCHEMA}>>>>>>"""
-
-# Spark's JSON parsers stop after the first value and overlook what follows it. Inside this
-# envelope, anything but exactly one value is noticed.
-ENVELOPE = ('{"values":[', '],"closed":true}')
-ENVELOPE_SCHEMA = f"struct<values: array<{PAYLOAD_SCHEMA}>, closed: boolean, fault: string>"
+PAYLOAD_FIELDS = f"""props: struct<pageProps: struct<
+    groups: array<struct<entries: array<{ENTRY_SCHEMA}>>>>>"""
+
+# Spark's JSON parsers stop after the first value and overlook what follows it. So a payload is
+# parsed as the first of two items, under a name that no page can know and so none can imitate.
+SEAL = f"seal_{uuid4().hex}"
+ENVELOPE = (f'{{"{SEAL}":[', f',{{"{SEAL}":true}}]}}')
+ENVELOPE_SCHEMA = f"struct<{SEAL}: array<struct<{PAYLOAD_FIELDS}, {SEAL}: boolean>>, fault: string>"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -53,16 +55,19 @@ def _payload(html: str) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by a ``status``, ``payload_chars`` and the payload's ``groups``.
 
-    The status is NO_PAYLOAD, BAD_JSON, NO_GROUPS or OK.
+    The status is NO_PAYLOAD, BAD_JSON, NO_GROUPS or OK. JSON may repeat a key, and its last value
+    counts; Spark offers that only as a session setting, which is switched on here.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("_payload")
     wrapped = F.concat(F.lit(ENVELOPE[0]), payload, F.lit(ENVELOPE[1]))
     # The typed parser is fast, but gives up on a whole page at a value of an unexpected type.
     # Such a page is parsed again as a variant, whose cast nulls only that value.
     tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$", ENVELOPE_SCHEMA)
     parsed = F.when(F.col("_typed.fault").isNull(), F.col("_typed")).otherwise(tolerant)
-    is_json = F.col("_parsed.closed").isNotNull() & (item_count("_parsed.values") == 1)
-    groups = F.when(is_json, F.get("_parsed.values", 0)["props"]["pageProps"]["groups"])
+    items = F.col("_parsed")[SEAL]
+    is_json = F.get(items, 1)[SEAL].isNotNull()
+    groups = F.when(is_json, F.get(items, 0)["props"]["pageProps"]["groups"])
     status = (
         F.when(payload.isNull(), "NO_PAYLOAD")
         .when(~is_json, "BAD_JSON")

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.calendar import distinct_dates
 from starforge.plans import layout
 from starforge.plans.ingestion import extract
 from starforge.schemas import LANDING_COLUMNS
 from starforge.sources.pages import read_pages
-from starforge.sources.scratch import materialize
+from starforge.sources.scratch import materialize, stored_dates
 from starforge.sources.warehouse import Warehouse
 
 LANDED_DATE = "snapshot_date"
@@ -29,7 +28,7 @@ def ingest(source: str, warehouse: Warehouse, page_format: str = "parquet") -> N
     A snapshot replaces an earlier one of its date. A date without releases changes nothing.
     """
     items = parse_once(read_pages(warehouse.spark, source, page_format))
-    quarantine(warehouse, items, distinct_dates(items, "snapshot_date"))
+    quarantine(warehouse, items, stored_dates(items))
     snapshots = extract.releases(items).drop(*extract.ENTRY_KEY)
     warehouse.table(layout.LANDING_SNAPSHOTS).replace_partitions(snapshots, "snapshot_date")
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import schemas
-from starforge.operators.calendar import distinct_dates
 from starforge.operators.joins import union_all
 from starforge.plans import layout
 from starforge.plans.ingestion import extract, landing
+from starforge.sources.scratch import stored_dates
 from starforge.sources.tables import or_empty, read_table, table_path
 from starforge.sources.warehouse import Warehouse
 
@@ -35,7 +35,7 @@ def landing_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each day's extract replace the landing table, and return the table that is left."""
     warehouse = Warehouse.fresh(spark)
     items = landing.parse_once(read_table(spark, data_dir, "calendar_pages"))
-    for day in distinct_dates(items, "snapshot_date"):
+    for day in stored_dates(items):
         landing.replace_landing(warehouse, items, day)
     name = warehouse.catalog_name(layout.LANDING)
     stored = spark.table(name) if spark.catalog.tableExists(name) else None

@@ -1,8 +1,8 @@
 """Clustering films by their mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup_join
@@ -10,13 +10,15 @@ from starforge.plans.films import FILM_ID
 from starforge.sources.scratch import materialize
 
 SEED = 1
+HASHED_COORDINATES = 1 << 14
 
 
 def segment_films(films: DataFrame, segments: int = 8) -> DataFrame:
     """Put every film with a genre into a ``segment``, with its squared ``distance`` to the mean.
 
     A film is a point with a 0 or 1 for each genre. K-means runs on the distinct mixes of genres,
-    weighted by their films, which has the same optimum at a fraction of the size.
+    weighted by their films, which has the same optimum at a fraction of the size. Names are hashed
+    to coordinates, so every one counts however many there are; distances are measured unhashed.
     """
     mix = F.sort_array("genre_names").alias("mix")
     points = materialize(films.select(FILM_ID, mix).where(F.size("mix") > 0))
@@ -27,10 +29,14 @@ def segment_films(films: DataFrame, segments: int = 8) -> DataFrame:
 
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
-    if mixes.count() <= segments:
-        return mixes.withColumn("segment", F.row_number().over(Window.orderBy("mix")) - 1)
-    vectors = CountVectorizer(inputCol="mix", outputCol="features").fit(mixes).transform(mixes)
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=SEED)
+    if mixes.isEmpty():
+        return mixes.withColumn("segment", F.lit(0))
+    hashing = HashingTF(inputCol="mix", outputCol="features", numFeatures=HASHED_COORDINATES)
+    vectors = hashing.transform(mixes)
+    # The block solver fails on fewer points than clusters.
+    k_means = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", seed=SEED, solver="row"
+    )
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 

@@ -34,38 +34,49 @@ def _traits() -> Column:
 
 
 def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame:
-    """For every film, the ``count`` upcoming films with which it shares the most telling trait.
+    """For every film, the ``count`` upcoming films with which it has the most in common.
 
     Traits are an actor, a genre, an actor in a genre, the whole cast and the whole mix of genres.
-    What each is worth is learned from the films: its ``score`` is ln(films / films with it), so a
-    sequel's cast outweighs a shared star, who outweighs a shared genre. Ties go to the film that
-    opens first. The trait is returned as the ``reason``.
+    What each is worth is learned from the films: ln(films / films with it). A suggestion's
+    ``score`` adds up all traits that the two films share, so three common actors outweigh one, and
+    a sequel's cast outweighs a star. The rarest is the ``reason``. Ties go to the sooner film.
 
-    All candidates that a trait offers score alike, so only its soonest can make any film's list.
-    Joining just those gives the exact result without pairing the films of a genre.
+    Each trait nominates the films with it that open next, so the films of a genre or a star are
+    never paired with each other. Every nominee is then scored in full.
     """
     profiles = materialize(films.drop("movie_title"))
     traits = profiles.select(FILM_ID, "release_date", F.explode(_traits()).alias("reason"))
     all_films = profiles.agg(F.count("*")).scalar()
-    scores = (
+    worth = (
         traits.groupBy("reason")
         .count()
         .where(F.col("count") > 1)
-        .select("reason", F.log(all_films / F.col("count")).alias("score"))
+        .select("reason", F.log(all_films / F.col("count")).alias("worth"))
     )
+    shared = materialize(lookup_join(traits, never_broadcast(worth), ["reason"]))
     soonest = ["release_date", "suggested_id"]
-    upcoming = traits.where(F.col("release_date") >= run_date)
+    upcoming = shared.where(F.col("release_date") >= run_date)
+    upcoming = upcoming.select(F.col(FILM_ID).alias("suggested_id"), "release_date", "reason")
     # One more than needed, because a film may find itself among them.
-    offers = top_per_key(
-        upcoming.withColumnRenamed(FILM_ID, "suggested_id"), ["reason"], soonest, count + 1
-    ).join(scores, "reason")
+    nominees = top_per_key(upcoming, ["reason"], soonest, count + 1)
 
-    best = F.max(F.struct("score", "reason"))
+    traits_of = shared.groupBy(FILM_ID).agg(
+        F.sort_array(F.collect_list(F.struct("worth", "reason"))).alias("own")
+    )
     candidates = (
-        lookup_join(traits.drop("release_date"), never_broadcast(offers), ["reason"])
+        lookup_join(shared.select(FILM_ID, "reason"), nominees, ["reason"])
         .where(F.col("suggested_id") != F.col(FILM_ID))
-        .groupBy(FILM_ID, *soonest)
-        .agg(best["score"].alias("score"), best["reason"].alias("reason"))
+        .select(FILM_ID, *soonest)
+        .distinct()
+        .transform(lookup_join, traits_of.toDF("suggested_id", "theirs"), ["suggested_id"])
+        .join(traits_of, FILM_ID)
+        .withColumn("both", F.array_intersect("own", "theirs"))
+        .select(
+            FILM_ID,
+            *soonest,
+            F.aggregate("both.worth", F.lit(0.0), lambda total, one: total + one).alias("score"),
+            F.array_max("both")["reason"].alias("reason"),
+        )
     )
     ranked = top_per_key(candidates, [FILM_ID], [F.desc("score"), *soonest], count)
     return ranked.select(FILM_ID, "position", "suggested_id", "release_date", "score", "reason")

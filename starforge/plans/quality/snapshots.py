@@ -1,6 +1,7 @@
 """Publishing snapshots through a quality gate."""
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from starforge.errors import QualityCheckError
 from starforge.operators import checks
 from starforge.plans.ingestion.landing import LANDED_DATE
 from starforge.plans.quality.gate import QualityGate
-from starforge.sources.tables import control_rows, small_table
+from starforge.sources.scratch import materialize, release
+from starforge.sources.tables import gathered_table
 from starforge.sources.warehouse import Table
 
 logger = logging.getLogger(__name__)
@@ -26,10 +28,17 @@ def publish_snapshots(snapshots: DataFrame, target: Table, gate: QualityGate) ->
     Every date is a run of its own: its result is logged first, and a failure ends that run
     only. Returns each date's result with the snapshot that the target held afterwards.
     """
-    results = checks.duplicate_rows(snapshots, by=["snapshot_date"])
+    by_date = materialize(snapshots, partition_by="snapshot_date")
+    outcomes = gathered_table(target.spark, _offer_in_turn(by_date, target, gate), OUTCOME_SCHEMA)
+    release(by_date)
+    return outcomes.withColumn("published_date", F.to_date("published_date"))
+
+
+def _offer_in_turn(snapshots: DataFrame, target: Table, gate: QualityGate) -> Iterator[tuple]:
+    sizes = snapshots.groupBy("snapshot_date").agg(F.count("*").alias("rows"))
+    results = checks.duplicate_rows(snapshots, by=["snapshot_date"]).join(sizes, "snapshot_date")
     held_rows = target.read().count() if target.exists() else None
-    outcomes = []
-    for result in sorted(control_rows(results)):
+    for result in results.orderBy("snapshot_date").toLocalIterator():
         day = result.snapshot_date
         try:
             gate.enforce(target, [result])
@@ -38,9 +47,6 @@ def publish_snapshots(snapshots: DataFrame, target: Table, gate: QualityGate) ->
         else:
             candidate = snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date")
             target.replace(candidate, marks={LANDED_DATE: day.isoformat()})
-            held_rows = target.read().count()
+            held_rows = result.rows
         verdict = (result.actual_1, result.check_status, result.log_message)
-        outcomes.append((day, *verdict, target.mark(LANDED_DATE), held_rows))
-    return small_table(target.spark, outcomes, OUTCOME_SCHEMA).withColumn(
-        "published_date", F.to_date("published_date")
-    )
+        yield day, *verdict, target.mark(LANDED_DATE), held_rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators.joins import union_all
 from starforge.operators.profile import column_widths
 from starforge.plans.films import current_films
+from starforge.plans.quality.gate import quality_log
 from starforge.plans.reports import releases, weekly_quality
 from starforge.plans.star.loads import StarLoader
 from starforge.schemas import LANDING_COLUMNS
@@ -55,6 +56,17 @@ def quality_weekly_summary(
     return weekly_quality.write_summary(Warehouse.fresh(spark), log, run_date)
 
 
+def quality_report_publish(
+    spark: SparkSession, data_dir: str, run_date: date = date(2026, 1, 12)
+) -> DataFrame:
+    """Publish a stored warehouse's weekly quality report, and describe it as read back."""
+    warehouse = Warehouse.fresh(spark)
+    quality_log(warehouse).append(read_table(spark, data_dir, "quality_log"))
+    location = warehouse.path("reports.weekly_quality")
+    weekly_quality.publish_report(warehouse, run_date, location)
+    return weekly_quality.describe_report(spark, location)
+
+
 def column_width_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each reported column's longest value, and the width that a report should give it."""
     listings = read_table(spark, data_dir, "release_snapshots").select(LANDING_COLUMNS)

@@ -2,16 +2,22 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import midnight
+from starforge.operators.joins import union_all
 from starforge.operators.numbering import number_rows
+from starforge.operators.profile import column_widths, completeness
+from starforge.plans.quality.gate import quality_log
+from starforge.sources.csv_files import CSV_OPTIONS
 from starforge.sources.scratch import checkpoint
 from starforge.sources.warehouse import Warehouse
+from starforge.sources.workbook import read_sheets, write_sheets
 
 LOOKBACK = timedelta(days=7)
 DETAIL_COLUMNS = ("check_name", "target_table_name", "check_status", "log_message")
+WIDTHS_SHEET = "Column Widths"
 
 
 def past_week(log: DataFrame, run_date: date) -> DataFrame:
@@ -19,18 +25,61 @@ def past_week(log: DataFrame, run_date: date) -> DataFrame:
     return log.where(F.col("run_time") >= midnight(run_date - LOOKBACK))
 
 
-def write_detail(warehouse: Warehouse, log: DataFrame, run_date: date) -> DataFrame:
-    """Write and return the week's results, numbered from the newest."""
+def detail(log: DataFrame, run_date: date) -> DataFrame:
+    """The week's results, numbered from the newest and in that order."""
     order = [F.desc("run_time"), *map(F.asc_nulls_last, DETAIL_COLUMNS)]
     results = past_week(log, run_date).select("run_time", *DETAIL_COLUMNS)
-    rows = number_rows(results, order, "position").select("position", *results.columns)
+    return number_rows(results, order, "position").select("position", *results.columns)
+
+
+def summary(log: DataFrame, run_date: date) -> DataFrame:
+    """The week's number of results per status. Null is no status."""
+    with_status = past_week(log, run_date).where(F.col("check_status").isNotNull())
+    return checkpoint(with_status.groupBy("check_status").count())
+
+
+def write_detail(warehouse: Warehouse, log: DataFrame, run_date: date) -> DataFrame:
+    rows = detail(log, run_date)
     warehouse.report("quality_weekly_detail").replace(rows)
     return rows
 
 
 def write_summary(warehouse: Warehouse, log: DataFrame, run_date: date) -> DataFrame:
-    """Write and return the week's number of results per status. Null is no status."""
-    with_status = past_week(log, run_date).where(F.col("check_status").isNotNull())
-    rows = checkpoint(with_status.groupBy("check_status").count())
+    rows = summary(log, run_date)
     warehouse.report("quality_weekly_summary").replace(rows)
     return rows
+
+
+def publish_report(warehouse: Warehouse, run_date: date, location: str) -> str:
+    """Replace the report at a location by both sheets and their column widths; give its folder.
+
+    The log is read once, so the dashboard adds up to the detail. The warehouse is not changed.
+    """
+    results = detail(quality_log(warehouse).read(since=run_date - LOOKBACK), run_date)
+    sheets = {"Dashboard": summary(results, run_date), "Detailed Logs": results.drop("position")}
+    widths = union_all(_widths(name, rows) for name, rows in sheets.items())
+    return write_sheets(warehouse.spark, location, {**sheets, WIDTHS_SHEET: widths})
+
+
+def describe_report(spark: SparkSession, location: str) -> DataFrame:
+    """Read a report back: per sheet and column, its rows, values, distinct values and width."""
+    sheets = read_sheets(spark, location)
+    widths = sheets.pop(WIDTHS_SHEET)
+    profiles = union_all(
+        completeness(rows).withColumn("sheet_name", F.lit(name)) for name, rows in sheets.items()
+    )
+    return (
+        widths.join(profiles, ["sheet_name", "column_name"], "left")
+        .fillna(0)
+        .withColumn("filled_count", F.col("row_count") - F.col("null_count"))
+        .select(*widths.columns[:-1], "row_count", "filled_count", "distinct_count", "width")
+    )
+
+
+def _widths(name: str, rows: DataFrame) -> DataFrame:
+    times = (column for column, kind in rows.dtypes if kind == "timestamp_ntz")
+    shown = {time: F.date_format(time, CSV_OPTIONS["timestampNTZFormat"]) for time in times}
+    position = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+    return column_widths(rows.withColumns(shown)).select(
+        F.lit(name).alias("sheet_name"), position.alias("position"), "column_name", "width"
+    )

@@ -1,11 +1,12 @@
 """The daily run, from fetched pages to star, report and views. It can be stopped and resumed."""
 
 from collections.abc import Callable
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import midnight
 from starforge.operators.calendar import distinct_dates
 from starforge.plans.ingestion.extract import page_items
 from starforge.plans.ingestion.landing import landed_date, parse_once
@@ -25,6 +26,9 @@ def run_warehouse(
     warehouse: Warehouse,
     run_date: date | None = None,
     *,
+    rules: DataFrame | None = None,
+    view_specs: DataFrame | None = None,
+    parsed: DataFrame | None = None,
     run_time: datetime | None = None,
     stop_before: Callable[[date, str], bool] | None = None,
 ) -> None:
@@ -35,17 +39,21 @@ def run_warehouse(
     nothing. The first failing step ends the run with its error. A day without usable releases
     ends after its ingest step; name it as ``run_date`` to try again with pages fetched anew.
 
+    ``rules`` and ``view_specs`` configure the merges and the gold views, and are read anew for each
+    date. ``parsed`` holds the pages' items, if the caller has them already.
+
     Logs carry ``run_time``, by default the present. ``stop_before`` is asked before every step,
     for instance whether a maintenance window has begun, and ends the run with
     :class:`RunStopped` by returning true.
     """
     pending = _pending_steps(pages, warehouse, run_date)
     to_ingest = [day for day, steps in pending.items() if "ingest" in steps]
-    fetched = pages.where(F.to_date("fetched_at").isin(to_ingest))
-    items = parse_once(fetched) if len(to_ingest) > 1 else page_items(fetched)
+    if parsed is None:
+        fetched = fetched_on(pages, to_ingest)
+        parsed = parse_once(fetched) if len(to_ingest) > 1 else page_items(fetched)
 
     for day, steps in pending.items():
-        run = Run(warehouse, day, run_time or utc_now(), items)
+        run = Run(warehouse, day, run_time or utc_now(), parsed, rules, view_specs)
         for step in steps:
             if step != "ingest" and landed_date(warehouse) != day:
                 break
@@ -54,13 +62,22 @@ def run_warehouse(
             _perform_and_log(run, step)
 
 
+def fetched_on(pages: DataFrame, days: list[date]) -> DataFrame:
+    """The pages of some days. Only the plain range around them lets the scan skip the archive."""
+    if days:
+        first, end = midnight(min(days)), midnight(max(days) + timedelta(days=1))
+        pages = pages.where((F.col("fetched_at") >= first) & (F.col("fetched_at") < end))
+    return pages.where(F.to_date("fetched_at").isin(days))
+
+
 def _perform_and_log(run: Run, step: str) -> None:
+    started_at = utc_now()
     try:
         run.perform(step)
     except Exception as error:
-        run.record(step, FAILED, message=str(error))
+        run.record(step, FAILED, started_at, message=str(error))
         raise
-    run.record(step, SUCCESS)
+    run.record(step, SUCCESS, started_at)
 
 
 def _pending_steps(

@@ -1,15 +1,22 @@
 """What a run has left in the warehouse."""
 
+from collections.abc import Iterator
+from itertools import product
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.checks import DATE_RANGE, DUPLICATE_KEYS, DUPLICATE_ROWS, ROW_COUNT
 from starforge.operators.joins import union_all
+from starforge.operators.scd2 import IS_CURRENT
 from starforge.plans import layout
 from starforge.plans.films import FILM_ID
+from starforge.plans.history.rules import rule_of
 from starforge.plans.quality.gate import quality_log
-from starforge.plans.star.loads import ACTORS, FILM_KEY, GENRES, FilmList
-from starforge.sources.tables import small_table
+from starforge.plans.star.loads import ACTORS, FILM_ATTRIBUTES, FILM_KEY, GENRES, FilmList
+from starforge.plans.star.views import stored_views, view_name
+from starforge.sources.tables import gathered_table, small_table
 from starforge.sources.warehouse import Warehouse
 
 # The tables of a run under their names in an inventory, with the surrogate key of each dimension.
@@ -113,3 +120,54 @@ def film_overview(warehouse: Warehouse) -> DataFrame:
         .fillna({"actor_count": 0, "genre_count": 0})
         .select(no_films.columns)
     )
+
+
+def configured_inventory(warehouse: Warehouse) -> DataFrame:
+    """The size of each history that a rule feeds, each star table and each gold view."""
+    spark = warehouse.spark
+
+    def entries() -> Iterator[tuple]:
+        for table in warehouse.tables():
+            if rule := rule_of(table):
+                sizes = table.read().agg(F.count("*"), F.count_if(IS_CURRENT)).first()
+                yield *rule.values(), *sizes
+            elif table.name in layout.STAR_TABLES:
+                yield table.layer, table.short_name, "", table.read().count(), None
+        for layer, name in map(itemgetter("layer", "view"), stored_views(warehouse)):
+            if layer == layout.GOLD:
+                yield layer, name, "", spark.table(view_name(warehouse, name)).count(), None
+
+    schema = "layer string, name string, merge_key string, row_count bigint, current_rows bigint"
+    return gathered_table(spark, entries(), schema)
+
+
+def film_states(warehouse: Warehouse) -> DataFrame:
+    """Every film of the star as it is now, with its ``content``, date key and number of actors."""
+    fact = warehouse.table(layout.RELEASE_FACT).find()
+    if fact is None:
+        schema = f"{FILM_ID} string, {FILM_KEY} bigint, content string, sk_date int, actors bigint"
+        return small_table(warehouse.spark, [], schema)
+    casts = warehouse.table(layout.ACTOR_BRIDGE).read().groupBy(FILM_KEY).count()
+    content = F.to_json(F.struct(*FILM_ATTRIBUTES, "sk_date")).alias("content")
+    return (
+        fact.join(warehouse.table(layout.FILM_DIM).read(), FILM_KEY)
+        .join(casts, FILM_KEY, "left")
+        .select(FILM_ID, FILM_KEY, content, "sk_date", F.zeroifnull("count").alias("actors"))
+    )
+
+
+def film_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Whether a rollback REMOVED, RESTORED, REVERTED or KEPT each film, from two `film_states`."""
+    change = (
+        F.when(F.isnull("after.content"), "REMOVED")
+        .when(F.isnull("before.content"), "RESTORED")
+        .when(F.col("before.content") != F.col("after.content"), "REVERTED")
+        .otherwise("KEPT")
+    )
+    sides = product(("sk_date", "actors"), ("before", "after"))
+    return before.alias("before").join(after.alias("after"), FILM_ID, "full").select(
+        FILM_ID,
+        F.coalesce(f"before.{FILM_KEY}", f"after.{FILM_KEY}").alias(FILM_KEY),
+        change.alias("change"),
+        *(F.col(f"{side}.{name}").alias(f"{name}_{side}") for name, side in sides),
+    )

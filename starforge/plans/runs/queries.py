@@ -4,15 +4,21 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.operators.calendar import date_span
 from starforge.operators.numbering import number_rows_within
 from starforge.operators.recurrence import due_between
-from starforge.plans.ingestion import extract
+from starforge.plans import layout
+from starforge.plans.history.merge import is_late, store_history
+from starforge.plans.ingestion import extract, landing
 from starforge.plans.quality.gate import quality_log
-from starforge.plans.runs import inspection, start
+from starforge.plans.reports.quarters import quarterly_summary
+from starforge.plans.runs import inspection, maintenance, start
 from starforge.plans.runs.daily import RunStopped, run_warehouse
 from starforge.plans.runs.scheduled import run_schedule
+from starforge.plans.star.loads import StarLoader, day_after_last_load
+from starforge.plans.star.views import publish_gold_views
 from starforge.sources.tables import read_table
 from starforge.sources.warehouse import Warehouse
 
@@ -23,6 +29,13 @@ def _imported_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _imported_warehouse(spark, data_dir)
+    history = warehouse.table(layout.HISTORY).read()
+    StarLoader(warehouse).load_all(history, day_after_last_load(history))
+    return warehouse
+
+
 def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole warehouse day after day, and return the films of the final star."""
     warehouse = _imported_warehouse(spark, data_dir)
@@ -30,6 +43,57 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.film_overview(warehouse)
 
 
+def configured_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the warehouse by its own merge rules and view specs, and size up all that it stored."""
+    warehouse = _imported_warehouse(spark, data_dir)
+    run_warehouse(
+        read_table(spark, data_dir, "calendar_pages"),
+        warehouse,
+        rules=read_table(spark, data_dir, "merge_rules"),
+        view_specs=read_table(spark, data_dir, "view_specs"),
+    )
+    return inspection.configured_inventory(warehouse)
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a star, open it under names the catalog has not seen, and summarise each quarter."""
+    stored = _loaded_warehouse(spark, data_dir)
+    publish_gold_views(stored)
+    prefix = f"{stored.catalog_prefix}reopened_"
+    return quarterly_summary(maintenance.open_warehouse(spark, stored.location, prefix))
+
+
+def warehouse_rollback(
+    spark: SparkSession, data_dir: str, last_good: date = date(2025, 12, 24)
+) -> DataFrame:
+    """Undo the loads after a date, reload the star, and tell what became of each film."""
+    warehouse = _loaded_warehouse(spark, data_dir)
+    before = inspection.film_states(warehouse)
+    maintenance.roll_back(warehouse, last_good)
+    return inspection.film_changes(before, inspection.film_states(warehouse))
+
+
+def warehouse_upkeep_run(
+    spark: SparkSession, data_dir: str, missed: date = date(2026, 1, 4)
+) -> DataFrame:
+    """Take in late rows and a missed snapshot, compact the history, and merge the latest day."""
+    warehouse = Warehouse.fresh(spark)
+    feed = maintenance.snapshot_feed(warehouse)
+    store_history(feed.target, read_table(spark, data_dir, "release_history"))
+    snapshots = read_table(spark, data_dir, "release_snapshots")
+    _, latest = date_span(snapshots, "snapshot_date") or (None, None)
+    earlier = snapshots.where(F.col("snapshot_date") < latest)
+    withheld = is_late() | (F.col("snapshot_date") == missed)
+
+    maintenance.deliver(warehouse, earlier.where(~withheld))
+    feed.merge()
+    maintenance.repair_history(warehouse, earlier.where(withheld))
+    maintenance.compact_history(warehouse)
+    maintenance.deliver(warehouse, snapshots.where(F.col("snapshot_date") == latest))
+    feed.merge()
+    return feed.target.read()
+
+
 def warehouse_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from archived snapshots alone, and return the checks that guarded it."""
     warehouse = Warehouse.fresh(spark)
@@ -41,10 +105,11 @@ def warehouse_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop the last day between history and star, resume, and take stock."""
     warehouse = _imported_warehouse(spark, data_dir)
     pages = read_table(spark, data_dir, "calendar_pages")
-    run_dates = date_span(extract.releases(extract.page_items(pages)), "snapshot_date")
-    last_star_load = (run_dates[1], "calendar") if run_dates else None
+    items = landing.parse_once(pages)
+    run_dates = date_span(extract.releases(items), "snapshot_date")
+    stop = (run_dates[1], "calendar") if run_dates else None
     with suppress(RunStopped):
-        run_warehouse(pages, warehouse, stop_before=lambda *step: step == last_star_load)
+        run_warehouse(pages, warehouse, parsed=items, stop_before=lambda *step: step == stop)
 
     reopened = Warehouse(spark, warehouse.location, warehouse.catalog_prefix)
     run_warehouse(pages, reopened)

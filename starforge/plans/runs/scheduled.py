@@ -1,17 +1,20 @@
 """A run whose steps, and the days they are due on, come from a control table."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starforge.operators.numbering import number_rows
 from starforge.operators.recurrence import due_between
 from starforge.plans import layout
 from starforge.plans.ingestion.extract import page_items
 from starforge.plans.quality.gate import utc_now
-from starforge.plans.runs.steps import FAILED, STEPS, SUCCESS, Run
-from starforge.sources.tables import control_rows, small_table
+from starforge.plans.runs.steps import FAILED, STEPS, SUCCESS, Run, run_log
+from starforge.sources.tables import gathered_table
 from starforge.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -52,23 +55,39 @@ def run_schedule(
     """
     run = Run(warehouse, run_date, run_time or utc_now(), page_items(pages))
     due = due_between(control, run_date, run_date).select("step_id", "notebook_path")
+    due = number_rows(due, ["step_id"], "run_order")
+    schema = "step_id bigint, status string, table_rows bigint"
+    attempted = gathered_table(warehouse.spark, _attempt_in_turn(run, due), schema)
+    outcomes = due.join(attempted, "step_id", "left").fillna({"status": NOT_RUN})
 
-    outcomes, failed = [], False
-    for order, (step_id, job) in enumerate(sorted(control_rows(due)), start=1):
-        status, table_rows, message = (NOT_RUN, None, None) if failed else _attempt(run, job)
-        failed = failed or status == FAILED
-        run.record(job, status, step_id=step_id, table_rows=table_rows, message=message)
-        outcomes.append((step_id, status, order, table_rows))
+    failed = not attempted.where(F.col("status") == FAILED).isEmpty()
     if failed:
         logger.error("The run of %s failed", run_date)
-
-    schema = "step_id bigint, status string, run_order int, table_rows bigint"
-    steps = control.select("step_id", "notebook_path").join(
-        small_table(warehouse.spark, outcomes, schema), "step_id", "left"
+        run_log(warehouse).append(
+            outcomes.where(F.col("status") == NOT_RUN).select(
+                F.lit(run_date).alias("run_date"),
+                F.lit(run.run_time.isoformat()).cast("timestamp_ntz").alias("run_time"),
+                F.col("notebook_path").alias("step"),
+                "step_id",
+                "status",
+            )
+        )
+    steps = control.join(outcomes.drop("notebook_path"), "step_id", "left").select(
+        "step_id", "notebook_path", "status", F.col("run_order").cast("int"), "table_rows"
     )
     return ScheduleOutcome(steps.fillna({"status": NOT_DUE}), failed)
 
 
+def _attempt_in_turn(run: Run, due: DataFrame) -> Iterator[tuple]:
+    for step_id, job, _ in due.toLocalIterator():
+        started_at = utc_now()
+        status, table_rows, message = _attempt(run, job)
+        run.record(job, status, started_at, step_id=step_id, table_rows=table_rows, message=message)
+        yield step_id, status, table_rows
+        if status == FAILED:
+            return
+
+
 def _attempt(run: Run, job: str | None) -> tuple[str, int | None, str | None]:
     """Run one job. Returns its status, the size of its target and, if it failed, why."""
     if job not in STEPS:

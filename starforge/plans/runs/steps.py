@@ -12,20 +12,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge import schemas
+from starforge.operators.views import View
 from starforge.plans import layout
-from starforge.plans.history.merge import LISTING_KEY, merge_table
+from starforge.plans.history.feed import Feed
+from starforge.plans.history.merge import LISTING_KEY
+from starforge.plans.history.rules import apply_merge_rules
 from starforge.plans.ingestion import landing
-from starforge.plans.quality.gate import quality_log
+from starforge.plans.quality.gate import quality_log, utc_now
 from starforge.plans.reports import weekly_quality
 from starforge.plans.reports.releases import write_upcoming_report
+from starforge.plans.star import views
 from starforge.plans.star.loads import StarLoader, stored_films
-from starforge.plans.star.views import publish_gold_views
 from starforge.sources.scratch import cached, scratch_scope
 from starforge.sources.warehouse import Log, Warehouse
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
+# What the table names in rules and view specs mean within a run.
+CONFIGURED_TABLES = {
+    "release_history": layout.HISTORY,
+    "quality_log": layout.QUALITY_LOG,
+    **{name: dimension for dimension, name in layout.KEY_TABLES.items()},
+}
+CONFIGURED_LANDING = "release_snapshots"
+
 
 def run_log(warehouse: Warehouse) -> Log:
     return warehouse.log(layout.RUN_LOG, schemas.RUN_LOG)
@@ -41,6 +52,12 @@ class Run:
     page_items: DataFrame
     """The items of the fetched pages. Only the ingest step reads them."""
 
+    rules: DataFrame | None = None
+    """Merge rules, in place of the one merge of the landing into the history."""
+
+    view_specs: DataFrame | None = None
+    """View specs, in place of the seven gold views."""
+
     @property
     def loader(self) -> StarLoader:
         return StarLoader(self.warehouse, self.run_time)
@@ -53,10 +70,19 @@ class Run:
         with scratch_scope():
             STEPS[step](self)
 
-    def record(self, step: str | None, status: str, **details: object) -> None:
-        """Append a step's outcome to the run log. ``details`` fill the log's other columns."""
-        entry = {"run_date": self.run_date, "run_time": self.run_time, **details}
-        run_log(self.warehouse).note([entry | {"step": step, "status": status}])
+    def record(self, step: str | None, status: str, started_at: datetime, **details) -> None:
+        """Log the outcome of a step that has just ended. ``details`` fill the other columns."""
+        ended_at = utc_now()
+        entry = {
+            "run_date": self.run_date,
+            "run_time": self.run_time,
+            "step": step,
+            "status": status,
+            "started_at": started_at,
+            "ended_at": ended_at,
+            "seconds": (ended_at - started_at).total_seconds(),
+        }
+        run_log(self.warehouse).note([entry | details])
 
 
 def _ingest(run: Run) -> None:
@@ -70,12 +96,35 @@ def _ingest(run: Run) -> None:
 
 def _merge(run: Run) -> None:
     source = run.warehouse.table(layout.LANDING)
-    if source.exists():
-        merge_table(source, run.warehouse.table(layout.HISTORY), LISTING_KEY, run.run_date)
+    if run.rules is not None:
+        sources, start = {CONFIGURED_LANDING: source}, {"release_history": run.history}
+        apply_merge_rules(run.warehouse, run.rules, run.run_date, sources, start)
+    elif source.exists():
+        Feed(source, run.warehouse.table(layout.HISTORY), LISTING_KEY).merge(run.run_date)
+
+
+def _views(run: Run) -> None:
+    warehouse = run.warehouse
+
+    def find_source(_layer: str | None, table: str | None) -> str | None:
+        if table in CONFIGURED_TABLES:
+            return views.find_in_warehouse(warehouse, *CONFIGURED_TABLES[table].split("."))
+        if table != CONFIGURED_LANDING or not warehouse.table(layout.LANDING).expose():
+            return None
+        day = f"DATE '{landing.landed_date(warehouse)}'", "snapshot_date"
+        dated = View([*zip(schemas.LANDING_COLUMNS, schemas.LANDING_COLUMNS), day])
+        layer, name = layout.DATED_LANDING.split(".")
+        views.create_view(warehouse, name, dated, layout.LANDING, layer)
+        return layout.DATED_LANDING
+
+    if run.view_specs is None:
+        views.publish_gold_views(warehouse)
+    else:
+        views.publish_configured_views(warehouse, run.view_specs, find_source)
 
 
 def _quality(run: Run) -> None:
-    log = quality_log(run.warehouse).read()
+    log = quality_log(run.warehouse).read(since=run.run_date - weekly_quality.LOOKBACK)
     weekly_quality.write_detail(run.warehouse, log, run.run_date)
     weekly_quality.write_summary(run.warehouse, log, run.run_date)
 
@@ -88,6 +137,6 @@ STEPS: dict[str, Callable[[Run], object]] = {
     "bridges": lambda run: run.loader.load_lists(stored_films(run.warehouse)),
     "fact": lambda run: run.loader.load_fact(run.history, stored_films(run.warehouse)),
     "upcoming": lambda run: write_upcoming_report(run.warehouse, run.run_date),
-    "views": lambda run: publish_gold_views(run.warehouse),
+    "views": _views,
     "quality": _quality,
 }

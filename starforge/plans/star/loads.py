@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators import checks, star
-from starforge.operators.calendar import calendar_dimension
+from starforge.operators.calendar import calendar_dimension, date_span
 from starforge.operators.scd2 import VALID_FROM
 from starforge.plans import layout
 from starforge.plans.films import FILM_ID, current_films
@@ -62,6 +62,12 @@ def calendar_range(run_date: date) -> tuple[date, date]:
     return CALENDAR_START, run_date + CALENDAR_HORIZON
 
 
+def day_after_last_load(history: DataFrame) -> date:
+    """The run date that follows a history; the calendar's first day if the history is empty."""
+    span = date_span(history, VALID_FROM)
+    return span[1] + timedelta(days=1) if span else CALENDAR_START
+
+
 def keyed_films(history: DataFrame | None, known_keys: DataFrame | None) -> DataFrame | None:
     """The film dimension, or None without a history. The most recently loaded are keyed first."""
     if not has_rows(history):

@@ -1,26 +1,24 @@
 """Star loads and views run on a folder of input tables."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.calendar import date_span
 from starforge.operators.keys import assign_keys
-from starforge.operators.scd2 import VALID_FROM
 from starforge.plans.films import FILM_ID, current_films
-from starforge.plans.layout import ACTOR_REGISTRY, FILM_DIM, KEY_TABLES
-from starforge.plans.star import integrity, views
+from starforge.plans.layout import ACTOR_REGISTRY, CREDIT_HISTORY, FILM_DIM, KEY_TABLES
+from starforge.plans.star import credits, integrity, views
 from starforge.plans.star.loads import (
     ACTORS,
-    CALENDAR_START,
     FILM_ATTRIBUTES,
     FILM_KEY,
     GENRES,
     FilmList,
     StarLoader,
     calendar_range,
+    day_after_last_load,
     import_keys,
     keyed_films,
 )
@@ -38,12 +36,6 @@ def _loader(spark: SparkSession, data_dir: str, *dimensions: str) -> StarLoader:
     return StarLoader(warehouse)
 
 
-def _day_after_last_load(history: DataFrame) -> date:
-    """The run date that follows a history; the calendar's first day if the history is empty."""
-    span = date_span(history, VALID_FROM)
-    return span[1] + timedelta(days=1) if span else CALENDAR_START
-
-
 def _load_names(spark: SparkSession, data_dir: str, film_list: FilmList) -> DataFrame:
     history = find_table(spark, data_dir, "release_history")
     films = None if history is None else current_films(history)
@@ -62,7 +54,7 @@ def _load_bridge(spark: SparkSession, data_dir: str, film_list: FilmList) -> Dat
 
 def date_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and replace the calendar, for a run on the day after the latest load."""
-    run_date = _day_after_last_load(read_table(spark, data_dir, "release_history"))
+    run_date = day_after_last_load(read_table(spark, data_dir, "release_history"))
     return _loader(spark, data_dir).load_calendar(run_date)
 
 
@@ -96,6 +88,13 @@ def genre_bridge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_bridge(spark, data_dir, GENRES)
 
 
+def credit_history_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and replace the dated bridge of when each actor joined, left and rejoined a cast."""
+    bridge = Warehouse.fresh(spark).table(CREDIT_HISTORY)
+    bridge.replace(credits.credit_spells(read_table(spark, data_dir, "release_history")))
+    return bridge.read()
+
+
 def release_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and replace the release fact: one row per film, with film and date key."""
     history = find_table(spark, data_dir, "release_history")
@@ -110,7 +109,7 @@ def gold_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, publish its seven gold views, and profile every column through them."""
     loader = _loader(spark, data_dir, *KEY_TABLES)
     history = read_table(spark, data_dir, "release_history")
-    loader.load_all(history, _day_after_last_load(history))
+    loader.load_all(history, day_after_last_load(history))
     return views.profile_gold_views(loader.warehouse, views.publish_gold_views(loader.warehouse))
 
 
@@ -129,7 +128,7 @@ def configured_views_publish(
         if rows is None:
             return None
         warehouse.register(f"inputs.{name}", table_path(data_dir, name), rows.schema)
-        return warehouse.catalog_name(f"inputs.{name}")
+        return f"inputs.{name}"
 
     if spec_file:
         specs = views.read_view_specs(spark, spec_file)

@@ -1,10 +1,12 @@
 """The gold layer: catalog views that show stored tables under display names.
 
-A view refers to its table by name, so it shows later loads without being published again.
+A view refers to its table by name, so it shows later loads without being published again. Its
+definition is stored with the warehouse, so a later session can register it anew.
 """
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,14 +18,15 @@ from starforge.operators.joins import union_all
 from starforge.operators.profile import completeness
 from starforge.operators.views import View
 from starforge.plans import layout
-from starforge.sources.catalog import quoted
-from starforge.sources.tables import control_rows, small_table
-from starforge.sources.warehouse import Warehouse
+from starforge.sources import files
+from starforge.sources.catalog import quoted, slug, tagged
+from starforge.sources.tables import gathered_table, small_table
+from starforge.sources.warehouse import Warehouse, table_name
 
 logger = logging.getLogger(__name__)
 
 SourceFinder = Callable[[str | None, str | None], str | None]
-"""Takes a spec's layer and table, and gives the table's catalog name or None."""
+"""Takes a spec's layer and table, enters it in the catalog, and gives its name or None."""
 
 # The seven gold views: the silver table of each, and the names that report authors know its
 # columns by.
@@ -81,14 +84,53 @@ SPEC_OUTCOME_SCHEMA = (
 )
 
 
-def view_name(warehouse: Warehouse, name: str) -> str:
-    """What SQL calls a gold view. Catalogs allow no spaces: ``gold.film_dimension``."""
-    return warehouse.catalog_name(f"{layout.GOLD}.{name}")
+def view_name(warehouse: Warehouse, name: str, layer: str = layout.GOLD) -> str:
+    """What SQL calls a view. Catalogs allow no spaces and ignore case: ``gold.film_dimension``.
 
+    Where two names come out alike, the view that was published second gets a suffix.
+    """
+    return f"{warehouse.catalog_name(layer)}.{quoted(_own_slug(warehouse, name, layer))}"
+
+
+def create_view(
+    warehouse: Warehouse, name: str, view: View, source: str, layer: str = layout.GOLD
+) -> None:
+    """Create or replace a view of ``<layer>.<table>``, and store its definition."""
+    record = {"view": name, "layer": layer, "source": source, **asdict(view)}
+    record["columns"] = list(map(list, view.columns))
+    _register(warehouse, record)
+    folder = f"{warehouse.path(layer)}/{_own_slug(warehouse, name, layer)}"
+    if files.read_record(warehouse.spark, folder) != record:
+        files.write_record(warehouse.spark, folder, record)
+
+
+def stored_views(warehouse: Warehouse) -> list[dict]:
+    """The definition of every view, gold ones last because they may be built on the others."""
+    records = (files.read_record(warehouse.spark, folder) for folder in warehouse.folders())
+    views = [record for record in records if record and "view" in record]
+    return sorted(views, key=lambda record: record["layer"] == layout.GOLD)
+
+
+def register_stored_views(warehouse: Warehouse) -> None:
+    """Enter the stored views in the catalog, going on past any whose table is gone."""
+    for record in stored_views(warehouse):
+        warehouse.create_layer(record["layer"])
+        try:
+            _register(warehouse, record)
+        except AnalysisException as error:
+            logger.warning("%s is not available: %s", record["view"], error)
+
+
+def _own_slug(warehouse: Warehouse, name: str, layer: str) -> str:
+    holder = files.read_record(warehouse.spark, f"{warehouse.path(layer)}/{slug(name)}")
+    return slug(name) if holder is None or holder.get("view") == name else tagged(name)
 
-def create_view(warehouse: Warehouse, name: str, view: View, source_name: str) -> None:
-    definition = view.definition(source_name)
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_name(warehouse, name)} AS {definition}")
+
+def _register(warehouse: Warehouse, record: dict) -> None:
+    name = view_name(warehouse, record["view"], record["layer"])
+    view, source = View(record["columns"], record["condition"]), record["source"]
+    definition = view.definition(warehouse.catalog_name(source))
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {definition}")
 
 
 def publish_gold_views(warehouse: Warehouse) -> list[str]:
@@ -96,12 +138,11 @@ def publish_gold_views(warehouse: Warehouse) -> list[str]:
     warehouse.create_layer(layout.GOLD)
     published = []
     for name, (table, display_names) in GOLD_VIEWS.items():
-        source_name = warehouse.table(table).expose()
-        if source_name is None:
+        if warehouse.table(table).expose() is None:
             logger.warning("%s is not published: %s has not been loaded", name, table)
             continue
         try:
-            create_view(warehouse, name, View(list(display_names.items())), source_name)
+            create_view(warehouse, name, View(list(display_names.items())), table)
             published.append(name)
         except AnalysisException as error:
             logger.warning("%s is not published: %s", name, error)
@@ -145,20 +186,24 @@ def publish_configured_views(
 
     Sources are the warehouse's tables and logs, unless ``find_source`` looks elsewhere.
     """
-    find_source = find_source or partial(_find_in_warehouse, warehouse)
+    find_source = find_source or partial(find_in_warehouse, warehouse)
     warehouse.create_layer(layout.GOLD)
-    outcomes = [
+    outcomes = (
         (spec.line_no, spec.target_view_name, *outcome)
-        for spec in sorted(control_rows(specs), key=lambda spec: spec.line_no)
+        for spec in specs.orderBy("line_no").toLocalIterator()
         for outcome in _publish_spec(warehouse, spec, find_source)
-    ]
-    return small_table(warehouse.spark, outcomes, SPEC_OUTCOME_SCHEMA)
+    )
+    return gathered_table(warehouse.spark, outcomes, SPEC_OUTCOME_SCHEMA)
 
 
-def _find_in_warehouse(warehouse: Warehouse, layer: str | None, table: str | None) -> str | None:
-    name = f"{layer}.{table}"
+def find_in_warehouse(warehouse: Warehouse, layer: str | None, table: str | None) -> str | None:
+    """Finds a spec's source among the warehouse's tables and logs."""
+    if layer is None or table is None:
+        return None
+    name = table_name(layer, table)
     logs = {layout.QUALITY_LOG: schemas.QUALITY_LOG, layout.RUN_LOG: schemas.RUN_LOG}
-    return (warehouse.log(name, logs[name]) if name in logs else warehouse.table(name)).expose()
+    stored = warehouse.log(name, logs[name]) if name in logs else warehouse.table(name)
+    return stored.expose() and name
 
 
 def _publish_spec(warehouse: Warehouse, spec: Row, find_source: SourceFinder) -> list[tuple]:
@@ -171,13 +216,13 @@ def _publish_spec(warehouse: Warehouse, spec: Row, find_source: SourceFinder) ->
         return refused("SKIPPED", "its column lists do not pair up")
     if spec.target_view_name is None:
         return refused("FAILED", "it has no name")
-    source_name = find_source(spec.source_schema, spec.source_table)
-    if source_name is None:
+    source = find_source(spec.source_schema, spec.source_table)
+    if source is None:
         return refused("FAILED", f"there is no table {spec.source_table}")
     try:
-        rows = view.apply(warehouse.spark.table(source_name))
+        rows = view.apply(warehouse.spark.table(warehouse.catalog_name(source)))
         total, *filled = rows.agg(*map(F.count, ["*", *map(quoted, rows.columns)])).first()
-        create_view(warehouse, spec.target_view_name, view, source_name)
+        create_view(warehouse, spec.target_view_name, view, source)
     except PySparkException as error:
         return refused("FAILED", error)
     return [

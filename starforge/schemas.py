@@ -21,7 +21,8 @@ QUALITY_LOG = (
 )
 RUN_LOG = (
     "run_date date, run_time timestamp_ntz, step string, step_id bigint, status string, "
-    "table_rows bigint, message string"
+    "table_rows bigint, message string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "seconds double"
 )
 SCHEDULE = (
     "step_id bigint, notebook_path string, description string, job_frequency string, "

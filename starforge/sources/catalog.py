@@ -2,15 +2,28 @@
 
 import re
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+SLUG_LENGTH = 80
+DIGEST_LENGTH = 16
+
+
+def slug(name: str) -> str:
+    """A readable name that catalogs accept: ``Film Dimension`` is ``film_dimension``."""
+    return "_".join(re.findall("[a-z0-9]+", name.lower()[:SLUG_LENGTH])) or "x"
+
+
+def tagged(name: str) -> str:
+    """The slug with a digest of the exact name. No slug looks like this."""
+    return f"{slug(name)}__{sha256(name.encode()).hexdigest()[:DIGEST_LENGTH]}"
+
 
 def identifier(name: str) -> str:
-    """A name that catalogs and file systems accept: ``Film Dimension`` is ``film_dimension``."""
-    plain = name.lower().replace(" ", "_")
-    return re.sub("[^a-z0-9_]", lambda match: f"_u{ord(match[0]):04x}", plain) or "_"
+    """A name for catalogs and file systems that no other name shares, whatever its case."""
+    return name if name == slug(name) else tagged(name)
 
 
 def quoted(name: str) -> str:

@@ -1,5 +1,6 @@
 """The few file operations that Spark has no API for, on whichever file system a path names."""
 
+import json
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -47,7 +48,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
+    """Create a small file that appears whole or not at all. An existing file is an error.
+
+    Two writers at the very same moment are told apart only where a rename refuses to overwrite,
+    as on HDFS. Object stores give no such promise.
+    """
     file_system, resolved = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
@@ -59,15 +64,36 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def read_record(spark: SparkSession, folder: str) -> dict | None:
+    """The latest record that :func:`write_record` left in a folder, if any."""
+    path = last_match(spark, f"{folder}/_records/*.json")
+    return json.loads(read_text(spark, path)) if path else None
+
+
+def write_record(spark: SparkSession, folder: str, record: dict) -> None:
+    """Put a small JSON record in place of the folder's earlier ones, in one step."""
+    number = len(list_names(spark, f"{folder}/_records")) + 1
+    create_file(spark, f"{folder}/_records/{number:08d}.json", json.dumps(record).encode())
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that is removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/scratch-{uuid4().hex}"
+        self._spark = spark
         self._file_system, self._created = _resolve(spark, self.path)
         self._file_system.mkdirs(self._created)
         self._file_system.deleteOnExit(self._created)
 
+    def hand_over(self, name: str, target: str) -> None:
+        """Move something that was written here to its lasting place on the same file system."""
+        _, source = _resolve(self._spark, f"{self.path}/{name}")
+        _, resolved = _resolve(self._spark, target)
+        self._file_system.mkdirs(resolved.getParent())
+        if not self._file_system.rename(source, resolved):
+            raise OSError(f"Cannot move {name} to {target}")
+
     def remove(self) -> None:
         self._file_system.delete(self._created, True)
         self._file_system.cancelDeleteOnExit(self._created)

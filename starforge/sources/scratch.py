@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from datetime import date
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,7 @@ from starforge.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +52,21 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{folder.path}/rows"
     rows.write.parquet(path, partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    stored = stored.select(rows.columns) if partition_by else stored
+    _folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        _folders.pop(table).remove()
+
+
+def stored_dates(table: DataFrame) -> list[date]:
+    """The dates by which :func:`materialize` partitioned a table, ascending, without reading it."""
+    names = files.list_names(table.sparkSession, f"{_folders[table].path}/rows")
+    return [date.fromisoformat(name.rpartition("=")[2]) for name in names if name[-1].isdigit()]
 
 
 @contextmanager

@@ -1,16 +1,19 @@
 """Input tables, kept as ``<name>.parquet`` in one data folder, and small control tables."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starforge.schemas import INPUT_TABLES
 from starforge.sources import files
+from starforge.sources.scratch import materialize
 
-MAX_CONTROL_ROWS = 100_000
+ROWS_IN_MEMORY = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,14 +51,6 @@ def has_rows(rows: DataFrame | None) -> bool:
     return rows is not None and not rows.isEmpty()
 
 
-def control_rows(table: DataFrame) -> list[Row]:
-    """Fetch a table whose every row steers a job. A table too long to be one is refused."""
-    rows = table.limit(MAX_CONTROL_ROWS + 1).collect()
-    if len(rows) > MAX_CONTROL_ROWS:
-        raise ValueError(f"A control table may have at most {MAX_CONTROL_ROWS} rows")
-    return rows
-
-
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
@@ -67,6 +62,15 @@ def small_table(
     return spark.createDataFrame(table, schema).coalesce(1)
 
 
+def gathered_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Any number of rows that a job reports as it goes, stored whenever some have gathered."""
+    rows, parts = iter(rows), []
+    while len(part := list(islice(rows, ROWS_IN_MEMORY))) == ROWS_IN_MEMORY:
+        parts.append(materialize(small_table(spark, part, schema)))
+    parts.append(small_table(spark, part, schema))
+    return reduce(lambda upper, lower: upper.union(lower), parts)
+
+
 def or_empty(spark: SparkSession, rows: DataFrame | None, schema: str) -> DataFrame:
     """The rows, or an empty table in place of None."""
     return small_table(spark, [], schema) if rows is None else rows

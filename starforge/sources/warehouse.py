@@ -7,22 +7,25 @@ says which folders make up the table::
     <location>/<layer>/<table>/load=<id>/...
     <location>/<layer>/<table>/_versions/00000007.json
 
-Readers see a load whole or not at all. Nothing is ever deleted here: see
-:meth:`Table.unused_folders`. A table may have one writer at a time.
+Readers see a load whole or not at all. Nothing is ever deleted here. A table may have one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from io import BytesIO
+from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,7 +34,13 @@ from starforge.sources import catalog, files
 from starforge.sources.csv_files import read_csv, write_csv
 from starforge.sources.scratch import shared_folder
 
-Marks = Mapping[str, str | int | bool]
+Marks = Mapping[str, Any]
+"""Named values that JSON can hold."""
+
+
+def table_name(layer: str, table: str) -> str:
+    """``<layer>.<table>`` for configured names, in which a layer may have dots of its own."""
+    return ".".join([layer.replace("%", "%25").replace(".", "%2e"), table])
 
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -51,12 +60,19 @@ class Version:
     schema_json: dict
     partition_by: str | None
     marks: Marks
+    name: str | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.schema_json)
 
 
+def _version_in(spark: SparkSession, folder: str, number: int | None = None) -> Version | None:
+    name = f"{number:08d}" if number else "*"
+    pointer = files.last_match(spark, f"{folder}/_versions/{name}.json")
+    return Version(**json.loads(files.read_text(spark, pointer))) if pointer else None
+
+
 class Warehouse:
     """A location whose tables are named ``<layer>.<table>``.
 
@@ -78,6 +94,20 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self, name)
 
+    def folders(self) -> list[str]:
+        """Where each table, log, view and report is stored."""
+        layers = (f"{self.location}/{name}" for name in files.list_names(self.spark, self.location))
+        return [f"{path}/{name}" for path in layers for name in files.list_names(self.spark, path)]
+
+    def tables(self) -> list[Table]:
+        """Every table that has been loaded."""
+        names = (
+            version.name or ".".join(folder.split("/")[-2:])
+            for folder in self.folders()
+            if (version := _version_in(self.spark, folder))
+        )
+        return [self.table(name) for name in names if not name.startswith("reports.")]
+
     def report(self, name: str) -> Report:
         return Report(self, f"reports.{name}")
 
@@ -116,15 +146,14 @@ class Table:
         self.layer, _, self.short_name = name.partition(".")
         self.location = warehouse.path(name)
 
-    def version(self) -> Version | None:
-        """The published version, or None before the first load."""
-        pointer = files.last_match(self.spark, f"{self.location}/_versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, pointer))) if pointer else None
+    def version(self, number: int | None = None) -> Version | None:
+        """The version of this number, by default the latest. None before the first load."""
+        return _version_in(self.spark, self.location, number)
 
     def exists(self) -> bool:
         return self.version() is not None
 
-    def mark(self, name: str) -> str | int | bool | None:
+    def mark(self, name: str) -> Any:
         version = self.version()
         return version.marks.get(name) if version else None
 
@@ -151,10 +180,10 @@ class Table:
         if partition_by:
             partitions = files.list_names(self.spark, f"{self.location}/{folder}")
             folders = [f"{folder}/{partition}" for partition in partitions]
-        return Version(number, folders, rows.schema.jsonValue(), partition_by, marks)
+        return Version(number, folders, rows.schema.jsonValue(), partition_by, marks, self.name)
 
     def publish(self, staged: Version, marks: Marks | None = None) -> None:
-        """Make a staged version the table, in one step. Fails if another load got there first."""
+        """Make a staged version the table, in one step. Fails if it finds itself overtaken."""
         version = replace(staged, marks={**staged.marks, **(marks or {})})
         pointer = f"{self.location}/_versions/{version.number:08d}.json"
         files.create_file(self.spark, pointer, json.dumps(asdict(version)).encode())
@@ -194,26 +223,6 @@ class Table:
         if marks or kept + staged.folders != stored:
             self.publish(replace(staged, folders=kept + staged.folders), marks)
 
-    def compact(self) -> None:
-        """Rewrite a table that has grown by many small loads into well-sized files."""
-        version = self.version()
-        if version:
-            columns = [version.partition_by] if version.partition_by else []
-            self.replace(self.read(version).hint("rebalance", *columns), version.partition_by)
-
-    def unused_folders(self) -> list[str]:
-        """Replaced and abandoned loads, which a retention job may remove once nothing runs."""
-        version = self.version()
-        used = version.folders if version else []
-        unused = []
-        for load in files.list_names(self.spark, self.location):
-            parts = [load]
-            if any(folder.startswith(f"{load}/") for folder in used):
-                names = files.list_names(self.spark, f"{self.location}/{load}")
-                parts = [f"{load}/{name}" for name in names]
-            unused += [f"{self.location}/{part}" for part in parts if part not in used]
-        return unused
-
     def expose(self) -> str | None:
         """Enter the table in the catalog and give its name there; None if it does not exist.
 
@@ -277,7 +286,8 @@ class Report(Table):
 class Log:
     """A Parquet table with a fixed schema that is only ever appended to.
 
-    Every append goes to a path of its own, so any number of jobs can write at the same time.
+    Entries lie in one folder per day of their ``run_time``. Every append goes to paths of its own,
+    so any number of jobs can write at the same time.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str):
@@ -289,19 +299,29 @@ class Log:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        align_by_name(rows, self.schema).write.parquet(f"{self.location}/{uuid4().hex}")
+        dated = align_by_name(rows, self.schema).withColumn("day", F.to_date("run_time"))
+        draft = files.TemporaryFolder(self.spark, f"{self.location}/_drafts")
+        dated.hint("rebalance", "day").write.parquet(f"{draft.path}/rows", partitionBy="day")
+        for day in files.list_names(self.spark, f"{draft.path}/rows"):
+            draft.hand_over(f"rows/{day}", f"{self.location}/{day}/{uuid4().hex}")
+        draft.remove()
         self._show_additions()
 
-    def note(self, entries: Sequence[Mapping[str, object]]) -> None:
+    def note(self, entries: Sequence[Mapping[str, Any]]) -> None:
         """Add a job's few entries about itself, without the cost of a Spark job to write them."""
-        content = BytesIO()
-        pq.write_table(pa.Table.from_pylist(entries, to_arrow_schema(self.schema)), content)
-        files.create_file(self.spark, f"{self.location}/{uuid4().hex}.parquet", content.getvalue())
+        by_day = defaultdict(list)
+        for entry in entries:
+            by_day[entry.get("run_time") and entry["run_time"].date()].append(entry)
+        for day, own in by_day.items():
+            content, path = BytesIO(), f"{self.location}/day={day}/{uuid4().hex}.parquet"
+            pq.write_table(pa.Table.from_pylist(own, to_arrow_schema(self.schema)), content)
+            files.create_file(self.spark, path, content.getvalue())
         self._show_additions()
 
-    def read(self) -> DataFrame:
-        """All entries; none before the first is written."""
-        paths = [self.location] if files.exists(self.spark, self.location) else []
+    def read(self, since: date = date.min) -> DataFrame:
+        """The entries, if any. The folders of days before ``since`` are not even listed."""
+        names = files.list_names(self.spark, self.location)
+        paths = [f"{self.location}/{name}" for name in names if not "day=" < name < f"day={since}"]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def expose(self) -> str | None:

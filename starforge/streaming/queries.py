@@ -1,20 +1,45 @@
 """Streams run over what has arrived in a folder of input tables.
 
-Each returns its table as stored. Given the warehouse of an earlier call, it resumes from there.
+Each returns its table as stored, which is empty until something has arrived. Given the warehouse of
+an earlier call, it resumes from there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.plans import layout
 from starforge.plans.films import current_films
-from starforge.sources.tables import read_table, stream_table
+from starforge.schemas import LANDING
+from starforge.sources.tables import or_empty, read_table, stream_table
 from starforge.sources.warehouse import Warehouse
 from starforge.streaming import landing, quality, snapshots
 
-# A backlog is taken in batches, so that a stop costs only one. Streams of whole snapshots set no
-# limit, because it could cut a snapshot in two.
+# A backlog is taken in batches, so that a stop costs only one. Streams that need snapshots in
+# order set no limit, because the files of a backlog may have been written in any order.
 FILES_PER_BATCH = 10_000
 
+RESULT_SCHEMAS = {
+    layout.LANDING_ENTRIES: (
+        f"page_id bigint, group_no int, entry_no int, snapshot_date date, {LANDING}"
+    ),
+    layout.LANDING_DISTINCT: f"snapshot_date date, {LANDING}",
+    layout.LATEST_LISTINGS: f"{LANDING}, first_seen date, last_seen date, sk_film_release bigint",
+    layout.RESCHEDULE_ALERTS: (
+        "imdb_id_ref string, snapshot_date date, alert string, old_date date, new_date date"
+    ),
+    layout.WEEKLY_CHECK_COUNTS: (
+        "week_start date, check_name string, checks bigint, passed bigint, failed bigint, "
+        "last_failure timestamp_ntz"
+    ),
+    layout.JOB_RUNS: (
+        "job_name string, started_at timestamp_ntz, ended_at timestamp_ntz, checks bigint, "
+        "failed bigint"
+    ),
+}
+
+
+def _result(warehouse: Warehouse, name: str) -> DataFrame:
+    return or_empty(warehouse.spark, warehouse.table(name).find(), RESULT_SCHEMAS[name])
+
 
 def stream_page_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
@@ -23,7 +48,7 @@ def stream_page_ingest(
     warehouse = warehouse or Warehouse.fresh(spark)
     pages = stream_table(spark, data_dir, "calendar_pages", FILES_PER_BATCH)
     landing.ingest_pages(pages, warehouse).awaitTermination()
-    return warehouse.table(layout.LANDING_ENTRIES).read()
+    return _result(warehouse, layout.LANDING_ENTRIES)
 
 
 def stream_landing_dedup(
@@ -33,7 +58,7 @@ def stream_landing_dedup(
     warehouse = warehouse or Warehouse.fresh(spark)
     deliveries = stream_table(spark, data_dir, "release_snapshots", FILES_PER_BATCH)
     landing.deduplicate_landing(deliveries, warehouse).awaitTermination()
-    return warehouse.table(layout.LANDING_DISTINCT).read()
+    return _result(warehouse, layout.LANDING_DISTINCT)
 
 
 def stream_history_merge(
@@ -56,7 +81,7 @@ def stream_film_upsert(
     listings = stream_table(spark, data_dir, "release_snapshots", FILES_PER_BATCH)
     film_keys = read_table(spark, data_dir, "film_keys")
     snapshots.upsert_films(listings, warehouse, film_keys).awaitTermination()
-    return warehouse.table(layout.LATEST_LISTINGS).read()
+    return _result(warehouse, layout.LATEST_LISTINGS)
 
 
 def stream_reschedule_alerts(
@@ -67,7 +92,7 @@ def stream_reschedule_alerts(
     arriving = stream_table(spark, data_dir, "release_snapshots")
     known = current_films(read_table(spark, data_dir, "release_history"), up_to="release_date")
     snapshots.alert_on_reschedules(arriving, warehouse, known).awaitTermination()
-    return warehouse.table(layout.RESCHEDULE_ALERTS).read()
+    return _result(warehouse, layout.RESCHEDULE_ALERTS)
 
 
 def stream_quality_weekly_counts(
@@ -77,7 +102,7 @@ def stream_quality_weekly_counts(
     warehouse = warehouse or Warehouse.fresh(spark)
     log = stream_table(spark, data_dir, "quality_log", FILES_PER_BATCH)
     quality.count_weekly(log, warehouse).awaitTermination()
-    return warehouse.table(layout.WEEKLY_CHECK_COUNTS).read()
+    return _result(warehouse, layout.WEEKLY_CHECK_COUNTS)
 
 
 def stream_job_run_sessions(
@@ -87,4 +112,4 @@ def stream_job_run_sessions(
     warehouse = warehouse or Warehouse.fresh(spark)
     log = stream_table(spark, data_dir, "quality_log", FILES_PER_BATCH)
     quality.reconstruct_runs(log, warehouse).awaitTermination()
-    return warehouse.table(layout.JOB_RUNS).read().drop("week")
+    return _result(warehouse, layout.JOB_RUNS).drop("week")

@@ -1,5 +1,7 @@
 """Streams that follow release snapshots."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,14 +10,15 @@ from starforge.operators.calendar import distinct_dates
 from starforge.operators.joins import union_all
 from starforge.plans import layout
 from starforge.plans.films import FILM_ID, latest_listings
-from starforge.plans.history.merge import LISTING_KEY, merge_into
+from starforge.plans.history.feed import Feed
+from starforge.plans.history.merge import LISTING_KEY
 from starforge.plans.star.loads import FILM_KEY
 from starforge.schemas import LANDING_COLUMNS
-from starforge.sources.warehouse import Warehouse
+from starforge.sources.warehouse import Table, Warehouse
 from starforge.streaming.runner import Batch, start_stream
 
 LAST_SNAPSHOT = "last_snapshot_date"
-"""The history's mark of the newest snapshot that a stream has merged into it."""
+"""A table's mark of the newest snapshot that a stream has brought to it."""
 
 
 def merge_history(
@@ -24,31 +27,24 @@ def merge_history(
     starting_history: DataFrame | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge whole snapshots into the history as they arrive, one or several per batch.
+    """Merge snapshots into the history as their files arrive, in batches of any size.
 
-    The history cannot go back in time, so a snapshot that is not newer than the last one merged
-    is quarantined. ``starting_history`` is used only while no history is stored.
+    Rows are landed first, so if a trigger cuts a snapshot in two, the keys of its second part can
+    be merged anew. A snapshot older than the last one merged is quarantined. ``starting_history``
+    is what a history that is not stored yet starts from.
     """
+    landed = warehouse.table(layout.STREAMED_SNAPSHOTS)
     history = warehouse.table(layout.HISTORY)
-    quarantine = warehouse.table(layout.OUTDATED_SNAPSHOTS)
+    feed = Feed(landed, history, LISTING_KEY, starting_history=starting_history)
 
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(history):
-            return
-        dates = distinct_dates(batch.rows, "snapshot_date")
-        merged_through = history.mark(LAST_SNAPSHOT) or ""
-        newer = [day for day in dates if day.isoformat() > merged_through]
-        is_newer = F.col("snapshot_date").isin(newer)
-        if newer != dates and batch.is_new_to(quarantine):
-            quarantine.append(batch.rows.where(~is_newer), marks=batch.marks)
-        if newer:
-            merge_into(
-                batch.rows.where(is_newer),
-                history,
-                LISTING_KEY,
-                starting_history=starting_history,
-                marks={**batch.marks, LAST_SNAPSHOT: newer[-1].isoformat()},
-            )
+        if batch.is_new_to(landed):
+            if dates := _timely_dates(batch, landed, warehouse.table(layout.OUTDATED_SNAPSHOTS)):
+                timely = batch.rows.where(F.col("snapshot_date") >= dates[0])
+                marks = {**batch.marks, LAST_SNAPSHOT: dates[-1].isoformat()}
+                landed.append(timely, "snapshot_date", marks)
+        if landed.exists():
+            feed.merge()
 
     return start_stream(snapshots, warehouse, "merge_history", apply, every)
 
@@ -88,25 +84,45 @@ def alert_on_reschedules(
 ) -> StreamingQuery:
     """Raise an alert when a snapshot ANNOUNCED a film, or DELAYED or ADVANCED a known one.
 
-    Whole snapshots must arrive in order. A film's date in a snapshot is the latest that it is
-    listed for. The dates of ``known_films`` are stored on the first start. From then on a
-    film's known date is that of its last alert, so dates and alerts cannot get out of step.
+    A film's date in a snapshot is the latest that it is listed for. More rows of the last snapshot
+    revise its alerts, so a resend changes nothing; older snapshots are quarantined. The dates of
+    ``known_films`` are stored on the first start. From then on a film's known date is that of its
+    last alert, so dates and alerts cannot get out of step.
     """
-    alerts = warehouse.table(layout.RESCHEDULE_ALERTS)
+    alerts, listed = map(warehouse.table, (layout.RESCHEDULE_ALERTS, layout.LISTED_DATES))
     starting_dates = warehouse.table(layout.STARTING_DATES)
     if not starting_dates.exists():
         starting_dates.replace(known_films.select(FILM_ID, F.col("release_date").alias("new_date")))
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(alerts):
-            known = union_all(table.read() for table in (starting_dates, alerts) if table.exists())
-            alerts.append(_date_changes(known, batch.rows), marks=batch.marks)
+        quarantine = warehouse.table(layout.OUTDATED_DATES)
+        dates = _timely_dates(batch, alerts, quarantine) if batch.is_new_to(alerts) else []
+        if not dates:
+            return
+        timely = F.col("snapshot_date") >= dates[0]
+        if batch.is_new_to(listed):
+            listed.append(batch.rows.where(timely), "snapshot_date", batch.marks)
+        listings = listed.read().where(timely)
+        earlier = [alerts.read().where(~timely)] if alerts.exists() else []
+        known = union_all([starting_dates.read(), *earlier])
+        known = known.join(listings.select(FILM_ID).distinct(), FILM_ID, "left_semi")
+        marks = {**batch.marks, LAST_SNAPSHOT: dates[-1].isoformat()}
+        alerts.replace_partitions(_date_changes(known, listings), "snapshot_date", dates, marks)
 
     listings = snapshots.where(F.col(FILM_ID).isNotNull())
     dates = listings.select(FILM_ID, "snapshot_date", "release_date")
     return start_stream(dates, warehouse, "alert_on_reschedules", apply, every)
 
 
+def _timely_dates(batch: Batch, target: Table, quarantine: Table) -> list[date]:
+    """The batch's dates that are not behind the target. The rows of the others are quarantined."""
+    dates = distinct_dates(batch.rows, "snapshot_date")
+    timely = [day for day in dates if day.isoformat() >= (target.mark(LAST_SNAPSHOT) or "")]
+    if timely != dates and batch.is_new_to(quarantine):
+        quarantine.append(batch.rows.where(~F.col("snapshot_date").isin(timely)), marks=batch.marks)
+    return timely
+
+
 def _date_changes(known: DataFrame, listings: DataFrame) -> DataFrame:
     listed = listings.groupBy(FILM_ID, "snapshot_date").agg(
         F.max("release_date").alias("new_date"), F.lit(True).alias("is_listed")

@@ -47,3 +47,16 @@ def test_a_query_result_can_be_stored(spark, small_dir, tmp_path):
     assert main(["query", "row_fingerprints", "--data", small_dir, "--output", output]) == 0
     _, expected = run_sql(small_dir, "FROM ${row_fingerprints}")
     assert bag(spark.read.parquet(output)) == Counter(expected)
+
+
+def test_a_stored_warehouse_can_be_kept_up_and_queried(run, small_dir, tmp_path, capsys):
+    assert run("repair", "--late-rows", f"{small_dir}/release_snapshots.parquet") == 0
+    assert run("compact") == run("roll-back", "--last-good-date", "2026-01-03") == run("views") == 0
+    assert run("quality-report", "--run-date", "2026-01-12", "--output", tmp_path / "report") == 0
+    assert len(list(tmp_path.glob("report/edition-*/*"))) == 3
+
+    capsys.readouterr()
+    statement = "SELECT max(valid_from_uda) AS last FROM anew_bronze.release_history"
+    location = str(tmp_path / "warehouse")
+    assert main(["sql", statement, "--warehouse", location, "--catalog-prefix", "anew_"]) == 0
+    assert capsys.readouterr().out == "last\n2026-01-03\n"

@@ -24,6 +24,8 @@ def pages(spark):
 def test_a_payload_must_be_exactly_one_valid_json_value(pages):
     invalid = ["", " ", "{", "{} x", "{}}", "{}]}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     invalid += ['{"a": 01}', '{"a": "line\nbreak"}', '{"props": {"pageProps": {"groups": [{},]}}}']
+    sound = '{"props": {"pageProps": {"groups": [{}]}}}'
+    invalid += [sound + end for end in ('],"x":[1', '],"closed":true} junk', '],"values":[{}')]
     without_groups = ["{}", "null", "[]", "7", '"text"', '{"props": 1}', '{"a": 1, "a": 2}']
     expected = {
         None: "NO_PAYLOAD",
@@ -38,6 +40,15 @@ def test_a_payload_must_be_exactly_one_valid_json_value(pages):
     assert dict(zip(expected, (row.status for row in audit))) == expected
 
 
+def test_a_repeated_key_keeps_its_last_value_in_any_session(pages, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    plain = page_of([entry("f", "2026-03-01", {"text": "B"}), entry("g", "2026-03-01", "C")])
+    in_title = plain.replace('{"text"', '{"text": "A", "text"')
+    beside_a_wrong_type = plain.replace('"id": "g"', '"genres": "Drama", "x": 1, "x": 2, "id": "g"')
+    found = extract.releases(extract.page_items(pages(in_title, beside_a_wrong_type)))
+    assert bag(found.select("imdb_id_ref", "movie_title")) == {("f", "B"): 2, ("g", "C"): 2}
+
+
 def test_a_very_long_payload_is_read_whole(pages):
     title = "<b>" * 700_000
     items = extract.page_items(pages(page_of([entry("f", "2026-03-01", title)])))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starforge import schemas
 from starforge.plans.films import film_profiles
-from starforge.plans.models import genres, growth, queries, rescheduling, segments
+from starforge.plans.models import genres, growth, queries, rescheduling, segments, suggestions
 from starforge.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, current, jan, listing, profiles_of, run_sql
 
@@ -137,7 +137,7 @@ def test_forecasts_ignore_spikes_and_later_sizes_and_stay_above_zero(spark):
     )
 
 
-def test_suggestions_equal_those_of_scoring_every_pair(spark, awkward_dir):
+def test_suggestions_add_up_all_that_two_films_share(spark, awkward_dir):
     films = films_in(spark, awkward_dir).collect()
     traits = {
         film.imdb_id_ref: {
@@ -148,18 +148,32 @@ def test_suggestions_equal_those_of_scoring_every_pair(spark, awkward_dir):
         for film in films
     }
     holders = Counter(trait for own in traits.values() for trait in own)
-    expected = []
-    for film, own in traits.items():
-        candidates = sorted(
-            (min(holders[trait] for trait in shared), other.release_date, other.imdb_id_ref)
-            for other in films
-            if other.imdb_id_ref != film and other.release_date >= jan(1)
-            if (shared := own & traits[other.imdb_id_ref])
-        )
-        expected += [
-            (film, position, other, day, math.log(len(films) / rarity))
-            for position, (rarity, day, other) in enumerate(candidates[:5], start=1)
-        ]
-
-    result = queries.related_film_recommendations(spark, awkward_dir)
-    assert_same_rows(result.drop("reason").collect(), expected)
+
+    result = queries.related_film_recommendations(spark, awkward_dir).collect()
+
+    assert result
+    for row in result:
+        shared = traits[row.imdb_id_ref] & traits[row.suggested_id]
+        assert row.score == pytest.approx(sum(math.log(len(films) / holders[t]) for t in shared))
+        assert row.suggested_id != row.imdb_id_ref and row.release_date >= jan(1)
+
+
+def test_suggestions_find_held_out_actors_far_more_often_than_the_genre_alone(spark, medium_dir):
+    films = films_in(spark, medium_dir)
+    by_id = {film.imdb_id_ref: film for film in films.collect()}
+    tested = [f for _, f in sorted(by_id.items())[::5] if f.actors[1:] and f.genre_names]
+    hidden = F.col("imdb_id_ref").isin([film.imdb_id_ref for film in tested]).cast("int")
+    known = films.withColumn("actors", F.slice("actors", 1, F.size("actors") - hidden))
+    suggested = defaultdict(list)
+    for row in suggestions.related_films(known, jan(1)).collect():
+        suggested[row.imdb_id_ref].append(by_id[row.suggested_id])
+    upcoming = [film for _, film in sorted(by_id.items()) if film.release_date >= jan(1)]
+    upcoming.sort(key=lambda film: film.release_date)
+
+    def soonest_of_genre(film):
+        return [f for f in upcoming if film.genre_names[0] in f.genre_names and f != film][:5]
+
+    def hit_rate(choose):
+        return fmean(any(f.actors[-1] in other.actors for other in choose(f)) for f in tested)
+
+    assert hit_rate(lambda film: suggested[film.imdb_id_ref]) > 2 * hit_rate(soonest_of_genre)

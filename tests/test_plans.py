@@ -12,6 +12,7 @@ from starforge.plans.analytics.queries import top_actors_per_genre
 from starforge.plans.history.merge import store_history
 from starforge.plans.history.queries import films_as_of, release_reschedules
 from starforge.plans.ingestion import extract
+from starforge.plans.runs.daily import fetched_on
 from starforge.sources.scratch import materialize
 from starforge.sources.tables import read_table
 
@@ -66,6 +67,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
     assert narrow in plan_of(release_reschedules(spark, small_dir))
 
 
+def test_a_run_reads_only_the_pages_of_its_days(spark, small_dir):
+    days = [date(2026, 1, 12), date(2026, 1, 14)]
+    plan = plan_of(fetched_on(read_table(spark, small_dir, "calendar_pages"), days))
+    assert "GreaterThanOrEqual(fetched_at,2026-01-12T00:00), LessThan(fetched_at,2026-01-15" in plan
+
+
 def test_reading_current_versions_skips_the_closed_partition(spark, small_dir, warehouse):
     history = read_table(spark, small_dir, "release_history")
     stored = store_history(warehouse.table("bronze.history"), history)

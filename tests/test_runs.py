@@ -11,6 +11,7 @@ from starforge.operators.recurrence import due_between
 from starforge.plans import layout
 from starforge.plans.runs import inspection, queries
 from starforge.plans.runs.daily import RunStopped, run_warehouse
+from starforge.plans.runs.maintenance import open_warehouse
 from starforge.plans.runs.scheduled import run_schedule
 from starforge.plans.runs.start import import_tables
 from starforge.plans.runs.steps import Run, run_log
@@ -18,7 +19,7 @@ from starforge.plans.star.loads import import_keys
 from starforge.plans.star.views import GOLD_VIEWS, view_name
 from starforge.sources.tables import read_table, small_table
 from tests.awkward_tables import write_table
-from tests.plain_warehouse import PlainWarehouse
+from tests.plain_warehouse import PlainWarehouse, concatenated, merge
 from tests.support import bag, entry, jan, page_of, run_sql
 
 
@@ -114,10 +115,10 @@ def test_a_merge_is_not_repeated_if_the_run_died_before_logging_it(
 ):
     record = Run.record
 
-    def die_after_merge(run, step, status):
+    def die_after_merge(run, step, *outcome):
         if step == "merge":
             raise SystemExit
-        record(run, step, status)
+        record(run, step, *outcome)
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(Run, "record", die_after_merge)
@@ -185,3 +186,64 @@ def test_a_schedule_runs_in_order_up_to_its_first_failure(spark, warehouse, clas
     ]
     assert run_log(warehouse).read().count() == 8
     assert warehouse.report("quality_weekly_summary").read().collect() == [("PASS", 2)]
+
+
+def test_a_schedule_that_is_run_again_merges_nothing_twice(spark, warehouse, clashing_pages):
+    control = small_table(spark, steps("ingest", "merge"), schemas.SCHEDULE)
+    for _ in range(2):
+        run_schedule(control, clashing_pages, warehouse, jan(12))
+    assert warehouse.table(layout.HISTORY).read().count() == 3
+
+    refetched = clashing_pages.withColumn("html", F.lit(page_of([entry("c", "2026-03-01")])))
+    run_schedule(control, refetched, warehouse, jan(12))
+    assert warehouse.table(layout.HISTORY).read().count() == 4
+
+    entries = run_log(warehouse).read().orderBy("started_at").collect()
+    assert all(row.seconds == (row.ended_at - row.started_at).total_seconds() for row in entries)
+    assert all(a.started_at < a.ended_at < b.started_at for a, b in zip(entries, entries[1:]))
+
+
+def test_a_configured_run_stores_what_its_rules_and_specs_say(spark, small_dir):
+    plain, by_film = plain_run(small_dir), []
+    _, releases = run_sql(small_dir, "FROM ${ingest_releases}")
+    for day in sorted({row[0] for row in releases}):
+        landed = [row[1:] for row in releases if row[0] == day]
+        by_film = merge(by_film, [(r[3], *r[:3], *r[4:]) for r in landed], day, concatenated)
+    films, current = list(plain.overview()), sum(row[-1] for row in plain.history)
+
+    rows = queries.configured_warehouse_run(spark, small_dir).collect()
+
+    assert {tuple(row) for row in rows if row.merge_key} == {
+        ("bronze", "release_history", "uk_release_id", len(plain.history), current),
+        ("bronze", "film_history", "imdb_id_ref", len(by_film), sum(row[-1] for row in by_film)),
+    }
+    assert {row[:2]: row.row_count for row in rows if not row.merge_key} == {
+        ("silver", "date_dim"): 1109,
+        ("silver", "film_release_dim"): len(films),
+        ("silver", "actor_dim"): len(plain.actor_keys),
+        ("silver", "genre_dim"): len(plain.genre_keys),
+        ("silver", "film_actor_bridge"): sum(film[4] for film in films),
+        ("silver", "film_genre_bridge"): sum(film[5] for film in films),
+        ("silver", "film_release_fact"): len(films),
+        ("gold", "Open Listings"): current,
+        ("gold", "Listing Years"): sum((row[4] or "").startswith("https:") for row in landed),
+        ("gold", "Failed Checks"): 0,
+        ("gold", "Performer Keys"): len(plain.actor_keys),
+        ("gold", "Silent Era"): 0,
+        ("gold", "Kinds"): len(plain.genre_keys),
+    }
+
+
+def test_configured_views_outlive_the_session_that_made_them(spark, warehouse, clashing_pages):
+    specs = [
+        (1, "Film List", "landing", "release_snapshots", "snapshot_date", "Day", None),
+        (2, "film_list", "bronze", "release_history", "movie_title", "Title", "movie_title > 'Y'"),
+    ]
+    table = small_table(spark, specs, schemas.VIEW_SPECS)
+    run_warehouse(clashing_pages, warehouse, view_specs=table)
+
+    later = open_warehouse(spark.newSession(), warehouse.location, "later_")
+
+    assert bag(later.spark.table("later_gold.film_list")) == {(jan(12),): 3}
+    assert later.spark.table(view_name(later, "film_list")).collect() == [("Z",)]
+    assert later.spark.table("later_main.run_log").count() == 8

@@ -1,4 +1,5 @@
 from collections import Counter
+from datetime import datetime
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starforge import Warehouse
 from starforge.errors import SchemaMismatchError
-from starforge.sources import scratch, tables
+from starforge.sources import catalog, scratch, tables
 from starforge.sources.tables import small_table
+from starforge.sources.warehouse import table_name
 from tests.support import bag, jan
 
 
@@ -38,7 +40,6 @@ def test_a_write_that_fails_halfway_is_never_seen(spark, warehouse):
         table.replace(spark.range(100, numPartitions=4).select(failing.alias("id")))
 
     assert ids(table.read()) == [0, 1]
-    assert len(table.unused_folders()) == 1
 
 
 def test_of_two_overlapping_loads_the_second_fails_instead_of_undoing_the_first(spark, warehouse):
@@ -61,7 +62,7 @@ def test_appending_matches_columns_by_name(spark, warehouse):
     assert bag(table.read()) == bag(spark.table(table.expose())) == expected
 
 
-def test_partitions_are_replaced_one_by_one_and_compaction_keeps_rows_and_marks(spark, warehouse):
+def test_partitions_are_replaced_one_by_one_and_marks_stay(spark, warehouse):
     table, schema = warehouse.table("landing.days"), "day date, id int"
     table.replace(small_table(spark, [], schema), "day", marks={"source": "test"})
     name = table.expose()
@@ -72,10 +73,7 @@ def test_partitions_are_replaced_one_by_one_and_compaction_keeps_rows_and_marks(
 
     assert table.read().columns == ["day", "id"]
     assert ids(table.read()) == ids(spark.table(name)) == [1, 20]
-    unused = {Path(folder).name for folder in table.unused_folders()}
-    assert {"day=2026-01-02", "day=2026-01-03"} <= unused and "day=2026-01-01" not in unused
-    table.compact()
-    assert (ids(table.read()), table.mark("source")) == ([1, 20], "test")
+    assert table.mark("source") == "test"
 
 
 def test_the_catalog_follows_a_change_of_columns(spark, warehouse):
@@ -99,8 +97,25 @@ def test_names_from_configuration_stay_inside_the_warehouse(warehouse):
     assert relative.count("/") == 2 and "." not in relative
 
 
+def test_names_that_differ_never_share_a_place(warehouse):
+    parts = [("a", "b_c"), ("a", "B_C"), ("a", "b c"), ("a", "b.c"), ("a.b", "c"), ("A", "b_c")]
+    parts += [("a", name) for name in (catalog.identifier("B_C"), "", "x", "_b", "b" * 300)]
+    names = [table_name(*pair) for pair in parts]
+    for spell in (warehouse.path, warehouse.catalog_name):
+        assert len({spell(name).lower() for name in names}) == len(names)
+
+
+def test_reading_a_log_from_a_date_opens_no_earlier_file(spark, warehouse):
+    log = warehouse.log("main.events", "id bigint, run_time timestamp_ntz")
+    log.append(small_table(spark, [(n, datetime(2026, 1, n)) for n in (1, 2, 3)], log.schema))
+    log.note([{"id": 10 * n, "run_time": datetime(2026, 1, n, 23)} for n in (1, 2)])
+    assert ids(log.read()) == ids(spark.table(log.expose())) == [1, 2, 3, 10, 20]
+    assert ids(log.read(since=jan(2))) == [2, 3, 20]
+    assert len(log.read(since=jan(2)).inputFiles()) == 3
+
+
 def test_a_log_shows_every_append_through_the_catalog(spark, warehouse):
-    log = warehouse.log("main.events", "id bigint, note string")
+    log = warehouse.log("main.events", "id bigint, run_time timestamp_ntz")
     assert ids(log.read()) == []
     for count in (1, 2):
         log.append(spark.range(count - 1, count))
@@ -130,9 +145,9 @@ def test_a_missing_input_is_none_but_an_unreadable_one_is_an_error(spark, tmp_pa
         tables.find_table(spark, tmp_path, "broken")
 
 
-def test_an_oversized_control_table_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="control table"):
-        tables.control_rows(spark.range(tables.MAX_CONTROL_ROWS + 1))
+def test_any_number_of_outcomes_is_kept(spark):
+    count = 2 * tables.ROWS_IN_MEMORY + 1
+    assert ids(tables.gathered_table(spark, zip(range(count)), "id bigint")) == list(range(count))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -151,3 +166,10 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_end_with_their_scope(s
         assert scoped.exists()
     assert kept.is_relative_to(scratch.shared_folder(spark).removeprefix("file:"))
     assert kept.exists() and not scoped.exists()
+
+
+def test_a_released_table_is_gone(spark):
+    table = scratch.materialize(spark.range(1, numPartitions=1))
+    (file,) = table.inputFiles()
+    scratch.release(table)
+    assert not Path(file.removeprefix("file:")).exists()

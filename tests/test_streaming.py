@@ -12,6 +12,8 @@ import pytest
 
 from starforge.plans import layout
 from starforge.plans.films import current_films
+from starforge.registry import all_queries, expected_sql
+from starforge.schemas import INPUT_TABLES
 from starforge.sources.tables import read_table, stream_table, table_path
 from starforge.streaming import landing, quality, snapshots
 from starforge.streaming.runner import Batch
@@ -46,6 +48,13 @@ class Feed:
             for days in (range(1, 2), range(2, 6), range(6, 32))
         ]
 
+    def cut_snapshots(self):
+        """In date order, but cut in the middle of two snapshots."""
+        rows = sorted(sum(self.shuffled(), []), key=lambda row: row["snapshot_date"])
+        days = [row["snapshot_date"] for row in rows]
+        first, second = (days.index(day) + days.count(day) // 2 for day in (days[0], days[-1]))
+        return [rows[:first], rows[first:second], rows[second:]]
+
     def run(self, start, batches):
         """Stop after all but the last batch, as if just before Spark noted it, and resume."""
         for rows in batches[:-1]:
@@ -93,8 +102,7 @@ def test_history_merge_quarantines_old_snapshots(
 ):
     feed = feed_of("release_snapshots")
     batches = feed.whole_snapshots()
-    batches[1] += batches[0]
-    batches[2] += [row for row in feed.rows if row["snapshot_date"] == jan(3)]
+    batches[2] += batches[0] + [row for row in feed.rows if row["snapshot_date"] == jan(3)]
     history = read_table(spark, awkward_dir, "release_history")
     feed.run(lambda rows: snapshots.merge_history(rows, warehouse, history), batches)
 
@@ -103,6 +111,13 @@ def test_history_merge_quarantines_old_snapshots(
     assert_holds(layout.OUTDATED_SNAPSHOTS, resent)
 
 
+def test_a_snapshot_may_be_cut_by_a_trigger(spark, awkward_dir, feed_of, warehouse, assert_holds):
+    feed, history = feed_of("release_snapshots"), read_table(spark, awkward_dir, "release_history")
+    feed.run(lambda rows: snapshots.merge_history(rows, warehouse, history), feed.cut_snapshots())
+    assert_holds(layout.HISTORY, "FROM ${release_history_merge}")
+    assert not warehouse.table(layout.OUTDATED_SNAPSHOTS).exists()
+
+
 def test_film_upsert(spark, awkward_dir, feed_of, warehouse, assert_holds):
     feed, keys = feed_of("release_snapshots"), read_table(spark, awkward_dir, "film_keys")
     first, second, third = feed.shuffled()
@@ -111,10 +126,13 @@ def test_film_upsert(spark, awkward_dir, feed_of, warehouse, assert_holds):
     assert_holds(layout.LATEST_LISTINGS, "FROM ${stream_film_upsert}")
 
 
-def test_reschedule_alerts(spark, awkward_dir, feed_of, warehouse, assert_holds):
+@pytest.mark.parametrize("deliveries", [Feed.whole_snapshots, Feed.cut_snapshots])
+def test_reschedule_alerts_ignore_cuts_and_resends(
+    spark, awkward_dir, feed_of, warehouse, assert_holds, deliveries
+):
     feed = feed_of("release_snapshots")
     known = current_films(read_table(spark, awkward_dir, "release_history"))
-    batches = feed.whole_snapshots()
+    batches = [*deliveries(feed), feed.rows]
     feed.run(lambda rows: snapshots.alert_on_reschedules(rows, warehouse, known), batches)
     assert_holds(layout.RESCHEDULE_ALERTS, "FROM ${stream_reschedule_alerts}")
 
@@ -140,3 +158,11 @@ def test_a_lost_checkpoint_is_an_error_and_not_a_reason_to_skip_rows(spark, ware
     table.append(rows, marks=Batch(rows, 0, "feed", "old").marks)
     with pytest.raises(RuntimeError, match="checkpoint"):
         Batch(rows, 0, "feed", "new").is_new_to(table)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_an_empty_inbox_gives_an_empty_table(spark, awkward_dir, tmp_path, name):
+    for table in INPUT_TABLES:
+        Path(table_path(tmp_path, table)).mkdir()
+    result = all_queries()[name](spark, tmp_path)
+    assert (result.columns, result.collect()) == (run_sql(awkward_dir, expected_sql(name))[0], [])
