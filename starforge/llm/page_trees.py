@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Groups of HTML elements, and of the names that sites give to the furniture around an article.
@@ -13,10 +13,7 @@ BLOCKS = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IMPLIED = frozenset(["html", "head", "body"])
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 ENDED_BY_START_OF = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -36,7 +33,19 @@ FURNITURE_NAMES = frozenset(
 DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-CUT_OFF_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+
+# As in a browser, markup that is never closed runs to the end of the page. So no match backtracks,
+# whereas the standard library's parser takes quadratic time on such pages.
+MARKUP = re.compile(
+    r"(?s)<!--(?:-?>|.*?(?:-->|\Z))"
+    r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"|<[!?/][^>]*>?"
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")
+}
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 TEXT = "#text"
 # Elements nested deeper than this share a node; their text is kept.
@@ -86,41 +95,56 @@ class _Open(NamedTuple):
     marking: int
 
 
-class PageTree(HTMLParser):
-    """The ``root`` of a page without what is hidden or declared as furniture, and its ``marking``."""
+class PageTree:
+    """A page's ``marking``, and its ``root`` without what is hidden or declared as furniture."""
 
     def __init__(self, page: int, html: str):
-        super().__init__()
         self.root, self.marking = Node(""), UNMARKED
         self._page, self._places, self._parts, self._linked_chars = page, 0, [], 0
         self._stack = [_Open("", "", self.root, 0, frozenset(), False, False, UNMARKED)]
         self._open_tags = Counter()
-        # A browser reads "<![" as the start of a comment, where this parser may raise an error.
-        self.feed(CUT_OFF_TAG.sub("", html.replace("<![", "<!-[")))
-        self.close()
+        self._read(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         while len(self._stack) > 1:
             self._pop()
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _read(self, html: str) -> None:
+        place = 0
+        while markup := MARKUP.search(html, place):
+            self._text(html[place : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            tag, place = tag.lower(), markup.end()
+            if is_end:
+                self._end(tag)
+            elif attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                self._start(tag, attributes)
+                self._end(tag)
+            elif tag in RAW_TEXT_ENDS:
+                place = RAW_TEXT_ENDS[tag].search(html, place).start()
+            elif tag:
+                self._start(tag, attributes)
+        self._text(html[place:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             while (block := self._stack[-1].block_tag) in {"p", *ENDED_BY_START_OF.get(tag, ())}:
-                self.handle_endtag(block)
+                self._end(block)
             self._end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         if tag not in VOID and tag not in IMPLIED:
-            self._push(tag, {name: value or "" for name, value in attrs})
+            found = ATTRIBUTE.findall(attributes)
+            self._push(tag, {name.lower(): "".join(value) for name, *value in found})
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         while self._open_tags[tag] and self._pop() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, source: str) -> None:
         inside = self._stack[-1]
-        if not inside.hidden and not inside.furniture:
-            self._parts.append(data)
-            self._linked_chars += len(data.strip()) * inside.linked
+        if source and not inside.hidden and not inside.furniture:
+            self._parts.append(text := unescape(source))
+            self._linked_chars += len(text.strip()) * inside.linked
 
     def _push(self, tag: str, attrs: dict[str, str]) -> None:
         _, block_tag, node, depth, furniture, hidden, linked, marking = self._stack[-1]

@@ -29,7 +29,11 @@ MIN_MARKED_SHARE = 0.3
 
 
 def extract_main_text(
-    pages: DataFrame, html_col: str = "html", url_col: str = "url", cohort_pages: int = 64
+    pages: DataFrame,
+    html_col: str = "html",
+    url_col: str = "url",
+    id_col: str = "page_id",
+    cohort_pages: int = 64,
 ) -> DataFrame:
     """Replace each page's HTML by its main ``text``: one line per block, in page order.
 
@@ -48,7 +52,7 @@ def extract_main_text(
     rows = pages.select(
         packed_row(pages, html_col),
         F.regexp_extract(url, HOST, 1).alias("host"),
-        F.xxhash64(url, utf8(html_col)).alias("cohort"),
+        F.xxhash64(column(id_col), url, utf8(html_col)).alias("cohort"),
         utf8(html_col).alias("html"),
     )
     cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")

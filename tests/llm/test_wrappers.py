@@ -61,7 +61,10 @@ def test_copies_and_versions_of_an_article_are_no_template():
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<title>t</title><script>x='<p>no</p>'</script><p> a\n &amp;&#233;<b>b</b><br>c", "a &éb c"),
+        (
+            "<title>t</title><script>x='<p>no</p>'</script><p> a\n &amp;&#233;<b>b</b><br>c",
+            "a &éb c",
+        ),
         ("<header>h</header><article><header><h1>T</h1></header>x<aside>no</aside>y", "T\nx\ny"),
         ("<article><p>a <span class='ad'>buy</span>b<form><p>Name</form></article>else", "a b"),
         ("<main><p>Story</p><div id=comments><article>First!</article></div></main>", "Story"),
@@ -69,6 +72,8 @@ def test_copies_and_versions_of_an_article_are_no_template():
         ("<form><article><p>Story</article></form>", "Story"),
         ("<pre><span class=comment># why</span> code</pre>", "# why code"),
         ("</div><p><b>open<p>next</i><![bad]><div", "open\nnext"),
+        ("<P title='a > b'>1 < 2<svg/> <SCRIPT>if (a<b) {}</Script >ok", "1 < 2 ok"),
+        ("&#" + "9" * 5000 + "; kept" + "<a" * 100_000, "\N{REPLACEMENT CHARACTER} kept"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article></article><div>elsewhere</div>", "elsewhere"),
     ],
