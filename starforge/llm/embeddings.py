@@ -45,8 +45,8 @@ def near_duplicate_vectors(
 
     The quantizer is fitted on at most ``sample_rows`` vectors; all are indexed. Each probes every
     list whose border is within ``probe_reach`` times the link distance, however many those are. At
-    1 no link is missed; the default depends on the dimension and misses under 1 %, which
-    `link_recall` measures. Table-lookup distances rule out a code only by more than its own error,
+    1 no link is missed; the default depends on the dimension, and `link_recall` measures what it
+    finds on given vectors. Table-lookup distances rule out a code only by more than its own error,
     and the cosine of the rest is computed in double precision, so no link is false. Equal vectors
     are indexed once, and long lists are cut into tiles that pass on counts and a spanning forest.
 
@@ -95,7 +95,7 @@ def link_recall(vectors: DataFrame, **options) -> float:
 
 
 def _keyed(vectors: DataFrame, vector_col: str, id_col: str, label_col: str | None) -> DataFrame:
-    """``block`` tells what may be compared. ``node`` is a digest of usable vectors, or else null."""
+    """``block`` tells what may be compared. ``node`` is a usable vector's digest, else null."""
     label = column(label_col) if label_col else F.lit(0)
     rows = vectors.select(
         column(id_col).alias("vec_id"), label.alias("label"), column(vector_col).alias("vector")
@@ -111,7 +111,7 @@ def _keyed(vectors: DataFrame, vector_col: str, id_col: str, label_col: str | No
 
 
 def _search(distinct: DataFrame, min_cosine, reach, subspaces, sample_rows, tile_rows) -> DataFrame:
-    """Rows of a ``node``, with either a number of ``links`` or a ``root`` that it is connected to."""
+    """Rows of a ``node``, with a number of ``links`` or with a ``root`` that it leads to."""
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
     count = distinct.count()
     sample = _sample(distinct, count, sample_rows)
@@ -127,8 +127,11 @@ def _search(distinct: DataFrame, min_cosine, reach, subspaces, sample_rows, tile
             partial(_encode, quantizer, reach * radius), f"{members.schema.toDDL()}, {added}"
         )
     )
-    visits = index.select(*members.columns, "code", "error", F.posexplode("lists")).selectExpr(
-        *members.columns, "col AS list", "pos = 0 AS resident", "if(pos = 0, code, NULL) AS code", "error"
+    visits = (
+        index.select(*members.columns, "code", "error", F.posexplode("lists").alias("stop", "list"))
+        .withColumn("resident", F.col("stop") == 0)
+        .withColumn("code", F.when(F.col("resident"), F.col("code")))
+        .drop("stop")
     )
     tiles = in_tiles(visits, ["block", "list"], "node", tile_rows).groupBy("block", "list", *TILE)
     return tiles.applyInArrow(
@@ -160,8 +163,9 @@ def _encode(quantizer: Quantizer, reach: float, rows: Iterator[pa.RecordBatch])
                 codes, errors = quantizer.encode(points, homes)
                 counts = probed.sum(axis=1)
                 lists = np.insert(np.nonzero(probed)[1], offsets(counts)[:-1], homes)
+                lists = pa.ListArray.from_arrays(offsets(counts + 1), lists)
                 yield (
-                    block.append_column("lists", pa.ListArray.from_arrays(offsets(counts + 1), lists))
+                    block.append_column("lists", lists)
                     .append_column("code", pa.array(list(map(bytes, codes))))
                     .append_column("error", pa.array(errors))
                 )

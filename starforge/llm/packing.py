@@ -71,7 +71,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and its pieces' ``offsets`` and ``doc_ids`` for masking."""
+    """Per sequence: its ``ids``, and its pieces' ``offsets`` and ``doc_ids`` for masking."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(
         F.flatten(parts["ids"]).alias("ids"),

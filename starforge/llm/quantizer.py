@@ -27,7 +27,8 @@ class Quantizer(NamedTuple):
         kept = np.ones(len(centroids), bool)
         for index, centroid in enumerate(centroids):
             if kept[index]:
-                kept[index + 1 :] &= _squared(centroid[None], centroids[index + 1 :])[0] > spacing**2
+                later = slice(index + 1, None)
+                kept[later] &= _squared(centroid[None], centroids[later])[0] > spacing**2
         centroids = centroids[kept]
         residuals = sample - centroids[_nearest(sample, centroids)]
         parts = np.split(residuals[: 32 * CODEWORDS], subspaces, axis=1)
@@ -52,7 +53,7 @@ class Quantizer(NamedTuple):
         return np.column_stack(codes).astype(np.uint8), np.linalg.norm(np.hstack(misses), axis=1)
 
     def distances(self, points: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """From each exact point to each code of a list, as a sum of one table entry per subspace."""
+        """From each exact point to each code of a list, by one table entry per subspace."""
         parts = np.split(points - self.centroids[home], len(self.codebooks), axis=1)
         tables = (_squared(part, book) for part, book in zip(parts, self.codebooks))
         return np.sqrt(sum(table[:, code] for table, code in zip(tables, codes.T)))

@@ -91,9 +91,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the first document that steps of 3 bits lead to."""
-    return near_duplicate_groups(_texts(spark, data_dir)).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return near_duplicate_groups(_texts(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

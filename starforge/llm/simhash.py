@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash, with fingerprints meeting at the words of a covering code."""
+"""Near-duplicate documents by SimHash, whose fingerprints meet at the words of a covering code."""
 
 import math
 from collections.abc import Iterator

@@ -29,7 +29,9 @@ def stored_rows(data_dir, table, *columns):
 
 
 def prose(rng, words, vocabulary=400):
-    return " ".join(f"w{rng.randrange(vocabulary)}{rng.choice(['', 'é', 'ß'])}" for _ in range(words))
+    return " ".join(
+        f"w{rng.randrange(vocabulary)}{rng.choice(['', 'é', 'ß'])}" for _ in range(words)
+    )
 
 
 def awkward_corpus(seed=0):
@@ -39,7 +41,9 @@ def awkward_corpus(seed=0):
     texts = [None, "", " \t\n", "x", "a" * 700, "a" * 90, "la " * 300, "la " * 36, "do re " * 17]
     for _ in range(60):
         start = rng.randrange(550)
-        passage = rng.choice([" ", " ", "\n", " \t"]).join(source[start : start + rng.randrange(80)])
+        passage = rng.choice([" ", " ", "\n", " \t"]).join(
+            source[start : start + rng.randrange(80)]
+        )
         texts.append(f"{prose(rng, rng.randrange(30))} {passage} {prose(rng, rng.randrange(30))}")
     texts += [prose(rng, 200, vocabulary=1) for _ in range(5)]
     texts += [texts[20]] * 5 + [f"{texts[30]} and again {texts[30]}"]

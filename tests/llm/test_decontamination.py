@@ -39,7 +39,9 @@ def test_spans_point_into_the_original_text(spark):
     text = "Größe 😀 first.  What IS\n the—capital, of Pérou?? Next; thewhat is the—capital of Pérou"
     items = benchmark(spark, [(1, "what is the—capital of Pérou")])
     row = find_contamination(documents(spark, [(1, text)]), items).first()
-    assert [text[span.start : span.end] for span in row.spans] == ["What IS\n the—capital, of Pérou"]
+    assert [text[span.start : span.end] for span in row.spans] == [
+        "What IS\n the—capital, of Pérou"
+    ]
 
 
 def test_a_twentieth_of_the_words_contaminates(spark):

@@ -53,7 +53,9 @@ def test_table_distances_are_off_by_no_more_than_the_code():
 def test_full_probing_equals_brute_force(spark, tile_rows):
     rows = planted(pairs=60, heap=200)
     table = small_table(spark, rows, VECTORS)
-    assert bag(near_duplicate_vectors(table, probe_reach=1, tile_rows=tile_rows)) == brute_force(rows)
+    assert bag(near_duplicate_vectors(table, probe_reach=1, tile_rows=tile_rows)) == brute_force(
+        rows
+    )
 
 
 def test_default_probing_recalls_pairs_right_at_the_threshold(spark):
@@ -70,7 +72,9 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0, 0.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(31, [1.0, 0.0], 1), (31, [1.0, 0.0], 1), (None, [3e38, 0.0], 1), (30, [1e-40, 0.0], 1)]
+    rows += [
+        (31, [1.0, 0.0], 1), (31, [1.0, 0.0], 1), (None, [3e38, 0.0], 1), (30, [1e-40, 0.0], 1)
+    ]
     found = near_duplicate_vectors(with_clashing_columns(small_table(spark, rows, VECTORS)))
     linked = [(vec_id, 3, 30, vec_id == 30) for vec_id in (31, 31, None, 30)]
     assert bag(found) == Counter(alone + linked)

@@ -21,13 +21,21 @@ def test_texts_match_through_every_allowed_variation_and_no_other(spark):
     bullets = TEXTS["BSD-3-Clause"].replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "- ")
     cases = [
         (f"MIT Licence\n\nCopyright (c) 2020 Pat Example\n\n{mit}", ("MIT",), True),
-        (textwrap.indent(f"© Example Ltd\n{textwrap.fill(mit.upper(), 30)}", " * "), ("MIT",), True),
+        (
+            textwrap.indent(f"© Example Ltd\n{textwrap.fill(mit.upper(), 30)}", " * "),
+            ("MIT",),
+            True,
+        ),
         (british.replace('"', "”").replace("\n", "\r\n"), ("MIT",), True),
         (f"Copyright 1999 Example\n{bullets}", ("BSD-3-Clause",), True),
         (mit.replace("free of charge", "for a fee"), (), False),
         (f"{mit} Except on Sundays.", (), False),
         (f"import os\n\n{textwrap.indent(TEXTS['MPL-2.0'], '# ')}\n#\nos.sep", ("MPL-2.0",), False),
-        ("Words.\nreleased under the MIT licence!\nAll rights reserved", (RESERVED_ID, "MIT"), False),
+        (
+            "Words.\nreleased under the MIT licence!\nAll rights reserved",
+            (RESERVED_ID, "MIT"),
+            False,
+        ),
         ("Licensed under CC BY-NC 4.0.", ("CC-BY-NC-4.0",), True),
         ("This is not released under the MIT License.", (), False),
         ("filler line\n" * 50_000 + "// SPDX-License-Identifier: ISC", ("ISC",), False),
@@ -38,8 +46,12 @@ def test_texts_match_through_every_allowed_variation_and_no_other(spark):
 
 
 def test_nulls_ties_and_repeats(spark):
-    entries = [("B", "Use it."), ("A", "USE IT"), ("A", "use it"), ("C", None), (None, "x"), ("D", "")]
-    rows = [(1, "use it"), (1, "use it"), (1, "x"), (None, "Use, it"), (2, None), (3, "..."), (4, "")]
+    entries = [
+        ("B", "Use it."), ("A", "USE IT"), ("A", "use it"), ("C", None), (None, "x"), ("D", "")
+    ]
+    rows = [
+        (1, "use it"), (1, "use it"), (1, "x"), (None, "Use, it"), (2, None), (3, "..."), (4, "")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     assert findings(scan_licenses(docs, small_table(spark, entries, CATALOG))) == Counter(
         [(doc_id, ("A", "B"), True) for doc_id in (1, 1, None)]
@@ -55,7 +67,9 @@ def test_empty_tables(spark):
 
 def test_a_catalog_can_be_a_folder_of_files(spark, tmp_path):
     (tmp_path / "Own-1.0.txt").write_text("Do as you\nplease.\n")
-    scanned = scan_licenses(documents(spark, [(1, "do as you please")]), read_catalog(spark, str(tmp_path)))
+    scanned = scan_licenses(
+        documents(spark, [(1, "do as you please")]), read_catalog(spark, str(tmp_path))
+    )
     assert scanned.first().licenses == ["Own-1.0"]
 
 
@@ -72,4 +86,6 @@ def test_query_finds_the_notices_that_stand_on_their_own_line(spark, medium_dir)
         for doc_id, text in stored_rows(medium_dir, "documents", "doc_id", "text")
     }
     assert any(expected.values())
-    assert {r.doc_id: r.licenses for r in queries.license_scan(spark, medium_dir).collect()} == expected
+    assert {
+        r.doc_id: r.licenses for r in queries.license_scan(spark, medium_dir).collect()
+    } == expected

@@ -40,7 +40,9 @@ def test_a_tokenizer_that_keeps_white_space_must_see_whole_texts(tokenizer_dir):
     path = tokenizer_dir / "byte_bpe_50k.json"
     with pytest.raises(ValueError):
         TextEncoder(path, by_word=True)
-    assert TextEncoder(path).encode(b"a  b") == pack_ids(ids_of(Tokenizer.from_file(str(path)), "a  b"))
+    assert TextEncoder(path).encode(b"a  b") == pack_ids(
+        ids_of(Tokenizer.from_file(str(path)), "a  b")
+    )
 
 
 @given(st.lists(st.integers(1, 16), max_size=80))
@@ -55,7 +57,9 @@ def test_the_plan_equals_best_fit_decreasing_piece_by_piece(lengths):
 
 
 def test_the_plan_stays_small_for_a_trillion_pieces():
-    assert len(plan_best_fit({length: 10**12 // length for length in range(1, 4097)}, 4096)) < 50_000
+    assert len(
+        plan_best_fit({length: 10**12 // length for length in range(1, 4097)}, 4096)
+    ) < 50_000
 
 
 def test_sequences_give_every_document_back(spark, many_partitions, tokenizer, encoder):

@@ -4,6 +4,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from starforge.llm import queries
+from starforge.llm.__main__ import main
 from starforge.llm.sharding import assign_shards, fill_table, write_shards
 from tests.llm.corpora import awkward_corpus, documents, stored_rows, with_clashing_columns
 from tests.support import bag
@@ -57,3 +58,9 @@ def test_query_places_every_document_without_a_shuffle(spark, small_dir):
     placed = queries.shard_placement(spark, small_dir)
     assert bag(placed.select("doc_id")) == Counter(stored_rows(small_dir, "documents", "doc_id"))
     assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_command_line_stores_a_query_result(spark, small_dir, tmp_path):
+    main(["shard_placement", "--data", small_dir, "--output", f"{tmp_path}/placed"])
+    stored = spark.read.parquet(f"{tmp_path}/placed")
+    assert bag(stored) == bag(queries.shard_placement(spark, small_dir))

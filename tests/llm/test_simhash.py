@@ -39,7 +39,9 @@ def test_links_connect_exactly_what_all_pairs_would(spark, distance, tile_rows):
     values = sorted({*values, *range(100)})
     table = small_table(spark, [(signed(value),) for value in values], "fingerprint bigint")
 
-    links = {frozenset(row) for row in simhash.link_fingerprints(table, distance, tile_rows).collect()}
+    links = {
+        frozenset(row) for row in simhash.link_fingerprints(table, distance, tile_rows).collect()
+    }
 
     assert plain.groups(
         len(values), lambda a, b: {signed(values[a]), signed(values[b])} in links

@@ -19,7 +19,9 @@ from tests.support import bag
 def test_suffix_order_and_common_prefixes_equal_a_plain_sort(pieces):
     pieces = pieces + pieces[:2]
     symbols = np.array([symbol for piece in pieces for symbol in [*piece, 0]], np.int16)
-    distinct_ends = [symbol or place - len(symbols) for place, symbol in enumerate(symbols.tolist())]
+    distinct_ends = [
+        symbol or place - len(symbols) for place, symbol in enumerate(symbols.tolist())
+    ]
     suffixes = sorted((distinct_ends[start:], start) for start in range(len(symbols)))
     sizes = np.array([len(piece) for piece in pieces])
 
@@ -88,6 +90,12 @@ def test_empty_table_and_clashing_columns(spark):
 def test_query_equals_brute_force(spark, small_dir):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
     assert bag(queries.suffix_array_dedup(spark, small_dir)) == Counter(
-        (i, len(text), sum(gone), len(plain.spans_of(gone)), plain.digest(bytes(plain.kept(text, gone))))
+        (
+            i,
+            len(text),
+            sum(gone),
+            len(plain.spans_of(gone)),
+            plain.digest(bytes(plain.kept(text, gone))),
+        )
         for (i, _), (text, gone) in zip(rows, plain.earlier_strings(rows))
     )
