@@ -17,7 +17,9 @@ from starforge.sources.scratch import materialize, scratch_scope
 
 WORD_LETTERS = range(3, 41)
 STEM_LETTERS = range(4, 10)
-# A candidate term is toxic this often, and with this log-likelihood ratio against chance.
+# A candidate term is in so many toxic examples, has this share of its uses there, and this
+# log-likelihood ratio against chance.
+MIN_EXAMPLES = 3
 MIN_PRECISION = 0.5
 MIN_SURPRISE = 6.0
 MAX_CANDIDATES = 5000
@@ -95,7 +97,8 @@ def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
         .select("example", F.explode("terms").alias("term"))
         .join(F.broadcast(candidates), "term")
         .groupBy("term", "precision")
-        .agg(F.sort_array(F.collect_list("example")).alias("examples"))
+        .agg(F.sort_array(F.collect_set("example")).alias("examples"))
+        .where(F.size("examples") >= MIN_EXAMPLES)
         .collect()
     )
     if not found:
@@ -122,9 +125,10 @@ def _related(term: str, other: str) -> bool:
 
 
 def _possible_terms(texts: list[bytes]) -> Iterator[list[str]]:
+    """A stem comes once for each word that it begins, so a family shows in few examples."""
     for text in texts:
         words = [word for word in set(tokens_of(text)) if len(word) in WORD_LETTERS]
-        stems = {word[:size] for size in STEM_LETTERS for word in words if len(word) > size}
+        stems = (word[:size] for size in STEM_LETTERS for word in words if len(word) > size)
         yield words + [stem + STEM for stem in stems]
 
 
