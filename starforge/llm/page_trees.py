@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -95,11 +96,22 @@ class _Open(NamedTuple):
     marking: int
 
 
+def parse_page(page: int, html: str) -> "PageTree":
+    """Read a page. What holds its headline and nearly all its prose is no furniture, but layout."""
+    tree = PageTree(page, html)
+    layout = {name for name in tree.around_headline if tree.prose[name] > 4 * tree.prose[None]}
+    return PageTree(page, html, layout) if layout and tree.marking == UNMARKED else tree
+
+
 class PageTree:
-    """A page's ``marking``, and its ``root`` without what is hidden or declared as furniture."""
+    """A page's ``marking``, and its ``root`` without what is hidden or declared as furniture.
+
+    ``prose`` counts the unlinked characters in each piece of furniture, and under None the rest.
+    """
 
-    def __init__(self, page: int, html: str):
+    def __init__(self, page: int, html: str, layout: Collection[str] = ()):
         self.root, self.marking = Node(""), UNMARKED
+        self.prose, self.around_headline, self._layout = Counter(), set(), layout
         self._page, self._places, self._parts, self._linked_chars = page, 0, [], 0
         self._stack = [_Open("", "", self.root, 0, frozenset(), False, False, UNMARKED)]
         self._open_tags = Counter()
@@ -142,7 +154,11 @@ class PageTree:
 
     def _text(self, source: str) -> None:
         inside = self._stack[-1]
-        if source and not inside.hidden and not inside.furniture:
+        if not source or inside.hidden:
+            return
+        for name in inside.furniture or [None]:
+            self.prose[name] += len(source.strip()) * (not inside.linked)
+        if not inside.furniture:
             self._parts.append(text := unescape(source))
             self._linked_chars += len(text.strip()) * inside.linked
 
@@ -152,16 +168,20 @@ class PageTree:
         if attrs:
             hints = " ".join(attrs.get(name, "") for name in ("id", "class", "role"))
             words = [word.lower() for word in NAME.findall(DESCRIPTIVE_CLASS.sub("", hints))]
-            names |= FURNITURE_NAMES.intersection(words)
+            if not FURNITURE_NAMES.isdisjoint(words):
+                names |= {hints}
             label = ".".join([tag, *NAME.findall(attrs.get("class", ""))[:2]])
             hidden |= "hidden" in attrs or bool(HIDING_STYLE.search(attrs.get("style", "")))
+        names = names.difference(self._layout)
+        if tag == "h1":
+            self.around_headline |= furniture - (FURNITURE_TAGS - {"form"})
         if tag == "main" or attrs.get("role") == "main":
             furniture, marking = frozenset(), max(marking, IN_MAIN)
         elif tag == "article" and furniture <= {"form"} and not names:
             furniture, marking = frozenset(), IN_ARTICLE
         elif names and not (self._open_tags["pre"] or self._open_tags["code"]):
             # The header of an article holds its headline.
-            furniture |= names - {"header"} if marking == IN_ARTICLE else names
+            furniture |= {name for name in names if marking != IN_ARTICLE or "header" not in name}
         if tag in BLOCKS and depth < MAX_DEPTH:
             node, depth = Node(label), depth + 1
         if tag in BLOCKS or tag in UNSEEN:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from starforge.llm.arrays import batches
 from starforge.llm.columns import column, packed_row, unpack_row, utf8
-from starforge.llm.page_trees import IN_ARTICLE, IN_MAIN, UNMARKED, Block, Node, PageTree
+from starforge.llm.page_trees import IN_ARTICLE, IN_MAIN, UNMARKED, Block, Node, parse_page
 from starforge.operators.joins import lookup_join
 from starforge.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def extract_main_text(
 
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each of several pages of one site."""
-    pages = [PageTree(number, html) for number, html in enumerate(htmls)]
+    pages = [parse_page(number, html) for number, html in enumerate(htmls)]
     wrapper = Node("")
     for page in pages:
         _absorb(wrapper, page.root, match_trees(wrapper, page.root)[1])

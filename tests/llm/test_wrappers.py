@@ -69,6 +69,8 @@ def test_copies_and_versions_of_an_article_are_no_template():
         ("<article><p>a <span class='ad'>buy</span>b<form><p>Name</form></article>else", "a b"),
         ("<main><p>Story</p><div id=comments><article>First!</article></div></main>", "Story"),
         ("<div class='has-sidebar'><p>Story<div hidden>no</div><!-- no --></div>", "Story"),
+        ("<div class=sidebar-left><div class=sidebar>no</div><h1>Title</h1>Story", "Title\nStory"),
+        ("<div class=header><h1>Site</h1></div><p>Story", "Story"),
         ("<form><article><p>Story</article></form>", "Story"),
         ("<pre><span class=comment># why</span> code</pre>", "# why code"),
         ("</div><p><b>open<p>next</i><![bad]><div", "open\nnext"),
