@@ -54,7 +54,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         _similar_distinct_sets(distinct, threshold)
         .unionByName(with_own_copies)
-        .join(ids.toDF("set_a", "one"), "set_a")
+        .transform(materialize)
+        .transform(tiled_join, ids.toDF("set_a", "one"), "set_a")
         .transform(materialize)
         .transform(tiled_join, ids.toDF("set_b", "other"), "set_b")
         .where((F.col("set_a") != F.col("set_b")) | (F.col("one") < F.col("other")))

@@ -19,13 +19,20 @@ def entity_dimension(
     attributes: Sequence[str],
     surrogate: str,
     order_by: Sequence[Column | str] = (),
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """A type 1 dimension from one row per entity: business key, attributes and surrogate key.
 
     Entities with a null key are left out, and so are attributes that the input lacks.
+
+    ``members`` may list the same entities with only their keys and what orders them. The wide
+    attributes are then neither stored nor sorted on the way, and get their key by a join.
     """
-    keyed = assign_keys(entities.dropna(subset=list(keys)), existing, keys, surrogate, order_by)
+    numbered = (entities if members is None else members).dropna(subset=list(keys))
+    keyed = assign_keys(numbered, existing, keys, surrogate, order_by)
     present = [name for name in attributes if name in entities.columns]
+    if members is not None and present:
+        keyed = entities.join(keyed.select(*keys, surrogate), list(keys))
     return keyed.select(*keys, *present, surrogate)
 
 

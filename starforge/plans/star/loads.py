@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import checks, star
 from starforge.operators.calendar import calendar_dimension, date_span
-from starforge.operators.scd2 import VALID_FROM
+from starforge.operators.scd2 import IS_CURRENT, VALID_FROM
 from starforge.plans import layout
 from starforge.plans.films import FILM_ID, current_films
 from starforge.plans.quality.gate import QualityGate, utc_now
@@ -72,14 +72,14 @@ def keyed_films(history: DataFrame | None, known_keys: DataFrame | None) -> Data
     """The film dimension, or None without a history. The most recently loaded are keyed first."""
     if not has_rows(history):
         return None
-    films = current_films(history)
     return star.entity_dimension(
-        films.drop("uk_release_id", "release_date"),
+        current_films(history),
         known_keys,
         keys=[FILM_ID],
         attributes=FILM_ATTRIBUTES,
         surrogate=FILM_KEY,
         order_by=[F.desc(VALID_FROM)],
+        members=history.where(IS_CURRENT).groupBy(FILM_ID).agg(F.max(VALID_FROM).alias(VALID_FROM)),
     )
 
 

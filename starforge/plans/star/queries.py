@@ -22,6 +22,7 @@ from starforge.plans.star.loads import (
     import_keys,
     keyed_films,
 )
+from starforge.sources.scratch import materialize
 from starforge.sources.tables import find_table, or_empty, read_table, table_path
 from starforge.sources.warehouse import Warehouse
 
@@ -46,6 +47,8 @@ def _load_names(spark: SparkSession, data_dir: str, film_list: FilmList) -> Data
 def _load_bridge(spark: SparkSession, data_dir: str, film_list: FilmList) -> DataFrame:
     history = find_table(spark, data_dir, "release_history")
     films = keyed_films(history, read_table(spark, data_dir, "film_keys"))
+    if films is not None:
+        films = materialize(films.drop(*set(FILM_ATTRIBUTES) - {film_list.column}))
     known_names = read_table(spark, data_dir, KEY_TABLES[film_list.dimension])
     names = film_list.keyed_names(films, known_names) if film_list.is_in(films) else None
     stored = _loader(spark, data_dir).load_bridge(film_list, films, names)
