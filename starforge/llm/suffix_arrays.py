@@ -6,7 +6,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from starforge.llm.arrays import changes, offsets, ranges, runs
@@ -14,8 +13,9 @@ from starforge.llm.repeats import CROWDED_PIECES, SHARD_BYTES, Pieces, remove_re
 
 # A byte is the symbol one above it. Each piece ends in this symbol, which equals no other.
 END = 0
-SYMBOL_BITS = 9
-SYMBOLS_PER_COMPARISON = 16
+# Beyond this depth most groups are a few copies, which a merge sort finds already in order.
+NEARLY_SORTED_DEPTH = 10
+SUFFIXES_PER_LANE = 28
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -58,29 +58,35 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     bits = size.bit_length()
     if 3 * bits > 63:
         raise ValueError("Too many symbols for one suffix array")
-    depth = (63 - bits) // SYMBOL_BITS
-    padded = np.append(symbols, np.full(depth, END, symbols.dtype))
+    # The first key holds as many symbols as fit, as digits of the alphabet that is in use.
+    letters = _renumbered(symbols)
+    base, depth = int(letters.max()) + 1, 0
+    padded = np.append(letters, np.zeros(64, letters.dtype))
     keys, going_on = np.zeros(size, np.int64), np.ones(size, bool)
-    for offset in range(depth):
-        following = padded[offset : offset + size]
+    while base ** (depth + 1) <= 1 << 63 - bits:
+        following = padded[depth : depth + size]
         going_on &= following != END
-        keys <<= SYMBOL_BITS
-        keys |= following * going_on
+        keys *= base
+        keys += following * going_on
+        depth += 1
 
     ranks = np.empty(size, np.int32)
-    suffixes = places = np.arange(size)
+    places = np.arange(size, dtype=np.int32)
+    keys = np.sort(keys << bits | places)
+    ended = ~going_on.take(keys & (1 << bits) - 1)
     while len(places):
-        packed = np.sort(keys << bits | suffixes)
-        suffixes, opens = packed & (1 << bits) - 1, changes(packed >> bits)
-        if len(places) == size:
-            opens |= ~going_on[suffixes]
-        ranks[suffixes] = np.maximum.accumulate(places * opens)
+        suffixes, opens = keys & (1 << bits) - 1, changes(keys >> bits) | ended
+        ranks[suffixes] = groups = np.maximum.accumulate(places * opens)
         unfinished = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        places, suffixes = places[unfinished], suffixes[unfinished]
-        keys = ranks[suffixes].astype(np.int64) << bits | ranks[suffixes + depth]
-        depth *= 2
+        places, suffixes = places.take(unfinished), suffixes.take(unfinished)
+        keys = groups.take(unfinished).astype(np.int64)
+        for part in (ranks[depth:].take(suffixes), suffixes):
+            keys <<= bits
+            keys |= part
+        keys.sort(kind="stable" if depth > NEARLY_SORTED_DEPTH else None)
+        depth, ended = 2 * depth, False
     order = np.empty(size, np.int32)
-    order[ranks] = np.arange(size)
+    order[ranks] = np.arange(size, dtype=np.int32)
     return order, ranks
 
 
@@ -89,30 +95,40 @@ def common_prefixes(symbols, order, ranks, starts: np.ndarray, counts: np.ndarra
 
     It covers the first ``counts`` suffixes of the pieces at ``starts``, and is 0 elsewhere. A
     suffix shares at most one symbol less than its left neighbour in the text did, so comparing
-    resumes there. All pieces take each step together.
+    resumes there. The text is cut into short lanes, which all take each step together.
     """
-    padded = np.append(symbols, np.full(SYMBOLS_PER_COMPARISON, END, symbols.dtype))
-    ours = sliding_window_view(padded, SYMBOLS_PER_COMPARISON)
-    theirs = sliding_window_view(padded - (padded == END), SYMBOLS_PER_COMPARISON)
+    letters = _renumbered(symbols)
+    width, ends = 8 // letters.itemsize, np.flatnonzero(symbols == END)
+    padded = np.append(letters, np.zeros(width, letters.dtype))
+    words = np.ndarray(len(letters), "<u8", padded, strides=letters.itemsize).copy()
     lengths = np.zeros(len(symbols), np.int32)
-    longest_first = np.argsort(-counts)
-    starts, counts = starts[longest_first], counts[longest_first]
-    shared = np.zeros(len(starts), np.int64)
-    for step in range(counts.max(initial=0)):
-        here = starts[counts > step] + step
-        before = order[ranks[here] - 1]
-        shared = np.maximum(shared[: len(here)] - 1, 0)
-        growing = np.flatnonzero(ours[here + shared, 0] == theirs[before + shared, 0])
+    lanes = -(-counts // SUFFIXES_PER_LANE)
+    stops, ends = (starts + counts).repeat(lanes), ends[ends.searchsorted(starts)].repeat(lanes)
+    here = np.repeat(starts, lanes) + SUFFIXES_PER_LANE * ranges(np.zeros_like(lanes), lanes)
+    shared = np.zeros(len(here), np.int64)
+    for _ in range(SUFFIXES_PER_LANE):
+        own_ranks = ranks.take(here)
+        growing, ours = np.arange(len(here)), here + shared
+        theirs, limits = order.take(own_ranks - 1) + shared, ends
+        reached = np.empty_like(here)
         while len(growing):
-            known = shared[growing]
-            differs = ours[here[growing] + known] != theirs[before[growing] + known]
-            stopped = differs.any(axis=1)
-            shared[growing] += np.where(stopped, differs.argmax(axis=1), SYMBOLS_PER_COMPARISON)
-            growing = growing[~stopped]
-        lengths[ranks[here]] = shared
+            differences = words.take(ours) ^ words.take(theirs)
+            equal = np.bitwise_count(~differences & differences - 1) // (8 * letters.itemsize)
+            reached[growing] = ours = ours + equal
+            on = np.flatnonzero((differences == 0) & (ours < limits))
+            growing, ours, theirs, limits = growing[on], ours[on], theirs[on] + width, limits[on]
+        lengths[own_ranks] = shared = np.minimum(reached, ends) - here
+        on = np.flatnonzero(here + 1 < stops)
+        here, shared, stops, ends = here[on] + 1, np.maximum(shared[on] - 1, 0), stops[on], ends[on]
     return lengths
 
 
+def _renumbered(symbols: np.ndarray) -> np.ndarray:
+    """The symbols by their place in the alphabet that is in use, in as few bytes as will do."""
+    places = np.cumsum(np.bincount(symbols) > 0) - 1
+    return places.astype(np.min_scalar_type(places[-1])).take(symbols)
+
+
 class _Bytes(NamedTuple):
     data: bytes
     bounds: np.ndarray
