@@ -12,14 +12,14 @@ mostly share their anchor, and travel as one piece of text. The job has five ste
    by their own hash instead, which spreads them over all tasks.
 5. The verdicts return to the shards, which cut their texts.
 
-Hashes only decide where windows meet; the method compares their bytes. Between the steps, all that
-one group has for another travels in a single row of arrays, a parcel.
+Hashes only decide where windows meet; the method compares their bytes.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -31,7 +31,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from starforge.llm.arrays import batches, changes, ranges, runs, scramble, union_of_spans
+from starforge.llm import parcels
+from starforge.llm.arrays import batches, changes, offsets, ranges, runs, scramble, union_of_spans
 from starforge.llm.columns import packed_row, unpack_row, utf8
 
 SHARD_BYTES = 4 << 20
@@ -44,17 +45,18 @@ BUCKETS_PER_SHARD = 4
 BLOCK_WINDOWS = 1 << 16
 PIECE_WINDOWS = 256
 BATCH_UNITS = 250_000
-BATCH_ADDRESSES = 1 << 20
+SENT_UNITS = 8 << 20
+SENT_VERDICTS = 1 << 20
 
 LOW_HALF = (1 << 32) - 1
 LAST_ID = (1 << 63) - 1
 
-COUNTS = pa.schema({"anchor": pa.int32(), "pieces": pa.int32()})
-SHARED = pa.schema({"anchor": pa.int32(), "crowded": pa.bool_()})
+COUNTS = np.dtype([("anchor", "<u4"), ("pieces", "<u2")])
+SHARED = np.dtype([("anchor", "<u4"), ("crowded", "?")])
 # A run of windows is removed if ``follows`` is 0, and else shares the fate of the run that far off.
-VERDICTS = pa.schema({"start": pa.int32(), "windows": pa.int32(), "follows": pa.int32()})
-# A piece without content is a verdict that its shard has reached alone.
-PIECES = pa.schema([*VERDICTS, ("owner", pa.int64()), ("content", pa.binary())])
+VERDICTS = np.dtype([("start", "<u4"), ("windows", "<u4"), ("follows", "<i4")])
+# A piece of no bytes is a verdict that its shard has reached alone.
+PIECES = np.dtype([*VERDICTS.descr, ("owner", "<i8"), ("bytes", "<u4")])
 
 
 class Pieces(NamedTuple):
@@ -120,13 +122,13 @@ def remove_repeats(
         bound.__annotations__ = step.__annotations__
         return groups.applyInArrow(bound, schema)
 
-    def parcels(groups, step, entries: pa.Schema) -> GroupedData:
-        return apply(groups, step, from_arrow_schema(_parcel(entries))).groupBy("target")
+    def exchange(groups, step) -> GroupedData:
+        return apply(groups, step, from_arrow_schema(parcels.SCHEMA)).groupBy("target")
 
-    counts = parcels(shards(), _Job.count_anchors, COUNTS)
-    shared = parcels(counts, _Job.find_shared, SHARED)
-    pieces = parcels(shards().cogroup(shared), _Job.send_pieces, PIECES)
-    verdicts = parcels(pieces, _Job.match_pieces, VERDICTS)
+    counts = exchange(shards(), _Job.count_anchors)
+    shared = exchange(counts, _Job.find_shared)
+    pieces = exchange(shards().cogroup(shared), _Job.send_pieces)
+    verdicts = exchange(pieces, _Job.match_pieces)
     schema = StructType([rows.schema["row"], *from_arrow_schema(method.results)])
     cut = apply(shards().cogroup(verdicts), _Job.cut_texts, schema)
     cut = cut.withColumnRenamed("text", text_col)
@@ -144,22 +146,23 @@ class _Job:
     def count_anchors(self, rows: pa.Table) -> pa.Table:
         shard = _Shard(rows, self.method)
         keys, counts = np.unique(self._pieces(shard.units)[2], return_counts=True)
-        return _send(COUNTS, shard.number, keys >> 32, keys.astype(np.int32), counts)
+        counts = np.minimum(counts, np.iinfo(COUNTS["pieces"]).max)
+        return parcels.send(COUNTS, shard.number, keys >> 32, keys & LOW_HALF, counts)
 
     def find_shared(
-        self, key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]
+        self, key: tuple[pa.Scalar, ...], arriving: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         def answer(chosen: np.ndarray) -> list[pa.RecordBatch]:
             entries = senders[chosen], anchors[chosen], crowded[chosen]
-            return _send(SHARED, key[0].as_py(), *entries).to_batches()
+            return parcels.send(SHARED, key[0].as_py(), *entries).to_batches()
 
-        waiting = [np.empty(0, np.int32)] * 3
-        for batch in parcels:
-            entries = [np.concatenate(pair) for pair in zip(waiting, _receive(batch))]
+        waiting = [np.empty(0, np.int64)] * 3
+        for batch in arriving:
+            entries = list(map(np.concatenate, zip(waiting, parcels.receive(COUNTS, batch))))
             order = np.argsort(entries[1], kind="stable")
             senders, anchors, counts = (values[order] for values in entries)
             firsts, sizes = runs(opens := changes(anchors))
-            totals = np.repeat(np.add.reduceat(counts, firsts, dtype=np.int64), sizes)
+            totals = np.repeat(np.add.reduceat(counts, firsts), sizes)
             crowded = totals > self.crowded
             # A crowded anchor stays crowded, so one entry is enough to remember it.
             answered = crowded & ~opens
@@ -170,68 +173,56 @@ class _Job:
 
     def send_pieces(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         shard = _Shard(rows, self.method)
-        buckets, anchors, crowded = _receive(answers)
-        shared = buckets << 32 | anchors.view(np.uint32)
-        starts, windows, keys = self._pieces(shard.units)
-        order = np.flatnonzero(_among(keys, shared))
-        order = order[np.argsort(keys[order], kind="stable")]
-        starts, windows, keys = starts[order], windows[order], keys[order]
-
-        sizes = runs(changes(keys))[1]
-        alone = np.repeat(sizes == 1, sizes)
-        leaving, settled = [(starts[alone], windows[alone], keys[alone])], []
-        starts, windows, keys = starts[~alone], windows[~alone], keys[~alone]
-        for part in batches(windows + self.method.window, BATCH_UNITS):
-            removed, leaders = self.method.compare(shard.pieces(starts[part], windows[part]))
-            places = ranges(starts[part], windows[part])
-            follows = np.where(removed, 0, places[leaders] - places)
-            leads = places[leaders] == places
-            settled.append(_in_runs(places[removed | ~leads], follows[removed | ~leads]))
-            piece = np.repeat(np.arange(part.start, part.stop), windows[part])
-            firsts, counts, piece = _in_runs(places[leads], piece[leads])
-            leaving.append((firsts, counts, keys[piece]))
-
-        starts, windows, keys = map(np.concatenate, zip(*leaving))
-        spread = _among(keys, shared[crowded])
-        singles = ranges(starts[spread], windows[spread])
-        sent = [self._send_text(shard, starts[~spread], windows[~spread], keys[~spread])]
-        for first in range(0, len(singles), BLOCK_WINDOWS):
-            block = singles[first : first + BLOCK_WINDOWS]
-            sent.append(self._send_text(shard, block, np.ones_like(block), None))
-        for verdicts in settled:
-            home, nothing = np.full_like(verdicts[0], shard.number), [None] * len(verdicts[0])
-            sent.append(_send(PIECES, shard.number, home, *verdicts, home, nothing))
+        buckets, anchors, crowded = parcels.receive(SHARED, answers)
+        shared = buckets << 32 | anchors
+        (starts, windows, keys), settled = self._compare_within(shard, shared)
+        home = np.full_like(settled[0], shard.number)
+        sent = [parcels.send(PIECES, shard.number, home, *settled, 0, 0)]
+
+        spread = _among(keys, shared[crowded == 1])
+        parts = np.where(spread, windows, 1)
+        starts, windows = ranges(starts, parts), np.repeat(windows // parts, parts)
+        keys, spread = np.repeat(keys, parts).view(np.uint64), np.repeat(spread, parts)
+        for part in batches(windows + self.method.window, SENT_UNITS):
+            texts, counts, owners = shard.pieces(starts[part], windows[part])
+            keys[part][spread[part]] = list(map(xxh3_64_intdigest, compress(texts, spread[part])))
+            buckets = (scramble(keys[part]) % (self.shards * BUCKETS_PER_SHARD)).view(np.int64)
+            fields = starts[part], counts, 0, owners, list(map(len, texts))
+            sent.append(parcels.send(PIECES, shard.number, buckets, *fields, texts=texts))
         return pa.concat_tables(sent)
 
-    def match_pieces(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def match_pieces(self, arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outbox = []
 
         def open_pieces() -> Iterator[tuple[Pieces, np.ndarray]]:
-            for batch in parcels:
-                senders, starts, windows, follows, owners, contents = _receive(batch)
-                starts, settled = senders << 32 | starts, np.equal(contents, None)
+            for batch in arriving:
+                senders, starts, windows, follows, owners, sizes = parcels.receive(PIECES, batch)
+                starts, settled = senders << 32 | starts, sizes == 0
                 outbox.append((starts[settled], windows[settled], follows[settled]))
+                text, cuts = parcels.received_text(batch), offsets(sizes).tolist()
                 chosen = np.flatnonzero(~settled)
                 for part in batches(windows[chosen] + self.method.window, BATCH_UNITS):
                     rows = chosen[part]
-                    pieces = Pieces(contents[rows].tolist(), windows[rows], owners[rows])
+                    contents = [text[cuts[row] : cuts[row + 1]] for row in rows.tolist()]
+                    pieces = Pieces(contents, windows[rows], owners[rows])
                     yield pieces, ranges(starts[rows], windows[rows])
 
         def flush() -> list[pa.RecordBatch]:
-            starts, windows, follows = map(np.concatenate, zip(*outbox))
+            starts, *verdicts = map(np.concatenate, zip(*outbox))
             outbox.clear()
-            return _send(VERDICTS, 0, starts >> 32, starts & LOW_HALF, windows, follows).to_batches()
+            sent = parcels.send(VERDICTS, 0, starts >> 32, starts & LOW_HALF, *verdicts)
+            return sent.to_batches()
 
         for addresses in self.method.merge(open_pieces()):
             outbox.append(_in_runs(np.sort(addresses), np.zeros_like(addresses)))
-            if sum(len(starts) for starts, _, _ in outbox) > BATCH_ADDRESSES:
+            if sum(len(starts) for starts, _, _ in outbox) > SENT_VERDICTS:
                 yield from flush()
         if outbox:
             yield from flush()
 
     def cut_texts(self, rows: pa.Table, verdicts: pa.Table) -> pa.Table:
         shard = _Shard(rows, self.method)
-        _, starts, windows, follows = _receive(verdicts)
+        _, starts, windows, follows = parcels.receive(VERDICTS, verdicts)
         own = follows == 0
         removed = _covered(*union_of_spans(starts[own], (starts + windows)[own]), shard.size)
         places = ranges(starts[~own], windows[~own])
@@ -269,14 +260,24 @@ class _Job:
             found.append((first + firsts, counts, keys.view(np.int64)))
         return [np.concatenate(values) for values in zip(*found)]
 
-    def _send_text(self, shard: "_Shard", starts, windows, keys: np.ndarray | None) -> pa.Table:
-        """Send pieces to the buckets of their keys, or without keys to those of their content."""
-        contents, _, owners = shard.pieces(starts, windows)
-        if keys is None:
-            keys = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64)
-        buckets = scramble(keys.view(np.uint64)) % (self.shards * BUCKETS_PER_SHARD)
-        entries = starts, windows, np.zeros_like(starts), owners, contents
-        return _send(PIECES, shard.number, buckets.view(np.int64), *entries)
+    def _compare_within(self, shard: "_Shard", shared: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Of the pieces with shared keys: those that must travel, and the verdicts reached here."""
+        starts, windows, keys = self._pieces(shard.units)
+        order = np.flatnonzero(_among(keys, shared))
+        order = order[np.argsort(keys[order], kind="stable")]
+        sizes = runs(changes(keys[order]))[1]
+        alone, together = (order[np.repeat(kind, sizes)] for kind in (sizes == 1, sizes > 1))
+        leaving, settled = [(starts[alone], windows[alone], keys[alone])], [[alone[:0]] * 3]
+        for part in batches(windows[together] + self.method.window, BATCH_UNITS):
+            rows = together[part]
+            removed, leaders = self.method.compare(shard.pieces(starts[rows], windows[rows]))
+            places = ranges(starts[rows], windows[rows])
+            follows = np.where(removed, 0, places[leaders] - places)
+            leads = places[leaders] == places
+            settled.append(_in_runs(places[removed | ~leads], follows[removed | ~leads]))
+            firsts, counts, rows = _in_runs(places[leads], np.repeat(rows, windows[rows])[leads])
+            leaving.append((firsts, counts, keys[rows]))
+        return (list(map(np.concatenate, zip(*parts))) for parts in (leaving, settled))
 
 
 class _Shard:
@@ -311,28 +312,3 @@ def _in_runs(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The first place, the length and the value of each run of adjacent places with one value."""
     firsts, counts = runs(changes(places - np.arange(len(places)), values))
     return places[firsts], counts, values[firsts]
-
-
-def _parcel(entries: pa.Schema) -> pa.Schema:
-    lists = {field.name: pa.list_(field.type) for field in entries}
-    return pa.schema({"target": pa.int64(), "sender": pa.int64(), **lists})
-
-
-def _send(entries: pa.Schema, sender: int, targets: np.ndarray, *columns) -> pa.Table:
-    """One parcel per target."""
-    order = np.argsort(targets, kind="stable")
-    firsts = np.flatnonzero(changes(targets[order]))
-    cuts = np.append(firsts, len(order)).astype(np.int32)
-    lists = [
-        pa.ListArray.from_arrays(cuts, pa.array(values, field.type).take(order))
-        for field, values in zip(entries, columns, strict=True)
-    ]
-    header = targets[order[firsts]], np.full(len(firsts), sender)
-    return pa.table([*header, *lists], schema=_parcel(entries))
-
-
-def _receive(parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-    """The sender and the columns of every entry."""
-    lists = parcels.columns[2:]
-    senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(lists[0]).to_numpy())
-    return [senders, *(pc.list_flatten(values).to_numpy(zero_copy_only=False) for values in lists)]
