@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from starforge.llm.arrays import changes, ranges, runs, scramble
+from starforge.llm.arrays import changes, offsets, ranges, runs, scramble
 from starforge.llm.repeats import CROWDED_PIECES, SHARD_BYTES, Pieces, remove_repeats
 from starforge.llm.texts import Words, split_words
 
@@ -79,7 +79,13 @@ def recompress(names: np.ndarray, reach: int) -> Iterator[Symbols]:
     yield symbols
     for level in count():
         firsts, lengths = runs(changes(symbols.names))
-        symbols = symbols.fuse(firsts, lengths, True, True, words)
+        # Mostly the one word beside a run shows that it ends, whatever symbol that word is in.
+        cuts = offsets(symbols.sizes)[np.append(firsts, len(symbols.sizes))]
+        before, after = names.take(cuts - 1, mode="clip"), names.take(cuts, mode="clip")
+        undecided = before[:-1] == before[1:], after[:-1] == after[1:]
+        symbols = symbols.fuse(firsts, lengths, *undecided, words)
+        np.minimum(symbols.low, cuts[:-1] - 1, out=symbols.low)
+        np.maximum(symbols.high, cuts[1:], out=symbols.high)
         new = np.flatnonzero(lengths > 1)
         symbols.names[new] = scramble(symbols.names[new] + lengths[new].view(np.uint64))
         if not np.any((symbols.high - symbols.low < reach) & (symbols.low >= 0)):
