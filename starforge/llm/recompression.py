@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from starforge.llm.arrays import changes, offsets, ranges, runs, scramble
-from starforge.llm.repeats import CROWDED_PIECES, SHARD_BYTES, Pieces, remove_repeats
+from starforge.llm.repeats import CROWDED_PIECES, Pieces, remove_repeats
 from starforge.llm.texts import Words, split_words
 
 # A symbol's claim to be an anchor packs its size, the top of its name and its serial number.
@@ -24,7 +24,7 @@ def remove_repeated_passages(
     min_words: int = 35,
     text_col: str = "text",
     id_col: str = "doc_id",
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     crowded: int = CROWDED_PIECES,
 ) -> DataFrame:
     """Remove every word in a run of ``min_words`` that also starts anywhere else in the corpus.

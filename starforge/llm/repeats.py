@@ -35,7 +35,11 @@ from starforge.llm import parcels
 from starforge.llm.arrays import batches, changes, offsets, ranges, runs, scramble, union_of_spans
 from starforge.llm.columns import packed_row, unpack_row, utf8
 
-SHARD_BYTES = 4 << 20
+# Every shard sends to every bucket. So shards grow with the root of the corpus, within what a task
+# can hold, to leave this much text to each pair of shards and keep parcels from thinning out.
+TEXT_PER_PAIR = 16 << 10
+MIN_SHARD_BYTES = 4 << 20
+MAX_SHARD_BYTES = 16 << 20
 ROW_BYTES = 64
 # An anchor with more pieces than this is crowded.
 CROWDED_PIECES = 10_000
@@ -102,11 +106,18 @@ class Method(Protocol):
 
 
 def remove_repeats(
-    docs: DataFrame, method: Method, text_col: str, id_col: str, shard_bytes: int, crowded: int
+    docs: DataFrame,
+    method: Method,
+    text_col: str,
+    id_col: str,
+    shard_bytes: int | None,
+    crowded: int,
 ) -> DataFrame:
     """The documents with the method's results, whose ``text`` takes the place of ``text_col``."""
     rows = docs.select(packed_row(docs, text_col), utf8(text_col).alias("text"))
     size = rows.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 1
+    if shard_bytes is None:
+        shard_bytes = min(max(math.isqrt(size * TEXT_PER_PAIR), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
     job = _Job(method, math.ceil(size / shard_bytes), crowded)
 
     def shards() -> GroupedData:

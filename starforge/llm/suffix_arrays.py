@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starforge.llm.arrays import changes, offsets, ranges, runs
-from starforge.llm.repeats import CROWDED_PIECES, SHARD_BYTES, Pieces, remove_repeats
+from starforge.llm.repeats import CROWDED_PIECES, Pieces, remove_repeats
 
 # A byte is the symbol one above it. Each piece ends in this symbol, which equals no other.
 END = 0
@@ -24,7 +24,7 @@ def remove_earlier_strings(
     min_bytes: int = 50,
     text_col: str = "text",
     id_col: str = "doc_id",
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
     crowded: int = CROWDED_PIECES,
 ) -> DataFrame:
     """Remove every byte in a string of ``min_bytes`` that a document with a smaller id also has.
