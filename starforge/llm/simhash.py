@@ -90,13 +90,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, with its columns unchanged: one with the least id."""
     groups = near_duplicate_groups(docs, max_distance, shingle_words, text_col, id_col)
+
+    # Text, because Spark would cast a struct for the join and then shuffle again for the window.
+    def identify(doc_id: Column, text_hash: Column) -> Column:
+        return F.concat_ws(" ", text_hash, doc_id)
+
     keepers = (
         groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .groupBy("group")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("identity"))
+        .agg(F.min(identify(F.col("doc_id"), F.col("text_hash"))).alias("identity"))
     )
-    text_hash = F.xxhash64(utf8(text_col)).alias("text_hash")
-    identity = F.struct(column(id_col).alias("doc_id"), text_hash).alias("identity")
+    identity = identify(column(id_col), F.xxhash64(utf8(text_col))).alias("identity")
     kept = docs.select(packed_row(docs), identity).join(keepers, "identity", "left_semi")
     repeats = Window.partitionBy("identity").orderBy(F.xxhash64(F.to_json("row")))
     return unpack_row(kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1"))
