@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 
 def column(name: str) -> Column:
@@ -21,6 +23,11 @@ def packed_row(table: DataFrame, *without: str) -> Column:
     return F.struct(*(column(name) for name in _others(table.columns, without))).alias("row")
 
 
+def handed_back(rows: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """Packed rows as a task must return them: Spark sends times in its own zone but expects UTC."""
+    return rows.cast(to_arrow_type(from_arrow_type(rows.type, prefer_timestamp_ntz=True)))
+
+
 def unpack_row(rows: DataFrame, *results: str) -> DataFrame:
     """The columns packed into ``row``, followed by the named results."""
     carried = _others(rows.schema["row"].dataType.names, results)

@@ -33,7 +33,7 @@ from xxhash import xxh3_64_intdigest
 
 from starforge.llm import parcels
 from starforge.llm.arrays import batches, changes, offsets, ranges, runs, scramble, union_of_spans
-from starforge.llm.columns import packed_row, unpack_row, utf8
+from starforge.llm.columns import handed_back, packed_row, unpack_row, utf8
 
 # Every shard sends to every bucket. So shards grow with the root of the corpus, within what a task
 # can hold, to leave this much text to each pair of shards and keep parcels from thinning out.
@@ -113,7 +113,10 @@ def remove_repeats(
     shard_bytes: int | None,
     crowded: int,
 ) -> DataFrame:
-    """The documents with the method's results, whose ``text`` takes the place of ``text_col``."""
+    """The documents with the method's results, whose ``text`` takes the place of ``text_col``.
+
+    The documents are read more than once, and must be the same each time.
+    """
     rows = docs.select(packed_row(docs, text_col), utf8(text_col).alias("text"))
     size = rows.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 1
     if shard_bytes is None:
@@ -249,7 +252,7 @@ class _Job:
             spans = union_of_spans(starts[part], ends[part])
             results.append(self.method.cut(text, shard.units, number, *spans))
         table = pa.Table.from_pylist(results, self.method.results)
-        return table.add_column(0, rows.field("row"), shard.rows["row"])
+        return table.add_column(0, "row", handed_back(shard.rows["row"]))
 
     def _pieces(self, units: Units) -> list[np.ndarray]:
         """The first window, the number of windows and the anchor's key of every piece."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.llm.arrays import batches
-from starforge.llm.columns import column, packed_row, unpack_row, utf8
+from starforge.llm.columns import column, handed_back, packed_row, unpack_row, utf8
 from starforge.llm.page_trees import IN_ARTICLE, IN_MAIN, UNMARKED, Block, Node, parse_page
 from starforge.operators.joins import lookup_join
 from starforge.sources.scratch import materialize
@@ -175,4 +175,4 @@ def _extract_cohort(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in batches(pc.binary_length(batch["html"]).to_numpy(), COHORT_BYTES):
             htmls = [html.decode(errors="replace") for html in batch["html"][part].to_pylist()]
             texts = pa.array(main_texts(htmls), pa.string())
-            yield pa.record_batch([batch["row"][part], texts], names=["row", "text"])
+            yield pa.record_batch([handed_back(batch["row"][part]), texts], names=["row", "text"])

@@ -61,6 +61,14 @@ def test_empty_table_and_clashing_columns(spark):
     assert (row.text, row.n_words, row.owner) == ("", 0, "owner")
 
 
+def test_columns_of_any_name_and_type_pass_through_in_any_time_zone(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    extras = "TIMESTAMP '2026-01-01 10:00', TIMESTAMP_NTZ '2026-01-01 10:00', map('a', 1), NULL"
+    docs = spark.sql(f"SELECT 1 AS number, 'other' AS text, {extras}, 'words' AS body")
+    row = remove_repeated_passages(docs, text_col="body", id_col="number").first()
+    assert row[: len(docs.columns)] == docs.first()
+
+
 def test_query_equals_brute_force(spark, small_dir, tmp_path):
     rows = stored_rows(small_dir, "documents", "doc_id", "text") + [(-1, "\x0b a b\r\n\x0cc ")]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
