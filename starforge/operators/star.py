@@ -36,39 +36,37 @@ def entity_dimension(
     return keyed.select(*keys, *present, surrogate)
 
 
-def list_items(rows: DataFrame, list_column: str, name: str, keep: Sequence[str] = ()) -> DataFrame:
+def list_items(
+    rows: DataFrame, list_column: str, name: str, keep: Sequence[str] = (), outer: bool = False
+) -> DataFrame:
     """One row per distinct, stripped, non-empty item of each row's list.
 
     The list is delimited text or an array. Only an array keeps "Sam Doe, Jr." in one piece.
+    With ``outer``, a list without items gives one row with a null item.
     """
     is_array = isinstance(rows.schema[list_column].dataType, ArrayType)
     items = clean_names(list_column) if is_array else split_names(list_column)
-    return rows.select(*keep, F.explode(items).alias(name))
+    explode = F.explode_outer if outer else F.explode
+    return rows.select(*keep, explode(items).alias(name))
 
 
 def value_dimension(
-    parents: DataFrame, existing: DataFrame | None, list_column: str, name: str, surrogate: str
+    items: DataFrame, existing: DataFrame | None, name: str, surrogate: str
 ) -> DataFrame:
-    """A dimension of the names in a list column. New names are keyed in code-point order."""
-    names = list_items(parents, list_column, name).distinct()
-    return assign_keys(names, existing, [name], surrogate)
+    """A dimension of the names from :func:`list_items`. New ones are keyed in code-point order."""
+    return assign_keys(items.select(name).distinct(), existing, [name], surrogate)
 
 
 def bridge(
-    parents: DataFrame,
-    dimension: DataFrame,
-    parent_key: str,
-    list_column: str,
-    name: str,
-    surrogate: str,
+    items: DataFrame, dimension: DataFrame, parent_key: str, name: str, surrogate: str
 ) -> DataFrame:
-    """The key pairs that link each parent to the names in its list.
+    """The key pairs that link each parent to its names from :func:`list_items`.
 
     A list is deduplicated within its row, so unique parents give unique pairs without a shuffle
     for that purpose.
     """
-    items = list_items(parents, list_column, name, keep=[parent_key])
-    return lookup_join(items, dimension.select(name, surrogate), [name]).drop(name)
+    keyed = lookup_join(items, dimension.select(name, surrogate), [name])
+    return keyed.select(parent_key, surrogate)
 
 
 def event_fact(

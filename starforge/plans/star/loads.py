@@ -17,6 +17,7 @@ from starforge.operators.scd2 import IS_CURRENT, VALID_FROM
 from starforge.plans import layout
 from starforge.plans.films import FILM_ID, current_films
 from starforge.plans.quality.gate import QualityGate, utc_now
+from starforge.sources.scratch import materialize, scratch_scope
 from starforge.sources.tables import has_rows
 from starforge.sources.warehouse import Warehouse
 
@@ -41,17 +42,24 @@ class FilmList:
     dimension: str
     bridge: str
 
-    def is_in(self, films: DataFrame | None) -> bool:
-        """Whether there are films, and they have this list."""
-        return has_rows(films) and self.column in films.columns
+    def split(self, films: DataFrame | None) -> DataFrame | None:
+        """One stored row per film and name, so that dimension and bridge split the lists once.
 
-    def keyed_names(self, films: DataFrame, known_keys: DataFrame | None) -> DataFrame:
-        """One row per name in any film's list."""
-        return star.value_dimension(films, known_keys, self.column, self.name, self.surrogate)
+        None if there are no films or they lack this list, but empty if all lists are.
+        """
+        if films is None or self.column not in films.columns:
+            return None
+        keep = [FILM_KEY] if FILM_KEY in films.columns else []
+        items = materialize(star.list_items(films, self.column, self.name, keep, outer=True))
+        return items.dropna(subset=self.name) if has_rows(items) else None
+
+    def keyed_names(self, items: DataFrame, known_keys: DataFrame | None) -> DataFrame:
+        """One row per name among the items."""
+        return star.value_dimension(items, known_keys, self.name, self.surrogate)
 
-    def links(self, films: DataFrame, names: DataFrame) -> DataFrame:
-        """One row per film and name in its list."""
-        return star.bridge(films, names, FILM_KEY, self.column, self.name, self.surrogate)
+    def links(self, items: DataFrame, names: DataFrame) -> DataFrame:
+        """The keys of each item's film and name."""
+        return star.bridge(items, names, FILM_KEY, self.name, self.surrogate)
 
 
 ACTORS = FilmList("cast_members", "actor_name", "sk_actor", layout.ACTOR_DIM, layout.ACTOR_BRIDGE)
@@ -142,25 +150,27 @@ class StarLoader:
     def load_lists(self, films: DataFrame | None) -> None:
         """Load the dimensions and bridges of actors and genres."""
         for film_list in (ACTORS, GENRES):
-            self.load_bridge(film_list, films, self.load_names(film_list, films))
+            with scratch_scope():
+                items = film_list.split(films)
+                self.load_bridge(film_list, items, self.load_names(film_list, items))
 
-    def load_names(self, film_list: FilmList, films: DataFrame | None) -> DataFrame | None:
-        """Load the actor or genre dimension."""
-        if not film_list.is_in(films):
+    def load_names(self, film_list: FilmList, items: DataFrame | None) -> DataFrame | None:
+        """Load the actor or genre dimension from the films' split lists."""
+        if items is None:
             return None
         table = self.warehouse.table(film_list.dimension)
-        table.replace(film_list.keyed_names(films, table.find()))
+        table.replace(film_list.keyed_names(items, table.find()))
         return table.read()
 
     def load_bridge(
-        self, film_list: FilmList, films: DataFrame | None, names: DataFrame | None
+        self, film_list: FilmList, items: DataFrame | None, names: DataFrame | None
     ) -> DataFrame | None:
         """Load the actor or genre bridge, checking that no pair comes twice."""
-        if names is None or not film_list.is_in(films):
+        if items is None or names is None:
             return None
         return self._gate("bridges").publish(
             self.warehouse.table(film_list.bridge),
-            film_list.links(films, names),
+            film_list.links(items, names),
             lambda rows: [checks.duplicate_rows(rows)],
         )
 

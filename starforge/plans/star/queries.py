@@ -22,7 +22,6 @@ from starforge.plans.star.loads import (
     import_keys,
     keyed_films,
 )
-from starforge.sources.scratch import materialize
 from starforge.sources.tables import find_table, or_empty, read_table, table_path
 from starforge.sources.warehouse import Warehouse
 
@@ -39,19 +38,17 @@ def _loader(spark: SparkSession, data_dir: str, *dimensions: str) -> StarLoader:
 
 def _load_names(spark: SparkSession, data_dir: str, film_list: FilmList) -> DataFrame:
     history = find_table(spark, data_dir, "release_history")
-    films = None if history is None else current_films(history)
-    stored = _loader(spark, data_dir, film_list.dimension).load_names(film_list, films)
+    items = None if history is None else film_list.split(current_films(history))
+    stored = _loader(spark, data_dir, film_list.dimension).load_names(film_list, items)
     return or_empty(spark, stored, f"{film_list.name} string, {film_list.surrogate} bigint")
 
 
 def _load_bridge(spark: SparkSession, data_dir: str, film_list: FilmList) -> DataFrame:
     history = find_table(spark, data_dir, "release_history")
-    films = keyed_films(history, read_table(spark, data_dir, "film_keys"))
-    if films is not None:
-        films = materialize(films.drop(*set(FILM_ATTRIBUTES) - {film_list.column}))
+    items = film_list.split(keyed_films(history, read_table(spark, data_dir, "film_keys")))
     known_names = read_table(spark, data_dir, KEY_TABLES[film_list.dimension])
-    names = film_list.keyed_names(films, known_names) if film_list.is_in(films) else None
-    stored = _loader(spark, data_dir).load_bridge(film_list, films, names)
+    names = None if items is None else film_list.keyed_names(items, known_names)
+    stored = _loader(spark, data_dir).load_bridge(film_list, items, names)
     return or_empty(spark, stored, f"{FILM_KEY} bigint, {film_list.surrogate} bigint")
 
 

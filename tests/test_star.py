@@ -49,13 +49,22 @@ def test_loads_skip_missing_and_empty_input(spark, warehouse):
     assert stored_films(warehouse) is None
     history = history_of(spark, [listing("f", jan(9))])
     for no_films in (None, history.limit(0)):
-        assert loader.load_names(ACTORS, no_films) is None
-        assert loader.load_bridge(ACTORS, no_films, names=history) is None
+        assert loader.load_names(ACTORS, ACTORS.split(no_films)) is None
+        assert loader.load_bridge(ACTORS, ACTORS.split(no_films), names=history) is None
         assert loader.load_fact(history, no_films) is None
     assert write_upcoming_report(warehouse, jan(1)) is None
     assert warehouse.table(layout.FILM_DIM).read().collect() == [("f", 1)]
 
 
+def test_films_that_lose_all_their_actors_empty_the_dimension_and_the_bridge(spark, warehouse):
+    for cast, names, links in [("Ann, Ann ", [("Ann", 1)], [(7, 1)]), (None, [], [])]:
+        films = small_table(spark, [(7, cast)], "sk_film_release bigint, cast_members string")
+        StarLoader(warehouse).load_lists(films)
+        assert warehouse.table(layout.ACTOR_DIM).read().collect() == names
+        assert warehouse.table(layout.ACTOR_BRIDGE).read().collect() == links
+    assert not warehouse.table(layout.GENRE_DIM).exists()
+
+
 def test_attributes_that_the_history_lacks_are_left_out(spark, warehouse):
     history = history_of(spark, [listing("f", jan(9))]).drop("poster_url", "cast_members")
     films = StarLoader(warehouse).load_films(history)
