@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup_join, never_broadcast, tiled_join
@@ -15,18 +15,22 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces one code point. Deleting it from the longer text gives
     the shorter, and deleting a replaced one from both makes them equal. So texts are joined on
     what a deletion leaves, and every match is a result: the work follows the size of the output.
+    Texts that differ only at one position are counted first, and paired in tiles if they are many.
     """
     text = F.col("text")
     positions = F.when(text != "", F.sequence(F.lit(1), F.length(text)))
     deletions = texts.select("text", F.explode(positions).alias("position")).withColumn(
         "rest", F.overlay(text, F.lit(""), "position", 1)
     )
-    longer = never_broadcast(deletions.withColumnRenamed("text", "text_b"))
-    replaced = (
-        deletions.withColumnRenamed("text", "text_a")
-        .join(longer, ["position", "rest"])
-        .where(F.col("text_a") < F.col("text_b"))
+    # A gap has at most one text per code point, which bounds its window.
+    shared_gaps = materialize(
+        deletions.select("text", F.concat_ws(" ", "position", "rest").alias("gap"))
+        .withColumn("texts", F.count("*").over(Window.partitionBy("gap")))
+        .where(F.col("texts") > 1)
     )
+    sides = (shared_gaps.withColumnRenamed("text", side) for side in ("text_a", "text_b"))
+    replaced = tiled_join(*sides, "gap", size="texts").where(F.col("text_a") < F.col("text_b"))
+    longer = never_broadcast(deletions.withColumnRenamed("text", "text_b"))
     inserted = texts.select(text.alias("text_a")).join(longer, F.col("text_a") == F.col("rest"))
     pair = ["text_a", "text_b"]
     return replaced.select(pair).union(inserted.select(pair).distinct())

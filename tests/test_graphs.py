@@ -61,6 +61,12 @@ def test_one_edit_pairs_are_exactly_those_of_a_full_comparison(spark):
     assert_same_rows(map(sorted, pairs.collect()), expected)
 
 
+def test_one_edit_pairs_of_a_family_that_spans_several_tiles(spark):
+    texts = [f"Li {chr(code)}" for code in range(0x4E00, 0x4E00 + 300)]
+    pairs = one_edit_pairs(small_table(spark, [(text,) for text in texts], "text string"))
+    assert sorted(pairs.collect()) == list(combinations(texts, 2))
+
+
 def test_similar_sets_are_exactly_those_of_a_full_comparison(spark, many_partitions):
     dice = random.Random(2)
     sets = [set(dice.sample(range(11), dice.randint(1, 10))) for _ in range(250)]
