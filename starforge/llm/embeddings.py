@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrays import offsets, spanning_links
 from starforge.llm.columns import column
-from starforge.llm.quantizer import BLOCK_ROWS, SLACK, Quantizer
+from starforge.llm.quantizer import BLOCK_ROWS, ROWS_PER_CENTROID, SLACK, Quantizer
 from starforge.llm.tiles import TILE, in_tiles
 from starforge.operators.graph import connected_components
 from starforge.operators.joins import lookup_join
 from starforge.sources.scratch import materialize
 
 TILE_ROWS = 1024
-SAMPLE_ROWS_PER_LIST = 8
+# Lists grow with the root of the table up to this mean length; from there on they only multiply.
+LIST_ROWS = 1024
 # The difference of two near copies points in a random direction. Lists are probed up to this many
 # standard deviations of its component across their border, and at least this share of its length.
 PROBE_DEVIATIONS = 2.0
@@ -115,8 +116,8 @@ def _search(distinct: DataFrame, min_cosine, reach, subspaces, sample_rows, tile
     radius = math.sqrt(max(2 - 2 * min_cosine, 0))
     count = distinct.count()
     sample = _sample(distinct, count, sample_rows)
-    lists = math.ceil(min(2 * math.sqrt(count + 1), len(sample) / SAMPLE_ROWS_PER_LIST))
-    quantizer = Quantizer.fit(sample, lists, subspaces, spacing=radius)
+    list_rows = min(max(math.sqrt(count) / 2, ROWS_PER_CENTROID), LIST_ROWS)
+    quantizer = Quantizer.fit(sample, math.ceil(count / list_rows) or 1, subspaces, spacing=radius)
     if reach is None:
         reach = min(max(PROBE_DEVIATIONS / math.sqrt(sample.shape[1]), MIN_PROBE_REACH), 1)
 
@@ -159,10 +160,10 @@ def _encode(quantizer: Quantizer, reach: float, rows: Iterator[pa.RecordBatch])
             for start in range(0, len(alike), BLOCK_ROWS):
                 block = alike.slice(start, BLOCK_ROWS)
                 points = quantizer.project(_unit(_matrix(block["vector"])))
-                homes, probed = quantizer.probes(points, reach)
+                homes, places, probed = quantizer.probes(points, reach)
                 codes, errors = quantizer.encode(points, homes)
-                counts = probed.sum(axis=1)
-                lists = np.insert(np.nonzero(probed)[1], offsets(counts)[:-1], homes)
+                counts = np.bincount(places)
+                lists = np.insert(probed, offsets(counts)[:-1], homes)
                 lists = pa.ListArray.from_arrays(offsets(counts + 1), lists)
                 yield (
                     block.append_column("lists", lists)

@@ -7,54 +7,70 @@ import numpy as np
 
 CODEWORDS = 256
 KMEANS_STEPS = 8
+ROWS_PER_CENTROID = 8
 BLOCK_ROWS = 512
 # Covers the rounding of single-precision distances.
 SLACK = 2e-3
 
 
 class Quantizer(NamedTuple):
-    """Coarse ``centroids``, one per list, and for each subspace a codebook of residuals."""
+    """Coarse centroids in ``levels``, and for each subspace a codebook of residuals.
 
-    centroids: np.ndarray
+    Each level divides what the levels before it leave of a vector. A list takes one centroid of
+    every level, so a few thousand centroids make millions of lists.
+    """
+
+    levels: tuple[np.ndarray, ...]
     codebooks: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, subspaces: int, spacing: float) -> "Quantizer":
-        """Centroids stay ``spacing`` apart, so that a heap of near copies is not cut into lists."""
+        """About so many ``lists``, in as few levels as the sample has rows for.
+
+        A heap of near copies, within ``spacing`` of each other, is not cut into lists.
+        """
         subspaces = min(subspaces, sample.shape[1])
-        sample = _resized(sample, math.ceil(sample.shape[1] / subspaces) * subspaces)
-        centroids = _kmeans(sample, lists)
-        kept = np.ones(len(centroids), bool)
-        for index, centroid in enumerate(centroids):
-            if kept[index]:
-                later = slice(index + 1, None)
-                kept[later] &= _squared(centroid[None], centroids[later])[0] > spacing**2
-        centroids = centroids[kept]
-        residuals = sample - centroids[_nearest(sample, centroids)]
+        residuals = _resized(sample, math.ceil(sample.shape[1] / subspaces) * subspaces)
+        widest = max(math.ceil(len(sample) / ROWS_PER_CENTROID), 2)
+        depth = max(math.ceil(math.log(lists, widest)), 1)
+        levels = []
+        for _ in range(depth):
+            levels.append(centroids := _level(residuals, math.ceil(lists ** (1 / depth)), spacing))
+            residuals = residuals - centroids[_nearest(residuals, centroids)]
         parts = np.split(residuals[: 32 * CODEWORDS], subspaces, axis=1)
-        return cls(centroids, np.stack([_kmeans(part, CODEWORDS) for part in parts]))
+        return cls(tuple(levels), np.stack([_kmeans(part, CODEWORDS) for part in parts]))
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """Pad or cut vectors to the index's width. Neither lengthens a distance."""
-        return _resized(vectors, self.centroids.shape[1])
-
-    def probes(self, points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's own list, and a mask of the lists whose border it is within reach of."""
-        distances = _squared(points, self.centroids)
-        homes = distances.argmin(axis=1)
-        gaps = np.sqrt(_squared(self.centroids[homes], self.centroids))
-        return homes, distances - distances.min(axis=1)[:, None] <= 2 * gaps * (reach + SLACK)
+        return _resized(vectors, self.levels[0].shape[1])
+
+    def probes(self, points: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
+        """Each point's own list; then, by point, its place and each list within reach of it."""
+        places, lists = np.arange(len(points)), np.zeros(len(points), np.int64)
+        residuals, own = points, np.ones(len(points), bool)
+        for centroids in self.levels:
+            nearest, rows, chosen = _within_reach(residuals, centroids, reach)
+            own = own[rows] & (chosen == nearest[rows])
+            places, lists = places[rows], lists[rows] * len(centroids) + chosen
+            if centroids is not self.levels[-1]:
+                residuals = residuals[rows] - centroids[chosen]
+        return lists[own], places, lists
+
+    def centres(self, lists: np.ndarray | int) -> np.ndarray:
+        """The sum of each list's centroids."""
+        choices = np.unravel_index(lists, [len(centroids) for centroids in self.levels])
+        return sum(centroids[chosen] for centroids, chosen in zip(self.levels, choices))
 
     def encode(self, points: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One byte per subspace for each residual, and how far the code is from the point."""
-        parts = np.split(points - self.centroids[homes], len(self.codebooks), axis=1)
+        parts = np.split(points - self.centres(homes), len(self.codebooks), axis=1)
         codes = [_nearest(part, book) for part, book in zip(parts, self.codebooks)]
         misses = [part - book[code] for part, book, code in zip(parts, self.codebooks, codes)]
         return np.column_stack(codes).astype(np.uint8), np.linalg.norm(np.hstack(misses), axis=1)
 
     def distances(self, points: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
         """From each exact point to each code of a list, by one table entry per subspace."""
-        parts = np.split(points - self.centroids[home], len(self.codebooks), axis=1)
+        parts = np.split(points - self.centres(home), len(self.codebooks), axis=1)
         tables = (_squared(part, book) for part, book in zip(parts, self.codebooks))
         return np.sqrt(sum(table[:, code] for table, code in zip(tables, codes.T)))
 
@@ -78,6 +94,33 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ centres.T - halves).argmax(axis=1) for block in blocks])
 
 
+def _within_reach(points: np.ndarray, centres: np.ndarray, reach: float) -> list[np.ndarray]:
+    """Each point's nearest centre, and the pairs of a point and a centre whose border is near."""
+    found = []
+    for start in range(0, len(points), BLOCK_ROWS):
+        distances = _squared(points[start : start + BLOCK_ROWS], centres)
+        nearest = distances.argmin(axis=1)
+        gaps = np.sqrt(_squared(centres[nearest], centres))
+        near = distances - distances.min(axis=1)[:, None] <= 2 * gaps * (reach + SLACK)
+        rows, chosen = np.nonzero(near)
+        found.append((nearest, start + rows, chosen))
+    return [np.concatenate(values) for values in zip(*found)]
+
+
+def _level(points: np.ndarray, count: int, spacing: float) -> np.ndarray:
+    """Up to ``count`` centroids, with only one of those that lie together in a heap of points."""
+    centroids = _kmeans(points, count)
+    # In many dimensions all centroids are close to each other, but far from any point. They stay.
+    in_heap = np.linalg.norm(centroids - points[_nearest(centroids, points)], axis=1) <= spacing
+    kept = np.ones(len(centroids), bool)
+    for index in np.flatnonzero(in_heap):
+        if kept[index]:
+            later = slice(index + 1, None)
+            gaps = _squared(centroids[index, None], centroids[later])[0]
+            kept[later] &= (gaps > spacing**2) | ~in_heap[later]
+    return centroids[kept]
+
+
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     """Lloyd's steps from the first points, which must be in random order."""
     centres = points[:count].copy()

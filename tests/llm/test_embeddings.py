@@ -49,13 +49,39 @@ def test_table_distances_are_off_by_no_more_than_the_code():
     assert errors.mean() < exact.mean() / 3
 
 
-@pytest.mark.parametrize("tile_rows", [1024, 40])
-def test_full_probing_equals_brute_force(spark, tile_rows):
+def on_sphere(points):
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def test_wide_vectors_are_spread_over_lists_but_a_heap_is_not():
+    rng = np.random.default_rng(2)
+    scattered = on_sphere(rng.normal(size=(6000, 768)))
+    heap = on_sphere(scattered[0] + rng.normal(size=(2000, 768)) / 500)
+    sample = rng.permutation(np.vstack([scattered, heap]))
+    quantizer = Quantizer.fit(sample, lists=40, subspaces=2, spacing=0.2)
+    spread, heaped = (quantizer.probes(quantizer.project(p), 0)[0] for p in (scattered, heap))
+    assert np.bincount(spread).max() < len(scattered) / 10
+    assert len(set(heaped)) == 1
+
+
+def test_lists_outnumber_the_sample_and_still_bring_near_copies_together():
+    rng = np.random.default_rng(3)
+    points = on_sphere(rng.normal(size=(20_000, 64)))
+    twins = on_sphere(points + 0.2 * on_sphere(rng.normal(size=points.shape)))
+    quantizer = Quantizer.fit(points[:800], lists=4000, subspaces=2, spacing=0.2)
+    homes, places, probed = quantizer.probes(quantizer.project(points), reach=0.05)
+    assert len(set(homes)) > 3000
+    compared = np.bincount(homes, minlength=probed.max() + 1)[probed].sum()
+    assert compared < len(points) ** 2 / 100
+    twin_homes = quantizer.probes(quantizer.project(twins), reach=0)[0]
+    assert np.sum(twin_homes[places] == probed) > 0.98 * len(points)
+
+
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 40}, {"sample_rows": 64}], ids=str)
+def test_full_probing_equals_brute_force(spark, options):
     rows = planted(pairs=60, heap=200)
     table = small_table(spark, rows, VECTORS)
-    assert bag(near_duplicate_vectors(table, probe_reach=1, tile_rows=tile_rows)) == brute_force(
-        rows
-    )
+    assert bag(near_duplicate_vectors(table, probe_reach=1, **options)) == brute_force(rows)
 
 
 def test_default_probing_recalls_pairs_right_at_the_threshold(spark):
