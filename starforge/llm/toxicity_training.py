@@ -22,7 +22,6 @@ STEM_LETTERS = range(4, 10)
 MIN_EXAMPLES = 3
 MIN_PRECISION = 0.5
 MIN_SURPRISE = 6.0
-MAX_CANDIDATES = 5000
 # A term must explain this many toxic examples that the terms before it leave unexplained.
 MIN_GAIN = 1.5
 EXPLAINED_BY_TERM = 0.5
@@ -34,13 +33,15 @@ def fit_toxicity_model(
     labels: DataFrame,
     seed_terms: Iterable[str] = (),
     max_examples: int = 20_000,
+    max_terms: int = 5000,
     text_col: str = "text",
     id_col: str = "doc_id",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Fit a model on at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    The lexicon is ``seed_terms`` and the words and stems that best explain the toxic examples.
+    The lexicon is ``seed_terms`` and, of the ``max_terms`` most telling words and stems, those
+    that best explain the toxic examples. These two bounds limit all that leaves the executors.
     The examples then tell how far to trust each term and its misspellings, and how to weigh the
     hits in a text. Copies of a text count once, so that their wording is not taken for abuse.
 
@@ -69,32 +70,36 @@ def fit_toxicity_model(
         total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if toxic in (0, total):
             return seeded
-        terms = [*seeded.strengths, *_telling_terms(examples, toxic / total)]
+        terms = [*seeded.strengths, *_telling_terms(examples, toxic / total, max_terms)]
         model = _with_strengths(examples, ToxicityModel.from_terms(terms))
         return replace(model, weights=_fit_weights(examples, model))
 
 
-def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
+def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
     """A greedy cover of the toxic examples, which passes over words that only accompany abuse."""
-    terms = text_udf(_possible_terms, "array<string>")("text").alias("terms")
+    words = text_udf(_distinct_words, "array<string>")("text").alias("words")
     precision = F.col("toxic") / F.col("seen")
     surprise = F.col("toxic") * F.log(precision / base_rate) + F.coalesce(
         (F.col("seen") - F.col("toxic")) * F.log((1 - precision) / (1 - base_rate)), F.lit(0)
     )
     candidates = (
-        examples.select("toxic", terms)
-        .select("toxic", F.explode("terms").alias("term"))
-        .groupBy("term")
+        examples.select("toxic", words)
+        .select("toxic", F.explode("words").alias("word"))
+        .groupBy("word")
         .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("seen"))
+        .transform(_with_terms)
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
         .where((precision >= MIN_PRECISION) & (precision > base_rate) & (surprise >= MIN_SURPRISE))
         .orderBy(surprise.desc(), "term")
-        .limit(MAX_CANDIDATES)
+        .limit(max_terms)
         .select("term", precision.alias("precision"))
     )
     found = (
         examples.where("toxic")
-        .select(F.xxhash64("text").alias("example"), terms)
-        .select("example", F.explode("terms").alias("term"))
+        .select(F.xxhash64("text").alias("example"), words)
+        .select("example", F.explode("words").alias("word"))
+        .transform(_with_terms)
         .join(F.broadcast(candidates), "term")
         .groupBy("term", "precision")
         .agg(F.sort_array(F.collect_set("example")).alias("examples"))
@@ -124,12 +129,21 @@ def _related(term: str, other: str) -> bool:
     return term == other or (a != term and b.startswith(a)) or (b != other and a.startswith(b))
 
 
-def _possible_terms(texts: list[bytes]) -> Iterator[list[str]]:
-    """A stem comes once for each word that it begins, so a family shows in few examples."""
+def _distinct_words(texts: list[bytes]) -> Iterator[list[str]]:
     for text in texts:
-        words = [word for word in set(tokens_of(text)) if len(word) in WORD_LETTERS]
-        stems = (word[:size] for size in STEM_LETTERS for word in words if len(word) > size)
-        yield words + [stem + STEM for stem in stems]
+        yield [word for word in set(tokens_of(text)) if len(word) in WORD_LETTERS]
+
+
+def _with_terms(words: DataFrame) -> DataFrame:
+    """Repeat each row with a ``term`` for its ``word`` and for each stem of that word.
+
+    A stem so counts once for each word that it begins, and a family shows in few examples.
+    """
+    stems = (
+        F.when(F.length("word") > size, F.concat(F.substring("word", 1, size), F.lit(STEM)))
+        for size in STEM_LETTERS
+    )
+    return words.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
 
 
 def _with_strengths(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
