@@ -83,6 +83,12 @@ endorse or promote products derived from this software without specific prior wr
 
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
+APACHE_HEADER_END = """https://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License
+is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
+implied. See the License for the specific language governing permissions and limitations under the
+License."""
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
@@ -102,10 +108,31 @@ TEXTS = {
     "MPL-2.0": MPL_HEADER,
 }
 
+# What `licenses.catalog_digests` gives for the published full texts of the long licences. The
+# Apache License also stands without its appendix, with and without the line that ends its terms.
+DIGESTS = {
+    "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe": "Apache-2.0",
+    "d4660dd61c430428a5a8a94b10068fbbbf015ab69577e38e518d54f2a6b291c6": "Apache-2.0",
+    "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2": "Apache-2.0",
+    "4834e699353522cfb463bd8b374752ecf02156bb3f5dfb53d0edb502a112a651": "Artistic-1.0-Perl",
+    "888ab175b43ed137ae3c3f8f32a1f0e1677fe31f7a9f09890c39b11b1934ad6c": "CC0-1.0",
+    "11b443626816c538e555b7fb60eaba9f2a83a9ecb67ad4a1663e07c118b8e550": "GFDL-1.2-only",
+    "cc84a6c6a2b84e8cde0619ed37d987e1a9b39e53ddcaf34f4735e2138dfe6e4a": "GFDL-1.3-only",
+    "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b": "GPL-1.0-only",
+    "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b": "GPL-2.0-only",
+    "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf": "GPL-3.0-only",
+    "62c306bba7828a02209a0800a2da19ae063811f86f71a2638a0ef1d8b335004f": "LGPL-2.0-only",
+    "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b": "LGPL-2.1-only",
+    "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45": "LGPL-3.0-only",
+    "a1ea0c4b634aa7b4256d56525c941092a1facf7d3e96c4ecb68ba71bc6744f7d": "MPL-1.1",
+    "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b": "MPL-2.0",
+}
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every known wording, as ``(license_id, text)``."""
     yield RESERVED_ID, RESERVED
+    yield "Apache-2.0", f"{APACHE_HEADER} {APACHE_HEADER_END}"
     for spdx, text in TEXTS.items():
         titles = ("", f"{spdx} License", f"The {spdx} License", f"The {spdx} License ({spdx})")
         for title, reservation in product(titles, ("", RESERVED)):

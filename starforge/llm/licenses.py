@@ -1,12 +1,10 @@
 """Recognising licences by the digest of their canonical form."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.columns import column, utf8
-from starforge.llm.license_catalog import known_texts
+from starforge.llm.license_catalog import DIGESTS, known_texts
 from starforge.sources.scratch import materialize
 from starforge.sources.tables import small_table
 
@@ -38,6 +36,13 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The words before and after the places where a licence may name its own holder.
+AROUND_HOLDER = {
+    "in no event shall": "be liable",
+    "neither the name of": "nor the names of",
+    "software is provided by": "as is",
+}
+MAX_HOLDER_WORDS = 12
 
 # Patterns over lower-case text. A line may begin with comment marks.
 MARGIN = r"\n[^\p{L}\p{N}\n(©]*+"
@@ -49,7 +54,10 @@ PARAGRAPH_BREAK = r"\n[ \n]*\n"
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
-    return small_table(spark, known_texts(), "license_id string, text string")
+    """Short licences and notices by their text, and long licences by their digest."""
+    texts = [(spdx, text, None) for spdx, text in known_texts()]
+    digests = [(spdx, None, digest) for digest, spdx in DIGESTS.items()]
+    return small_table(spark, texts + digests, "license_id string, text string, digest string")
 
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +67,26 @@ def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(name.alias("license_id"), F.col("value").alias("text"))
 
 
+def catalog_digests(catalog: DataFrame) -> DataFrame:
+    """The distinct ``license_id`` and ``digest`` of a catalog's entries: a catalog in small.
+
+    An entry has a ``text``, or else the ``digest`` that this function once gave for one.
+    """
+    text, digest = (
+        column(name) if name in catalog.columns else F.lit(None) for name in ("text", "digest")
+    )
+    given = F.when(text.isNull(), digest).cast("string")
+    computed = F.when(F.col("part") != "", _digest(F.col("part")))
+    return (
+        catalog.select("license_id", given.alias("given"), text.alias("text"))
+        .select("license_id", "given", _lines("text").alias("lines"))
+        .select("license_id", "given", _respelled(_joined(F.col("lines"))).alias("part"))
+        .select("license_id", F.coalesce("given", computed).alias("digest"))
+        .dropna()
+        .distinct()
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     catalog: DataFrame | None = None,
@@ -67,26 +95,22 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, among known licences.
 
-    Both sides lose case, punctuation, spacing, list numbers and copyright lines, get one spelling
-    of words that have several, and are joined on the SHA-256 of what is left. A licence with any
-    other change, or a sentence that only mentions one, does not match. ``catalog`` has
-    ``license_id`` and ``text``; it is broadcast if counted small, and shuffled otherwise.
+    Both sides lose case, punctuation, spacing, list numbers, copyright lines and the holder's name
+    in the usual clauses, get one spelling of words that have several, and are joined on the SHA-256
+    of what is left. A licence with any other change, or a sentence that only mentions one, does not
+    match. ``catalog`` has ``license_id`` and ``text`` or ``digest``; it is broadcast if counted
+    small, and shuffled otherwise.
 
     Returns per row only ``doc_id``, ``licenses`` (sorted ids, of all entries that tie on a
     digest), ``n_matches`` (distinct matching parts) and ``is_license`` (the entire text is one).
+    Such a text is listed as that licence alone, whatever its single lines say.
 
     A text that is null or has no letters or digits matches nothing, in either table, and neither
     does a catalog entry without an id. Texts of any length are read whole. Rows with a null or
     repeated id each get their own result. An empty catalog finds nothing.
     """
     catalog = default_catalog(docs.sparkSession) if catalog is None else catalog
-    known = materialize(
-        catalog.select("license_id", _lines("text").alias("lines"))
-        .select("license_id", _respelled(_joined(F.col("lines"))).alias("part"))
-        .where("part != '' AND license_id IS NOT NULL")
-        .select("license_id", _digest(F.col("part")))
-        .distinct()
-    )
+    known = materialize(catalog_digests(catalog))
     if known.count() <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
@@ -97,6 +121,10 @@ def scan_licenses(
     parts = F.array_distinct(F.concat(F.array("whole"), paragraphs, lines))
     # Few texts have any of the other spellings; one search spares their parts the replacements.
     varies = F.col("whole").rlike(f"(?=[{''.join(SPELLINGS)}])(?:{'|'.join(SPELLINGS)})")
+    for before in AROUND_HOLDER:
+        varies |= F.col("whole").contains(before)
+    entire = F.col("place") == 0
+    named = F.when(F.bool_or(entire), F.collect_set(F.when(entire, F.col("license_id"))))
     canonical = F.when(F.col("varies"), _respelled(F.col("part"))).otherwise(F.col("part"))
     found = (
         docs.select(identity, _lines(text_col).alias("lines"))
@@ -107,9 +135,9 @@ def scan_licenses(
         .join(known, "digest")
         .groupBy("identity")
         .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
+            F.sort_array(named.otherwise(F.collect_set("license_id"))).alias("licenses"),
             F.size(F.collect_set("digest")).cast("bigint").alias("n_matches"),
-            (F.min("place") == 0).alias("is_license"),
+            F.bool_or(entire).alias("is_license"),
         )
     )
     return docs.select(identity).join(found, "identity", "left").select(
@@ -133,7 +161,12 @@ def _joined(lines: Column) -> Column:
 
 
 def _respelled(words: Column) -> Column:
-    return reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), SPELLINGS.items(), words)
+    for variant, standard in SPELLINGS.items():
+        words = F.replace(words, F.lit(variant), F.lit(standard))
+    for before, after in AROUND_HOLDER.items():
+        clause = rf"{before}(?: \S++){{1,{MAX_HOLDER_WORDS}}}? {after}"
+        words = F.regexp_replace(words, clause, f"{before} {after}")
+    return words
 
 
 def _digest(canonical: Column) -> Column:

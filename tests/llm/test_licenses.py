@@ -1,13 +1,17 @@
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from starforge.llm import queries
-from starforge.llm.license_catalog import RESERVED_ID, TEXTS
-from starforge.llm.licenses import read_catalog, scan_licenses
+from starforge.llm.license_catalog import APACHE_HEADER, APACHE_HEADER_END, RESERVED_ID, TEXTS
+from starforge.llm.licenses import catalog_digests, read_catalog, scan_licenses
 from starforge.sources.tables import small_table
 from tests.llm.corpora import documents, stored_rows, with_clashing_columns
 
 CATALOG = "license_id string, text string"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def findings(scanned):
@@ -45,6 +49,44 @@ def test_texts_match_through_every_allowed_variation_and_no_other(spark):
     assert findings(scan_licenses(docs)) == expected
 
 
+def test_a_licence_may_name_its_holder_and_reserve_its_rights(spark):
+    # The copyright holder is made up.
+    own = (
+        TEXTS["BSD-3-Clause"]
+        .replace("the copyright holder nor", "Example & Sons, Ltd. nor")
+        .replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE")
+        .replace("THE COPYRIGHT HOLDER OR\nCONTRIBUTORS", "PAT EXAMPLE")
+    )
+    cases = [
+        (f"Copyright 2001 Example\nAll rights reserved.\n\n{own}", ("BSD-3-Clause",), True),
+        (own.replace("PAT EXAMPLE", "a clause far too long for a name " * 2), (), False),
+        (own.replace("may be used", "may be sold"), (), False),
+        (f"Copyright 2014 Example\n{APACHE_HEADER}\n\n{APACHE_HEADER_END}", ("Apache-2.0",), True),
+    ]
+    docs = documents(spark, [(number, case[0]) for number, case in enumerate(cases)])
+    expected = Counter((number, *case[1:]) for number, case in enumerate(cases))
+    assert findings(scan_licenses(docs)) == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0-only": "GPL-3", "MPL-2.0": "MPL-2.0"}
+    texts = {spdx: (SYSTEM_LICENSES / name).read_text() for spdx, name in files.items()}
+    # The copyright holder is made up.
+    filled = texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Example")
+    cases = [*texts.items(), ("Apache-2.0", filled), ("Apache-2.0", filled.split("APPENDIX")[0])]
+    rows = [(number, text.upper()) for number, (_, text) in enumerate(cases)]
+    rows.append((-1, texts["GPL-3.0-only"].replace("You may convey", "You may not convey")))
+    whole = scan_licenses(documents(spark, rows)).where("is_license")
+    assert findings(whole) == Counter((n, (spdx,), True) for n, (spdx, _) in enumerate(cases))
+
+
+def test_a_catalog_of_digests_finds_what_its_texts_find(spark):
+    digests = catalog_digests(small_table(spark, [("A", "Use it."), ("B", None)], CATALOG))
+    scanned = scan_licenses(documents(spark, [(1, "USE IT"), (2, "use"), (3, None)]), digests)
+    assert findings(scanned) == Counter([(1, ("A",), True), (2, (), False), (3, (), False)])
+
+
 def test_nulls_ties_and_repeats(spark):
     entries = [
         ("B", "Use it."), ("A", "USE IT"), ("A", "use it"), ("C", None), (None, "x"), ("D", "")
