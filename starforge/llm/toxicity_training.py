@@ -6,13 +6,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starforge.llm.columns import column, utf8
 from starforge.llm.lexicon import STEM
 from starforge.llm.texts import text_udf
 from starforge.llm.toxicity import DEFAULT_STRENGTHS, DEFAULT_WEIGHTS, ToxicityModel, tokens_of
+from starforge.operators.joins import lookup_join
 from starforge.sources.scratch import materialize, scratch_scope
 
 WORD_LETTERS = range(3, 41)
@@ -25,6 +27,8 @@ MIN_SURPRISE = 6.0
 # A term must explain this many toxic examples that the terms before it leave unexplained.
 MIN_GAIN = 1.5
 EXPLAINED_BY_TERM = 0.5
+# Candidates are fetched so many at a time. This bounds memory and has no effect on the lexicon.
+TERMS_PER_PASS = 2000
 NEWTON_STEPS = 50
 
 
@@ -33,17 +37,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     seed_terms: Iterable[str] = (),
     max_examples: int = 20_000,
-    max_terms: int = 5000,
     text_col: str = "text",
     id_col: str = "doc_id",
     label_col: str = "toxic",
 ) -> ToxicityModel:
     """Fit a model on at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    The lexicon is ``seed_terms`` and, of the ``max_terms`` most telling words and stems, those
-    that best explain the toxic examples. These two bounds limit all that leaves the executors.
-    The examples then tell how far to trust each term and its misspellings, and how to weigh the
-    hits in a text. Copies of a text count once, so that their wording is not taken for abuse.
+    The lexicon is ``seed_terms`` and, of all telling words and stems, those that best explain the
+    toxic examples. The examples then tell how far to trust each term and its misspellings, and how
+    to weigh the hits in a text. Copies of a text count once, so that their wording is not taken
+    for abuse.
 
     Labels that are null, or whose id is null or unknown, are ignored. Where labels of an id or a
     text disagree, toxic wins. Without both kinds of example the model is that of the seed terms.
@@ -70,19 +73,19 @@ def fit_toxicity_model(
         total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
         if toxic in (0, total):
             return seeded
-        terms = [*seeded.strengths, *_telling_terms(examples, toxic / total, max_terms)]
+        terms = [*seeded.strengths, *_telling_terms(examples, toxic / total)]
         model = _with_strengths(examples, ToxicityModel.from_terms(terms))
         return replace(model, weights=_fit_weights(examples, model))
 
 
-def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, base_rate: float) -> list[str]:
     """A greedy cover of the toxic examples, which passes over words that only accompany abuse."""
     words = text_udf(_distinct_words, "array<string>")("text").alias("words")
     precision = F.col("toxic") / F.col("seen")
     surprise = F.col("toxic") * F.log(precision / base_rate) + F.coalesce(
         (F.col("seen") - F.col("toxic")) * F.log((1 - precision) / (1 - base_rate)), F.lit(0)
     )
-    candidates = (
+    candidates = materialize(
         examples.select("toxic", words)
         .select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
@@ -91,42 +94,77 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
         .where((precision >= MIN_PRECISION) & (precision > base_rate) & (surprise >= MIN_SURPRISE))
-        .orderBy(surprise.desc(), "term")
-        .limit(max_terms)
         .select("term", precision.alias("precision"))
     )
-    found = (
-        examples.where("toxic")
-        .select(F.xxhash64("text").alias("example"), words)
+    toxic = examples.where("toxic").withColumn("example", F.xxhash64("text"))
+    found = materialize(
+        toxic.select("example", words)
         .select("example", F.explode("words").alias("word"))
         .transform(_with_terms)
-        .join(F.broadcast(candidates), "term")
+        .transform(lookup_join, candidates, ["term"])
         .groupBy("term", "precision")
         .agg(F.sort_array(F.collect_set("example")).alias("examples"))
         .where(F.size("examples") >= MIN_EXAMPLES)
-        .collect()
     )
-    if not found:
-        return []
-    # Of terms that explain equally much, the longest is the safest.
-    found.sort(key=lambda row: (-len(row.term.removesuffix(STEM)), row.term))
-    precisions = np.array([row.precision for row in found])
-    holders = np.repeat(np.arange(len(found)), [len(row.examples) for row in found])
-    _, members = np.unique(np.concatenate([row.examples for row in found]), return_inverse=True)
-    unexplained, chosen = np.ones(members.max() + 1), []
-    while True:
-        gains = np.bincount(holders, unexplained[members]) * precisions
-        if gains[best := gains.argmax()] < MIN_GAIN:
-            return chosen
-        chosen.append(term := found[best].term)
-        unexplained[members[holders == best]] *= 1 - EXPLAINED_BY_TERM * precisions[best]
-        # A stem and the words that it begins would explain the same examples twice.
-        precisions[[_related(row.term, term) for row in found]] = 0
-
-
-def _related(term: str, other: str) -> bool:
-    a, b = term.removesuffix(STEM), other.removesuffix(STEM)
-    return term == other or (a != term and b.startswith(a)) or (b != other and a.startswith(b))
+    return _greedy_cover(found, np.unique(toxic.select("example").collect()))
+
+
+def _greedy_cover(candidates: DataFrame, example_ids: np.ndarray) -> list[str]:
+    """Choose the candidate with the greatest gain, again and again, until none gains enough.
+
+    Each pass rates all candidates in Spark and fetches the leaders. Gains only fall, so a leader
+    is the best of all while it stays above the gain at which the fetch ended. When none does, all
+    are rated anew.
+    """
+    unexplained, chosen = np.ones(len(example_ids)), []
+    while leaders := _leaders(candidates, example_ids, unexplained, chosen):
+        rest = leaders[-1].gain if len(leaders) == TERMS_PER_PASS else 0
+        # Of terms that explain equally much, the longest is the safest.
+        leaders.sort(key=lambda row: (-row.letters, row.term))
+        terms = [row.term for row in leaders]
+        precisions = np.array([row.precision for row in leaders])
+        holders = np.repeat(np.arange(len(leaders)), [len(row.examples) for row in leaders])
+        members = example_ids.searchsorted(np.concatenate([row.examples for row in leaders]))
+        gains = np.array([row.gain for row in leaders])
+        while True:
+            chosen.append(terms[best := gains.argmax()])
+            unexplained[members[holders == best]] *= 1 - EXPLAINED_BY_TERM * precisions[best]
+            precisions[_related(terms, chosen[-1:])] = 0
+            gains = np.bincount(holders, unexplained[members]) * precisions
+            if gains.max() < MIN_GAIN or gains.max() <= rest:
+                break
+        if not rest:
+            break
+    return chosen
+
+
+def _leaders(
+    candidates: DataFrame, example_ids: np.ndarray, unexplained: np.ndarray, chosen: list[str]
+) -> list[Row]:
+    """The candidates that would add most to the chosen terms, by falling ``gain``."""
+
+    def gains(terms: pa.Array, precisions: pa.Array, examples: pa.Array) -> pa.Array:
+        holders = np.repeat(np.arange(len(terms)), examples.value_lengths().to_numpy())
+        members = example_ids.searchsorted(examples.flatten().to_numpy())
+        totals = np.bincount(holders, unexplained[members]) * precisions.to_numpy()
+        return pa.array(np.where(_related(terms.to_pylist(), chosen), 0.0, totals))
+
+    gain = F.arrow_udf(gains, "double").asNondeterministic()("term", "precision", "examples")
+    letters = F.length("term") - F.col("term").endswith(STEM).cast("int")
+    return (
+        candidates.withColumns({"gain": gain, "letters": letters})
+        .where(F.col("gain") >= MIN_GAIN)
+        .orderBy(F.desc("gain"), F.desc("letters"), "term")
+        .take(TERMS_PER_PASS)
+    )
+
+
+def _related(terms: list[str], chosen: list[str]) -> list[bool]:
+    """Which terms would explain examples twice: the chosen, their stems, and what they begin."""
+    spelled = [term.removesuffix(STEM) for term in chosen]
+    taken = {*chosen, *(word[:size] + STEM for word in spelled for size in STEM_LETTERS)}
+    stems = tuple(word for word, term in zip(spelled, chosen) if word != term)
+    return [term in taken or term.removesuffix(STEM).startswith(stems) for term in terms]
 
 
 def _distinct_words(texts: list[bytes]) -> Iterator[list[str]]:

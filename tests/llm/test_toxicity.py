@@ -1,6 +1,7 @@
 """The insults and the texts around them are made up for the tests."""
 
 import random
+import string
 import zlib
 from statistics import fmean
 
@@ -9,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starforge.llm import queries
+from starforge.llm import queries, toxicity_training
 from starforge.llm.lexicon import FuzzyLexicon, allowed_edits
 from starforge.llm.toxicity import ToxicityModel, score_toxicity
 from starforge.llm.toxicity_training import fit_toxicity_model
@@ -86,6 +87,38 @@ def test_training_learns_terms_and_not_the_wording_of_copies(spark):
     assert [score >= 0.5 for score in scores_of(spark, model, trials)] == [True, True, False, False]
 
 
+def fitted(spark, toxic, clean):
+    texts = [*toxic, *clean]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    docs = documents(spark, enumerate(texts))
+    return fit_toxicity_model(docs, small_table(spark, labels, LABELS))
+
+
+def test_near_copies_of_a_long_text_do_not_crowd_out_other_insults(spark):
+    # Made up for the test: a rant of random letters, with 6,300 words and stems.
+    rng = random.Random(0)
+    rant = " ".join("".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(900))
+    insults = ["zorbish", "quaggle", "vexnarok"]
+    toxic = [f"{rant} {number}" for number in range(300)]
+    toxic += [f"{prose(rng, 20)} {insult}" for insult in insults * 10]
+
+    model = fitted(spark, toxic, [prose(rng, 40) for _ in range(600)])
+
+    assert set(insults) <= model.strengths.keys()
+    assert min(scores_of(spark, model, insults)) >= 0.5
+
+
+def test_the_lexicon_does_not_depend_on_the_terms_per_pass(spark, monkeypatch):
+    rng = random.Random(1)
+    insults = ["zorbish", "quaggle", "mulp", *(f"vexnar{end}" for end in ("ok", "ilia", "umtu"))]
+    toxic = [f"{prose(rng, 20)} {' '.join(rng.sample(insults, 2))}" for _ in range(40)]
+    clean = [prose(rng, 40) for _ in range(150)]
+    at_once = fitted(spark, toxic, clean)
+    monkeypatch.setattr(toxicity_training, "TERMS_PER_PASS", 3)
+    assert list(fitted(spark, toxic, clean).strengths) == list(at_once.strengths)
+    assert len(at_once.strengths) > 3
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (2, 0)]])
 def test_too_few_labels_leave_the_seed_terms(spark, labels):
     docs = documents(spark, [(1, "one"), (2, "two")])
