@@ -2,14 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join, never_broadcast
+from starforge.operators.joins import lookup_join, never_broadcast, tiled_join, union_all
 from starforge.operators.latest import top_per_key
 from starforge.plans.films import FILM_ID
 from starforge.sources.scratch import materialize
 
+SOONEST = ("release_date", "suggested_id")
+
 
 def _traits() -> Column:
     """What a film can have in common with another, worded to be shown as the reason."""
@@ -41,8 +43,9 @@ def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame
     ``score`` adds up all traits that the two films share, so three common actors outweigh one, and
     a sequel's cast outweighs a star. The rarest is the ``reason``. Ties go to the sooner film.
 
-    Each trait nominates the films with it that open next, so the films of a genre or a star are
-    never paired with each other. Every nominee is then scored in full.
+    Each trait first nominates the films with it that open next. A film's last place among those
+    sets a bar, and every other film that could clear it is scored too. So the result is that of
+    comparing all pairs, but the films of a genre or a star are paired only where it can matter.
     """
     profiles = materialize(films.drop("movie_title"))
     traits = profiles.select(FILM_ID, "release_date", F.explode(_traits()).alias("reason"))
@@ -54,29 +57,86 @@ def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame
         .select("reason", F.log(all_films / F.col("count")).alias("worth"))
     )
     shared = materialize(lookup_join(traits, never_broadcast(worth), ["reason"]))
-    soonest = ["release_date", "suggested_id"]
-    upcoming = shared.where(F.col("release_date") >= run_date)
-    upcoming = upcoming.select(F.col(FILM_ID).alias("suggested_id"), "release_date", "reason")
+    traits_of = materialize(
+        shared.groupBy(FILM_ID).agg(
+            F.sort_array(F.collect_list(F.struct("worth", "reason"))).alias("own")
+        )
+    )
+    upcoming = _upcoming(shared, run_date).select(*SOONEST, "reason")
     # One more than needed, because a film may find itself among them.
-    nominees = top_per_key(upcoming, ["reason"], soonest, count + 1)
+    places = count + 1
+    queues = materialize(top_per_key(upcoming, ["reason"], SOONEST, places + 1))
+    nominees = queues.where(F.col("position") <= places)
+    nominated = lookup_join(shared.select(FILM_ID, "reason"), nominees, ["reason"])
+    leading = materialize(_best(_scored(nominated, traits_of), count))
+
+    waiting = queues.where(F.col("position") > places)
+    waiting = waiting.select("reason", F.struct(*SOONEST).alias("next_in_line"))
+    bars = leading.where(F.col("position") == count)
+    bars = bars.select(FILM_ID, F.col("score").alias("bar"), F.struct(*SOONEST).alias("holder"))
+    challengers = _challengers(lookup_join(shared, waiting, ["reason"]), bars, run_date, places)
+    ranked = _best(_scored(union_all([leading, challengers]), traits_of), count)
+    return ranked.select(FILM_ID, "position", "suggested_id", "release_date", "score", "reason")
+
+
+def _upcoming(rows: DataFrame, run_date: date) -> DataFrame:
+    return rows.where(F.col("release_date") >= run_date).withColumnRenamed(FILM_ID, "suggested_id")
+
+
+def _challengers(busy: DataFrame, bars: DataFrame, run_date: date, places: int) -> DataFrame:
+    """All pairs that were not nominated but could clear a film's bar, by a weighted prefix filter.
+
+    Such a pair shares only ``busy`` traits, those with more upcoming films than ``places``. It
+    scores at most the ``reach`` of its rarest shared trait in either film: the worth of that trait
+    and of the film's commoner ones. Reach is added up in the same order as a score, so the bound
+    also holds after rounding.
+    """
+
+    def clears(reach: Column, film: Column) -> Column:
+        return (reach > F.col("bar")) | ((reach == F.col("bar")) & (film < F.col("holder")))
 
-    traits_of = shared.groupBy(FILM_ID).agg(
-        F.sort_array(F.collect_list(F.struct("worth", "reason"))).alias("own")
+    commoner = Window.partitionBy(FILM_ID).orderBy("worth", "reason")
+    reach = F.sum("worth").over(commoner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    busy = materialize(busy.withColumn("reach", reach))
+    prefixes = materialize(
+        busy.join(bars, FILM_ID)
+        .where(clears(F.col("reach"), F.col("next_in_line")))
+        .select(FILM_ID, "reason", "bar", "holder")
+    )
+    # Of films with the same busy traits, a later one can never pass the sooner ones.
+    offers = (
+        _upcoming(busy, run_date)
+        .groupBy(*SOONEST)
+        .agg(F.sort_array(F.collect_list(F.struct("reason", "reach"))).alias("traits"))
+        .transform(top_per_key, ["traits"], SOONEST, places)
+        .select(*SOONEST, F.inline("traits"))
     )
-    candidates = (
-        lookup_join(shared.select(FILM_ID, "reason"), nominees, ["reason"])
-        .where(F.col("suggested_id") != F.col(FILM_ID))
-        .select(FILM_ID, *soonest)
+    return tiled_join(prefixes, offers, "reason").where(clears(F.col("reach"), F.struct(*SOONEST)))
+
+
+def _scored(pairs: DataFrame, traits_of: DataFrame) -> DataFrame:
+    """Each pair of different films once, with the ``score`` and ``reason`` of all they share."""
+
+    def plus_worth(total: Column, reason: Column) -> Column:
+        return total + F.element_at("worths", F.array_position("own", reason).cast("int"))
+
+    ours = traits_of.select(FILM_ID, "own.reason", "own.worth").toDF(FILM_ID, "own", "worths")
+    theirs = ours.select(FILM_ID, "own").toDF("suggested_id", "theirs")
+    return (
+        pairs.where(F.col("suggested_id") != F.col(FILM_ID))
+        .select(FILM_ID, *SOONEST)
         .distinct()
-        .transform(lookup_join, traits_of.toDF("suggested_id", "theirs"), ["suggested_id"])
-        .join(traits_of, FILM_ID)
+        .transform(lookup_join, theirs, ["suggested_id"])
+        .join(ours, FILM_ID)
         .withColumn("both", F.array_intersect("own", "theirs"))
         .select(
             FILM_ID,
-            *soonest,
-            F.aggregate("both.worth", F.lit(0.0), lambda total, one: total + one).alias("score"),
-            F.array_max("both")["reason"].alias("reason"),
+            *SOONEST,
+            F.aggregate("both", F.lit(0.0), plus_worth).alias("score"),
+            F.element_at("both", -1).alias("reason"),
         )
     )
-    ranked = top_per_key(candidates, [FILM_ID], [F.desc("score"), *soonest], count)
-    return ranked.select(FILM_ID, "position", "suggested_id", "release_date", "score", "reason")
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    return top_per_key(scored, [FILM_ID], [F.desc("score"), *SOONEST], count)

@@ -1,8 +1,10 @@
 """Models are judged on data that they did not learn from, or against a full computation."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import accumulate
 from statistics import fmean, median
 
 import pytest
@@ -158,6 +160,50 @@ def test_suggestions_add_up_all_that_two_films_share(spark, awkward_dir):
         assert row.suggested_id != row.imdb_id_ref and row.release_date >= jan(1)
 
 
+def best_of_all_pairs(films):
+    traits = {
+        film.imdb_id_ref: {
+            *((actor, genre) for actor in [None, *film.actors] for genre in film.genre_names),
+            *((actor, None) for actor in film.actors),
+            *((key, frozenset(film[key])) for key in ("actors", "genre_names") if film[key][1:]),
+        }
+        for film in films
+    }
+    holders = Counter(trait for own in traits.values() for trait in own)
+    upcoming = [film for film in films if film.release_date >= jan(1)]
+    for film_id, own in traits.items():
+        ranking = []
+        for other in upcoming:
+            if other.imdb_id_ref != film_id and (shared := own & traits[other.imdb_id_ref]):
+                *_, score = accumulate(sorted(math.log(len(films) / holders[t]) for t in shared))
+                ranking.append((-score, other.release_date, other.imdb_id_ref))
+        for position, (loss, _, other_id) in enumerate(sorted(ranking)[:5], 1):
+            yield film_id, position, other_id, -loss
+
+
+def test_suggestions_are_the_best_of_all_pairs(spark, many_partitions):
+    rng = random.Random(0)
+    stars, kinds = [f"Star {letter}" for letter in "ABCDEFGH"], ["Drama", "Comedy", "Horror"]
+    rows = [
+        (
+            f"f{number}",
+            "Title",
+            jan(1) + timedelta(rng.randrange(-10, 30)),
+            rng.sample(stars, rng.randrange(4)) + [f"Extra {number // 4}"] * (number % 2),
+            rng.sample(kinds, rng.randrange(3)),
+        )
+        for number in range(400)
+    ]
+    films = small_table(
+        spark,
+        rows,
+        "imdb_id_ref string, movie_title string, release_date date, "
+        "actors array<string>, genre_names array<string>",
+    )
+    found = suggestions.related_films(films, jan(1)).drop("release_date", "reason")
+    assert_same_rows(found.collect(), best_of_all_pairs(films.collect()))
+
+
 def test_suggestions_find_held_out_actors_far_more_often_than_the_genre_alone(spark, medium_dir):
     films = films_in(spark, medium_dir)
     by_id = {film.imdb_id_ref: film for film in films.collect()}
