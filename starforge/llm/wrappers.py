@@ -14,10 +14,13 @@ from starforge.llm.arrays import batches
 from starforge.llm.columns import column, handed_back, packed_row, unpack_row, utf8
 from starforge.llm.page_trees import IN_ARTICLE, IN_MAIN, UNMARKED, Block, Node, parse_page
 from starforge.operators.joins import lookup_join
-from starforge.sources.scratch import materialize
+from starforge.sources.scratch import materialize, release
 
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+COHORT = ("host", "cohort")
 COHORT_BYTES = 32 << 20
+# Where copies swell a cohort to over so many times its size, they are not sent to its task.
+CROWDING = 2
 # Longer lists of children are aligned stretch by stretch, which keeps the work linear.
 STRETCH = 48
 # A text is constant if this share of the pages has it in the same node, and so many pages do.
@@ -37,33 +40,60 @@ def extract_main_text(
 ) -> DataFrame:
     """Replace each page's HTML by its main ``text``: one line per block, in page order.
 
-    A host's pages are dealt by hash into cohorts of about ``cohort_pages``, so every page takes
-    part and a huge host is spread over all tasks. The trees of a cohort are aligned by simple tree
-    matching. Text that is constant in a node is template; the nodes where it varies are slots, and
-    their text is content. Adverts, menus and comments vary too, so slots do not count if they are
-    declared as such, consist of links, or lie outside what the site marks as its article.
+    A host's distinct pages are dealt by hash into cohorts of about ``cohort_pages``, so every page
+    takes part and a huge host is spread over all tasks. The trees of a cohort are aligned by simple
+    tree matching. Text that is constant in a node is template; the nodes where it varies are slots,
+    and their text is content. Adverts, menus and comments vary too, so slots do not count if they
+    are declared as such, consist of links, or lie outside what the site marks as its article.
 
     Character references are decoded and white space becomes one space. Null or empty HTML gives
     an empty text. Broken, deep and long markup is read whole. Pages without a URL share a host.
-    Copies of a page count as one witness, so repeated rows never turn an article into template,
+    Copies of a page are read once and share its text, so repeated rows change no page's result,
     and a host's only page is judged by its markup alone. An empty table gives an empty one.
     """
     url = F.coalesce(F.lower(column(url_col)), F.lit(""))
     rows = pages.select(
         packed_row(pages, html_col),
         F.regexp_extract(url, HOST, 1).alias("host"),
-        F.xxhash64(column(id_col), url, utf8(html_col)).alias("cohort"),
+        F.unhex(F.sha2(utf8(html_col), 256)).alias("digest"),
         utf8(html_col).alias("html"),
     )
+    distinct = materialize(rows.groupBy("host", "digest").count())
     cohorts = F.ceil(F.count("*") / cohort_pages).alias("cohorts")
-    large_hosts = materialize(rows.groupBy("host").agg(cohorts).where("cohorts > 1"))
-    extracted = (
-        lookup_join(rows, large_hosts, ["host"], "left")
-        .withColumn("cohort", F.pmod("cohort", F.coalesce("cohorts", F.lit(1))))
-        .groupBy("host", "cohort")
-        .applyInArrow(_extract_cohort, StructType([rows.schema["row"]]).add("text", "string"))
+    large_hosts = materialize(distinct.groupBy("host").agg(cohorts).where("cohorts > 1"))
+    crowded = materialize(
+        _with_cohort(distinct, large_hosts)
+        .groupBy(*COHORT)
+        .agg(F.sum("count").alias("rows"))
+        .where(F.col("rows") > CROWDING * cohort_pages)
+        .select(*COHORT)
     )
-    return unpack_row(extracted, "text")
+    release(distinct)
+    rows = _with_cohort(rows, large_hosts)
+    if crowded.isEmpty():
+        return unpack_row(_extract(rows), "text")
+    few, many = (lookup_join(rows, crowded, COHORT, how) for how in ("left_anti", "left_semi"))
+    return unpack_row(_extract(few).union(_extract_without_copies(many)), "text")
+
+
+def _with_cohort(rows: DataFrame, large_hosts: DataFrame) -> DataFrame:
+    cohort = F.pmod(F.xxhash64("digest"), F.coalesce("cohorts", F.lit(1)))
+    return lookup_join(rows, large_hosts, ["host"], "left").withColumn("cohort", cohort)
+
+
+def _extract(rows: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``text``. All rows of a cohort go to one task."""
+    schema = StructType([rows.schema["row"]]).add("text", "string")
+    cohorts = rows.select(*COHORT, "row", "html").groupBy(*COHORT)
+    return cohorts.applyInArrow(_extract_cohort, schema)
+
+
+def _extract_without_copies(rows: DataFrame) -> DataFrame:
+    """The same result, but a task gets each page once, and its text is joined back to the rows."""
+    rows = rows.withColumn("page", F.struct("host", "digest"))
+    pages = rows.groupBy(*COHORT, F.col("page").alias("row")).agg(F.first("html").alias("html"))
+    texts = materialize(_extract(pages).toDF("page", "text"))
+    return lookup_join(rows.select("row", "page"), texts, ["page"]).select("row", "text")
 
 
 def main_texts(htmls: list[str]) -> list[str]:
@@ -170,9 +200,25 @@ def _chars(blocks) -> int:
 
 
 def _extract_cohort(cohort: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only distinct pages count towards ``COHORT_BYTES``, however the rows come in batches."""
+    numbers, held = {}, []
     for batch in cohort:
-        batch = batch.sort_by("html")
-        for part in batches(pc.binary_length(batch["html"]).to_numpy(), COHORT_BYTES):
-            htmls = [html.decode(errors="replace") for html in batch["html"][part].to_pylist()]
-            texts = pa.array(main_texts(htmls), pa.string())
-            yield pa.record_batch([handed_back(batch["row"][part]), texts], names=["row", "text"])
+        pages = [numbers.setdefault(html.as_py(), len(numbers)) for html in batch["html"]]
+        # The rows are copied, or they would keep the whole batch in memory.
+        held.append((handed_back(pa.concat_arrays([batch["row"]])), pages))
+        if sum(map(len, numbers)) > COHORT_BYTES:
+            yield from _with_texts(held, numbers)
+            numbers, held = {}, []
+    yield from _with_texts(held, numbers)
+
+
+def _with_texts(held: list[tuple], numbers: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    if not numbers:
+        return
+    htmls, texts = sorted(numbers), {}
+    for part in batches([len(html) for html in htmls], COHORT_BYTES):
+        found = main_texts([html.decode(errors="replace") for html in htmls[part]])
+        texts.update(zip(map(numbers.get, htmls[part]), found))
+    for rows, pages in held:
+        own = pa.array([texts[page] for page in pages], pa.string())
+        yield pa.record_batch([rows, own], names=["row", "text"])

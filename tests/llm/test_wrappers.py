@@ -107,6 +107,20 @@ def test_each_host_gets_its_own_template_and_odd_rows_their_result(spark, many_p
     assert extract_main_text(small_table(spark, [], PAGES)).collect() == []
 
 
+@pytest.mark.parametrize("repeated, text", [("", ""), ("<pre>Not found</pre>", "Not found")])
+def test_a_much_repeated_page_leaves_the_others_their_template(
+    spark, many_partitions, settings, repeated, text
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    pages = [(unmarked_page(story), "\n".join(story)) for story in articles(100)]
+    pages += pages[:20] + [(repeated, text)] * 4900
+    rows = [(n, f"https://news.example/{n}", page) for n, (page, _) in enumerate(pages)]
+
+    found = extract_main_text(small_table(spark, rows, PAGES)).select("page_id", "text")
+
+    assert bag(found) == Counter((n, expected) for n, (_, expected) in enumerate(pages))
+
+
 def test_query_gives_the_blocks_of_each_article(spark, large_dir):
     expected = Counter()
     for page_id, url, page in stored_rows(large_dir, "pages", "page_id", "url", "html"):
