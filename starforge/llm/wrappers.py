@@ -1,11 +1,10 @@
 """Extracting the main text of web pages by inducing each site's template from its own pages."""
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +20,7 @@ COHORT = ("host", "cohort")
 COHORT_BYTES = 32 << 20
 # Where copies swell a cohort to over so many times its size, they are not sent to its task.
 CROWDING = 2
-# Longer lists of children are aligned stretch by stretch, which keeps the work linear.
+# Longer lists of children are first cut where a best matching passes, which saves time and memory.
 STRETCH = 48
 # A text is constant if this share of the pages has it in the same node, and so many pages do.
 CONSTANT_SHARE = 0.8
@@ -124,12 +123,7 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple]]:
     if a.label != b.label:
         return 0, []
     size, pairs = 1, []
-    stretches = math.ceil(min(len(a.children), len(b.children)) / STRETCH)
-    for stretch in range(stretches):
-        ours, theirs = (
-            range(count * stretch // stretches, count * (stretch + 1) // stretches)
-            for count in (len(a.children), len(b.children))
-        )
+    for ours, theirs in _stretches(a.children, b.children):
         above = [(0, ())] * (len(theirs) + 1)
         for i in ours:
             row = [(0, ())]
@@ -145,6 +139,76 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple]]:
     return size, pairs
 
 
+def _stretches(a: list[Node], b: list[Node]) -> list[tuple[range, range]]:
+    """Cut two lists into short stretches that a best matching never crosses (Hirschberg, 1975)."""
+    if min(len(a), len(b)) <= STRETCH:
+        return [(range(len(a)), range(len(b)))]
+    sizes = _MatchSizes(a, b)
+    stretches, pending = [], [(range(len(a)), range(len(b)))]
+    while pending:
+        ours, theirs = pending.pop()
+        if min(len(ours), len(theirs)) <= STRETCH:
+            stretches.append((ours, theirs))
+            continue
+        upper, lower = ours[: len(ours) // 2], ours[len(ours) // 2 :]
+        totals = sizes.by_prefix(upper, theirs) + sizes.by_prefix(lower[::-1], theirs[::-1])[::-1]
+        cut = totals.argmax()
+        pending += [(lower, theirs[cut:]), (upper, theirs[:cut])]
+    return stretches
+
+
+class _MatchSizes:
+    """How many nodes pair up between two lists of trees. Equal outlines are compared once."""
+
+    def __init__(self, a: list[Node], b: list[Node]):
+        (self._ours, our_trees), (self._theirs, their_trees) = _kinds(a), _kinds(b)
+        self._their_kinds = len(their_trees)
+        labelled = defaultdict(list)
+        for kind, tree in enumerate(their_trees):
+            labelled[tree.label].append(kind)
+        self._partners = []
+        for tree in our_trees:
+            kinds = labelled[tree.label]
+            sizes = np.array([_match_size(tree, their_trees[kind]) for kind in kinds], np.int32)
+            self._partners.append((kinds, sizes))
+
+    def by_prefix(self, ours: range, theirs: range) -> np.ndarray:
+        """The size of the best matching of ``ours`` with the first 0, 1, 2... of ``theirs``."""
+        columns, row = self._theirs[theirs], np.zeros(len(theirs) + 1, np.int32)
+        for place in ours:
+            kinds, sizes = self._partners[self._ours[place]]
+            matched = np.zeros(self._their_kinds, np.int32)
+            matched[kinds] = sizes
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + matched[columns]))
+        return row
+
+
+def _match_size(a: Node, b: Node) -> int:
+    """The number that :func:`match_trees` gives, without the work of finding the pairs."""
+    if a.label != b.label:
+        return 0
+    ours, theirs = a.children, b.children
+    if min(len(ours), len(theirs)) > STRETCH:
+        return 1 + _MatchSizes(ours, theirs).by_prefix(range(len(ours)), range(len(theirs)))[-1]
+    row = [0] * (len(theirs) + 1)
+    for own in ours:
+        above, row = row, [0]
+        for other, diagonal, upper in zip(theirs, above, above[1:]):
+            row.append(max(row[-1], upper, diagonal + _match_size(own, other)))
+    return 1 + row[-1]
+
+
+def _kinds(trees: list[Node]) -> tuple[np.ndarray, list[Node]]:
+    """Each tree's number among the distinct outlines, and a tree for each number."""
+    numbers = {}
+    kinds = [numbers.setdefault(_outline(tree), len(numbers)) for tree in trees]
+    return np.array(kinds), list(dict(zip(kinds, trees)).values())
+
+
+def _outline(tree: Node) -> tuple:
+    return tree.label, *map(_outline, tree.children)
+
+
 def _absorb(wrapper: Node, page: Node, pairs: list[tuple]) -> None:
     """Add a page's blocks to the nodes that they pair with, and its other nodes in their order."""
     wrapper.blocks += page.blocks

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from starforge.llm import queries
+from starforge.llm import queries, wrappers
 from starforge.llm.page_trees import PageTree
 from starforge.llm.wrappers import extract_main_text, main_texts, match_trees
 from starforge.sources.tables import small_table
@@ -92,6 +92,29 @@ def test_very_long_pages_are_aligned_whole():
     assert texts == ["\n".join(story) for story in stories]
 
 
+def test_long_pages_of_unequal_length_lose_their_whole_template():
+    template = [f"Menu {n}" for n in range(30)]
+    stories = [[f"line {size} {n}" for n in range(size)] for size in (20, 170)]
+    pages = [
+        "".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(lines[::2], lines[1::2]))
+        for lines in (template + story for story in stories)
+    ]
+    assert main_texts(pages) == ["\n".join(story) for story in stories]
+
+
+def test_cutting_long_lists_loses_no_pair(monkeypatch):
+    rng = random.Random(0)
+
+    def markup(depth):
+        tags = rng.choices(["div", "section", "pre"], k=rng.randrange(8) if depth else 0)
+        return "".join(f"<{tag}>{markup(depth - 1)}</{tag}>" for tag in tags) or "text"
+
+    trees = [[PageTree(page, markup(3)).root for page in range(2)] for _ in range(100)]
+    uncut = [match_trees(a, b)[0] for a, b in trees]
+    monkeypatch.setattr(wrappers, "STRETCH", 2)
+    assert [match_trees(a, b)[0] for a, b in trees] == uncut
+
+
 def test_each_host_gets_its_own_template_and_odd_rows_their_result(spark, many_partitions):
     stories = articles(120)
     urls = [f"https://Big.example/{n}" if n % 10 else f"//small.example:80/{n}" for n in range(120)]
