@@ -1,37 +1,61 @@
-"""Suggesting upcoming films beside each film."""
+"""Suggesting upcoming films beside each film.
+
+Films are numbered from the soonest and traits from the commonest, so the search shuffles only
+numbers. A film's ``own`` traits are those that some other film has too, in that order.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup_join, never_broadcast, tiled_join, union_all
 from starforge.operators.latest import top_per_key
+from starforge.operators.numbering import number_rows
 from starforge.plans.films import FILM_ID
 from starforge.sources.scratch import materialize
 
-SOONEST = ("release_date", "suggested_id")
+# A trait's ``actor`` and ``genre`` are places in its film's lists, from 1, or one of these.
+NONE, WHOLE = 0, -1
+
+# These decide how the work is done, never its result.
+CROWD = 16
+MANY_GENRES = 8
+MANY_ACTORS = 256
+FILMS_PER_TASK = 25_000
+
+# A set of traits, and the rarest of them.
+BUNDLE = ("rarest", "traits")
 
 
 def _traits() -> Column:
     """What a film can have in common with another, worded to be shown as the reason."""
 
-    def each(label: str, names: str) -> Column:
-        return F.transform(names, lambda name: F.concat(F.lit(label), name))
+    def trait(reason: Column, actor: Column | int = NONE, genre: Column | int = NONE) -> Column:
+        places = F.lit(actor).alias("actor"), F.lit(genre).alias("genre")
+        return F.struct(reason.alias("reason"), *places)
 
-    def together(label: str, names: str) -> Column:
+    def each(kind: str, names: str) -> Column:
+        label = F.lit(f"{kind}: ")
+        return F.transform(names, lambda name, at: trait(F.concat(label, name), **{kind: at + 1}))
+
+    def together(label: str, kind: str, names: str) -> Column:
         whole = F.concat(F.lit(label), F.array_join(F.sort_array(names), ", "))
-        return F.when(F.size(names) > 1, F.array(whole)).otherwise(F.array())
+        only = F.array(trait(whole, **{kind: WHOLE}))
+        return F.when(F.size(names) > 1, only).otherwise(F.array())
 
-    def in_genres(actor: Column) -> Column:
-        return F.transform("genre_names", lambda genre: F.concat(actor, F.lit(", in "), genre))
+    def in_genres(one: Column) -> Column:
+        label = F.concat(one.reason, F.lit(", in "))
+        return F.transform(
+            "genre_names", lambda name, at: trait(F.concat(label, name), one.actor, at + 1)
+        )
 
     return F.concat(
-        together("cast: ", "actors"),
-        F.flatten(F.transform(each("actor: ", "actors"), in_genres)),
-        each("actor: ", "actors"),
-        together("genres: ", "genre_names"),
-        each("genre: ", "genre_names"),
+        together("cast: ", "actor", "actors"),
+        F.flatten(F.transform(each("actor", "actors"), in_genres)),
+        each("actor", "actors"),
+        together("genres: ", "genre", "genre_names"),
+        each("genre", "genre_names"),
     )
 
 
@@ -43,100 +67,200 @@ def related_films(films: DataFrame, run_date: date, count: int = 5) -> DataFrame
     ``score`` adds up all traits that the two films share, so three common actors outweigh one, and
     a sequel's cast outweighs a star. The rarest is the ``reason``. Ties go to the sooner film.
 
-    Each trait first nominates the films with it that open next. A film's last place among those
-    sets a bar, and every other film that could clear it is scored too. So the result is that of
-    comparing all pairs, but the films of a genre or a star are paired only where it can matter.
+    The result is that of comparing all pairs, but the films of a genre or a star are not paired.
+    Instead each film lists the bundles of traits that it can share with another. Of all films
+    that hold a bundle, only the soonest can be suggested for just that bundle, since they score
+    at least as much as the later ones and win ties. Bundles cover genres with no actor, one actor
+    or a busy duo. Films that share a rare duo, or three actors, are compared directly.
     """
-    profiles = materialize(films.drop("movie_title"))
-    traits = profiles.select(FILM_ID, "release_date", F.explode(_traits()).alias("reason"))
+    profiles = number_rows(films.drop("movie_title"), ["release_date", FILM_ID], "film")
+    holders, reasons = _shared_traits(profiles, run_date)
+    # One more than needed, because a film may find itself among them.
+    nominations = _nominations(holders, places=count + 1)
+    tasks = films.sparkSession.sparkContext.defaultParallelism + holders.count() // FILMS_PER_TASK
+    # A pair can also come up for a part of what it shares, which is worth no more than the whole.
+    scored = (
+        nominations.repartition(tasks, "film")
+        .withColumn("other", F.explode(F.array_remove("others", F.col("film"))))
+        .groupBy("film", "other")
+        .agg(F.max("score").alias("score"), F.max("rarest").alias("trait"))
+    )
+    suggested = profiles.select("film", FILM_ID, "release_date")
+    suggested = suggested.toDF("other", "suggested_id", "release_date")
+    return (
+        top_per_key(scored, ["film"], [F.desc("score"), "other"], count)
+        .join(never_broadcast(profiles.select("film", FILM_ID)), "film")
+        .transform(lookup_join, never_broadcast(suggested), ["other"])
+        .transform(lookup_join, never_broadcast(reasons), ["trait"])
+        .select(FILM_ID, "position", "suggested_id", "release_date", "score", "reason")
+    )
+
+
+def _shared_traits(profiles: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+    """The films with their ``own`` traits, and the ``reason`` that each ``trait`` stands for."""
+    upcoming = F.coalesce(F.col("release_date") >= run_date, F.lit(False))
+    traits = profiles.select("film", upcoming.alias("upcoming"), F.inline(_traits()))
     all_films = profiles.agg(F.count("*")).scalar()
-    worth = (
+    worths = materialize(
         traits.groupBy("reason")
         .count()
         .where(F.col("count") > 1)
         .select("reason", F.log(all_films / F.col("count")).alias("worth"))
     )
-    shared = materialize(lookup_join(traits, never_broadcast(worth), ["reason"]))
-    traits_of = materialize(
-        shared.groupBy(FILM_ID).agg(
-            F.sort_array(F.collect_list(F.struct("worth", "reason"))).alias("own")
-        )
+    numbered = number_rows(worths, ["worth", "reason"], "trait")
+    own = F.sort_array(F.collect_list(F.struct("trait", "worth", "actor", "genre")))
+    shared = lookup_join(traits, never_broadcast(numbered), ["reason"]).repartition("film")
+    holders = materialize(shared.groupBy("film", "upcoming").agg(own.alias("own")))
+    return holders, numbered.drop("worth")
+
+
+def _actors() -> Column:
+    return F.filter("own", lambda one: (one.actor > NONE) & (one.genre == NONE))
+
+
+def _genres() -> Column:
+    return F.filter("own", lambda one: (one.genre > NONE) & (one.actor == NONE))
+
+
+def _nominations(holders: DataFrame, places: int) -> DataFrame:
+    """Per ``film``, lists of ``others`` that reach at least a ``score`` and a ``rarest`` trait."""
+    is_broad = (F.size(_genres()) > MANY_GENRES) | (F.size(_actors()) > MANY_ACTORS)
+    broad = materialize(
+        holders.where(is_broad).select("film", "upcoming", F.explode("own.trait").alias("trait"))
     )
-    upcoming = _upcoming(shared, run_date).select(*SOONEST, "reason")
-    # One more than needed, because a film may find itself among them.
-    places = count + 1
-    queues = materialize(top_per_key(upcoming, ["reason"], SOONEST, places + 1))
-    nominees = queues.where(F.col("position") <= places)
-    nominated = lookup_join(shared.select(FILM_ID, "reason"), nominees, ["reason"])
-    leading = materialize(_best(_scored(nominated, traits_of), count))
+    any_broad = not broad.isEmpty()
+    plain = holders.where(~is_broad) if any_broad else holders
 
-    waiting = queues.where(F.col("position") > places)
-    waiting = waiting.select("reason", F.struct(*SOONEST).alias("next_in_line"))
-    bars = leading.where(F.col("position") == count)
-    bars = bars.select(FILM_ID, F.col("score").alias("bar"), F.struct(*SOONEST).alias("holder"))
-    challengers = _challengers(lookup_join(shared, waiting, ["reason"]), bars, run_date, places)
-    ranked = _best(_scored(union_all([leading, challengers]), traits_of), count)
-    return ranked.select(FILM_ID, "position", "suggested_id", "release_date", "score", "reason")
+    def with_broad(bundles: DataFrame) -> DataFrame:
+        return union_all([bundles, _held_by(broad, bundles)]) if any_broad else bundles
 
+    duos = materialize(_with_soonest(with_broad(_duos(plain)), CROWD + 1))
+    is_busy = F.size("others") > CROWD
+    bundles = with_broad(_bundles(_teams(plain, duos.where(is_busy))))
 
-def _upcoming(rows: DataFrame, run_date: date) -> DataFrame:
-    return rows.where(F.col("release_date") >= run_date).withColumnRenamed(FILM_ID, "suggested_id")
+    # If all duos among three shared actors are busy, the rarest of them is in two of those.
+    troupes = duos.where(is_busy).groupBy("film", F.col("rarest").alias("trait")).count()
+    meetings = union_all([troupes.where(F.col("count") > 1), broad]).select("film", "trait")
+    pairs = [
+        duos.where(~is_busy).select("film", F.explode("others").alias("other")),
+        _all_pairs(materialize(meetings), holders, places),
+    ]
+    nominated = _with_soonest(bundles, places).select("film", "others", "score", "rarest")
+    return union_all([nominated, _scored(union_all(pairs), holders)])
 
 
-def _challengers(busy: DataFrame, bars: DataFrame, run_date: date, places: int) -> DataFrame:
-    """All pairs that were not nominated but could clear a film's bar, by a weighted prefix filter.
+def _duos(holders: DataFrame) -> DataFrame:
+    """Every two actors of a film, as a bundle."""
+    return (
+        holders.select("film", "upcoming", _actors().trait.alias("cast"))
+        .select("*", F.posexplode_outer("cast").alias("commoner", "rarest"))
+        .withColumn("partner", F.explode(F.slice("cast", 1, "commoner")))
+        .select("film", "upcoming", "rarest", F.array("partner", "rarest").alias("traits"))
+    )
 
-    Such a pair shares only ``busy`` traits, those with more upcoming films than ``places``. It
-    scores at most the ``reach`` of its rarest shared trait in either film: the worth of that trait
-    and of the film's commoner ones. Reach is added up in the same order as a score, so the bound
-    also holds after rounding.
+
+def _teams(holders: DataFrame, duos: DataFrame) -> DataFrame:
+    """A film's ``own`` traits, cut down to no actor, to each single one and to each given duo.
+
+    A duo that is the whole cast comes twice, with that trait and without it.
+    """
+    singles = F.transform(_actors(), lambda one: F.array(one.actor))
+    small = holders.withColumn("team", F.explode(F.concat(singles, F.array(F.array()))))
+
+    duo = F.filter("own", lambda one: F.array_contains("traits", one.trait)).actor
+    is_cast = F.array_contains("own.actor", WHOLE) & (F.array_max("own.actor") == 2)
+    forms = F.when(is_cast, F.array(duo, F.array_append(duo, WHOLE))).otherwise(F.array(duo))
+    paired = holders.join(never_broadcast(duos.select("film", "traits")), "film")
+    paired = paired.withColumn("team", F.explode(forms)).drop("traits")
+
+    kept = F.filter("own", lambda one: (one.actor == NONE) | F.array_contains("team", one.actor))
+    return union_all([small, paired]).select("film", "upcoming", kept.alias("own"))
+
+
+def _bundles(teams: DataFrame) -> DataFrame:
+    """The ``traits`` and ``score`` of each team with every choice of genres, and with their mix.
+
+    A genre is left out if an actor of the team has no other film in it.
     """
 
-    def clears(reach: Column, film: Column) -> Column:
-        return (reach > F.col("bar")) | ((reach == F.col("bar")) & (film < F.col("holder")))
+    def is_shared(genre: Column) -> Column:
+        return F.size(F.filter("own", lambda one: one.genre == genre)) > F.col("team_size")
 
-    commoner = Window.partitionBy(FILM_ID).orderBy("worth", "reason")
-    reach = F.sum("worth").over(commoner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    busy = materialize(busy.withColumn("reach", reach))
-    prefixes = materialize(
-        busy.join(bars, FILM_ID)
-        .where(clears(F.col("reach"), F.col("next_in_line")))
-        .select(FILM_ID, "reason", "bar", "holder")
+    def with_and_without(choices: Column, genre: Column) -> Column:
+        return F.concat(choices, F.transform(choices, lambda some: F.array_append(some, genre)))
+
+    choices = F.aggregate("usable", F.lit([[NONE]]).cast("array<array<int>>"), with_and_without)
+    has_mix = F.array_contains("own.genre", WHOLE) & (F.size("usable") == F.array_max("own.genre"))
+    mix = F.when(has_mix, F.array("own.genre")).otherwise(F.array())
+    chosen = F.transform(
+        F.concat(choices, mix),
+        lambda some: F.filter("own", lambda one: F.array_contains(some, one.genre)),
     )
-    # Of films with the same busy traits, a later one can never pass the sooner ones.
-    offers = (
-        _upcoming(busy, run_date)
-        .groupBy(*SOONEST)
-        .agg(F.sort_array(F.collect_list(F.struct("reason", "reach"))).alias("traits"))
-        .transform(top_per_key, ["traits"], SOONEST, places)
-        .select(*SOONEST, F.inline("traits"))
+    return (
+        teams.withColumn("team_size", F.size(_actors()))
+        .withColumn("usable", F.filter(_genres().genre, is_shared))
+        .withColumn("bundle", F.explode(F.filter(chosen, lambda bundle: F.size(bundle) > 0)))
+        .select(
+            "film",
+            "upcoming",
+            F.array_max("bundle.trait").alias("rarest"),
+            F.col("bundle.trait").alias("traits"),
+            _total("bundle.worth").alias("score"),
+        )
+    )
+
+
+def _held_by(broad: DataFrame, bundles: DataFrame) -> DataFrame:
+    """For films too broad to list their bundles: those of the other films that they hold too."""
+    known = bundles.drop("film", "upcoming").distinct().withColumn("trait", F.explode("traits"))
+    found = tiled_join(known, broad, "trait").groupBy(bundles.columns).count()
+    return found.where(F.col("count") == F.size("traits")).drop("count")
+
+
+def _with_soonest(bundles: DataFrame, places: int) -> DataFrame:
+    """Add a bundle's first upcoming films as ``others``. Rows that find no other film go."""
+    offers = bundles.where("upcoming").select("film", *BUNDLE)
+    queues = (
+        top_per_key(offers, BUNDLE, ["film"], places)
+        .groupBy(*BUNDLE)
+        .agg(F.collect_list("film").alias("others"))
     )
-    return tiled_join(prefixes, offers, "reason").where(clears(F.col("reach"), F.struct(*SOONEST)))
+    found = lookup_join(bundles, never_broadcast(queues), BUNDLE)
+    return found.where(F.col("others") != F.array("film"))
 
 
-def _scored(pairs: DataFrame, traits_of: DataFrame) -> DataFrame:
-    """Each pair of different films once, with the ``score`` and ``reason`` of all they share."""
+def _all_pairs(meetings: DataFrame, holders: DataFrame, places: int) -> DataFrame:
+    """Pair each film with the upcoming ones that are listed under the same ``trait``."""
+    # Of films with the same traits, a later one can never pass the sooner ones.
+    offers = (
+        holders.where("upcoming")
+        .select("film", F.col("own.trait").alias("traits"))
+        .join(meetings, "film", "left_semi")
+        .transform(top_per_key, ["traits"], ["film"], places)
+        .join(meetings, "film")
+        .select(F.col("film").alias("other"), "trait")
+    )
+    return tiled_join(meetings, offers, "trait").select("film", "other")
 
-    def plus_worth(total: Column, reason: Column) -> Column:
-        return total + F.element_at("worths", F.array_position("own", reason).cast("int"))
 
-    ours = traits_of.select(FILM_ID, "own.reason", "own.worth").toDF(FILM_ID, "own", "worths")
-    theirs = ours.select(FILM_ID, "own").toDF("suggested_id", "theirs")
+def _scored(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Nominate each pair of different films once, for all that they share."""
+    theirs = holders.select("film", "own.trait").toDF("other", "theirs")
     return (
-        pairs.where(F.col("suggested_id") != F.col(FILM_ID))
-        .select(FILM_ID, *SOONEST)
+        pairs.where(F.col("other") != F.col("film"))
         .distinct()
-        .transform(lookup_join, theirs, ["suggested_id"])
-        .join(ours, FILM_ID)
-        .withColumn("both", F.array_intersect("own", "theirs"))
+        .transform(lookup_join, never_broadcast(theirs), ["other"])
+        .join(never_broadcast(holders), "film")
+        .withColumn("both", F.filter("own", lambda one: F.array_contains("theirs", one.trait)))
         .select(
-            FILM_ID,
-            *SOONEST,
-            F.aggregate("both", F.lit(0.0), plus_worth).alias("score"),
-            F.element_at("both", -1).alias("reason"),
+            "film",
+            F.array("other").alias("others"),
+            _total("both.worth").alias("score"),
+            F.array_max("both.trait").alias("rarest"),
         )
     )
 
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    return top_per_key(scored, [FILM_ID], [F.desc("score"), *SOONEST], count)
+def _total(worths: str) -> Column:
+    """Worths are always added from the least, so equal sets give equal sums after rounding."""
+    return F.aggregate(worths, F.lit(0.0), lambda total, worth: total + worth)

@@ -15,6 +15,12 @@ from starforge.plans.films import film_profiles
 from starforge.plans.models import genres, growth, queries, rescheduling, segments, suggestions
 from starforge.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, current, jan, listing, profiles_of, run_sql
+from tests.traffic import shuffled_by
+
+PROFILES = (
+    "imdb_id_ref string, movie_title string, release_date date, "
+    "actors array<string>, genre_names array<string>"
+)
 
 
 def films_in(spark, data_dir):
@@ -204,6 +210,38 @@ def test_suggestions_are_the_best_of_all_pairs(spark, many_partitions):
     assert_same_rows(found.collect(), best_of_all_pairs(films.collect()))
 
 
+def test_suggestions_stay_exact_for_troupes_and_very_broad_films(spark, monkeypatch):
+    for name, value in {"CROWD": 7, "MANY_GENRES": 3, "MANY_ACTORS": 4}.items():
+        monkeypatch.setattr(suggestions, name, value)
+    rng = random.Random(1)
+    rows = [
+        (
+            f"f{number}",
+            "Title",
+            jan(1) + timedelta(rng.randrange(-10, 30)),
+            rng.sample("ABCDEFGH", rng.randrange(6)) + [f"Extra {number // 6}"] * (number % 2),
+            rng.sample("VWXYZ", rng.randrange(5)),
+        )
+        for number in range(400)
+    ]
+    films = small_table(spark, rows, PROFILES)
+    found = suggestions.related_films(films, jan(1)).drop("release_date", "reason")
+    assert_same_rows(found.collect(), best_of_all_pairs(films.collect()))
+
+
+def test_the_films_of_a_star_are_not_paired(spark):
+    def rows_per_film(careers):
+        films = []
+        for number in range(careers):
+            films.append((date(2025, 6, 1), ["Star"], ["Drama", "War"]))
+            films.append((jan(9), ["Star", f"Support {number}"], ["Drama", "Comedy"]))
+            films += [(jan(9), [f"Support {number}"], ["War", "Comedy"])] * 7
+        table = small_table(spark, [(f"f{n}", "", *film) for n, film in enumerate(films)], PROFILES)
+        return shuffled_by(lambda: suggestions.related_films(table, jan(1))).rows / len(films)
+
+    assert rows_per_film(600) < 1.1 * rows_per_film(100)
+
+
 def test_suggestions_find_held_out_actors_far_more_often_than_the_genre_alone(spark, medium_dir):
     films = films_in(spark, medium_dir)
     by_id = {film.imdb_id_ref: film for film in films.collect()}
