@@ -2,16 +2,21 @@
 
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import lookup_join, never_broadcast
 from starforge.plans.films import FILM_ID
 from starforge.sources.scratch import materialize
 
 # How many films' worth of the overall genre shares every word and actor starts out with.
 SMOOTHING = 8.0
 
+FILMS_PER_BLOCK = 25_000
+
 
 def _clues() -> Column:
     """A film's distinct title words and its actors. The prefix keeps the two kinds apart."""
@@ -26,6 +31,9 @@ def predict_genres(films: DataFrame, learn_before: date) -> DataFrame:
     with one row per clue and genre seen together, so it can know any number of actors. A clue
     seen n times in a genre multiplies that genre's odds by 1 + n / (SMOOTHING * its share).
     ``confidence`` is the resulting probability of the predicted genre.
+
+    A common word points to nearly every genre, so a row per film and genre would outgrow the
+    input. Films are scored in blocks instead, each with the part of the model for its own clues.
     """
     known_genre = F.get("genre_names", 0)
     examples = materialize(
@@ -46,35 +54,77 @@ def predict_genres(films: DataFrame, learn_before: date) -> DataFrame:
         .transform(lookup_join, priors, ["genre"])
         .withColumn("weight", F.log1p(F.col("count") / (SMOOTHING * F.col("prior"))))
     )
-    scored = (
-        examples.where(~F.col("teaches"))
-        .select(FILM_ID, "known_genre", F.explode_outer("clues").alias("clue"))
-        .transform(lookup_join, weights, ["clue"], "left")
-        .groupBy(FILM_ID, "known_genre", "genre", "prior")
-        .agg((F.log("prior") + F.sum("weight")).alias("score"))
+    unseen = examples.where(~F.col("teaches")).drop("teaches")
+    blocks = unseen.count() // FILMS_PER_BLOCK + 1
+    block = F.pmod(F.xxhash64(FILM_ID), F.lit(blocks))
+    evidence = (
+        unseen.select(block.alias("for_block"), F.explode("clues").alias("clue"))
+        .distinct()
+        .transform(lookup_join, never_broadcast(weights), ["clue"])
+        .select("for_block", "clue", "genre", "weight", F.log("prior").alias("log_prior"))
+    )
+    tasks = max(blocks, films.sparkSession.sparkContext.defaultParallelism)
+    scored = _score_blocks(
+        unseen.withColumn("block", block).repartition(tasks, "block"),
+        evidence.repartition(tasks, "for_block"),
     )
     return _choose(scored, priors)
 
 
+def _score_blocks(films: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each film's best ``genre`` among those that its clues point to, and its log odds ``score``.
+
+    ``total`` is the log of the odds of all genres together.
+    """
+
+    def score(block: pa.Table, model: pa.Table) -> pa.Table:
+        # Sorted weights add up alike in any block, and of tied genres the greatest comes last.
+        model = model.sort_by([("genre", "ascending"), ("weight", "ascending")])
+        clues = pc.list_flatten(block["clues"])
+        vocabulary = pc.unique(clues)
+        held, weighed = (pc.index_in(c, vocabulary).to_numpy() for c in (clues, model["clue"]))
+        holders = pc.list_parent_indices(block["clues"]).to_numpy()[np.argsort(held)]
+        sizes = np.bincount(held)
+        ends = np.cumsum(sizes)
+        weights, log_priors = model["weight"].to_numpy(), model["log_prior"].to_numpy()
+        genres = pc.run_end_encode(model["genre"].combine_chunks())
+
+        best, winner = np.full(len(block), -np.inf), np.full(len(block), -1)
+        # The priors add up to 1, and each genre adds what it gained.
+        total, first = np.zeros(len(block)), 0
+        for genre, last in enumerate(genres.run_ends.to_pylist()):
+            own = weighed[first:last]
+            shifts = np.repeat(ends[own] - np.cumsum(sizes[own]), sizes[own])
+            pointed_at = holders[shifts + np.arange(len(shifts))]
+            gains = np.bincount(pointed_at, np.repeat(weights[first:last], sizes[own]))
+            hit = np.flatnonzero(gains)
+            scores = log_priors[first] + gains[hit]
+            total[hit] = np.logaddexp(total[hit], scores + np.log(-np.expm1(-gains[hit])))
+            leads = scores >= best[hit]
+            best[hit[leads]], winner[hit[leads]] = scores[leads], genre
+            first = last
+        return pa.table(
+            {
+                FILM_ID: block[FILM_ID],
+                "known_genre": block["known_genre"],
+                "genre": genres.values.take(pa.array(winner, mask=winner < 0)),
+                "score": best,
+                "total": total,
+            }
+        )
+
+    schema = films.select(FILM_ID, "known_genre").schema.toNullable()
+    schema = schema.add("genre", "string").add("score", "double").add("total", "double")
+    return films.groupBy("block").cogroup(evidence.groupBy("for_block")).applyInArrow(score, schema)
+
+
 def _choose(scored: DataFrame, priors: DataFrame) -> DataFrame:
     """Pick each film's best genre. Genres that none of its clues point to score their prior."""
-    option = F.struct("score", "genre", "prior")
+    option = F.struct("score", "genre")
     commonest = priors.withColumn("score", F.log("prior")).agg(F.max(option)).scalar()
-    best = F.col("best.score")
-    # All odds relative to the best: the priors add up to 1, and each option adds what it gained.
-    total_odds = F.aggregate(
-        "options",
-        F.exp(-best),
-        lambda total, one: total + F.exp(one["score"] - best) - one["prior"] * F.exp(-best),
-    )
-    return (
-        scored.groupBy(FILM_ID, "known_genre")
-        .agg(F.collect_list(F.when(F.col("genre").isNotNull(), option)).alias("options"))
-        .withColumn("best", F.greatest(F.array_max("options"), commonest))
-        .select(
-            FILM_ID,
-            "known_genre",
-            F.col("best.genre").alias("predicted_genre"),
-            F.least(F.zeroifnull(1 / total_odds), F.lit(1.0)).alias("confidence"),
-        )
+    return scored.withColumn("best", F.greatest(option, commonest)).select(
+        FILM_ID,
+        "known_genre",
+        F.col("best.genre").alias("predicted_genre"),
+        F.least(1 / F.exp(F.col("total") - F.col("best.score")), F.lit(1.0)).alias("confidence"),
     )
