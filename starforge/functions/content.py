@@ -21,3 +21,8 @@ def fingerprint(columns: Sequence[str]) -> Column:
     ("ab", "c") from ("a", "bc").
     """
     return F.md5(F.concat_ws("", *(F.col(column).cast("string") for column in columns)))
+
+
+def packed_fingerprint(columns: Sequence[str]) -> Column:
+    """The :func:`fingerprint` as 16 bytes, which are half as much to shuffle as its digits."""
+    return F.unhex(fingerprint(columns))

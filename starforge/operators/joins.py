@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words that a screen broadcasts. Ten million keys let a fifth of the others by.
+SCREEN_WORDS = 1 << 19
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows shuffle both of its sides.
@@ -32,6 +35,36 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may be wanted and the others.
+
+    Only the first need to go into an exact join. Null matches null, and rows with one key stay
+    together. The wanted keys are broadcast as a Bloom filter of bounded size, so more of them
+    cost no more memory but let more unwanted rows by.
+    """
+    if rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
+        # Equal values of different types have different hashes.
+        return rows, rows.limit(0)
+    word = F.pmod(F.shiftright("_key_hash", 12), F.lit(SCREEN_WORDS))
+    bits = F.expr("shiftleft(1L, int(_key_hash & 63)) | shiftleft(1L, int((_key_hash >> 6) & 63))")
+    words = (
+        wanted.select(F.xxhash64(*keys).alias("_key_hash"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_word", word)
+    tested = hashed.join(F.broadcast(words), "_word", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    helpers = ("_key_hash", "_word", "_bits")
+    return tested.where(passes).drop(*helpers), tested.where(~passes).drop(*helpers)
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in a stored table, without shuffling most of the others."""
+    candidates, _ = screen(rows, wanted, keys)
+    return lookup_join(candidates, wanted.select(*keys), keys, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, size: str | None = None, tile_rows: int = 256
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.errors import SchemaMismatchError
 from starforge.functions.content import Comparison, exact_values
-from starforge.operators.joins import lookup_join, union_all
+from starforge.operators.joins import lookup_join, screen, union_all
 from starforge.sources.scratch import materialize
 
 VALID_FROM = "valid_from_uda"
@@ -75,7 +75,8 @@ def merge_snapshots(
     Any number of snapshots is merged in two passes. The first reduces rows to one per key and
     snapshot and stores where something changes. The second joins the rows to those changes:
     without a shuffle if they measure small, else in a join that Spark can split for hot keys.
-    Closed rows take no part in either.
+    Most rows change nothing, and are screened out before that join. Closed rows take no part in
+    either pass.
     """
     columns = [name for name in snapshots.columns if name != date_column]
     if history is None:
@@ -86,12 +87,14 @@ def merge_snapshots(
     is_current = F.col(IS_CURRENT)
     load_date = F.coalesce(date_column, F.raise_error(f"A snapshot row has no {date_column}"))
     arrivals = snapshots.select(*columns, load_date.alias("_load"))
-    rows = union_all([history.where(is_current), arrivals])
+    rows = union_all([history.where(is_current).withColumn("_stored", F.lit(True)), arrivals])
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
     content = compare([name for name in columns if name not in keys])
     changes = materialize(_changes(rows.where(has_key), keys, content))
-    versions = lookup_join(rows, changes, [*keys, "_load"], "left").where(
-        F.col("_load").isNull() | F.col("_opens") | ~has_key
+    version_key = [*keys, "_load"]
+    changing, steady = screen(rows, changes, version_key)
+    versions = union_all([lookup_join(changing, changes, version_key, "left"), steady]).where(
+        F.col("_stored") | F.col("_opens") | ~has_key
     )
 
     def effective(load: str) -> Column:

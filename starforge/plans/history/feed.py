@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.content import Comparison, fingerprint
+from starforge.functions.content import Comparison, packed_fingerprint
 from starforge.operators.calendar import date_span, distinct_dates
 from starforge.operators.joins import union_all
 from starforge.plans.history.merge import FED_BY, merge_into, replay_keys
@@ -63,7 +63,7 @@ class Feed:
     source: Table
     target: Table
     keys: Sequence[str]
-    compare: Comparison = fingerprint
+    compare: Comparison = packed_fingerprint
     starting_history: DataFrame | None = None
 
     @property
@@ -109,9 +109,12 @@ class Feed:
 
         progress = replace(progress, source_version=version.number)
         replayable = F.col("snapshot_date") > progress.base_through
-        late = materialize(added.exceptAll(dropped))
+        late = changed = added
+        if gone:
+            late = materialize(added.exceptAll(dropped))
+            changed = union_all([late, dropped.exceptAll(added)])
         self._set_aside(late.where(~replayable), version)
-        changed = union_all([late, dropped.exceptAll(added)]).where(replayable)
+        changed = changed.where(replayable)
         if not changed.isEmpty():
             parts = snapshots.where(replayable), self.target, self.keys, self._base(progress)
             replay_keys(changed, *parts, self.compare, self._marks(progress))

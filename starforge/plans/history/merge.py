@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.errors import SchemaMismatchError
 from starforge.functions.content import Comparison, fingerprint
 from starforge.operators import scd2
-from starforge.operators.joins import lookup_join, union_all
+from starforge.operators.joins import lookup_join, screen, semi_join, union_all
 from starforge.sources.scratch import materialize
 from starforge.sources.warehouse import Marks, Table
 
@@ -104,16 +104,17 @@ def replay_keys(
     changed_keys = materialize(changed.select(*keys).distinct())
 
     def affected(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, changed_keys, keys, "left_semi")
+        return semi_join(rows, changed_keys, keys)
 
     stored = target.read()
-    complete = affected(snapshots).drop("arrived_at")
-    replayed = materialize(
-        scd2.merge_snapshots(
-            affected(starting_history), complete, keys, "snapshot_date", compare=compare
-        )
-    )
-    untouched = lookup_join(stored, changed_keys, keys, "left_anti")
+    # Replaying a few keys too many, and dropping their versions, spares shuffling the snapshots.
+    complete, _ = screen(snapshots.drop("arrived_at"), changed_keys, keys)
+    start, _ = screen(starting_history, changed_keys, keys)
+    merged = scd2.merge_snapshots(start, complete, keys, "snapshot_date", compare=compare)
+    # Spark would move a semi join back to before the merge.
+    replayed = materialize(lookup_join(merged, changed_keys, keys))
+    doubtful, untouched = screen(stored, changed_keys, keys)
+    untouched = untouched.union(lookup_join(doubtful, changed_keys, keys, "left_anti"))
     store_history(target, untouched.unionByName(replayed), marks)
 
     both = union_all([affected(stored).withColumn("_before", F.lit(True)), replayed])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.intervals import fuse_intervals
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import lookup_join, screen
 from starforge.operators.latest import latest_per_key
 from starforge.operators.scd2 import (
     IS_CURRENT,
@@ -88,7 +88,12 @@ def compact(history: DataFrame) -> DataFrame:
         }
     )
     measures = {IS_CURRENT: F.max, "fused_rows": F.sum, "_is_open": F.max}
-    fused = fuse_intervals(bounded, content, VALID_FROM, VALID_TO, gap=1, measures=measures)
+    # Only content that comes twice can fuse. Hashes find it, so the other rows are not shuffled.
+    hashed = bounded.withColumn("_content", F.xxhash64(*content))
+    repeated = hashed.groupBy("_content").count().where(F.col("count") > 1)
+    alike, single = screen(hashed, repeated, ["_content"])
+    fused = fuse_intervals(alike, content, VALID_FROM, VALID_TO, gap=1, measures=measures)
+    fused = fused.unionByName(single.drop("_content"))
     return fused.withColumn(VALID_TO, F.when(~F.col("_is_open"), F.col(VALID_TO))).drop("_is_open")
 
 
