@@ -65,13 +65,18 @@ def _relabel(rows: DataFrame, merge: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
 
 
-def breadth_first(start: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def breadth_first(
+    start: DataFrame, neighbours: Callable[[DataFrame], DataFrame], undirected: bool = False
+) -> DataFrame:
     """Every node that can be reached from ``start``, with its fewest ``hops`` and a ``label``.
 
     ``start`` has one row per ``node``, with a ``label``. ``neighbours`` takes the nodes that the
     last hop reached and returns ``(node, label)`` rows for the nodes next to them. A node keeps
     the least label among those that reach it first. The search ends when a hop finds nothing
     new, so cycles are harmless and there is no limit on depth.
+
+    In an ``undirected`` graph a hop cannot lead back further than one level, so what it finds is
+    compared with the last two levels only.
     """
     levels, stored = [], []
     frontier = start.select("node", "label")
@@ -86,4 +91,5 @@ def breadth_first(start: DataFrame, neighbours: Callable[[DataFrame], DataFrame]
             stored = [*levels]
         stored.append(frontier)
         reached = neighbours(frontier).groupBy("node").agg(F.min("label").alias("label"))
-        frontier = reached.join(union_all(levels), "node", "left_anti")
+        known = union_all(levels[-2:] if undirected else levels)
+        frontier = reached.join(known, "node", "left_anti")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starforge.operators.cooccurrence import memberships_of, partner_rank, repeated_pairs
 from starforge.operators.graph import breadth_first, connected_components
-from starforge.operators.joins import lookup_join
+from starforge.operators.joins import screen, semi_join
 from starforge.operators.latest import top_per_key
 from starforge.plans.films import FILM_ID
+from starforge.sources.scratch import materialize, release
 
 
 def appearances(films: DataFrame) -> DataFrame:
@@ -90,21 +91,25 @@ def separation(films: DataFrame) -> DataFrame:
     """Every actor's ``hops`` from the busiest one, and the co-star ``via`` whom the way leads.
 
     Both are null where no chain exists. The search goes from actors to films and on to actors,
-    so casts are never expanded into pairs.
+    so casts are never expanded into pairs. A hop shuffles only the credits that it follows, so
+    a deeper search does not move all casts more often.
     """
     casts = memberships_of(films.select("actors"), "actors").withColumnRenamed("member", "node")
     actors = casts.groupBy("node").count()
     centre = actors.orderBy(F.desc("count"), "node").limit(1)
+    crossed = []
 
     def costars(reached: DataFrame) -> DataFrame:
-        their_films = (
-            lookup_join(casts, reached.select("node"), ["node"], "left_semi")
-            .groupBy("group")
-            .agg(F.min("node").alias("label"))
+        their_films = materialize(
+            semi_join(casts, reached, ["node"]).groupBy("group").agg(F.min("node").alias("label"))
         )
-        return casts.join(their_films, "group")
+        crossed.append(their_films)
+        credits, _ = screen(casts, their_films, ["group"])
+        return credits.join(their_films, "group")
 
-    found = breadth_first(centre.withColumn("label", F.lit(None).cast("string")), costars)
+    start = centre.withColumn("label", F.lit(None).cast("string"))
+    found = breadth_first(start, costars, undirected=True)
+    release(*crossed)
     return actors.join(found, "node", "left").select(
         F.col("node").alias("actor_name"), "hops", F.col("label").alias("via")
     )

@@ -8,8 +8,10 @@ from starforge.operators import graph
 from starforge.operators.cooccurrence import memberships_of, partner_rank, repeated_pairs
 from starforge.operators.joins import tiled_join
 from starforge.operators.similarity import one_edit_pairs, similar_sets
+from starforge.plans.analytics.actors import separation
 from starforge.sources.tables import small_table
 from tests.support import assert_same_rows, bag
+from tests.traffic import shuffled_by
 
 
 def test_a_long_chain_is_one_component(spark):
@@ -29,6 +31,28 @@ def test_a_search_goes_to_any_depth_and_survives_cycles(spark):
     assert sorted(found.collect()) == [(node, "x", node) for node in range(length)]
 
 
+def test_a_deeper_search_does_not_shuffle_all_casts_more_often(spark, many_partitions):
+    def shuffled_rows(depth):
+        casts = [["Star", f"Extra {number}"] for number in range(1000)]
+        casts += map(list, pairwise(["Star", *(f"Link {number}" for number in range(depth))]))
+        films = small_table(spark, [(cast,) for cast in casts], "actors array<string>")
+        return shuffled_by(lambda: separation(films)).rows
+
+    assert shuffled_rows(6) < 1.05 * shuffled_rows(2)
+
+
+def test_an_undirected_search_goes_both_ways_round_a_long_ring(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_SEPARATE_LEVELS", 3)
+
+    def beside(nodes):
+        steps = F.array((F.col("node") + 1) % 13, (F.col("node") + 12) % 13)
+        return nodes.withColumn("node", F.explode(steps))
+
+    start = small_table(spark, [(0, "x")], "node int, label string")
+    found = graph.breadth_first(start, beside, undirected=True)
+    assert sorted(found.collect()) == [(node, "x", min(node, 13 - node)) for node in range(13)]
+
+
 def test_a_huge_group_is_never_expanded_into_pairs(spark):
     size = 100_000
     groups = small_table(spark, [(list(range(size)),), ([1, 2],)], "members array<int>")
