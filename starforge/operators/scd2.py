@@ -3,7 +3,7 @@
 Versions have day grain. Both bounds are inclusive and a null end is open.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -50,7 +50,7 @@ def merge_snapshot(
     if history is None:
         return open_history(snapshot, run_date)
     dated = snapshot.withColumn("_load", F.lit(run_date))
-    return merge_snapshots(history, dated, keys, "_load", compare=compare)
+    return _merge(history, dated, keys, "_load", None, compare, _changes_of_one_load)
 
 
 def merge_snapshots(
@@ -78,6 +78,18 @@ def merge_snapshots(
     Most rows change nothing, and are screened out before that join. Closed rows take no part in
     either pass.
     """
+    return _merge(history, snapshots, keys, date_column, run_date, compare, _changes)
+
+
+def _merge(
+    history: DataFrame | None,
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    date_column: str,
+    run_date: date | None,
+    compare: Comparison,
+    find_changes: Callable[[DataFrame, Sequence[str], Column], DataFrame],
+) -> DataFrame:
     columns = [name for name in snapshots.columns if name != date_column]
     if history is None:
         history = open_history(snapshots.select(columns), date.max).limit(0)
@@ -90,7 +102,7 @@ def merge_snapshots(
     rows = union_all([history.where(is_current).withColumn("_stored", F.lit(True)), arrivals])
     has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
     content = compare([name for name in columns if name not in keys])
-    changes = materialize(_changes(rows.where(has_key), keys, content))
+    changes = materialize(find_changes(rows.where(has_key), keys, content))
     version_key = [*keys, "_load"]
     changing, steady = screen(rows, changes, version_key)
     versions = union_all([lookup_join(changing, changes, version_key, "left"), steady]).where(
@@ -141,6 +153,31 @@ def _changes(rows: DataFrame, keys: Sequence[str], content: Column) -> DataFrame
     )
 
 
+def _changes_of_one_load(rows: DataFrame, keys: Sequence[str], content: Column) -> DataFrame:
+    """:func:`_changes` for a single snapshot, which needs no timeline and so only one shuffle."""
+    totals = (
+        rows.select(*keys, "_load", content.alias("_content"))
+        .groupBy(*keys)
+        .agg(
+            F.max("_load").alias("_day"),
+            F.bool_or(F.col("_load").isNull()).alias("_known"),
+            (F.min("_content") != F.max("_content")).alias("_differs"),
+        )
+    )
+    day, known, is_new = F.col("_day"), F.col("_known"), F.col("_is_new")
+    return (
+        totals.where(day.isNotNull() & (F.col("_differs") | ~known))
+        .withColumn("_is_new", F.explode(F.lit([True, False])))
+        .where(is_new | known)
+        .select(
+            *keys,
+            F.when(is_new, day).alias("_load"),
+            F.lit(True).alias("_opens"),
+            F.when(~is_new, day).alias("_next_load"),
+        )
+    )
+
+
 def history_from_states(states: DataFrame, keys: Sequence[str], date_column: str) -> DataFrame:
     """Build a history from at most one row per key and date, comparing exact values.
 

@@ -5,6 +5,7 @@ missing does nothing and still succeeds.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -23,7 +24,7 @@ from starforge.plans.reports import weekly_quality
 from starforge.plans.reports.releases import write_upcoming_report
 from starforge.plans.star import views
 from starforge.plans.star.loads import StarLoader, stored_films
-from starforge.sources.scratch import cached, scratch_scope
+from starforge.sources.scratch import cached, is_materialized, scratch_scope
 from starforge.sources.warehouse import Log, Warehouse
 
 SUCCESS = "SUCCESS"
@@ -89,7 +90,8 @@ def _ingest(run: Run) -> None:
     landed = landing.landed_date(run.warehouse)
     if landed and landed > run.run_date:
         raise ValueError(f"The warehouse has reached {landed} and cannot go back to {run.run_date}")
-    with cached(run.page_items.where(F.col("snapshot_date") == run.run_date)) as items:
+    keep = nullcontext if is_materialized(run.page_items) else cached
+    with keep(run.page_items.where(F.col("snapshot_date") == run.run_date)) as items:
         landing.quarantine(run.warehouse, items, [run.run_date])
         landing.replace_landing(run.warehouse, items, run.run_date)
 

@@ -57,6 +57,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return stored
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether these rows are a result of :func:`materialize`, and so cheap to read again."""
+    return rows in _folders
+
+
 def release(*tables: DataFrame) -> None:
     """Remove results of :func:`materialize` that nothing will read again."""
     for table in tables:

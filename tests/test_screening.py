@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.operators import joins
+from starforge.operators import joins, scd2
 from starforge.plans.history.merge import store_history
 from starforge.plans.runs import maintenance
 from starforge.schemas import LANDING_COLUMNS
@@ -41,3 +41,10 @@ def test_upkeep_does_not_shuffle_the_content_of_unchanged_rows(spark, warehouse,
     assert repair.size < 3 * one_copy
     assert shuffled_by(lambda: maintenance.compact_history(warehouse)).size < one_copy / 2
     assert bag(feed.target.read()) == bag(history)
+
+
+def test_a_daily_merge_shuffles_each_row_at_most_once(spark, many_partitions):
+    snapshot = spark.range(1000).withColumn("value", F.hex("id"))
+    history = scd2.open_history(snapshot, jan(1))
+    traffic = shuffled_by(lambda: scd2.merge_snapshot(history, snapshot, ["id"], jan(2)))
+    assert traffic.rows <= 2000
